@@ -14,7 +14,8 @@ from hitboard.analytics.report import DEFAULT_N, REPORT_COLUMNS, report_from_cou
 from hitboard.operators.parsing import ENTRY_FIELDS, classify_lines, is_valid, parse_entries, status_filter
 from hitboard.operators.ranking import COUNT, DAY, SIDE, check_cut_off, count_sides
 from hitboard.settings import ReportSettings, SettingsError
-from hitboard.sinks.console import PREVIEW_ROWS, print_notice
+from hitboard.sinks.console import PREVIEW_ROWS, print_notice, print_rows
+from hitboard.sinks.report_files import write_report
 from hitboard.sources.log_files import read_lines, scan_files
 from hitboard.sources.uploads import download
 from hitboard.workspace import materialize, new_folder
@@ -38,6 +39,14 @@ def run_report(spark: SparkSession, settings: ReportSettings) -> DataFrame:
     )
 
 
+def deliver_report(report: DataFrame, settings: ReportSettings) -> None:
+    """Write the report to the configured output, or print all of it if there is none."""
+    if settings.output:
+        write_report(report, settings.output, settings.output_format)
+    else:
+        print_rows(report)
+
+
 def report_from_lines(
     lines: DataFrame,
     n: int = DEFAULT_N,
