@@ -1,4 +1,4 @@
-"""Run the daily report job from the command line."""
+"""The entry point for ``python -m hitboard`` and ``spark-submit``."""
 
 import sys
 

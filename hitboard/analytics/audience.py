@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hitboard.functions import hosts
 from hitboard.functions.clock import week_start
 from hitboard.functions.log_line import referrer_host
+from hitboard.functions.text import computed_once
 from hitboard.functions.traffic import is_signed_in, known, log_date
 from hitboard.operators.graphs import connected_components
 from hitboard.operators.joins import lookup
@@ -24,7 +25,7 @@ def top_referrers(lines: DataFrame, own_hosts: Collection[str], n: int = 10) ->
     with_referrer = lines.where(F.col("value").contains(' "http'))
     counts = (
         parse_entries(with_referrer, "trailer")
-        .select("day", F.explode(F.array(referrer_host(F.col("trailer")))).alias("referrer_host"))
+        .select("day", computed_once(referrer_host(F.col("trailer"))).alias("referrer_host"))
         .where(~F.col("referrer_host").isin("", *own_hosts))
         .groupBy("day", "referrer_host")
         .count()
@@ -37,7 +38,7 @@ def top_domains(entries: DataFrame, n: int = 10) -> DataFrame:
     host = F.col("host")
     domains = (
         count_within(entries.where(known("day", "visitor")), "visitor")
-        .withColumn("host", F.explode(F.array(hosts.host_name(F.col("visitor")))))
+        .withColumn("host", computed_once(hosts.host_name(F.col("visitor"))))
         .where(host.isNotNull())
         .groupBy("day", hosts.domain_of(host).alias("domain"))
         .agg(F.sum("count").alias("count"), F.count_distinct(host).alias("hosts"))

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitboard.functions.clock import day_key
-from hitboard.functions.traffic import bytes_total, known
+from hitboard.functions.traffic import bytes_total, known, utc_time
 from hitboard.operators.joins import lookup
 from hitboard.operators.parsing import parse_entries
-from hitboard.operators.ranking import rank_among, top_ranked
+from hitboard.operators.ranking import count_sides, rank_among, top_ranked
 from hitboard.workspace import materialize
 
 
@@ -58,11 +56,8 @@ def concentration(entries: DataFrame, columns: tuple[str, ...] = ("url", "visito
     Everything follows from how many values have each count, so no day's values are ever sorted.
     """
     tiers = (
-        entries.where(known("day"))
-        .unpivot("day", list(columns), "side", "item")
-        .where(known("item"))
-        .groupBy("day", "side", "item")
-        .count()
+        count_sides(entries, columns)
+        .where(known("day", "item"))
         .groupBy("day", "side", "count")
         .agg(F.count("*").alias("tied"), F.sum("count").alias("hits"))
     )
@@ -87,10 +82,9 @@ def concentration(entries: DataFrame, columns: tuple[str, ...] = ("url", "visito
 
 def top_by_utc_day(lines: DataFrame, n: int = 10) -> DataFrame:
     """The top urls of each UTC day; ``shifted_count`` of their hits fell on another local day."""
-    in_utc = F.col("logged_at") - F.col("offset_minutes") * F.lit(dt.timedelta(minutes=1))
     counts = (
         parse_entries(lines, "logged_at", "offset_minutes")
-        .select(in_utc.cast("date").alias("utc_date"), F.col("logged_at").cast("date").alias("local_date"), "url")
+        .select(utc_time().cast("date").alias("utc_date"), F.col("logged_at").cast("date").alias("local_date"), "url")
         .groupBy("utc_date", "url")
         .agg(F.count("*").alias("count"), F.expr("count_if(local_date <> utc_date) AS shifted_count"))
     )

@@ -1,17 +1,28 @@
-"""Whether the site and its logging work: totals, rejects, error spikes and outages."""
+"""Whether the site and its logging work: totals, rejects, error spikes, outages, delays and copies."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitboard.functions.clock import SECOND, slot_number, whole_units
-from hitboard.functions.traffic import NOT_FOUND, bytes_total, in_status_class, known, log_date
-from hitboard.operators.parsing import REJECT_REASONS, classify_lines
+from hitboard.functions.traffic import NOT_FOUND, bytes_total, in_status_class, known, log_date, utc_time
+from hitboard.operators.joins import lookup
+from hitboard.operators.parsing import REJECT_REASONS, classify_lines, parse_entries
 from hitboard.operators.ranking import with_rank
 from hitboard.operators.sequences import with_previous
+from hitboard.workspace import materialize
+
+# Each band of delays begins where the one before it ends.
+_DELAY_BANDS = {
+    "within_minute": dt.timedelta(minutes=1),
+    "within_hour": dt.timedelta(hours=1),
+    "within_12_hours": dt.timedelta(hours=12),
+    "within_2_days": dt.timedelta(days=2),
+}
 
 
 def traffic_summary(entries: DataFrame) -> DataFrame:
@@ -58,20 +69,55 @@ def status_spikes(
     return with_rank(spikes, ["log_date"], name="spike_rank")
 
 
-def silent_stretches(entries: DataFrame, longer_than: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
-    """The stretches between two requests, by any visitors, in which nothing was logged.
+def silent_stretches(
+    rows: DataFrame, longer_than: dt.timedelta, moment: str = "logged_at", within: Sequence[str] = ()
+) -> DataFrame:
+    """The stretches between two successive values of ``moment``, in the whole log or ``within`` groups.
 
     No such gap fits inside a slot of that length, so only each slot's first and last time matter.
     """
     slots = (
-        entries.where(known("logged_at"))
-        .groupBy(slot_number(F.col("logged_at"), longer_than).alias("slot"))
-        .agg(F.min("logged_at").alias("first"), F.max("logged_at").alias("last"))
+        rows.where(known(moment))
+        .groupBy(*within, slot_number(F.col(moment), longer_than).alias("slot"))
+        .agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
     )
     gap = F.col("gap_end") - F.col("gap_start")
     return (
-        with_previous(slots, [], ["slot"])
-        .selectExpr("previous.last AS gap_start", "first AS gap_end")
+        with_previous(slots, within, ["slot"])
+        .selectExpr(*within, "previous.last AS gap_start", "first AS gap_end")
         .where(gap > F.lit(longer_than))
         .withColumn("gap_seconds", whole_units(gap, SECOND))
     )
+
+
+def arrival_delays(lines: DataFrame) -> DataFrame:
+    """Per ``server_name``, its valid lines by how long after their request they were received.
+
+    ``received_at`` is in UTC. Lines that are ``early`` point to a wrong clock or zone on the server.
+    """
+    delay = F.col("received_at") - utc_time()
+    bands = [F.count_if(delay < F.lit(dt.timedelta())).alias("early")]
+    start = dt.timedelta()
+    for name, end in _DELAY_BANDS.items():
+        bands.append(F.count_if((delay >= F.lit(start)) & (delay < F.lit(end))).alias(name))
+        start = end
+    bands.append(F.count_if(delay >= F.lit(start)).alias("later"))
+    by_server = parse_entries(lines, "logged_at", "offset_minutes").groupBy("server_name")
+    return by_server.agg(F.count("*").alias("line_count"), *bands)
+
+
+def copied_files(lines: DataFrame) -> DataFrame:
+    """Every ``file_name`` that holds the same lines as a file with a smaller name, its ``copy_of``.
+
+    Files are compared by their number of lines and two sums of 64-bit hashes of them, so packing,
+    line ends and line order don't matter, and no line is shuffled.
+    """
+    sums = (F.sum(F.xxhash64(F.lit(seed), "value").cast("decimal(38,0)")).alias(f"sum_{seed}") for seed in (1, 2))
+    files = materialize(lines.groupBy("file_name").agg(F.count("*").alias("line_count"), *sums))
+    content = ["line_count", "sum_1", "sum_2"]
+    originals = files.groupBy(*content).agg(F.min("file_name").alias("copy_of"), F.count("*").alias("names"))
+    return (
+        lookup(files, materialize(originals.where("names > 1")), content)
+        .where("file_name <> copy_of")
+        .select("file_name", "copy_of", "line_count")
+    )

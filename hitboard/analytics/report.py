@@ -5,17 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitboard.functions.text import quoted
 from hitboard.operators.pairing import pair_by_rank
-from hitboard.operators.ranking import (
-    COUNT,
-    DAILY_RANK,
-    DAY,
-    SIDE,
-    check_cut_off,
-    rank_within,
-    top_n_within,
-    top_ranked,
-)
+from hitboard.operators.ranking import COUNT, DAILY_RANK, DAY, ITEM, SIDE, check_cut_off, rank_within, top_n_within
 
 DEFAULT_N = 10
 REPORT_COLUMNS = ("url", "visitor")
@@ -50,11 +42,9 @@ def paired_rankings(
     return pair_by_rank(left, right, *columns, key)
 
 
-def report_from_counts(counts: DataFrame, n: int = DEFAULT_N, columns: tuple[str, str] = REPORT_COLUMNS) -> DataFrame:
-    """The report from a stored result of ``count_sides``."""
-    left, right = (
-        top_ranked(counts.where(F.col(SIDE) == column).select(DAY, column, COUNT), [DAY], n) for column in columns
-    )
+def pair_sides(leaders: DataFrame, columns: tuple[str, str] = REPORT_COLUMNS) -> DataFrame:
+    """The report from stored rows of ``count_sides`` that have their ``daily_rank``."""
+    left, right = (leaders.where(F.col(SIDE) == column).withColumnRenamed(ITEM, column) for column in columns)
     return _in_report_order(pair_by_rank(left, right, *columns), columns, DAY)
 
 
@@ -62,7 +52,7 @@ def register_paired_view(
     rows: DataFrame, view: str, columns: tuple[str, str] = REPORT_COLUMNS, max_rank: int | None = None
 ) -> None:
     """Offer ``paired_rankings`` to SQL under a name, replacing an earlier view of that name."""
-    paired_rankings(rows, columns, DAY, max_rank).createOrReplaceTempView(_quoted(view))
+    paired_rankings(rows, columns, DAY, max_rank).createOrReplaceTempView(quoted(view))
 
 
 def report_from_view(
@@ -78,12 +68,8 @@ def report_from_view(
         "right": right,
         "right_count": f"{right}_{COUNT}",
     }
-    return spark.sql(_REPORT_OVER_VIEW, args={"n": n} | {marker: _quoted(name) for marker, name in names.items()})
+    return spark.sql(_REPORT_OVER_VIEW, args={"n": n} | {marker: quoted(name) for marker, name in names.items()})
 
 
 def _in_report_order(paired: DataFrame, columns: tuple[str, str], key: str) -> DataFrame:
     return paired.orderBy(key, DAILY_RANK, *columns)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

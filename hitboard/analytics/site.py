@@ -1,14 +1,19 @@
-"""Traffic by the structure of the site: paths, folders, sections and moved urls."""
+"""Traffic by the structure of the site: paths, folders, sections, moved urls and broken links."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitboard.functions.traffic import bytes_total, known
+from hitboard.functions.log_line import referrer_host, referring_page
+from hitboard.functions.text import computed_once
+from hitboard.functions.traffic import NOT_FOUND, bytes_total, known
 from hitboard.functions.urls import folder_of, normalized_path
 from hitboard.operators.as_of import count_as_of
 from hitboard.operators.graphs import chain_ends
+from hitboard.operators.parsing import parse_entries
 from hitboard.operators.ranking import count_within, top_ranked, with_rank
 
 
@@ -93,3 +98,27 @@ def rank_after_redirects(entries: DataFrame, redirects: DataFrame) -> DataFrame:
         )
     )
     return with_rank(credited, [], "hits", "overall_rank")
+
+
+def broken_links(lines: DataFrame, own_hosts: Collection[str]) -> DataFrame:
+    """Every ``referring_page`` that sent visitors to a ``url`` that was not found, ranked by those visitors.
+
+    ``is_internal`` marks the pages on ``own_hosts``, in lower case, which the site can mend itself.
+    """
+    trailer = F.col("trailer")
+    # Looking for the status as text first spares most lines the parser.
+    suspects = lines.where(F.col("value").contains(f'" {NOT_FOUND} '))
+    links = (
+        parse_entries(suspects, "trailer")
+        .where(F.col("status_code") == NOT_FOUND)
+        .withColumn("referring_page", computed_once(referring_page(trailer)))
+        .where("referring_page <> ''")
+        .groupBy("url", "referring_page", referrer_host(trailer).isin(*own_hosts).alias("is_internal"))
+        .agg(
+            F.count("*").alias("hits"),
+            F.count_distinct("visitor").alias("visitors"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+        )
+    )
+    return with_rank(links, [], "visitors", "link_rank")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hitboard.analytics.report import DEFAULT_N
 from hitboard.operators.joins import lookup
-from hitboard.operators.ranking import top_ranked
+from hitboard.operators.ranking import count_sides, top_ranked
 from hitboard.workspace import materialize
 
 RANKABLE_COLUMNS = ("url", "visitor", "request", "status_code", "auth_user", "client_identity")
@@ -38,13 +38,9 @@ def ordered_top_lists(entries: DataFrame, orders: DataFrame) -> DataFrame:
     )
     wanted, deepest = lists.agg(F.collect_set("ranked_column"), F.max("depth")).first()
 
-    items = [F.col(column).cast("string").alias(column) for column in sorted(wanted) or RANKABLE_COLUMNS]
-    tallies = (
-        entries.select("day", F.col("status_code").alias("status"), *items)
-        .unpivot(["day", "status"], None, "ranked_column", "item")
-        .groupBy("day", "status", "ranked_column", "item")
-        .count()
-    )
+    columns = sorted(wanted) or RANKABLE_COLUMNS
+    as_text = entries.selectExpr("day", "status_code AS status", *(f"string({name}) AS {name}" for name in columns))
+    tallies = count_sides(as_text, columns, ["day", "status"]).withColumnRenamed("side", "ranked_column")
     counts = (
         lookup(tallies, lists, ["ranked_column"])
         .where(((F.size("keep_statuses") == 0) | _status_in("keep_statuses")) & ~_status_in("drop_statuses"))

@@ -1,4 +1,4 @@
-"""Visits rather than hits: sessions, their first and last pages, and bursts of requests."""
+"""Visits rather than hits: sessions, their first and last pages, their overlap, and bursts of requests."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitboard.functions.clock import MICROSECOND, slot_number
+from hitboard.functions.clock import MICROSECOND, midnight, slot_number
 from hitboard.functions.traffic import is_page_view, known
 from hitboard.operators.joins import lookup
 from hitboard.operators.ranking import top_ranked, with_rank
@@ -79,6 +79,35 @@ def request_bursts(entries: DataFrame, n: int = 100, span: dt.timedelta = dt.tim
     return top_ranked(peaks, [], n, "peak_hits", "burst_rank")
 
 
+def peak_concurrency(entries: DataFrame, max_pause: dt.timedelta = MAX_PAUSE) -> DataFrame:
+    """Per date: the ``visits`` under way on it, the most in any one minute, and the first such minute.
+
+    A visit is cut at midnight and counted in and out by the minute, so each date's running total is
+    over at most 1,441 rows.
+    """
+    spans = slot_spans(entries.where(known("visitor", "logged_at")), max_pause=max_pause)
+    first = "if(date(session_start) = log_date, hour(session_start) * 60 + minute(session_start), 0)"
+    last = "if(date(session_end) = log_date, hour(session_end) * 60 + minute(session_end), 24 * 60 - 1)"
+    changes = (
+        join_spans(number_sessions(spans, max_pause))
+        .selectExpr("*", "explode(sequence(unix_date(date(session_start)), unix_date(date(session_end)))) AS days")
+        .withColumn("log_date", F.date_from_unix_date("days"))
+        .selectExpr("log_date", f"stack(2, {first}, 1, {last} + 1, -1) AS (minute, change)")
+        .groupBy("log_date", "minute")
+        .agg(F.sum("change").alias("change"), F.expr("count_if(change > 0) AS begun"))
+    )
+    peak_minute = F.expr("max_by(minute, struct(under_way, -minute)) * INTERVAL '1' MINUTE")
+    return (
+        changes.withColumn("under_way", F.sum("change").over(Window.partitionBy("log_date").orderBy("minute")))
+        .groupBy("log_date")
+        .agg(
+            F.sum("begun").alias("visits"),
+            F.max("under_way").alias("peak_visits"),
+            (midnight(F.col("log_date")) + peak_minute).alias("peak_at"),
+        )
+    )
+
+
 def _numbered_spans(requests: DataFrame, max_pause: dt.timedelta) -> DataFrame:
     request = F.struct("logged_at", "entry_id", "url")
     spans = slot_spans(requests, F.min(request).alias("first"), F.max(request).alias("last"), max_pause=max_pause)

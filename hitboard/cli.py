@@ -1,60 +1,146 @@
-"""The daily report job as a command, for ``python -m hitboard`` and ``spark-submit``."""
+"""The ``hitboard`` command, also for ``python -m hitboard`` and ``spark-submit``."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
+from hitboard.incremental.file_loader import FileLoader
+from hitboard.plans.catalog import all_plans, purpose_of
 from hitboard.report_job import deliver_report, run_report
 from hitboard.settings import ReportSettings, SettingsError
+from hitboard.sinks.console import print_rows
+from hitboard.sinks.replacing import replacing
 from hitboard.sinks.report_files import FORMATS
+from hitboard.sources.log_files import stream_lines
+from hitboard.streaming.landing import FileLanding
 
 EXIT_BAD_SETTINGS = 2
 
+_LOCATION_HELP = "log files, folders, patterns or URIs; plain or gzip"
+_STORE_HELP = "the folder of the entry table and the quarantine"
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job and return its exit code. A session that is already active is used and left running."""
-    options = vars(_parser().parse_args(arguments))
+    """Run a command and return its exit code."""
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hitboard").setLevel(logging.INFO)
-    master, app_name = options.pop("master", None), options.pop("app_name", "hitboard")
     try:
-        path = options.pop("settings", None)
-        settings = ReportSettings.from_file(path, **options) if path else ReportSettings.from_mapping(options)
-        if active := SparkSession.getActiveSession():
-            deliver_report(run_report(active, settings), settings)
-        else:
-            with _new_session(master, app_name) as spark:
-                deliver_report(run_report(spark, settings), settings)
-    except SettingsError as error:
+        options.command(options)
+    except (SettingsError, FileExistsError) as error:
         print(f"hitboard: {error}", file=sys.stderr)
         return EXIT_BAD_SETTINGS
     return 0
 
 
-def _new_session(master: str | None, app_name: str) -> SparkSession:
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return (builder.master(master) if master else builder).getOrCreate()
+def _report(options: argparse.Namespace) -> None:
+    """Report each day's most requested urls and most active visitors."""
+    given = {field.name: getattr(options, field.name) for field in fields(ReportSettings)}
+    given = {name: value for name, value in given.items() if value not in (None, [])}
+    if options.settings:
+        settings = ReportSettings.from_file(options.settings, **given)
+    else:
+        settings = ReportSettings.from_mapping(given)
+    with _session(options) as spark:
+        deliver_report(run_report(spark, settings), settings)
+
+
+def _load(options: argparse.Namespace) -> None:
+    """Add the log files that are not loaded yet to an entry table, and list them."""
+    with _session(options) as spark:
+        loader = FileLoader(spark, options.store)
+        run = loader.next_run()
+        loader.load(options.location, run)
+        if options.compact:
+            loader.lines.table.compact()
+        print_rows(loader.account().where(f"load_run = {run}").orderBy("file_name"))
+
+
+def _watch(options: argparse.Namespace) -> None:
+    """Keep adding the log files that appear in a folder to an entry table."""
+    with _session(options) as spark:
+        lines = stream_lines(spark, options.folder, options.bytes_per_batch)
+        FileLanding(spark, options.store).start(lines, options.every).awaitTermination()
+
+
+def _list(_: argparse.Namespace) -> None:
+    """List the ready-made jobs and what each is for."""
+    for name, plan in all_plans().items():
+        print(f"{name}\n    {purpose_of(plan)}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    """Run a ready-made job on a folder of tables."""
+    plan = all_plans().get(options.job)
+    if plan is None:
+        raise SettingsError(f"there is no job {options.job!r}; 'hitboard list' names them")
+    storage = {"folder": options.folder} if options.folder else {}
+    if storage and "folder" not in inspect.signature(plan).parameters:
+        raise SettingsError(f"{options.job} keeps no tables, so it takes no --folder")
+    with _session(options) as spark:
+        if options.output:
+            with replacing(spark, options.output) as draft:
+                plan(spark, options.data_dir, **storage).write.parquet(draft)
+        else:
+            print_rows(plan(spark, options.data_dir, **storage))
+
+
+@contextmanager
+def _session(options: argparse.Namespace) -> Iterator[SparkSession]:
+    """The active session, which is left running, or else a new one for the length of the command."""
+    if active := SparkSession.getActiveSession():
+        yield active
+        return
+    builder = SparkSession.builder.appName(options.app_name).config("spark.ui.enabled", "false")
+    with (builder.master(options.master) if options.master else builder).getOrCreate() as spark:
+        yield spark
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="hitboard",
-        description="Report each day's most requested urls and most active visitors from web-server access logs.",
-        argument_default=argparse.SUPPRESS,
-    )
-    parser.add_argument("location", nargs="*", help="log files, folders, patterns or URIs; plain or gzip")
-    parser.add_argument("--settings", metavar="FILE", help="a TOML file with any of the job's settings")
-    parser.add_argument("-n", type=int, help="the last rank to report (default: 10)")
-    parser.add_argument("--keep-statuses", type=int, nargs="+", metavar="CODE", help="count only these statuses")
-    parser.add_argument("--drop-statuses", type=int, nargs="+", metavar="CODE", help="leave these statuses out")
-    parser.add_argument("--output", metavar="PATH", help="write the report here instead of printing it")
-    parser.add_argument("--output-format", choices=FORMATS, help="default: parquet")
-    parser.add_argument("--rejects", metavar="PATH", help="add the rejected lines to this Parquet table")
+    parser = argparse.ArgumentParser(prog="hitboard", description="Rankings and analyses of web-server access logs.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
-    parser.add_argument("--app-name", help="the name of the Spark application (default: hitboard)")
+    parser.add_argument("--app-name", default="hitboard", help="the name of the Spark application")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    report = add("report", _report)
+    report.add_argument("location", nargs="*", help=_LOCATION_HELP)
+    report.add_argument("--settings", metavar="FILE", help="a TOML file with any of the job's settings")
+    report.add_argument("-n", type=int, help="the last rank to report (default: 10)")
+    report.add_argument("--keep-statuses", type=int, nargs="+", metavar="CODE", help="count only these statuses")
+    report.add_argument("--drop-statuses", type=int, nargs="+", metavar="CODE", help="leave these statuses out")
+    report.add_argument("--output", metavar="PATH", help="write the report here instead of printing it")
+    report.add_argument("--output-format", choices=FORMATS, help="default: parquet")
+    report.add_argument("--rejects", metavar="PATH", help="add the rejected lines to this Parquet table")
+
+    load = add("load", _load)
+    load.add_argument("location", nargs="+", help=_LOCATION_HELP)
+    load.add_argument("--store", required=True, metavar="PATH", help=_STORE_HELP)
+    load.add_argument("--compact", action="store_true", help="afterwards, merge the small files of each day")
+
+    watch = add("watch", _watch)
+    watch.add_argument("folder", help="the folder in which log files appear")
+    watch.add_argument("--store", required=True, metavar="PATH", help=_STORE_HELP)
+    watch.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; by default, catch up and stop")
+    watch.add_argument("--bytes-per-batch", type=int, metavar="BYTES", help="take a backlog in batches of this size")
+
+    add("list", _list)
+
+    run = add("run", _run)
+    run.add_argument("job", help="a name from 'hitboard list'")
+    run.add_argument("data_dir", help="the folder of the input tables")
+    run.add_argument("--output", metavar="PATH", help="write the result here as Parquet instead of printing it")
+    run.add_argument("--folder", metavar="PATH", help="where a job that keeps tables has them; by default a new one")
     return parser

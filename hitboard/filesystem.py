@@ -1,19 +1,37 @@
-"""The few folder operations the jobs need, on any file system that Spark can reach."""
+"""The few folder operations the jobs need, on any file system that Spark can reach.
+
+Nothing here removes a path that it is given. The only folders ever removed are the scratch folders
+that this module has just made.
+"""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def holds_anything(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder that isn't empty."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and len(system.listStatus(location)) > 0
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and all its parents."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder if it is missing and return its full URI."""
+    """Create a folder if it is missing and return its percent-encoded URI."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
     return system.makeQualified(location).toUri().toASCIIString()
@@ -60,10 +78,27 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
-def temporary_path(spark: SparkSession, parent: str) -> str:
-    """A new path under ``parent`` whose content is removed when the application ends."""
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """A new folder under ``parent`` that is removed when the application ends."""
     path = f"{parent}/{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under ``parent`` that is removed when the block ends."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -33,3 +33,15 @@ def ipv4_number(address: Column) -> Column:
     for position in range(1, 5):
         number = number * 256 + piece(address, ".", position).try_cast("smallint").cast("bigint")
     return number
+
+
+def network_of(visitor: Column) -> Column:
+    """A visitor's wider home: three numbers of an IPv4 address, two of an IPv6 one, or a name's domain.
+
+    It is null for a malformed IPv4 address.
+    """
+    return (
+        F.when(is_ipv4(visitor), F.substring_index(visitor, ".", 3))
+        .when(visitor.contains(":"), ascii_lower(F.substring_index(visitor, ":", 2)))
+        .otherwise(domain_of(host_name(visitor)))
+    )

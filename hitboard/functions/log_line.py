@@ -1,4 +1,4 @@
-"""The access-log line format.
+"""The access-log line format, and the referrer and agent that some servers append to it.
 
     host - alice [19/Feb/2024:12:36:38 -0500] "GET /a/b.html HTTP/1.1" 200 512 "referrer" "agent"
 """
@@ -10,21 +10,42 @@ from pyspark.sql import functions as F
 
 from hitboard.functions.text import ascii_lower
 
-# The line format. The line pattern captures from the request target, which may hold blanks and
-# quotes, to the end of the bytes field. Only the listed protocols are told apart from the url.
-LINE_PATTERN = r'(?s)^\S+ \S+ \S+ \[[\w:/]+\s[+-]\d{4}\] "(?:GET|HEAD|POST)\s(.+?" \d{3} \S+)'
-URL_PATTERN = r"(?s)^(.+?)\s?(?:HTTP/[01|]\.[0-2])?\z"
+# What a valid line, its time and its bytes field begin with. A url may hold blanks and quotes, and
+# only the listed protocols are told apart from it.
+LINE_PATTERN = (
+    r"(?<visitor>\S+) (?<identity>\S+) (?<user>\S+) \[(?<time>[\w:/]+)\s(?<zone>[+-]\d{4})\] "
+    r'"(?<method>GET|HEAD|POST)\s(?<url>(?s:.+?))\s?(?:HTTP/[01|]\.[0-2])?" (?<status>\d{3}) (?<bytes>\S+)'
+)
 MONTHS = (
-    "january", "february", "march", "april", "may", "june",
-    "july", "august", "september", "october", "november", "december",
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
 )
 SHORT_MONTHS = tuple(name[:3] for name in MONTHS)
-TIME_PATTERN = r"(?i)^\[(\d{1,6}/(?:" + "|".join(SHORT_MONTHS + MONTHS) + r")/\d{1,4}:\d{1,6}:\d{1,6}:\d{1,6})"
+TIME_PATTERN = (
+    r"(?<day>\d{1,6})/(?<month>(?i:" + "|".join(SHORT_MONTHS + MONTHS) + r"))/(?<year>\d{1,4})"
+    r":(?<hour>\d{1,6}):(?<minute>\d{1,6}):(?<second>\d{1,6})"
+)
 BYTES_PATTERN = r"^[+-]?\d+\z"
-REFERRER_HOST_PATTERN = r'^ "https?://([^/:?#" ]+)'
 RESERVED_VISITOR = "Empty"
 
+# The valid lines that a healthy server writes: ten words, a time of fixed width that needs no
+# rolling over, and a size that can't overflow. The only group is the url.
+USUAL_LINE_PATTERN = (
+    rf"^(?!{RESERVED_VISITOR} )[!-~]+ [!-~]+ [!-~]+ \["
+    r"(?!00|3[01]/Feb|31/(?:Apr|Jun|Sep|Nov)|29/Feb/\d\d(?!0[48]|[2468][048]|[13579][26]))"
+    r"(?:[0-2]\d|3[01])/(?:" + "|".join(SHORT_MONTHS) + r")/\d{4}:(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d [+-]\d{4}\] "
+    r'"(?:GET|HEAD|POST) ([#-\ud7ff]+) HTTP/1\.[01]" \d{3} (?:-|\d{1,18})(?: |\z)'
+)
+
 
 def referrer_host(trailer: Column) -> Column:
     """The lower-cased host of the web referrer after the bytes field; empty if there is none."""
-    return ascii_lower(F.regexp_extract(trailer, REFERRER_HOST_PATTERN, 1))
+    return ascii_lower(F.regexp_extract(trailer, r'^ "https?://([^/:?#" ]+)', 1))
+
+
+def referring_page(trailer: Column) -> Column:
+    """The web referrer without its query or fragment; empty if there is none.
+
+    Servers don't escape quotes in it, so it ends at the quote before the agent or the line's end.
+    """
+    return F.regexp_extract(trailer, r'(?s)^ "(https?://.+?)(?:[?#]|" "|"?\z)', 1)

@@ -1,8 +1,9 @@
-"""Cutting text at known delimiters, which is several times cheaper than matching a pattern."""
+"""Small tools for text columns and column names."""
 
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +22,25 @@ def piece(text: Column, delimiter: str, position: int) -> Column:
 def drop_last(text: Column, count: Column | int) -> Column:
     """The text without its last ``count`` characters."""
     return F.substr(text, F.lit(1), F.length(text) - count)
+
+
+def match_groups(text: Column, pattern: str, groups: Sequence[str]) -> Column:
+    """An array of named ``groups`` from a single match at the text's start; all empty if there is none.
+
+    Only the last of them may hold blanks.
+    """
+    joined = F.regexp_replace(text, f"^(?:{pattern})?(?s:.*)", " ".join(f"${{{name}}}" for name in groups))
+    return F.split(joined, " ", len(groups))
+
+
+def computed_once(costly: Column) -> Column:
+    """The same value, for a ``select`` whose result is filtered on it.
+
+    Catalyst copies a projected expression into every filter on it, but doesn't look through a generator.
+    """
+    return F.explode(F.array(costly))
+
+
+def quoted(name: str) -> str:
+    """A column or view name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"

@@ -25,6 +25,11 @@ def log_date() -> Column:
     return F.col("logged_at").cast("date").alias("log_date")
 
 
+def utc_time() -> Column:
+    """``logged_at`` less its zone's ``offset_minutes``."""
+    return F.expr("logged_at - offset_minutes * INTERVAL '1' MINUTE")
+
+
 def is_page_view() -> Column:
     """A page was shown to a known visitor at a known time."""
     return known("visitor", "logged_at") & F.col("status_code").isin(*VIEW_STATUSES) & is_page(F.col("url"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hitboard.functions.traffic import known
 from hitboard.operators.ranking import count_within
 from hitboard.sinks.versioned import VersionedTable
+from hitboard.workspace import materialize
 
 # ``added`` is what the delivery that last rewrote the row's day contributed to ``count``.
 _SCHEMA = "day string, url string, count bigint, added bigint, delivery_id string, day_folder string"
@@ -27,7 +28,8 @@ class DailyCounts:
         delivery = F.lit(delivery_id).alias("delivery_id")
         # A malformed day, such as the empty text, wouldn't survive as a folder name.
         folder = F.when(day.rlike(r"^\d{8}\z"), day).otherwise("other").alias("day_folder")
-        new = count_within(entries.where(known("day", "url")), "url").select("*", count.alias("added"), delivery, folder)
+        hits = count_within(entries.where(known("day", "url")), "url")
+        new = materialize(hits.select("*", count.alias("added"), delivery, folder))
 
         def add_up(rows: DataFrame) -> DataFrame:
             added = F.sum(F.when(F.col("delivery_id") == delivery_id, count).otherwise(0)).alias("added")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -10,61 +11,69 @@ from pyspark.sql import functions as F
 
 from hitboard.sinks.landing import LineStore
 from hitboard.sinks.versioned import Change, VersionedTable
-from hitboard.sources.log_files import Location, read_lines, scan_files
+from hitboard.sources.log_files import Location, lines_of, scan_files
+
+_LEDGER_SCHEMA = "file_name string, load_run int, batch string"
 
 
 class FileLoader:
     """Keeps a ledger of files, which are known by name, beside the lines loaded from them.
 
-    New files are first entered in the ledger as a batch, and their lines are then committed under
-    the batch's id. A batch without lines was interrupted, and the next run loads it first.
+    Up to ``files_per_batch`` new files are first entered in the ledger as a batch, and their lines
+    are then committed under the batch's id. A batch that was entered but not committed was
+    interrupted, and the next run loads it first.
     """
 
     def __init__(self, spark: SparkSession, folder: str, files_per_batch: int = 10_000):
         self.spark = spark
         self.files_per_batch = files_per_batch
         self.lines = LineStore(spark, f"{folder}/lines", "file_name string")
-        self.ledger = VersionedTable(spark, f"{folder}/ledger", "file_name string, load_run int, batch string", ["batch"])
+        self.ledger = VersionedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, ["batch"])
 
     def load(self, location: Location, run: int) -> None:
         """Load all files at ``location`` that are not loaded yet, batch by batch."""
-        while change := self.prepare(location, run):
+        for change in self.staged_batches(location, run):
             self.lines.table.commit(change)
 
-    def prepare(self, location: Location, run: int) -> Change | None:
-        """Parse and write the next batch without committing it; None if nothing is left to load."""
-        batch = self._interrupted_batch() or self._new_batch(location, run)
-        if batch is None:
-            return None
-        names = {row.file_name for row in self.ledger.read(batch=[batch]).collect()}
-        if missing := names - self._file_names(location):
-            raise FileNotFoundError(f"{len(missing)} files of {batch} are gone, among them {min(missing)}")
-        return self.lines.stage(read_lines(self.spark, location, only=names), batch)
+    def staged_batches(self, location: Location, run: int) -> Iterator[Change]:
+        """Parse and write one batch after another. Each must be committed before the next is asked for."""
+        files = scan_files(self.spark, location)
+        # Spark's listing, unlike a scan, includes empty files.
+        present = {unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()}
+        while batch := self._interrupted_batch() or self._new_batch(present, run):
+            names = {row.file_name for row in self.ledger.read(batch=[batch]).collect()}
+            if missing := names - present:
+                raise FileNotFoundError(f"{len(missing)} files of {batch} are gone, among them {min(missing)}")
+            yield self.lines.stage(lines_of(files, only=names), batch)
+
+    def next_run(self) -> int:
+        """The number after that of the last run that found new files."""
+        return (self.ledger.read().agg(F.max("load_run")).first()[0] or 0) + 1
 
     def account(self) -> DataFrame:
         """Per loaded file: its run, its stored entries and rejects, and its first and last day."""
         loaded = self.ledger.read(batch=set(self.lines.table.change_ids())).drop("batch")
-        stored = self.lines.table.read().groupBy("file_name").agg(
-            F.count("day").alias("valid_count"),
-            F.count("reason").alias("rejected_count"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
+        stored = (
+            self.lines.table.read()
+            .groupBy("file_name")
+            .agg(
+                F.count("day").alias("valid_count"),
+                F.count("reason").alias("rejected_count"),
+                F.min("day").alias("first_day"),
+                F.max("day").alias("last_day"),
+            )
         )
         return loaded.join(stored, "file_name", "left").fillna(0, ["valid_count", "rejected_count"])
 
     def _interrupted_batch(self) -> str | None:
         return min(set(self.ledger.change_ids()) - set(self.lines.table.change_ids()), default=None)
 
-    def _new_batch(self, location: Location, run: int) -> str | None:
-        present = pa.table({"file_name": pa.array(sorted(self._file_names(location)), pa.string())})
-        new = self.spark.createDataFrame(present).join(self.ledger.read(), "file_name", "left_anti")
+    def _new_batch(self, present: set[str], run: int) -> str | None:
+        listing = self.spark.createDataFrame(pa.table({"file_name": pa.array(sorted(present), pa.string())}))
+        new = listing.join(self.ledger.read(), "file_name", "left_anti")
         if new.isEmpty():
             return None
         batch = f"batch-{len(self.ledger.change_ids()):08d}"
         next_files = new.orderBy("file_name").limit(self.files_per_batch)
         self.ledger.append(next_files.withColumns({"load_run": F.lit(run), "batch": F.lit(batch)}), batch)
         return batch
-
-    def _file_names(self, location: Location) -> set[str]:
-        """From Spark's own listing, which unlike a scan includes empty files."""
-        return {unquote(uri.rpartition("/")[2]) for uri in scan_files(self.spark, location).inputFiles()}

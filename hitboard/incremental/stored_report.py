@@ -19,13 +19,17 @@ class StoredReport:
         self.report = VersionedTable(spark, f"{folder}/report", f"{REPORT_SCHEMA}, delivery_id string", ["day"])
 
     def add_delivery(self, lines: DataFrame, delivery_id: str) -> None:
-        """Store the lines and rank the days they touch anew; other days are neither read nor written."""
-        if self.report.has(delivery_id):
-            return
+        """Store the lines and rank the days they touch anew; other days are neither read nor written.
+
+        A delivery that an earlier run stored but didn't get to rank is caught up on as well.
+        """
         self.lines.append(lines, delivery_id)
-        days = self.lines.table.partition_values("day", delivery_id)
-        renewed = top_report(self.lines.entries(days), self.n).withColumn("delivery_id", F.lit(delivery_id))
-        self.report.overwrite(renewed, delivery_id, day=days)
+        ranked = set(self.report.change_ids())
+        for stored_id in self.lines.table.change_ids():
+            if stored_id not in ranked:
+                days = self.lines.table.partition_values("day", stored_id)
+                renewed = top_report(self.lines.entries(days), self.n).withColumn("delivery_id", F.lit(stored_id))
+                self.report.overwrite(renewed, stored_id, day=days)
 
     def read(self) -> DataFrame:
         """The report, each row with the ``delivery_id`` that last renewed its day."""

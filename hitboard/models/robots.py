@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from hitboard.functions.traffic import is_error, is_signed_in, known, log_date
 from hitboard.functions.urls import is_page
+from hitboard.operators.joins import lookup
+from hitboard.workspace import materialize
 
 _SCORE_STEPS = 100_000
 
@@ -60,6 +62,13 @@ def score_robots(features: DataFrame, labels: DataFrame) -> DataFrame:
     return features.select("visitor", "hits", score.alias("robot_score"))
 
 
+def without_robots(entries: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The entries of all but the robots. A visitor's label decides, or without one a score above ``threshold``."""
+    scores = score_robots(materialize(visitor_features(entries)), labels)
+    robots = scores.join(labels, "visitor", "left").where(F.coalesce("is_robot", F.col("robot_score") > threshold))
+    return lookup(entries, materialize(robots.select("visitor")), ["visitor"], "left_anti")
+
+
 def score_quality(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """One row: the labelled ``robots`` and ``people``, and ``auc``, how often the robot of a pair scores higher.
 

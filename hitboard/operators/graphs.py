@@ -1,7 +1,7 @@
 """Graph algorithms on edge tables (``src``, ``dst``), as repeated joins and aggregations.
 
 Each runs until its result is final, not for a set number of steps. Several steps are chained into
-one Spark job, which then shuffles or broadcasts the edges once for all of them, and the state is
+one Spark job, which then shuffles the edges once for all of them, and the state is
 written to the shared folder between jobs. A node keeps its state through an edge to itself, so a
 step reads the state only once. The edges of hub nodes are salted.
 """
@@ -38,21 +38,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         .agg(F.sum("weight").alias("leaving"))
     )
     moves = lookup(edges, nodes, ["src"]).select("src", "dst", (F.expr("weight / leaving") * damping).alias("share"))
-    stays = nodes.selectExpr("src", "src AS dst", "leaving > 0 AS leads_on")
+    stays = nodes.selectExpr("src", "src AS dst", "leaving > 0 AS has_moves")
     links = SaltedRows(materialize(moves.unionByName(stays, allowMissingColumns=True)), ["src"])
 
     state, jump = nodes.select("src", F.lit(1.0).alias("score")), 1 - damping
     while True:
+        arriving = (
+            F.expr(f"coalesce(sum(score * share), 0) + {jump!r}D AS score"),
+            F.expr("max(if(share IS NULL, score, NULL)) AS before"),
+            F.expr("max(has_moves) AS leads_on"),
+        )
         for _ in range(_STEPS_PER_JOB):
-            state = (
-                links.join(state.select("src", "score"))
-                .groupBy(F.col("dst").alias("src"))
-                .agg(
-                    (F.expr("coalesce(sum(score * share), 0)") + jump).alias("score"),
-                    F.expr("max(if(share IS NULL, score, NULL)) AS before"),
-                    F.expr("max(leads_on) AS leads_on"),
-                )
-            )
+            state = links.join(_in_place(state)).groupBy(F.expr("dst AS src")).agg(*arriving)
         state = materialize(state)
         count, total, passed_on, change = state.selectExpr(
             "count(*)", "sum(score)", "sum(if(leads_on, score, 0))", "sum(abs(score - before))"
@@ -76,7 +73,7 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     state = starts.selectExpr("node AS src", "0 AS depth", "nullif(node, node) AS via")
     for frontier in itertools.count():
         state = (
-            links.join(state)
+            links.join(_in_place(state))
             .where(f"cost = 0 OR depth = {frontier}")
             .groupBy("dst")
             .agg(F.expr("min(struct(depth + cost AS depth, if(cost = 0, via, src) AS via)) AS best"))
@@ -125,7 +122,7 @@ def _nearby_minimum(edges: DataFrame, seed: int) -> DataFrame:
 
     state = smallest(both_ways.withColumn("label", F.expr(f"struct(xxhash64({seed}, src) AS hash, src AS node)")))
     for _ in range(_STEPS_PER_JOB - 1):
-        state = smallest(links.join(state))
+        state = smallest(links.join(_in_place(state)))
     return materialize(state.selectExpr("src AS node", "label.node AS component"))
 
 
@@ -152,3 +149,8 @@ def chain_ends(edges: DataFrame) -> DataFrame:
         reach *= _STEPS_PER_JOB
         before, unfinished = unfinished, pointers.where(F.col("hops") == reach).count()
     return pointers.where(F.col("hops") < reach)
+
+
+def _in_place(state: DataFrame) -> DataFrame:
+    """A step leaves the state partitioned by node, so the next can join it there without a sort or a shuffle."""
+    return state.hint("shuffle_hash")

@@ -7,14 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from hitboard import tuning
 from hitboard.functions.traffic import known
-from hitboard.workspace import materialize
+from hitboard.workspace import materialize, size_of
 
-_ROW_OVERHEAD_BYTES = 48
-_FIELD_BYTES = 8
 _PROBE_FRACTION = 0.01
 _MOST_HOT_KEYS = 500
 
@@ -22,20 +19,13 @@ _MOST_HOT_KEYS = 500
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
-    The table is measured and broadcast if it is small; otherwise both sides are shuffled with the
-    hot keys salted. It is read twice, so pass a stored table. Null keys match each other.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    The table is broadcast if its measured size allows; otherwise both sides are shuffled with the
+    hot keys salted. Pass a stored table. Null keys match each other. ``how`` is ``inner``,
+    ``left``, ``left_semi`` or ``left_anti``.
     """
-    if fits_broadcast(table):
-        return _join_null_safe(rows, F.broadcast(table), on, how)
-    return SaltedRows(rows, on).join(table, how)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's unpacked size, measured row by row, is within the broadcast limit."""
-    row_bytes = sum((_field_bytes(field) for field in table.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return size <= tuning.BROADCAST_BYTES.get(table.sparkSession)
+    if size_of(table).bytes <= tuning.BROADCAST_BYTES.get(table.sparkSession):
+        return _join(rows, F.broadcast(table), on, how, nulls_match=True)
+    return SaltedRows(rows, on).join(table, how, nulls_match=True)
 
 
 class SaltedRows:
@@ -61,15 +51,16 @@ class SaltedRows:
         wanted = math.ceil(hottest[0].sampled / sampled_per_task) if hottest else 1
         self._salts = min(wanted, 4 * tuning.shuffle_partitions(rows.sparkSession))
 
-    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join as ``lookup`` does, without a forced broadcast."""
+    def join(self, table: DataFrame, how: str = "inner", nulls_match: bool = False) -> DataFrame:
+        """The rows' columns, followed by the table's other columns."""
         if not self._hot_keys:
-            return _join_null_safe(self._rows, table, self._on, how)
+            return _join(self._rows, table, self._on, how, nulls_match)
         salts = F.when(F.xxhash64(*self._on).isin(self._hot_keys), self._salts).otherwise(1)
-        salted = self._rows.withColumn("_salt", _stripe(self._rows.columns, salts))
+        # The partition's number parts even rows that are copies of each other.
+        salted = self._rows.withColumn("_salt", _stripe([*self._rows.columns, F.spark_partition_id()], salts))
         same_types = {key: F.col(key).cast(self._rows.schema[key].dataType) for key in self._on}
         copied = table.withColumns(same_types).withColumn("_salt", _every_stripe(salts))
-        return _join_null_safe(salted, copied, [*self._on, "_salt"], how).drop("_salt")
+        return _join(salted, copied, [*self._on, "_salt"], how, nulls_match).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], outer: bool = False) -> DataFrame:
@@ -112,26 +103,17 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], outer: bool
     return joined
 
 
-def _join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     aliases = {key: f"_other_{key}" for key in on}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    sides = [(F.col(key), F.col(alias)) for key, alias in aliases.items()]
+    matches = [own.eqNullSafe(other) if nulls_match else own == other for own, other in sides]
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def _stripe(columns: Sequence[str], stripes: Column) -> Column:
-    """One of ``stripes`` numbers, chosen by the row's content so that a retried task chooses alike."""
+def _stripe(columns: Sequence[str | Column], stripes: Column) -> Column:
+    """One of ``stripes`` numbers, chosen by a hash so that a retried task chooses alike."""
     return F.pmod(F.xxhash64(*columns), stripes)
 
 
 def _every_stripe(stripes: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), stripes - 1))
-
-
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        content = F.octet_length(field.name)
-    elif isinstance(field.dataType, AtomicType):
-        return F.lit(_FIELD_BYTES)
-    else:
-        content = F.octet_length(F.col(field.name).cast("string")) * _FIELD_BYTES
-    return F.coalesce(content, F.lit(0)) + _FIELD_BYTES

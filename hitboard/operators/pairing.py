@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from hitboard import tuning
 from hitboard.operators.joins import tiled_join
 from hitboard.operators.ranking import COUNT, DAILY_RANK, DAY, check_columns
-from hitboard.workspace import materialize
+from hitboard.operators.sequences import with_position
+from hitboard.workspace import materialize, size_of
+
+TIE_PLACE = "tie_place"
 
 _STRIPES_IN_A_SHORT_LIST = 4
 
 
-def pair_by_rank(
-    left: DataFrame, right: DataFrame, left_column: str, right_column: str, key: str = DAY
-) -> DataFrame:
+def pair_by_rank(left: DataFrame, right: DataFrame, left_column: str, right_column: str, key: str = DAY) -> DataFrame:
     """Join two rankings on ``key`` and ``daily_rank``; each ``count`` becomes ``<column>_count``.
 
     Tied values appear in every combination, a rank held on one side only leaves the other side
@@ -35,6 +36,20 @@ def pair_by_rank(
     )
     left = both.where(F.col("_from") == left_column).select(*on, *left_values)
     right = both.where(F.col("_from") == right_column).select(*on, *right_values)
-    if both.count() <= _STRIPES_IN_A_SHORT_LIST * tuning.STRIPE_ROWS.get(both.sparkSession):
+    if size_of(both).rows <= _STRIPES_IN_A_SHORT_LIST * tuning.STRIPE_ROWS.get(both.sparkSession):
         return left.join(right, on, "full")
     return tiled_join(left, right, on, outer=True)
+
+
+def align_by_rank(left: DataFrame, right: DataFrame, left_column: str, right_column: str, key: str = DAY) -> DataFrame:
+    """Like ``pair_by_rank``, but every value appears once, so the result never outgrows its inputs.
+
+    Tied values are numbered in ascending order as ``tie_place``, and equal places share a row.
+    """
+    check_columns([left_column, right_column], key)
+
+    def placed(ranking: DataFrame, column: str) -> DataFrame:
+        numbered = with_position(ranking.select(key, DAILY_RANK, column, COUNT), [key, DAILY_RANK], [column])
+        return numbered.withColumnsRenamed({"position": TIE_PLACE, COUNT: f"{column}_{COUNT}"})
+
+    return placed(left, left_column).join(placed(right, right_column), [key, DAILY_RANK, TIE_PLACE], "full")

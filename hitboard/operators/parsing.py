@@ -1,12 +1,14 @@
 """Raw log lines to typed entries and rejects, for batches and streams alike.
 
-One pattern match per line settles its shape; the fields are then cut at their delimiters. It all
-runs in generated JVM code, fields that a job doesn't use are never cut, and no input raises.
+Parsing is most of what a job on raw lines costs, so there are two ways to the same result. A line
+of the usual shape is recognized by one cheap pattern and cut at its blanks. Only the others, a few
+in a hundred, go through the full format and the calendar. Both run in generated JVM code, fields
+that a job doesn't use are never cut, and no input raises.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +20,9 @@ from hitboard.functions.log_line import (
     RESERVED_VISITOR,
     SHORT_MONTHS,
     TIME_PATTERN,
-    URL_PATTERN,
+    USUAL_LINE_PATTERN,
 )
+from hitboard.functions.text import computed_once, match_groups, quoted
 
 ENTRY_TYPES = {
     "visitor": "string",
@@ -38,72 +41,8 @@ ENTRY_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ENTRY_TYPES.items())
 # Why a line is rejected; the first that applies is given.
 REJECT_REASONS = ("no_match", "bad_timestamp", "bad_bytes", "reserved_visitor")
 
-# Each step adds columns that the later ones use. Catalyst copies a projected expression into every
-# filter on it, but doesn't look through a generator: a one-row ``inline`` has a pattern matched once.
-_STEPS = (
-    [f"inline(array(struct(nullif(regexp_extract(value, r'{LINE_PATTERN}', 1), '') AS _rest)))"],
-    [
-        "substring_index(value, ' ', 1) AS _visitor",
-        "substring_index(value, ' ', 3) AS _client",
-        "substring_index(substring_index(value, ' ', 4), ' ', -1) AS _time_field",
-        "substring_index(_rest, ' ', -1) AS _bytes_field",
-    ],
-    [
-        f"""inline(array(struct(
-            nullif(regexp_extract(_time_field, r'{TIME_PATTERN}', 1), '') AS _time,
-            CASE WHEN _bytes_field = '-' THEN 0
-                 WHEN _bytes_field RLIKE r'{BYTES_PATTERN}' THEN try_cast(_bytes_field AS bigint)
-            END AS _bytes)))"""
-    ],
-    [
-        f"""CASE WHEN _rest IS NULL THEN 'no_match'
-                 WHEN _time IS NULL THEN 'bad_timestamp'
-                 WHEN _bytes IS NULL THEN 'bad_bytes'
-                 WHEN _visitor = '{RESERVED_VISITOR}' THEN 'reserved_visitor'
-            END AS reason""",
-        """left(_rest, length(_rest) - length(_bytes_field) - length('" 200 ')) AS _target""",
-        "substr(value, length(_client) + length(' [') + 1) AS _from_time",
-        "substring_index(_time, ':', 1) AS _written_date",
-    ],
-    [
-        "substring_index(_from_time, ']', 1) AS _stamp",
-        f"""make_date(
-            int(substring_index(_written_date, '/', -1)),
-            find_in_set(
-                translate(left(substring_index(_written_date, '/', -2), 3), '{ascii_uppercase}', '{ascii_lowercase}'),
-                '{",".join(SHORT_MONTHS)}'),
-            1) AS _month_start""",
-        # Counting from the start of the month makes day 32 or hour 25 roll over.
-        """(bigint(substring_index(_written_date, '/', 1)) - 1) * 86400
-            + bigint(substring_index(substring_index(_time, ':', -3), ':', 1)) * 3600
-            + bigint(substring_index(substring_index(_time, ':', -2), ':', 1)) * 60
-            + bigint(substring_index(_time, ':', -1)) AS _seconds""",
-    ],
-    [
-        "date_add(_month_start, int(floor(_seconds / 86400))) AS _date",
-        """substr(_from_time, length(_stamp) + length('] "') + 1) AS _from_method""",
-        "try_cast(right(_stamp, 5) AS int) AS _zone",
-    ],
-    ["left(_from_method, if(startswith(_from_method, 'GET'), 3, 4)) AS _method"],
-)
-
-_FIELDS = {
-    "visitor": "_visitor",
-    "client_identity": "substring_index(substring_index(_client, ' ', 2), ' ', -1)",
-    "auth_user": "substring_index(_client, ' ', -1)",
-    "date_time_str": "left(_stamp, length(_stamp) - length(' +0000'))",
-    "day": "lpad(string(year(_date) * 10000 + month(_date) * 100 + day(_date)), 8, '0')",
-    "request": "_method",
-    # The two usual protocols are cut off without a pattern.
-    "url": f"""if((_target LIKE '% HTTP/1.1' OR _target LIKE '% HTTP/1.0') AND octet_length(_target) > 9,
-                  left(_target, length(_target) - 9),
-                  regexp_extract(_target, r'{URL_PATTERN}', 1))""",
-    "status_code": "int(left(substring_index(_rest, ' ', -2), 3))",
-    "bytes_sent": "_bytes",
-    "logged_at": "cast(_month_start AS timestamp_ntz) + _seconds * INTERVAL '1' SECOND",
-    "offset_minutes": "int(_zone div 100 * 60 + _zone % 100)",
-    "trailer": "substr(_from_method, length(_method) + length(_rest) + 2)",
-}
+_LINE_GROUPS = ("visitor", "identity", "user", "time", "zone", "method", "status", "bytes", "url")
+_TIME_GROUPS = ("day", "month", "year", "hour", "minute", "second")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -113,11 +52,26 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``logged_at`` (the written time), ``offset_minutes`` (its zone) and ``trailer`` (the text after
     the bytes field).
     """
-    cut = lines
-    for columns in _STEPS:
-        cut = cut.selectExpr("*", *columns)
-    fields = (f"if(reason IS NULL, {expression}, NULL) AS {name}" for name, expression in _FIELDS.items())
-    return cut.selectExpr(*(f"`{column}`" for column in lines.columns), "reason", *fields)
+    matched = lines.withColumn("_usual_url", computed_once(F.regexp_extract("value", USUAL_LINE_PATTERN, 1)))
+    matched = _with_match(matched, "_line", F.expr("if(_usual_url = '', value, NULL)"), LINE_PATTERN, _LINE_GROUPS)
+    matched = _with_match(matched, "_time", F.col("_line.time"), TIME_PATTERN, _TIME_GROUPS)
+
+    usual, general = _usual_fields(), _general_fields()
+    judged = matched.selectExpr(
+        "*",
+        "substring_index(substring_index(value, ' ', 4), '[', -1) AS _usual_time",
+        f"""CASE WHEN _usual_url <> '' THEN NULL
+                 WHEN _line IS NULL THEN 'no_match'
+                 WHEN _time IS NULL THEN 'bad_timestamp'
+                 WHEN {general["bytes_sent"]} IS NULL THEN 'bad_bytes'
+                 WHEN _line.visitor = '{RESERVED_VISITOR}' THEN 'reserved_visitor'
+            END AS reason""",
+    )
+    fields = (
+        f"CASE WHEN _usual_url <> '' THEN {usual[name]} WHEN reason IS NULL THEN {general[name]} END AS {name}"
+        for name in general
+    )
+    return judged.selectExpr(*map(quoted, lines.columns), "reason", *fields)
 
 
 def is_valid() -> Column:
@@ -143,4 +97,68 @@ def status_filter(keep: Collection[int] = (), drop: Collection[int] = ()) -> Col
     """``status_code`` is in ``keep`` and not in ``drop``; an empty list doesn't restrict."""
     status = F.col("status_code")
     kept = status.isin(*keep) if keep else F.lit(True)
-    return kept & (status.isNull() | ~status.isin(*drop)) if drop else kept
+    return kept & ~F.coalesce(status.isin(*drop), F.lit(False)) if drop else kept
+
+
+def _usual_fields() -> dict[str, str]:
+    """SQL for each field of a usual line, where every word and every digit of the time has its place."""
+
+    def word(position: int) -> str:
+        return f"substring_index(substring_index(value, ' ', {position}), ' ', -1)"
+
+    day, year, clock = "left(_usual_time, 2)", "substr(_usual_time, 8, 4)", "substr(_usual_time, 13)"
+    month = _month_digits("substr(_usual_time, 4, 3)", SHORT_MONTHS)
+    return {
+        "visitor": "substring_index(value, ' ', 1)",
+        "client_identity": word(2),
+        "auth_user": word(3),
+        "date_time_str": "_usual_time",
+        "day": f"concat({year}, {month}, {day})",
+        "request": f"substr({word(6)}, 2)",
+        "url": "_usual_url",
+        "status_code": f"int({word(9)})",
+        "bytes_sent": f"bigint(replace({word(10)}, '-', '0'))",
+        "logged_at": f"cast(concat({year}, '-', {month}, '-', {day}, ' ', {clock}) AS timestamp_ntz)",
+        "offset_minutes": _zone_minutes(f"left({word(5)}, 5)"),
+        "trailer": "substr(value, length(substring_index(value, ' ', 10)) + 1)",
+    }
+
+
+def _general_fields() -> dict[str, str]:
+    """SQL for each field of any valid line, from the groups of ``_line`` and ``_time``."""
+    month_name = f"translate(left(_time.month, 3), '{ascii_uppercase}', '{ascii_lowercase}')"
+    month_start = f"make_date(int(_time.year), int({_month_digits(month_name, map(str.lower, SHORT_MONTHS))}), 1)"
+    # Counting from the start of the month makes day 32 or hour 25 roll over.
+    written_date = f"date_add({month_start}, int(_time.day) - 1)"
+    seconds = "(bigint(_time.hour) * 3600 + bigint(_time.minute) * 60 + bigint(_time.second))"
+    return {
+        "visitor": "_line.visitor",
+        "client_identity": "_line.identity",
+        "auth_user": "_line.user",
+        "date_time_str": "_line.time",
+        "day": f"replace(string(date_add({written_date}, int({seconds} div 86400))), '-', '')",
+        "request": "_line.method",
+        "url": "_line.url",
+        "status_code": "int(_line.status)",
+        "bytes_sent": f"""CASE WHEN _line.bytes = '-' THEN 0
+                               WHEN _line.bytes RLIKE r'{BYTES_PATTERN}' THEN try_cast(_line.bytes AS bigint) END""",
+        "logged_at": f"cast({written_date} AS timestamp_ntz) + {seconds} * INTERVAL '1' SECOND",
+        "offset_minutes": _zone_minutes("_line.zone"),
+        "trailer": f"regexp_replace(value, r'^{LINE_PATTERN}', '')",
+    }
+
+
+def _month_digits(name: str, names: Iterable[str]) -> str:
+    table = ", ".join(f"'{month}', '{number:02}'" for number, month in enumerate(names, start=1))
+    return f"map({table})[{name}]"
+
+
+def _zone_minutes(zone: str) -> str:
+    return f"int(int({zone}) div 100 * 60 + int({zone}) % 100)"
+
+
+def _with_match(rows: DataFrame, name: str, text: Column, pattern: str, groups: Sequence[str]) -> DataFrame:
+    """Add a struct of the pattern's ``groups``; it is null where ``text`` doesn't begin with the pattern."""
+    fields = ", ".join(f"{name}_groups[{index}] AS {group}" for index, group in enumerate(groups))
+    matched = rows.withColumn(f"{name}_groups", computed_once(match_groups(text, pattern, groups)))
+    return matched.selectExpr("*", f"if({name}_groups[0] <> '', struct({fields}), NULL) AS {name}")

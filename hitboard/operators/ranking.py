@@ -19,6 +19,7 @@ DAY = "day"
 COUNT = "count"
 DAILY_RANK = "daily_rank"
 SIDE = "side"
+ITEM = "item"
 
 _HEATS = 16
 
@@ -30,13 +31,11 @@ def count_within(rows: DataFrame, column: str, key: str = DAY) -> DataFrame:
 
 
 def count_sides(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (DAY,)) -> DataFrame:
-    """``count_within`` for several columns in one pass over an input that is costly to read.
+    """``count_within`` for several columns of one type in a single pass.
 
-    ``side`` names the column that a row counts; the other counted columns are null in that row.
+    Returns the ``keys``, ``side`` (a column's name), ``item`` (its value) and ``count``.
     """
-    side = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in columns))
-    sets = [[*keys, column] for column in columns]
-    return rows.groupingSets(sets, *keys, *columns).agg(side.alias(SIDE), F.count("*").alias(COUNT))
+    return rows.unpivot(list(keys), list(columns), SIDE, ITEM).groupBy(*keys, SIDE, ITEM).count()
 
 
 def add_counts(rows: DataFrame) -> DataFrame:

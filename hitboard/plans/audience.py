@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitboard.analytics import audience
+from hitboard.analytics import audience, privacy
 from hitboard.plans import sql
-from hitboard.plans.inputs import raw_lines, stored_entries
+from hitboard.plans.inputs import SITE_HOST, raw_lines, stored_entries
+from hitboard.sinks.replacing import replace_table
 from hitboard.sources.tables import read_table
-
-SITE_HOST = "www.velmoria.example"
-
-_TO_LOWER_SQL = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+from hitboard.workspace import new_folder
 
 
 def top_referrers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +20,7 @@ def top_referrers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_REFERRERS_SQL = f"""
     WITH {sql.PARSED_LINES},
     referred AS (
-        SELECT day, translate(regexp_extract(trailer, '^ "https?://([^/:?#" ]*)', 1), {_TO_LOWER_SQL}) AS referrer_host
-        FROM entries WHERE referrer_host NOT IN ('', '{SITE_HOST}'))
+        SELECT day, {sql.REFERRER_HOST} AS referrer_host FROM entries WHERE referrer_host NOT IN ('', '{SITE_HOST}'))
     SELECT * FROM ({sql.daily_ranking('referred', 'referrer_host')}) WHERE daily_rank <= 10"""
 
 
@@ -35,7 +32,7 @@ def top_visitor_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_DOMAINS_SQL = rf"""
     SELECT day, regexp_extract(host, '([^.]*\.)?[^.]*$') AS domain, count(*) AS count, count(DISTINCT host) AS hosts,
            rank() OVER (PARTITION BY day ORDER BY count(*) DESC)::int AS daily_rank
-    FROM (SELECT day, regexp_replace(translate(visitor, {_TO_LOWER_SQL}), '\.$', '') AS host FROM log_entries)
+    FROM (SELECT day, regexp_replace(translate(visitor, {sql.TO_LOWER}), '\.$', '') AS host FROM log_entries)
     WHERE day IS NOT NULL AND NOT contains(host, ':') AND NOT regexp_full_match(host, '[0-9.]*')
     GROUP BY day, domain QUALIFY daily_rank <= 10"""
 
@@ -79,7 +76,8 @@ def weekly_visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WEEKLY_RETENTION_SQL = f"""
-    WITH weeks AS (SELECT DISTINCT visitor, date_trunc('week', log_date)::date AS week FROM {sql.dated_entries('visitor')}),
+    WITH weeks AS (
+        SELECT DISTINCT visitor, date_trunc('week', log_date)::date AS week FROM {sql.dated_entries('visitor')}),
     cohorts AS (
         SELECT visitor, min(week) AS cohort_week, count(*) OVER (PARTITION BY min(week)) AS cohort_size
         FROM weeks GROUP BY visitor)
@@ -99,10 +97,29 @@ IDENTITY_GROUPS_SQL = """
     connected AS (
         SELECT visitor, visitor AS other FROM links
         UNION
-        SELECT c.visitor, b.visitor FROM connected c JOIN links a ON a.visitor = c.other JOIN links b USING (auth_user)),
+        SELECT c.visitor, b.visitor
+        FROM connected c JOIN links a ON a.visitor = c.other JOIN links b USING (auth_user)),
     members AS (SELECT visitor, min(other) AS group_id FROM connected GROUP BY visitor),
     totals AS (
         SELECT group_id, count(DISTINCT visitor) AS group_size, count(*) AS group_hits,
                rank() OVER (ORDER BY count(*) DESC)::int AS group_rank
         FROM members JOIN log_entries USING (visitor) GROUP BY group_id)
     SELECT visitor, totals.* FROM members JOIN totals USING (group_id)"""
+
+
+def export_masked_entries(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the entries without hosts, accounts and query strings, so that they can be shared more widely."""
+    return replace_table(privacy.mask_entries(stored_entries(spark, data_dir)), folder or new_folder(spark, "masked"))
+
+
+MASKED_ENTRIES_SQL = rf"""
+    SELECT day, logged_at,
+           CASE WHEN regexp_full_match(visitor, '[0-9]{{1,3}}(\.[0-9]{{1,3}}){{3}}')
+                     AND list_max(try_cast(string_split(visitor, '.') AS int[])) < 256
+                THEN regexp_replace(visitor, '\.[0-9]+$', '')
+                WHEN contains(visitor, ':') THEN regexp_extract(host, '^[^:]*:[^:]*')
+                WHEN NOT regexp_full_match(visitor, '[0-9.]*')
+                THEN regexp_extract(regexp_replace(host, '\.$', ''), '([^.]*\.)?[^.]*$') END AS network,
+           coalesce(auth_user NOT IN ('-', ''), false) AS signed_in, request, {sql.PATH} AS path,
+           status_code, bytes_sent
+    FROM (SELECT *, translate(visitor, {sql.TO_LOWER}) AS host FROM log_entries)"""

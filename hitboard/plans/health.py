@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hitboard.analytics import health
 from hitboard.functions.traffic import NOT_FOUND
 from hitboard.plans import sql
-from hitboard.plans.inputs import raw_lines, stored_entries
+from hitboard.plans.inputs import raw_lines, stored_entries, uploaded_files
+from hitboard.sources.log_files import read_lines
+from hitboard.sources.tables import read_table
 
 
 def daily_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +74,40 @@ LOGGING_GAPS_SQL = """
     FROM (SELECT lag(logged_at) OVER (ORDER BY logged_at) AS gap_start, logged_at AS gap_end
           FROM log_entries WHERE logged_at IS NOT NULL)
     WHERE gap_end > gap_start + INTERVAL 600 SECOND"""
+
+
+def feed_gaps_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
+    """More than six hours without a line from one server, which the traffic of the others would hide."""
+    lines = read_table(spark, data_dir, "access_lines")
+    return health.silent_stretches(lines, dt.timedelta(hours=6), "received_at", within=["server_name"])
+
+
+FEED_GAPS_SQL = """
+    SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS gap_seconds
+    FROM (SELECT server_name, lag(received_at) OVER (PARTITION BY server_name ORDER BY received_at) AS gap_start,
+                 received_at AS gap_end
+          FROM access_lines)
+    WHERE gap_end > gap_start + INTERVAL 6 HOUR"""
+
+
+def arrival_delays_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each server's lines arrive, to choose when a day can be closed and to spot wrong clocks."""
+    return health.arrival_delays(raw_lines(spark, data_dir))
+
+
+ARRIVAL_DELAYS_SQL = f"""
+    WITH {sql.PARSED_LINES}
+    SELECT server_name, count(*) AS line_count, count(*) FILTER (minutes < 0) AS early,
+           count(*) FILTER (minutes >= 0 AND minutes < 1) AS within_minute,
+           count(*) FILTER (minutes >= 1 AND minutes < 60) AS within_hour,
+           count(*) FILTER (minutes >= 60 AND minutes < 720) AS within_12_hours,
+           count(*) FILTER (minutes >= 720 AND minutes < 2880) AS within_2_days,
+           count(*) FILTER (minutes >= 2880) AS later
+    FROM (SELECT server_name, (epoch_us(received_at) - epoch_us(logged_at)) / 60000000 + offset_minutes AS minutes
+          FROM entries)
+    GROUP BY server_name"""
+
+
+def duplicate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads that repeat another file's lines under a new name, and so would count twice in the report."""
+    return health.copied_files(read_lines(spark, uploaded_files(spark, data_dir)))

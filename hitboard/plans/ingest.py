@@ -45,9 +45,9 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 REJECTED_LINES_SQL = f"WITH {sql.PARSED_LINES} SELECT line_id, value, reason FROM checked WHERE reason IS NOT NULL"
 
 
-def land_entries_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_entries_by_day(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store entries by day and quarantine the rest, then account for every stored line."""
-    path = new_folder(spark, "landed")
+    path = folder or new_folder(spark, "landed")
     land_lines(raw_lines(spark, data_dir).select("line_id", "value"), path)
     return account_by_day(read_landed(spark, path, "line_id bigint"))
 
@@ -61,9 +61,9 @@ LINE_ACCOUNT_SQL = f"""
     SELECT reason, NULL, count(*), NULL, NULL, NULL FROM checked WHERE reason IS NOT NULL GROUP BY reason"""
 
 
-def load_new_files_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_new_files_with_restart(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the uploads in three runs, the second of which breaks off and resumes, and account for each file."""
-    folder = new_folder(spark, "loaded")
+    folder = folder or new_folder(spark, "loaded")
     inbox = f"{folder}/inbox"
     uploads = read_table(spark, data_dir, "log_files")
     is_early = F.col("received_at") < wall_clock(SECOND_LOAD_FROM)
@@ -73,7 +73,7 @@ def load_new_files_with_restart(spark: SparkSession, data_dir: str) -> DataFrame
 
     write_uploads(uploads.where(~is_early), inbox)
     # This run ends at the worst moment, with its lines written but not committed.
-    FileLoader(spark, folder).prepare(inbox, run=2)
+    next(FileLoader(spark, folder).staged_batches(inbox, run=2), None)
     FileLoader(spark, folder).load(inbox, run=2)
 
     loader = FileLoader(spark, folder)
@@ -81,9 +81,9 @@ def load_new_files_with_restart(spark: SparkSession, data_dir: str) -> DataFrame
     return loader.account()
 
 
-def merge_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_daily_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the entries' daily url counts and merge the raw lines into them; offered twice, they count once."""
-    counts = DailyCounts(spark, new_folder(spark, "daily-counts"))
+    counts = DailyCounts(spark, folder or new_folder(spark, "daily-counts"))
     counts.merge(stored_entries(spark, data_dir), "log_entries")
     delivery = parse_entries(raw_lines(spark, data_dir))
     counts.merge(delivery, "access_lines")
@@ -98,11 +98,11 @@ MERGED_COUNTS_SQL = f"""
     WHERE day IS NOT NULL AND url IS NOT NULL GROUP BY day, url"""
 
 
-def refresh_late_report_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_late_report_days(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the top-five report of the earlier lines, then renew just the days that later lines touch."""
     lines = raw_lines(spark, data_dir)
     is_later = F.col("received_at") >= wall_clock(LATER_LINES_FROM)
-    report = StoredReport(spark, new_folder(spark, "stored-report"), n=5)
+    report = StoredReport(spark, folder or new_folder(spark, "stored-report"), n=5)
     report.add_delivery(lines.where(~is_later).select("line_id", "value"), "earlier")
     report.add_delivery(lines.where(is_later).select("line_id", "value"), "later")
     return report.read().withColumn("refreshed", F.col("delivery_id") == "later").drop("delivery_id")

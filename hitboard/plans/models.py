@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitboard.analytics.navigation import transitions
+from hitboard.analytics.report import top_report
 from hitboard.functions.clock import wall_clock
 from hitboard.functions.traffic import is_page_view
 from hitboard.models import anomalies, forecast, next_page, recommendations, robots, segments
@@ -30,6 +31,12 @@ def robot_visitor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def daily_top_report_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-five report of what people read: labelled and likely robots are left out on both sides."""
+    people = robots.without_robots(stored_entries(spark, data_dir), read_table(spark, data_dir, "visitor_labels"))
+    return top_report(people, n=5)
+
+
 def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors with at least five hits, sorted into five kinds by how they use the site."""
     return segments.segment_visitors(stored_entries(spark, data_dir), segments=5, min_hits=5)
@@ -45,7 +52,8 @@ def next_page_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     moves = transitions(stored_entries(spark, data_dir))
     counts = materialize(moves.groupBy("from_url", "to_url", _is_held_out().alias("is_held_out")).count())
     predictions = materialize(next_page.predict_next_pages(counts.where("NOT is_held_out"), guesses=3))
-    print_notice("Next pages on the held-out moves", next_page.prediction_quality(predictions, counts.where("is_held_out")))
+    quality = next_page.prediction_quality(predictions, counts.where("is_held_out"))
+    print_notice("Next pages on the held-out moves", quality)
     return predictions
 
 

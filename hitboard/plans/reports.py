@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hitboard.analytics import report, top_lists
 from hitboard.functions.clock import day_key
 from hitboard.functions.traffic import NOT_FOUND
+from hitboard.operators.pairing import align_by_rank
 from hitboard.operators.parsing import parse_entries
 from hitboard.operators.ranking import rank_within, top_n_within
 from hitboard.plans import sql
@@ -54,14 +55,14 @@ DAILY_TOP_FIVE_FOUND_SQL = f"""
     {sql.paired_report('found', 5)}"""
 
 
-def publish_report_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_report_parquet(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the top-five report as Parquet, one folder per day, and read it back."""
-    return _publish(spark, data_dir, 5, "parquet")
+    return _publish(spark, data_dir, folder, n=5, file_format="parquet")
 
 
-def publish_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_report_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the top-ten report as sorted CSV and read it back."""
-    return _publish(spark, data_dir, 10, "csv")
+    return _publish(spark, data_dir, folder, n=10, file_format="csv")
 
 
 DAILY_TOP_TEN_SQL = f"WITH {sql.PARSED_LINES} {sql.paired_report('entries', 10)}"
@@ -99,6 +100,20 @@ def pair_daily_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 PAIRED_RANKINGS_SQL = sql.paired_report("log_entries", None)
 
 
+def align_daily_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete daily rankings side by side with every url and visitor once, however large the ties."""
+    entries = stored_entries(spark, data_dir)
+    return align_by_rank(rank_within(entries, "url"), rank_within(entries, "visitor"), "url", "visitor")
+
+
+ALIGNED_RANKINGS_SQL = f"""
+    SELECT day, daily_rank, tie_place, url, l.count AS url_count, visitor, r.count AS visitor_count
+    FROM (SELECT *, row_number() OVER (PARTITION BY day, daily_rank ORDER BY url NULLS FIRST) AS tie_place
+          FROM ({URL_RANKING_SQL})) l
+    FULL JOIN (SELECT *, row_number() OVER (PARTITION BY day, daily_rank ORDER BY visitor NULLS FIRST) AS tie_place
+               FROM ({sql.daily_ranking('log_entries', 'visitor')})) r USING (day, daily_rank, tie_place)"""
+
+
 def top_lists_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every top list ordered in ``report_settings``; orders that can't be served are reported."""
     orders = read_table(spark, data_dir, "report_settings")
@@ -131,8 +146,8 @@ EVENT_TOP_FIVE_SQL = f"""
     {sql.paired_report('dated', 5, 'event_type', 'user_id')}"""
 
 
-def _publish(spark: SparkSession, data_dir: str, n: int, file_format: str) -> DataFrame:
-    folder = new_folder(spark, "report")
+def _publish(spark: SparkSession, data_dir: str, folder: str | None, n: int, file_format: str) -> DataFrame:
+    folder = folder or new_folder(spark, "report")
     rows = report_from_lines(raw_lines(spark, data_dir).select("line_id", "value"), n, f"{folder}/rejects")
     write_report(rows, f"{folder}/report", file_format)
     return read_report(spark, f"{folder}/report", rows.schema, file_format)

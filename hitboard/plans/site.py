@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitboard.analytics import site
 from hitboard.plans import sql
-from hitboard.plans.inputs import stored_entries
+from hitboard.plans.inputs import SITE_HOST, raw_lines, stored_entries
 from hitboard.sources.tables import read_table
 
-_PATH_SQL = "regexp_replace(url, '(?s)([?#]| HTTP/).*', '')"
-
 
 def top_paths_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily top twenty after merging the spellings of each url."""
@@ -21,7 +19,7 @@ TOP_PATHS_SQL = rf"""
     SELECT day, path, count(*) AS count, count(DISTINCT url) AS spellings,
            rank() OVER (PARTITION BY day ORDER BY count(*) DESC)::int AS daily_rank
     FROM (SELECT day, url,
-                 translate(trim({_PATH_SQL}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain,
+                 translate(trim({sql.PATH}, ' '), {sql.TO_LOWER}) AS plain,
                  regexp_replace(regexp_replace(plain, '/+', '/', 'g'), '/index\.html$', '') AS bare,
                  coalesce(nullif(regexp_replace(bare, '/$', ''), ''), '/') AS path
           FROM log_entries WHERE day IS NOT NULL AND url IS NOT NULL)
@@ -37,7 +35,7 @@ DIRECTORY_ROLLUP_SQL = f"""
     SELECT array_to_string(parts[:depth + 1], '/') || '/' AS directory, depth::int AS depth, count(*) AS hits,
            count(DISTINCT visitor) AS visitors, {sql.BYTES_TOTAL}
     FROM (SELECT *, unnest(range(len(parts) - 1)) AS depth
-          FROM (SELECT *, string_split({_PATH_SQL}, '/') AS parts FROM log_entries WHERE starts_with(url, '/')))
+          FROM (SELECT *, string_split({sql.PATH}, '/') AS parts FROM log_entries WHERE starts_with(url, '/')))
     GROUP BY ALL"""
 
 
@@ -87,3 +85,19 @@ RANKING_AFTER_REDIRECTS_SQL = """
            coalesce(max(len(passed)), 0)::int AS max_hops, rank() OVER (ORDER BY count(*) DESC)::int AS overall_rank
     FROM log_entries LEFT JOIN (SELECT * FROM walks WHERE reached NOT IN (SELECT old_url FROM rules)) USING (url)
     WHERE url IS NOT NULL GROUP BY final_url"""
+
+
+def broken_link_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages, on this site or elsewhere, whose links lead to urls that are not found."""
+    return site.broken_links(raw_lines(spark, data_dir), [SITE_HOST])
+
+
+BROKEN_LINKS_SQL = f"""
+    WITH {sql.PARSED_LINES}
+    SELECT url, referring_page, is_internal, count(*) AS hits, count(DISTINCT visitor) AS visitors,
+           min(day) AS first_day, max(day) AS last_day,
+           rank() OVER (ORDER BY count(DISTINCT visitor) DESC)::int AS link_rank
+    FROM (SELECT *, regexp_extract(trailer, '(?s)^ "(https?://.+?)(?:[?#]|" "|"?$)', 1) AS referring_page,
+                 {sql.REFERRER_HOST} = '{SITE_HOST}' AS is_internal
+          FROM entries WHERE status_code = 404)
+    WHERE referring_page <> '' GROUP BY url, referring_page, is_internal"""

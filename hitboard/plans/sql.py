@@ -31,7 +31,7 @@ PARSED_LINES = f"""
                f.account AS auth_user, f.stamp AS date_time_str, f.method AS request, f.url AS url,
                f.status::int AS status_code, coalesce(try_cast(nullif(f.bytes, '-') AS bigint), 0) AS bytes_sent,
                f.trailer AS trailer, (f.hh::int * 60 + f.mm::int) * if(f.sign = '-', -1, 1) AS offset_minutes,
-               make_date(t.y::int, list_position({list(SHORT_MONTHS)}, lower(t.mon[:3])), 1)
+               make_date(t.y::int, list_position({[name.lower() for name in SHORT_MONTHS]}, lower(t.mon[:3])), 1)
                    + to_days(t.d::int - 1) + to_hours(t.h::int) + to_minutes(t.m::int) + to_seconds(t.s::int)
                    AS logged_at,
                strftime(logged_at, '%Y%m%d') AS day
@@ -49,6 +49,9 @@ TRANSITIONS = f"""{PAGE_VIEWS},
         WINDOW visit AS (PARTITION BY visitor ORDER BY logged_at, entry_id)
         QUALIFY from_url <> to_url AND logged_at <= lag(logged_at) OVER visit + INTERVAL 30 MINUTE)"""
 
+PATH = "regexp_replace(url, '(?s)([?#]| HTTP/).*', '')"
+TO_LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+REFERRER_HOST = f"""translate(regexp_extract(trailer, '^ "https?://([^/:?#" ]*)', 1), {TO_LOWER})"""
 BYTES_TOTAL = "sum(greatest(coalesce(bytes_sent, 0), 0))::decimal(38, 0) AS bytes_total"
 
 

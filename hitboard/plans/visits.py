@@ -39,6 +39,23 @@ LANDINGS_AND_EXITS_SQL = f"""
           GROUP BY url)"""
 
 
+def peak_concurrent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most visits under way in any one minute of each date, which is what capacity has to cover."""
+    return visits.peak_concurrency(stored_entries(spark, data_dir))
+
+
+PEAK_CONCURRENCY_SQL = f"""
+    WITH minutes AS (
+        SELECT *, minute::date AS log_date, count(*) OVER (PARTITION BY minute) AS under_way
+        FROM (SELECT visitor, session_number,
+                     unnest(generate_series(date_trunc('minute', session_start), session_end, INTERVAL 1 MINUTE))
+                         AS minute
+              FROM ({SESSIONS_SQL})))
+    SELECT log_date, count(DISTINCT (visitor, session_number)) AS visits, max(under_way) AS peak_visits,
+           first(minute ORDER BY under_way DESC, minute) AS peak_at
+    FROM minutes GROUP BY log_date"""
+
+
 def visitor_request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred visitors with the most requests within any one minute."""
     return visits.request_bursts(stored_entries(spark, data_dir), n=100, span=dt.timedelta(minutes=1))

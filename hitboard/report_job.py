@@ -10,13 +10,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitboard.analytics.report import DEFAULT_N, REPORT_COLUMNS, report_from_counts
+from hitboard.analytics.report import DEFAULT_N, REPORT_COLUMNS, pair_sides
 from hitboard.operators.parsing import ENTRY_FIELDS, classify_lines, is_valid, parse_entries, status_filter
-from hitboard.operators.ranking import COUNT, DAY, SIDE, check_cut_off, count_sides
+from hitboard.operators.ranking import COUNT, DAILY_RANK, DAY, SIDE, check_cut_off, count_sides, top_ranked
 from hitboard.settings import ReportSettings, SettingsError
 from hitboard.sinks.console import PREVIEW_ROWS, print_notice, print_rows
+from hitboard.sinks.replacing import check_replaceable
 from hitboard.sinks.report_files import write_report
-from hitboard.sources.log_files import read_lines, scan_files
+from hitboard.sources.log_files import lines_of, scan_files
 from hitboard.sources.uploads import download
 from hitboard.workspace import materialize, new_folder
 
@@ -24,18 +25,22 @@ log = logging.getLogger(__name__)
 
 # Spark can't split or list files behind these schemes, so they are fetched to the shared folder first.
 _DOWNLOAD_SCHEMES = ("ftp", "http", "https")
+_REJECT = "reject"
 
 
 def run_report(spark: SparkSession, settings: ReportSettings) -> DataFrame:
     """Read the configured log files, show a preview, record the rejects and return the report."""
-    locations = _readable_locations(spark, settings.locations)
     try:
-        files = scan_files(spark, locations)
+        if settings.output:
+            check_replaceable(spark, settings.output)
+        files = scan_files(spark, _readable_locations(spark, settings.locations))
+    except FileExistsError as error:
+        raise SettingsError(f"setting 'output' can't be used: {error}") from error
     except AnalysisException as error:
         raise SettingsError(f"setting 'location' names nothing to read: {error.getMessage()}") from error
     preview_entries(files)
     return report_from_lines(
-        read_lines(spark, locations), settings.n, settings.rejects, settings.keep_statuses, settings.drop_statuses
+        lines_of(files), settings.n, settings.rejects, settings.keep_statuses, settings.drop_statuses
     )
 
 
@@ -56,36 +61,46 @@ def report_from_lines(
 ) -> DataFrame:
     """Each day's top ``n`` urls and visitors, sorted by day and rank.
 
+    The lines are read and parsed once, and only the leaders and the rejects are ever stored.
     Rejected lines are added to the Parquet table at ``rejects_path``, by default a new one.
     """
     check_cut_off(n)
-    counts, rejects = tally_lines(lines, keep_statuses, drop_statuses)
+    tallies = tally_lines(lines, keep_statuses, drop_statuses)
+    # A reject is alone in its group, so it comes first there and survives the cut.
+    leaders, rejects = split_tallies(top_ranked(tallies, [DAY, SIDE, _REJECT], max(n, 1)))
     rejects_path = rejects_path or new_folder(lines.sparkSession, "rejects")
     rejects.write.mode("append").parquet(rejects_path)
     log.info("Rejected lines are recorded in %s", rejects_path)
-    return report_from_counts(counts, n)
+    return pair_sides(leaders.where(F.col(DAILY_RANK) <= n))
 
 
 def tally_lines(
     lines: DataFrame, keep_statuses: Collection[int] = (), drop_statuses: Collection[int] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """The daily counts of urls and visitors as in ``count_sides``, and the rejected lines.
+) -> DataFrame:
+    """The daily counts of urls and visitors as in ``count_sides``, mixed with the rejected lines.
 
-    Parsing is most of the job's cost, so one aggregation yields all three and the entries
-    themselves are never stored. A rejected row is a group of its own in it, and comes out with its
-    ``reason`` and the number of its identical ``copies``.
+    Parsing is most of the job's cost, so a single aggregation yields all three. Each rejected row
+    is a group of its own in it.
     """
     valid = is_valid()
     narrow = (
         classify_lines(lines)
         .where(~valid | status_filter(keep_statuses, drop_statuses))
-        .select(DAY, *REPORT_COLUMNS, F.when(~valid, F.struct(*lines.columns, "reason")).alias("reject"))
+        .select(DAY, *REPORT_COLUMNS, F.when(~valid, F.struct(*lines.columns, "reason")).alias(_REJECT))
     )
-    tallies = materialize(count_sides(narrow, REPORT_COLUMNS, [DAY, "reject"]))
-    is_reject = F.col(DAY).isNull()
-    counts = tallies.where(~is_reject).drop("reject")
-    rejects = tallies.where(is_reject & (F.col(SIDE) == REPORT_COLUMNS[0]))
-    return counts, rejects.select("reject.*", F.col(COUNT).alias("copies"))
+    listed_once = F.col(_REJECT).isNull() | (F.col(SIDE) == REPORT_COLUMNS[0])
+    return count_sides(narrow, REPORT_COLUMNS, [DAY, _REJECT]).where(listed_once)
+
+
+def split_tallies(tallies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store rows of ``tally_lines`` and return the counts and the rejected rows apart.
+
+    A rejected row has its ``reason`` and the number of its identical ``copies``.
+    """
+    stored = materialize(tallies)
+    is_count = F.col(_REJECT).isNull()
+    rejects = stored.where(~is_count).select(f"{_REJECT}.*", F.col(COUNT).alias("copies"))
+    return stored.where(is_count).drop(_REJECT), rejects
 
 
 def preview_entries(lines: DataFrame) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitboard.operators.parsing import ENTRY_FIELDS, ENTRY_SCHEMA, classify_lines, is_valid
+from hitboard.sinks.replacing import replacing
 from hitboard.sinks.versioned import Change, VersionedTable
 
 ENTRIES = "entries"
@@ -24,8 +25,8 @@ def land_lines(lines: DataFrame, path: str) -> None:
 
     Columns other than ``value`` say where a line came from and are stored with it.
     """
-    writer = _storable(lines).hint("rebalance", *_LAYOUT).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "static").partitionBy(*_LAYOUT).parquet(path)
+    with replacing(lines.sparkSession, path) as draft:
+        _storable(lines).hint("rebalance", *_LAYOUT).write.partitionBy(*_LAYOUT).parquet(draft)
 
 
 def read_landed(spark: SparkSession, path: str, origin: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hitboard.operators.ranking import DAY
+from hitboard.sinks.replacing import replacing
 
 FORMATS = ("parquet", "csv")
 
@@ -26,11 +27,11 @@ _CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": "true", "nullValue": "\uffff\u
 def write_report(report: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Write Parquet with one folder per day, or CSV files whose names follow the report's order."""
     _check_format(file_format)
-    writer = report.write.mode("overwrite")
-    if file_format == "parquet":
-        writer.option("partitionOverwriteMode", "static").partitionBy(DAY).parquet(path)
-    else:
-        writer.options(**_CSV_OPTIONS).csv(path)
+    with replacing(report.sparkSession, path) as draft:
+        if file_format == "parquet":
+            report.write.partitionBy(DAY).parquet(draft)
+        else:
+            report.write.options(**_CSV_OPTIONS).csv(draft)
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:

@@ -1,4 +1,4 @@
-"""A partitioned Parquet table whose changes take effect completely, and once.
+"""Changes to a partitioned Parquet table that take effect completely, and once.
 
 Overwriting Parquet in place loses rows when a job stops halfway, and appending repeats rows when
 it starts again. Here Spark writes each change to a new folder, and the change counts only once a
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitboard import filesystem
-from hitboard.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -44,12 +44,14 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
+        self._last_read: list[Change] = []
 
     def change_ids(self) -> list[str]:
         """The changes that have taken effect, oldest first."""
         return [change.change_id for change in self._changes()]
 
     def has(self, change_id: str) -> bool:
+        """Whether a change has taken effect."""
         return change_id in self.change_ids()
 
     def partition_values(self, column: str, change_id: str | None = None) -> set[str]:
@@ -59,17 +61,7 @@ class VersionedTable:
 
     def read(self, **wanted: Collection[str]) -> DataFrame:
         """The current rows. ``read(day=days)`` neither lists nor scans the folders of other days."""
-        folders = [
-            f"{self.path}/{change.folder}/{name}"
-            for change in self._changes()
-            for name in change.partitions
-            if _matches(name, wanted)
-        ]
-        if not folders:
-            nothing = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nothing).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return self._scan(self._partitions(wanted))
 
     def append(self, rows: DataFrame, change_id: str) -> None:
         """Add rows."""
@@ -79,61 +71,93 @@ class VersionedTable:
     def overwrite(self, rows: DataFrame, change_id: str, **replaced: Collection[str]) -> None:
         """Put ``rows`` in the place of ``read(**replaced)``."""
         if not self.has(change_id):
-            self.commit(self.stage(rows, change_id), replaced)
+            self.commit(self.stage(rows, change_id), self._partitions(replaced))
 
     def merge(self, rows: DataFrame, change_id: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert: the partitions that ``rows`` touch become ``combine`` of their old and new rows."""
+        """Upsert: the partitions that ``rows`` touch become ``combine`` of their old and new rows.
+
+        The rows are read twice, so pass a stored table. Their partition columns must not be null.
+        """
         if self.has(change_id):
             return
-        rows = materialize(rows)
         values = rows.agg(*(F.collect_set(column) for column in self.partition_by)).first()
         touched = {column: set(found) for column, found in zip(self.partition_by, values)}
         self.overwrite(combine(self.read(**touched).unionByName(rows)), change_id, **touched)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that several changes have added to, so that each lies in few files."""
+        changes = self._changes()
+        writes = Counter(name for change in changes for name in change.partitions)
+        if scattered := {name for name, count in writes.items() if count > 1}:
+            self.commit(self.stage(self._scan(scattered), f"compaction-{len(changes)}"), scattered)
+
     def stage(self, rows: DataFrame, change_id: str) -> Change:
         """Write the files of a change. Readers don't see them before ``commit``."""
         folder = f"write=w{uuid.uuid4().hex}"
-        root = f"{self.path}/{folder}"
         # Rebalancing splits a dominant partition over many tasks and gives a small one a single file.
-        rows.to(self.schema).hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by).parquet(root)
-        names = filesystem.list_names(self.spark, root)
-        for _ in self.partition_by[1:]:
-            names = [f"{name}/{sub}" for name in names for sub in filesystem.list_names(self.spark, f"{root}/{name}")]
-        return Change(change_id, folder, names)
+        balanced = rows.to(self.schema).hint("rebalance", *self.partition_by)
+        balanced.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+        return Change(change_id, folder, self._partitions_on_disk(folder))
 
-    def commit(self, change: Change, replaced: dict[str, Collection[str]] | None = None) -> None:
-        """Make a staged change count, in the place of the ``replaced`` partitions if any are given."""
-        changes = self._changes()
-        if any(earlier.change_id == change.change_id for earlier in changes):
+    def commit(self, change: Change, replaced: Collection[str] = ()) -> None:
+        """Make a staged change count, in the place of the ``replaced`` partition folders."""
+        if self.has(change.change_id):
             return
-        if replaced is not None:
-            changes = [
-                replace(earlier, partitions=[name for name in earlier.partitions if not _matches(name, replaced)])
-                for earlier in changes
-            ]
-        manifest = json.dumps([asdict(listed) for listed in (*changes, change)])
-        filesystem.create_text(self.spark, f"{self.path}/_manifests/{len(changes):08d}.json", manifest)
+        earlier = [
+            replace(listed, partitions=[name for name in listed.partitions if name not in replaced])
+            for listed in self._changes()
+        ]
+        manifest = json.dumps([asdict(listed) for listed in (*earlier, change)])
+        filesystem.create_text(self.spark, self._manifest_path(len(earlier)), manifest)
 
     def unused_folders(self) -> list[str]:
-        """Writes that were replaced entirely, or never committed. Ask while no writer is running."""
-        current = {change.folder for change in self._changes() if change.partitions}
-        names = filesystem.list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in current]
+        """The folders that were replaced, or never committed. Ask while no writer is running."""
+        current = {change.folder: change.partitions for change in self._changes() if change.partitions}
+        unused = []
+        for folder in filesystem.list_names(self.spark, self.path):
+            if folder in current:
+                unused += (f"{folder}/{name}" for name in self._partitions_on_disk(folder) if name not in current[folder])
+            elif folder.startswith("write="):
+                unused.append(folder)
+        return [f"{self.path}/{folder}" for folder in unused]
+
+    def _partitions(self, wanted: dict[str, Collection[str]]) -> set[str]:
+        names = {name for change in self._changes() for name in change.partitions}
+        return {name for name in names if all(_values(name)[column] in allowed for column, allowed in wanted.items())}
+
+    def _partitions_on_disk(self, folder: str) -> list[str]:
+        root = f"{self.path}/{folder}"
+        names = filesystem.list_names(self.spark, root)
+        for _ in self.partition_by[1:]:
+            names = [f"{name}/{sub}" for name in names for sub in filesystem.list_names(self.spark, f"{root}/{name}")]
+        return names
+
+    def _scan(self, partitions: Collection[str]) -> DataFrame:
+        folders = [
+            f"{self.path}/{change.folder}/{name}"
+            for change in self._changes()
+            for name in change.partitions
+            if name in partitions
+        ]
+        if not folders:
+            nothing = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).select(*nothing).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def _changes(self) -> list[Change]:
-        manifests = filesystem.list_names(self.spark, f"{self.path}/_manifests")
-        if not manifests:
-            return []
-        latest = filesystem.read_text(self.spark, f"{self.path}/_manifests/{manifests[-1]}")
-        return [Change(**fields) for fields in json.loads(latest)]
+        """The latest manifest, which is read again only once its successor has appeared."""
+        if not self._last_read or filesystem.exists(self.spark, self._manifest_path(len(self._last_read))):
+            if manifests := filesystem.list_names(self.spark, f"{self.path}/_manifests"):
+                latest = filesystem.read_text(self.spark, f"{self.path}/_manifests/{manifests[-1]}")
+                self._last_read = [Change(**fields) for fields in json.loads(latest)]
+        return self._last_read
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_manifests/{number:08d}.json"
 
 
 def _values(partition: str) -> dict[str, str | None]:
     """The column values that Spark spelled as ``kind=entries/day=20240301``."""
     pairs = (level.split("=", 1) for level in partition.split("/"))
     return {column: None if text == "__HIVE_DEFAULT_PARTITION__" else unquote(text) for column, text in pairs}
-
-
-def _matches(partition: str, wanted: dict[str, Collection[str]]) -> bool:
-    values = _values(partition)
-    return all(values[column] in allowed for column, allowed in wanted.items())

@@ -25,13 +25,17 @@ def scan_files(spark: SparkSession, location: Location) -> DataFrame:
     return spark.read.text([location] if isinstance(location, str) else list(location))
 
 
-def read_lines(spark: SparkSession, location: Location, only: Collection[str] | None = None) -> DataFrame:
-    """One row per line, as ``file_name`` and ``value``; ``only`` restricts the file names.
+def read_lines(spark: SparkSession, location: Location) -> DataFrame:
+    """One row per line of the files at ``location``, as ``file_name`` and ``value``.
 
     Lines end at LF, CRLF or CR. A leading byte-order mark is dropped, malformed UTF-8 becomes
-    U+FFFD, and files ending in ``.gz`` are unpacked.
+    U+FFFD, and files ending in ``.gz`` are unpacked. The number of partitions read is logged.
     """
-    scan = scan_files(spark, location)
+    return lines_of(scan_files(spark, location))
+
+
+def lines_of(scan: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+    """``read_lines`` for files that are already listed; ``only`` names those to open."""
     if only is not None:
         scan = scan.where(F.expr(_FILE_NAME).isin(*only))
     log.info("Loading log files in %d partitions", scan.rdd.getNumPartitions())
@@ -57,5 +61,7 @@ def _balanced_lines(scan: DataFrame) -> DataFrame:
         F.col("_metadata.file_size") > tuning.PACKED_FILE_BYTES.get(spark)
     )
     columns = (F.expr(_FILE_NAME).alias("file_name"), F.make_valid_utf8("value").alias("value"))
-    dealt = scan.where(is_bulky).select(*columns).repartition(tuning.shuffle_partitions(spark))
+    # Dealing in turn would first sort the whole file. A file is always read in the same order, so a
+    # retried task draws the same numbers.
+    dealt = scan.where(is_bulky).select(*columns).repartition(tuning.shuffle_partitions(spark), F.rand(0))
     return scan.where(~is_bulky).select(*columns).unionByName(dealt)

@@ -9,6 +9,7 @@ from hitboard.functions.clock import day_key
 from hitboard.functions.traffic import NOT_FOUND, in_status_class
 from hitboard.sinks.versioned import VersionedTable
 from hitboard.streaming.job import StreamJob
+from hitboard.workspace import materialize
 
 _FIGURES = ("hits", "not_found", "server_errors")
 
@@ -44,7 +45,8 @@ class ErrorRates(StreamJob):
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         changed = batch.selectExpr("window.start AS window_start", "window.end AS window_end", *_FIGURES)
         month = F.substring(day_key(F.col("window_start").cast("date")), 1, 6)
-        self.windows.merge(changed.withColumn("month", month), batch_id, self._newest)
+        # Even a batch that is stored already has to be computed, or Spark's totals would miss it.
+        self.windows.merge(materialize(changed.withColumn("month", month)), batch_id, self._newest)
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("month").withColumn("error_share", F.expr("(not_found + server_errors) / hits"))
@@ -52,4 +54,5 @@ class ErrorRates(StreamJob):
     @staticmethod
     def _newest(windows: DataFrame) -> DataFrame:
         """Running totals only grow, so the larger figure is the newer one."""
-        return windows.groupBy("month", "window_start", "window_end").agg(*(F.max(name).alias(name) for name in _FIGURES))
+        largest = (F.max(name).alias(name) for name in _FIGURES)
+        return windows.groupBy("month", "window_start", "window_end").agg(*largest)

@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hitboard.workspace import scratch_block
+
 
 class StreamJob(ABC):
     """Applies a stream, batch by batch, to tables under ``folder``.
@@ -40,7 +42,7 @@ class StreamJob(ABC):
         return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -49,3 +51,7 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last stop, and stop again."""
         self.start(stream).awaitTermination()
+
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_block(self.spark):
+            self.apply(batch, f"batch-{number}")

@@ -1,7 +1,7 @@
 """Feeding stored history to a streaming job, to fill its tables before it goes live.
 
 The history is delivered in order, in a few parts of about equal size, to a watched folder. The job
-is started anew from its checkpoint for each part.
+is started anew from its checkpoint for each part, and a replay that broke off goes on where it was.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hitboard import filesystem
 from hitboard.functions.clock import MICROSECOND, slot_number
+from hitboard.sinks.replacing import replacing
 from hitboard.sources.log_files import stream_lines
 from hitboard.sources.uploads import write_uploads
 from hitboard.streaming.job import StreamJob
@@ -24,18 +25,22 @@ def arrival_order() -> Column:
 
 
 def replay_rows(job: StreamJob, rows: DataFrame, order: Column, deliveries: int = DELIVERIES) -> None:
-    """Stream a table's rows to a new job in ascending ``order``, a number that is never null."""
+    """Stream a table's rows to a job in ascending ``order``, a number that is never null."""
     spark, outbox, inbox = job.spark, f"{job.folder}/outbox", f"{job.folder}/inbox"
-    rows.withColumn("delivery", _delivery(rows, order, deliveries)).write.partitionBy("delivery").parquet(outbox)
+    if not filesystem.exists(spark, outbox):
+        with replacing(spark, outbox) as draft:
+            rows.withColumn("delivery", _delivery(rows, order, deliveries)).write.partitionBy("delivery").parquet(draft)
     filesystem.make_folder(spark, inbox)
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox)
+    if filesystem.holds_anything(spark, inbox):
+        job.catch_up(stream)
     for part in sorted(filesystem.list_names(spark, outbox), key=lambda name: int(name.partition("=")[2])):
         filesystem.move(spark, f"{outbox}/{part}", f"{inbox}/{part}")
         job.catch_up(stream)
 
 
 def replay_uploads(job: StreamJob, uploads: DataFrame, deliveries: int = DELIVERIES) -> None:
-    """Stream the lines of uploaded files to a new job, in the order in which the files came."""
+    """Stream the lines of uploaded files to a job, in the order in which the files came."""
     inbox = f"{job.folder}/inbox"
     delivery = _delivery(uploads, arrival_order(), deliveries)
     for number in range(deliveries):

@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitboard.analytics.report import DEFAULT_N, REPORT_SCHEMA, report_from_counts
+from hitboard.analytics.report import DEFAULT_N, REPORT_SCHEMA, pair_sides
 from hitboard.functions.clock import day_key, midnight
 from hitboard.operators.parsing import parse_entries
 from hitboard.operators.ranking import add_counts, top_ranked
-from hitboard.report_job import tally_lines
+from hitboard.report_job import split_tallies, tally_lines
 from hitboard.sinks.versioned import VersionedTable
 from hitboard.streaming.job import StreamJob
 from hitboard.workspace import materialize, use_all_cores
@@ -30,16 +30,17 @@ class LiveReport(StreamJob):
             spark, f"{folder}/rejects", "line_id bigint, value string, reason string, copies bigint", ["reason"]
         )
         self.counts = VersionedTable(
-            spark, f"{folder}/counts", "day string, side string, url string, visitor string, count bigint", ["day"]
+            spark, f"{folder}/counts", "day string, side string, item string, count bigint", ["day"]
         )
         self.report = VersionedTable(spark, f"{folder}/report", REPORT_SCHEMA, ["day"])
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        counts, rejects = tally_lines(use_all_cores(batch.select("line_id", "value")))
+        counts, rejects = split_tallies(tally_lines(use_all_cores(batch.select("line_id", "value"))))
         self.rejects.append(rejects, batch_id)
         self.counts.merge(counts, batch_id, add_counts)
         days = self.counts.partition_values("day", batch_id)
-        self.report.overwrite(report_from_counts(self.counts.read(day=days), self.n), batch_id, day=days)
+        leaders = materialize(top_ranked(self.counts.read(day=days), ["day", "side"], self.n))
+        self.report.overwrite(pair_sides(leaders), batch_id, day=days)
 
     def result(self) -> DataFrame:
         return self.report.read()

@@ -122,7 +122,7 @@ class VisitorTotals(StreamJob):
             )
             .withColumn("bucket", F.pmod(F.xxhash64("visitor"), F.lit(self.buckets)).cast("string"))
         )
-        self.profiles.merge(profiles, batch_id, self._combine)
+        self.profiles.merge(materialize(profiles), batch_id, self._combine)
 
     def result(self) -> DataFrame:
         return self.profiles.read().selectExpr(

@@ -1,7 +1,8 @@
 """Working space in the cluster's shared folder.
 
 Intermediate results are written there rather than cached on executors, so a lost executor costs
-one task and never restarts a chain of steps.
+one task and never restarts a chain of steps. They are measured as they are written, which is what
+later decides whether one may be broadcast.
 """
 
 from __future__ import annotations
@@ -9,12 +10,33 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from hitboard import filesystem
+from hitboard.functions.text import quoted
 
-_scratch_folders: dict[str, str] = {}
+_ROW_OVERHEAD_BYTES = 48
+_FIELD_BYTES = 8
+
+
+class Size(NamedTuple):
+    """A table's number of rows, and about the bytes that they take unpacked in memory."""
+
+    rows: int
+    bytes: int
+
+
+_sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+_application_scratch: dict[str, str] = {}
+_block_scratch: ContextVar[str | None] = ContextVar("block_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,19 +59,64 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
-    This cuts the lineage, lets later steps prune columns, and gives the planner a true size. The
-    scratch tables are removed when the application ends.
+    This cuts the lineage and lets later steps prune columns. The table is removed when the
+    application ends, or earlier with the ``scratch_block`` around the call.
     """
     spark = rows.sparkSession
-    parent = f"{shared_folder(spark)}/hitboard/scratch"
-    if parent not in _scratch_folders:
-        _scratch_folders[parent] = filesystem.temporary_path(spark, parent)
-    path = f"{_scratch_folders[parent]}/{uuid.uuid4().hex}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    measured = Observation()
+    writer = rows.observe(measured, *_size_measures(rows.schema)).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _sizes[table] = Size(**measured.get)
+    return table
+
+
+def size_of(table: DataFrame) -> Size:
+    """The measured size: known for a result of ``materialize``, and a scan for anything else."""
+    return _sizes.get(table) or Size(*table.agg(*_size_measures(table.schema)).first())
+
+
+@contextmanager
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within the block at its end, so that a long-lived job piles none up."""
+    with filesystem.temporary_folder(spark, _scratch_folder(spark)) as folder:
+        outer = _block_scratch.set(folder)
+        try:
+            yield
+        finally:
+            _block_scratch.reset(outer)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that would leave most cores idle; a large input is returned as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    parent = f"{shared_folder(spark)}/hitboard/scratch"
+    if parent not in _application_scratch:
+        _application_scratch[parent] = filesystem.folder_until_exit(spark, parent)
+    return _block_scratch.get() or _application_scratch[parent]
+
+
+def _size_measures(schema: StructType) -> tuple[Column, Column]:
+    fields = " + ".join(_value_bytes(quoted(field.name), field.dataType) for field in schema)
+    return F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES}L + {fields}), 0) AS bytes")
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    match kind:
+        case StringType() | BinaryType():
+            content = f"octet_length({value})"
+        case StructType():
+            content = " + ".join(_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
+        case ArrayType():
+            content = f"aggregate({value}, 0L, (total, item) -> total + {_value_bytes('item', kind.elementType)})"
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _value_bytes(f"map_entries({value})", ArrayType(entry))
+        case _:
+            return str(_FIELD_BYTES)
+    return f"{_FIELD_BYTES} + coalesce({content}, 0)"
