@@ -25,6 +25,7 @@ def top_report(
     rows: DataFrame, n: int = DEFAULT_N, columns: tuple[str, str] = REPORT_COLUMNS, key: str = DAY
 ) -> DataFrame:
     """The report on any table that has ``key`` and the two columns, sorted by key and rank."""
+    check_cut_off(n)
     return _in_report_order(paired_rankings(rows, columns, key, n), columns, key)
 
 

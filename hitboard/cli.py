@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from hitboard.incremental.file_loader import FileLoader
@@ -35,10 +36,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("hitboard").setLevel(logging.INFO)
     try:
         options.command(options)
+        return 0
     except (SettingsError, FileExistsError) as error:
-        print(f"hitboard: {error}", file=sys.stderr)
-        return EXIT_BAD_SETTINGS
-    return 0
+        complaint = str(error)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        complaint = f"{error.getMessageParameters()['path']} names nothing to read"
+    print(f"hitboard: {complaint}", file=sys.stderr)
+    return EXIT_BAD_SETTINGS
 
 
 def _report(options: argparse.Namespace) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hitboard.sinks.landing import LineStore
 from hitboard.sinks.versioned import Change, VersionedTable
-from hitboard.sources.log_files import Location, lines_of, scan_files
+from hitboard.sources.log_files import Location, file_names, lines_of, scan_files
 
 _LEDGER_SCHEMA = "file_name string, load_run int, batch string"
 
@@ -38,8 +37,7 @@ class FileLoader:
     def staged_batches(self, location: Location, run: int) -> Iterator[Change]:
         """Parse and write one batch after another. Each must be committed before the next is asked for."""
         files = scan_files(self.spark, location)
-        # Spark's listing, unlike a scan, includes empty files.
-        present = {unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()}
+        present = file_names(files)
         while batch := self._interrupted_batch() or self._new_batch(present, run):
             names = {row.file_name for row in self.ledger.read(batch=[batch]).collect()}
             if missing := names - present:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
+from urllib.parse import unquote, unquote_plus
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitboard import tuning
@@ -14,10 +15,8 @@ log = logging.getLogger(__name__)
 
 Location = str | Sequence[str]
 
-# Spark reports file names percent-encoded, but leaves a plus sign as it is.
-_FILE_NAME = """if(contains(_metadata.file_name, '%'),
-                   url_decode(replace(_metadata.file_name, '+', '%2B')),
-                   _metadata.file_name)"""
+# Marks a file that is stored under the URL-encoded form of a name that Spark couldn't read.
+ESCAPED_NAME_PREFIX = "escaped~"
 
 
 def scan_files(spark: SparkSession, location: Location) -> DataFrame:
@@ -25,6 +24,15 @@ def scan_files(spark: SparkSession, location: Location) -> DataFrame:
     return spark.read.text([location] if isinstance(location, str) else list(location))
 
 
+def file_names(scan: DataFrame) -> set[str]:
+    """The names of a scan's files, from Spark's listing, which unlike the rows includes empty files."""
+    stored = (unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles())
+    return {
+        unquote_plus(name.removeprefix(ESCAPED_NAME_PREFIX)) if name.startswith(ESCAPED_NAME_PREFIX) else name
+        for name in stored
+    }
+
+
 def read_lines(spark: SparkSession, location: Location) -> DataFrame:
     """One row per line of the files at ``location``, as ``file_name`` and ``value``.
 
@@ -37,15 +45,17 @@ def read_lines(spark: SparkSession, location: Location) -> DataFrame:
 def lines_of(scan: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """``read_lines`` for files that are already listed; ``only`` names those to open."""
     if only is not None:
-        scan = scan.where(F.expr(_FILE_NAME).isin(*only))
+        scan = scan.where(_file_name().isin(*only))
     log.info("Loading log files in %d partitions", scan.rdd.getNumPartitions())
     return _balanced_lines(scan)
 
 
 def stream_lines(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
-    """The lines of the files that appear in a folder, as a stream with the columns of ``read_lines``."""
+    """The lines of the files that appear in or below a folder, as a stream with the columns of ``read_lines``."""
     # By default Spark overlooks a file whose modification time is a week behind the newest one.
     reader = spark.readStream.option("maxFileAge", "36500d")
+    # Without this, a name with a wildcard character in it makes Spark read the batch's other files twice.
+    reader = reader.option("recursiveFileLookup", "true")
     if bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return _balanced_lines(reader.text(folder))
@@ -60,8 +70,16 @@ def _balanced_lines(scan: DataFrame) -> DataFrame:
     is_bulky = F.col("_metadata.file_name").endswith(".gz") & (
         F.col("_metadata.file_size") > tuning.PACKED_FILE_BYTES.get(spark)
     )
-    columns = (F.expr(_FILE_NAME).alias("file_name"), F.make_valid_utf8("value").alias("value"))
+    columns = (_file_name().alias("file_name"), F.make_valid_utf8("value").alias("value"))
     # Dealing in turn would first sort the whole file. A file is always read in the same order, so a
     # retried task draws the same numbers.
     dealt = scan.where(is_bulky).select(*columns).repartition(tuning.shuffle_partitions(spark), F.rand(0))
     return scan.where(~is_bulky).select(*columns).unionByName(dealt)
+
+
+def _file_name() -> Column:
+    # Spark reports names percent-encoded, but leaves a plus sign as it is.
+    reported = "_metadata.file_name"
+    stored = F.expr(f"if(contains({reported}, '%'), url_decode(replace({reported}, '+', '%2B')), {reported})")
+    unescaped = F.url_decode(F.substr(stored, F.lit(len(ESCAPED_NAME_PREFIX) + 1)))
+    return F.when(stored.startswith(ESCAPED_NAME_PREFIX), unescaped).otherwise(stored)

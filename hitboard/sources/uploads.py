@@ -1,7 +1,8 @@
 """Putting log files into a shared folder, from a table of uploads or from download addresses.
 
 The executors write the files, through ``pyarrow.fs``. Each is written under a hidden name and then
-renamed, so that neither a reader nor a retried task meets half a file.
+renamed, so that neither a reader nor a retried task meets half a file. A name that Spark would
+skip, or that would lead out of the folder, is escaped, and ``read_lines`` restores it.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitboard import filesystem
+from hitboard.sources.log_files import ESCAPED_NAME_PREFIX
 
 # Spark skips names that start with a dot or an underscore, and Hadoop can't open one with a colon.
-_READABLE_NAME = r"^[^._/:][^/:]*\z"
+_READABLE_NAME = rf"^(?!{ESCAPED_NAME_PREFIX})[^._/:][^/:]*\z"
 _DOWNLOAD_TIMEOUT_SECONDS = 120
 
 
@@ -56,6 +58,6 @@ def _write_files(files: DataFrame, folder: str) -> None:
             yield batch.select(["file_name"])
 
     name = F.col("file_name")
-    refusal = F.raise_error(F.concat(F.lit("not a name under which a log file can be read: "), name))
-    checked = files.withColumn("file_name", F.when(name.rlike(_READABLE_NAME), name).otherwise(refusal))
-    checked.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+    escaped = F.concat(F.lit(ESCAPED_NAME_PREFIX), F.url_encode(name))
+    renamed = files.withColumn("file_name", F.when(name.rlike(_READABLE_NAME), name).otherwise(escaped))
+    renamed.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
