@@ -7,13 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from hitboard.operators.parsing import ENTRY_SCHEMA
 
 SCHEMAS = {
+    # Raw lines as a collector numbers them; ``received_at`` is in UTC, and a resent row repeats in all columns.
     "access_lines": "line_id bigint, server_name string, received_at timestamp_ntz, value string",
+    # Uploaded plain and gzip log files, byte for byte, under unique names.
     "log_files": "file_id bigint, file_name string, received_at timestamp_ntz, content binary",
+    # Parsed requests; ``logged_at`` is on the site's clock, and all but the unique id may be null.
     "log_entries": f"entry_id bigint, {ENTRY_SCHEMA}, logged_at timestamp_ntz",
+    # At most one verdict per visitor on whether it is a robot.
     "visitor_labels": "visitor string, is_robot boolean, reviewed_on date",
+    # Revisions of the site's list of urls, each in force from ``valid_from``.
     "site_catalog": "revision_id bigint, url string, section_name string, is_live boolean, valid_from timestamp_ntz",
+    # Rules for moved urls; later rules have larger ids.
     "url_redirects": "rule_id bigint, old_url string, new_url string",
+    # IPv4 ranges with inclusive ends, which may nest and overlap, and their operators.
     "network_blocks": "block_id bigint, first_address bigint, last_address bigint, network_name string",
+    # The top lists that users have ordered.
     "report_settings": (
         "report_id bigint, ranked_column string, top_n int, keep_statuses array<int>, drop_statuses array<int>"
     ),

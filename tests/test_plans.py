@@ -1,9 +1,11 @@
 """Every ready-made job against the SQL beside it."""
 
+from pathlib import Path
+
 import pytest
 
 from hitboard.plans import audience, breakdowns, health, ingest, reports, site, streams, trends, visits
-from hitboard.plans.catalog import MODULES, all_plans
+from hitboard.plans.catalog import MODULES, all_plans, purpose_of
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -88,6 +90,12 @@ def test_no_statement_goes_untested():
     assert statements == set(STATEMENTS.values())
 
 
+def test_the_readme_lists_every_job_with_its_purpose():
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+
+    assert [name for name, plan in all_plans().items() if f"`{name}`: {purpose_of(plan)}" not in readme] == []
+
+
 def test_unusable_orders_are_reported(spark, odd_tables, capsys):
     reports.top_lists_from_settings(spark, odd_tables)
 
