@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitboard.functions.clock import MICROSECOND, midnight, slot_number
+from hitboard.functions.clock import MICROSECOND, each_date, midnight, slot_number
 from hitboard.functions.traffic import is_page_view, known
 from hitboard.operators.joins import lookup
 from hitboard.operators.ranking import top_ranked, with_rank
@@ -90,8 +90,7 @@ def peak_concurrency(entries: DataFrame, max_pause: dt.timedelta = MAX_PAUSE) ->
     last = "if(date(session_end) = log_date, hour(session_end) * 60 + minute(session_end), 24 * 60 - 1)"
     changes = (
         join_spans(number_sessions(spans, max_pause))
-        .selectExpr("*", "explode(sequence(unix_date(date(session_start)), unix_date(date(session_end)))) AS days")
-        .withColumn("log_date", F.date_from_unix_date("days"))
+        .withColumn("log_date", each_date(F.col("session_start"), F.col("session_end")))
         .selectExpr("log_date", f"stack(2, {first}, 1, {last} + 1, -1) AS (minute, change)")
         .groupBy("log_date", "minute")
         .agg(F.sum("change").alias("change"), F.expr("count_if(change > 0) AS begun"))

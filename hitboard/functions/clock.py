@@ -45,7 +45,12 @@ def week_start(date: Column) -> Column:
     return F.date_sub(date, F.weekday(date))
 
 
-def day_key(date: Column) -> Column:
-    """A date as ``yyyyMMdd`` text."""
-    digits = F.year(date) * 10_000 + F.month(date) * 100 + F.dayofmonth(date)
-    return F.lpad(digits.cast("string"), 8, "0")
+def day_key(moment: Column) -> Column:
+    """A date, or the date of a time, as ``yyyyMMdd`` text."""
+    return F.replace(moment.cast("date").cast("string"), F.lit("-"))
+
+
+def each_date(first: Column, last: Column) -> Column:
+    """One row for every date from that of ``first`` to that of ``last``."""
+    days = F.sequence(F.unix_date(first.cast("date")), F.unix_date(last.cast("date")))
+    return F.explode(F.transform(days, F.date_from_unix_date))

@@ -33,6 +33,7 @@ def visitor_days(entries: DataFrame) -> DataFrame:
     day = ["visitor", "log_date"]
     minute = slot_number(F.col("logged_at"), dt.timedelta(minutes=1)).alias("minute")
     by_url = F.col("minute").isNull()
+    totals = ("hits", "error_hits", "head_hits", "bytes_total")
     return (
         entries.where(known("visitor", "logged_at"))
         .select("*", log_date(), minute)
@@ -45,7 +46,7 @@ def visitor_days(entries: DataFrame) -> DataFrame:
         )
         .groupBy(*day)
         .agg(
-            *(F.sum(F.when(by_url, F.col(name))).alias(name) for name in ("hits", "error_hits", "head_hits", "bytes_total")),
+            *(F.sum(F.when(by_url, F.col(name))).alias(name) for name in totals),
             F.count_if(is_page(F.col("url"))).alias("pages"),
             F.max(F.when(by_url, F.col("hits"))).alias("top_url_hits"),
             F.max(F.when(~by_url, F.col("hits"))).alias("peak_minute_hits"),

@@ -49,4 +49,5 @@ def forecast_hours(entries: DataFrame, start: dt.date, days: int = 7, history_da
         })
     )
     share = F.coalesce(F.try_divide("shape", F.sum("shape").over(same_date)), F.lit(1 / 24))
-    return usual.where("NOT is_past").select("hour_start", "actual_hits", (F.col("level") * share).alias("forecast_hits"))
+    forecast = (F.col("level") * share).alias("forecast_hits")
+    return usual.where("NOT is_past").select("hour_start", "actual_hits", forecast)

@@ -17,12 +17,9 @@ _AXES = ("ln(hits)", "page_share", "error_share", "head_share")
 def visitor_profiles(entries: DataFrame, min_hits: int = 5) -> DataFrame:
     """The ``hits`` of each active visitor, and the shares of them that are pages, errors and HEADs."""
     signs = {"page_share": is_page(F.col("url")), "error_share": is_error(), "head_share": F.col("request") == "HEAD"}
-    return (
-        entries.where(known("visitor"))
-        .groupBy("visitor")
-        .agg(F.count("*").alias("hits"), *((F.count_if(sign) / F.count("*")).alias(name) for name, sign in signs.items()))
-        .where(F.col("hits") >= min_hits)
-    )
+    shares = ((F.count_if(sign) / F.count("*")).alias(name) for name, sign in signs.items())
+    profiles = entries.where(known("visitor")).groupBy("visitor").agg(F.count("*").alias("hits"), *shares)
+    return profiles.where(F.col("hits") >= min_hits)
 
 
 def segment_visitors(entries: DataFrame, segments: int = 5, min_hits: int = 5, starts: int = 2) -> DataFrame:
@@ -38,5 +35,6 @@ def segment_visitors(entries: DataFrame, segments: int = 5, min_hits: int = 5, s
     if not varying:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*varying)))
-    fits = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points) for seed in range(starts))
+    k_means = KMeans(k=segments, maxIter=50, tol=0.01, predictionCol="segment")
+    fits = (k_means.setSeed(seed).fit(points) for seed in range(starts))
     return min(fits, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

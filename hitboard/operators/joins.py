@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +12,8 @@ from hitboard.functions.traffic import known
 from hitboard.workspace import materialize, size_of
 
 _PROBE_FRACTION = 0.01
-_MOST_HOT_KEYS = 500
+# Bounds the list that is broadcast. A key beyond it holds about a ten-thousandth of the rows at most.
+_MOST_HOT_KEYS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,37 +31,41 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 class SaltedRows:
     """Rows prepared for any number of shuffle joins on ``on``, with their hot keys split up.
 
-    A sample finds the hottest keys. Only their rows are salted and only their partners are copied,
-    so the sample decides how work is spread but never what the join returns.
+    A sample finds the hot keys and how many tasks each needs. Only their rows are salted and only
+    their partners are copied, so the sample decides how work is spread but never what is returned.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self._rows = rows
         self._on = list(on)
-        sampled_per_task = tuning.TASK_ROWS.get(rows.sparkSession) * _PROBE_FRACTION
+        spark = rows.sparkSession
+        tasks = F.ceil(F.count("*") / (tuning.TASK_ROWS.get(spark) * _PROBE_FRACTION))
         hottest = (
             rows.sample(_PROBE_FRACTION, seed=0)
-            .groupBy(F.xxhash64(*on).alias("key"))
-            .agg(F.count("*").alias("sampled"))
-            .where(F.col("sampled") > sampled_per_task)
-            .orderBy(F.desc("sampled"))
-            .take(_MOST_HOT_KEYS)
+            .groupBy(F.xxhash64(*on).alias("_hash"))
+            .agg(F.least(tasks, F.lit(4 * tuning.shuffle_partitions(spark))).alias("_salts"))
+            .where("_salts > 1")
+            .orderBy(F.desc("_salts"))
+            .limit(_MOST_HOT_KEYS)
+            .toArrow()
         )
-        self._hot_keys = [row.key for row in hottest]
-        wanted = math.ceil(hottest[0].sampled / sampled_per_task) if hottest else 1
-        self._salts = min(wanted, 4 * tuning.shuffle_partitions(rows.sparkSession))
+        self._hot_keys = spark.createDataFrame(hottest) if hottest.num_rows else None
 
     def join(self, table: DataFrame, how: str = "inner", nulls_match: bool = False) -> DataFrame:
         """The rows' columns, followed by the table's other columns."""
-        if not self._hot_keys:
+        if self._hot_keys is None:
             return _join(self._rows, table, self._on, how, nulls_match)
-        salts = F.when(F.xxhash64(*self._on).isin(self._hot_keys), self._salts).otherwise(1)
+        salts = F.coalesce("_salts", F.lit(1))
         # The partition's number parts even rows that are copies of each other.
-        salted = self._rows.withColumn("_salt", _stripe([*self._rows.columns, F.spark_partition_id()], salts))
-        same_types = {key: F.col(key).cast(self._rows.schema[key].dataType) for key in self._on}
-        copied = table.withColumns(same_types).withColumn("_salt", _every_stripe(salts))
+        salted = self._with_salt(self._rows, _stripe([*self._rows.columns, F.spark_partition_id()], salts))
+        copied = self._with_salt(table, _every_stripe(salts))
         return _join(salted, copied, [*self._on, "_salt"], how, nulls_match).drop("_salt")
 
+    def _with_salt(self, side: DataFrame, salt: Column) -> DataFrame:
+        key_hash = F.xxhash64(*(F.col(key).cast(self._rows.schema[key].dataType) for key in self._on))
+        marked = side.join(F.broadcast(self._hot_keys), key_hash == F.col("_hash"), "left")
+        return marked.withColumn("_salt", salt).drop("_hash", "_salts")
+
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], outer: bool = False) -> DataFrame:
     """An inner or full outer join for keys that have many rows on both sides.

@@ -37,12 +37,8 @@ def with_previous(rows: DataFrame, within: Sequence[str], order: Sequence[str])
 def with_position(rows: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``position``, the row's number in its group, from 1."""
     blocks = _ordered_blocks(rows, [*within, *order])
-    size = F.col("count")
-    offsets = (
-        blocks.groupBy("_block", *within)
-        .count()
-        .select("_block", *within, (F.sum(size).over(Window.partitionBy(*within).orderBy("_block")) - size).alias("_offset"))
-    )
+    before = F.sum("count").over(Window.partitionBy(*within).orderBy("_block")) - F.col("count")
+    offsets = blocks.groupBy("_block", *within).count().select("_block", *within, before.alias("_offset"))
     in_block = F.row_number().over(Window.partitionBy("_block", *within).orderBy(*order))
     return (
         lookup(blocks.withColumn("position", in_block), materialize(offsets), ["_block", *within])

@@ -137,7 +137,7 @@ ORDERED_TOP_LISTS_SQL = """
 
 def top_report_on_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same report on a table that is no web log: each day's top five event types and users."""
-    events = read_table(spark, data_dir, "events").withColumn("day", day_key(F.col("ts").cast("date")))
+    events = read_table(spark, data_dir, "events").withColumn("day", day_key(F.col("ts")))
     return report.top_report(events, 5, ("event_type", "user_id"))
 
 

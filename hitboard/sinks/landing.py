@@ -57,8 +57,8 @@ def account_by_day(stored: DataFrame) -> DataFrame:
 class LineStore:
     """Entries and quarantine that grow delivery by delivery, each delivery exactly once."""
 
-    def __init__(self, spark: SparkSession, path: str, origin: str):
-        self.table = VersionedTable(spark, path, _schema(origin), _LAYOUT)
+    def __init__(self, spark: SparkSession, path: str, origin: str, remembered: int | None = None):
+        self.table = VersionedTable(spark, path, _schema(origin), _LAYOUT, remembered)
 
     def append(self, lines: DataFrame, delivery_id: str) -> None:
         """Parse and store raw lines, unless this delivery is stored already."""

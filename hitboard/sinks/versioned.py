@@ -8,7 +8,7 @@ small manifest that lists the current partition folders has been renamed into pl
     <table>/_manifests/00000007.json
 
 Changes carry an id, and one that the manifest already lists is skipped. A table has one writer at
-a time. Nothing is ever deleted; ``unused_folders`` tells a retention job what may go.
+a time. Nothing is ever deleted; ``unused_paths`` tells a retention job what may go.
 """
 
 from __future__ import annotations
@@ -36,19 +36,32 @@ class Change:
     partitions: list[str]
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    version: int
+    change_ids: list[str]
+    writes: list[Change]
+
+
 class VersionedTable:
-    """``partition_by`` names text columns of ``schema`` with few values, such as a day or a bucket."""
+    """``partition_by`` names text columns of ``schema`` with few values, such as a day or a bucket.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str]):
+    The ids of all changes are remembered, or only of the ``remembered`` latest ones.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str], remembered: int | None = None
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
-        self._last_read: list[Change] = []
+        self.remembered = remembered
+        self._last_read = _Manifest(0, [], [])
 
     def change_ids(self) -> list[str]:
         """The changes that have taken effect, oldest first."""
-        return [change.change_id for change in self._changes()]
+        return self._manifest().change_ids
 
     def has(self, change_id: str) -> bool:
         """Whether a change has taken effect."""
@@ -56,8 +69,8 @@ class VersionedTable:
 
     def partition_values(self, column: str, change_id: str | None = None) -> set[str]:
         """The non-null values of a partition column, in the table or in one change, without a scan."""
-        changes = [change for change in self._changes() if change_id in (None, change.change_id)]
-        return {_values(name)[column] for change in changes for name in change.partitions} - {None}
+        writes = [write for write in self._manifest().writes if change_id in (None, write.change_id)]
+        return {_values(name)[column] for write in writes for name in write.partitions} - {None}
 
     def read(self, **wanted: Collection[str]) -> DataFrame:
         """The current rows. ``read(day=days)`` neither lists nor scans the folders of other days."""
@@ -86,10 +99,10 @@ class VersionedTable:
 
     def compact(self) -> None:
         """Rewrite the partitions that several changes have added to, so that each lies in few files."""
-        changes = self._changes()
-        writes = Counter(name for change in changes for name in change.partitions)
-        if scattered := {name for name, count in writes.items() if count > 1}:
-            self.commit(self.stage(self._scan(scattered), f"compaction-{len(changes)}"), scattered)
+        manifest = self._manifest()
+        pieces = Counter(name for write in manifest.writes for name in write.partitions)
+        if scattered := {name for name, count in pieces.items() if count > 1}:
+            self.commit(self.stage(self._scan(scattered), f"compaction-{manifest.version}"), scattered)
 
     def stage(self, rows: DataFrame, change_id: str) -> Change:
         """Write the files of a change. Readers don't see them before ``commit``."""
@@ -101,28 +114,36 @@ class VersionedTable:
 
     def commit(self, change: Change, replaced: Collection[str] = ()) -> None:
         """Make a staged change count, in the place of the ``replaced`` partition folders."""
-        if self.has(change.change_id):
+        earlier = self._manifest()
+        if change.change_id in earlier.change_ids:
             return
-        earlier = [
-            replace(listed, partitions=[name for name in listed.partitions if name not in replaced])
-            for listed in self._changes()
-        ]
-        manifest = json.dumps([asdict(listed) for listed in (*earlier, change)])
-        filesystem.create_text(self.spark, self._manifest_path(len(earlier)), manifest)
-
-    def unused_folders(self) -> list[str]:
-        """The folders that were replaced, or never committed. Ask while no writer is running."""
-        current = {change.folder: change.partitions for change in self._changes() if change.partitions}
-        unused = []
+        change_ids = [*earlier.change_ids, change.change_id]
+        kept = (
+            replace(write, partitions=[name for name in write.partitions if name not in replaced])
+            for write in earlier.writes
+        )
+        manifest = _Manifest(
+            earlier.version + 1,
+            change_ids[-self.remembered :] if self.remembered else change_ids,
+            [write for write in (*kept, change) if write.partitions],
+        )
+        filesystem.create_text(self.spark, self._manifest_path(manifest.version), json.dumps(asdict(manifest)))
+        self._last_read = manifest
+
+    def unused_paths(self) -> list[str]:
+        """Old manifests, and folders that were replaced or never committed. Ask while no writer is running."""
+        current = {write.folder: write.partitions for write in self._manifest().writes}
+        unused = [f"_manifests/{name}" for name in filesystem.list_names(self.spark, f"{self.path}/_manifests")[:-1]]
         for folder in filesystem.list_names(self.spark, self.path):
             if folder in current:
-                unused += (f"{folder}/{name}" for name in self._partitions_on_disk(folder) if name not in current[folder])
+                replaced = set(self._partitions_on_disk(folder)).difference(current[folder])
+                unused += (f"{folder}/{name}" for name in sorted(replaced))
             elif folder.startswith("write="):
                 unused.append(folder)
-        return [f"{self.path}/{folder}" for folder in unused]
+        return [f"{self.path}/{name}" for name in unused]
 
     def _partitions(self, wanted: dict[str, Collection[str]]) -> set[str]:
-        names = {name for change in self._changes() for name in change.partitions}
+        names = {name for write in self._manifest().writes for name in write.partitions}
         return {name for name in names if all(_values(name)[column] in allowed for column, allowed in wanted.items())}
 
     def _partitions_on_disk(self, folder: str) -> list[str]:
@@ -134,9 +155,9 @@ class VersionedTable:
 
     def _scan(self, partitions: Collection[str]) -> DataFrame:
         folders = [
-            f"{self.path}/{change.folder}/{name}"
-            for change in self._changes()
-            for name in change.partitions
+            f"{self.path}/{write.folder}/{name}"
+            for write in self._manifest().writes
+            for name in write.partitions
             if name in partitions
         ]
         if not folders:
@@ -145,16 +166,19 @@ class VersionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def _changes(self) -> list[Change]:
-        """The latest manifest, which is read again only once its successor has appeared."""
-        if not self._last_read or filesystem.exists(self.spark, self._manifest_path(len(self._last_read))):
-            if manifests := filesystem.list_names(self.spark, f"{self.path}/_manifests"):
-                latest = filesystem.read_text(self.spark, f"{self.path}/_manifests/{manifests[-1]}")
-                self._last_read = [Change(**fields) for fields in json.loads(latest)]
+    def _manifest(self) -> _Manifest:
+        """The latest manifest. The one last read still is the latest while it exists and has no successor."""
+        known, successor = (self._manifest_path(self._last_read.version + step) for step in (0, 1))
+        if filesystem.exists(self.spark, known) and not filesystem.exists(self.spark, successor):
+            return self._last_read
+        if names := filesystem.list_names(self.spark, f"{self.path}/_manifests"):
+            stored = json.loads(filesystem.read_text(self.spark, f"{self.path}/_manifests/{names[-1]}"))
+            writes = [Change(**fields) for fields in stored["writes"]]
+            self._last_read = _Manifest(stored["version"], stored["change_ids"], writes)
         return self._last_read
 
-    def _manifest_path(self, number: int) -> str:
-        return f"{self.path}/_manifests/{number:08d}.json"
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version:08d}.json"
 
 
 def _values(partition: str) -> dict[str, str | None]:

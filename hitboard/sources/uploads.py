@@ -54,6 +54,8 @@ def _write_files(files: DataFrame, folder: str) -> None:
                     else:
                         with urlopen(row["address"], timeout=_DOWNLOAD_TIMEOUT_SECONDS) as source:
                             shutil.copyfileobj(source, target)
+                            if target.tell() < int(source.headers.get("Content-Length", 0)):
+                                raise OSError(f"the download of {row['file_name']} broke off")
                 system.move(draft, f"{root}/{row['file_name']}")
             yield batch.select(["file_name"])
 

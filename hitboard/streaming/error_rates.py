@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hitboard.functions.clock import day_key
 from hitboard.functions.traffic import NOT_FOUND, in_status_class
-from hitboard.sinks.versioned import VersionedTable
 from hitboard.streaming.job import StreamJob
 from hitboard.workspace import materialize
 
@@ -27,12 +26,11 @@ class ErrorRates(StreamJob):
         super().__init__(spark, folder)
         self.length = length
         self.slide = slide
-        self.windows = VersionedTable(
-            spark,
-            f"{folder}/windows",
+        self.windows = self.table(
+            "windows",
             "window_start timestamp_ntz, window_end timestamp_ntz,"
             " hits bigint, not_found bigint, server_errors bigint, month string",
-            ["month"],
+            partition_by="month",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -44,7 +42,7 @@ class ErrorRates(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         changed = batch.selectExpr("window.start AS window_start", "window.end AS window_end", *_FIGURES)
-        month = F.substring(day_key(F.col("window_start").cast("date")), 1, 6)
+        month = F.substring(day_key(F.col("window_start")), 1, 6)
         # Even a batch that is stored already has to be computed, or Spark's totals would miss it.
         self.windows.merge(materialize(changed.withColumn("month", month)), batch_id, self._newest)
 

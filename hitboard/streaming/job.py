@@ -7,8 +7,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hitboard.sinks.versioned import VersionedTable
 from hitboard.workspace import scratch_block
 
+# Spark repeats only its latest batch, so a table needn't remember every batch that it ever took.
+REMEMBERED_BATCHES = 100
+
 
 class StreamJob(ABC):
     """Applies a stream, batch by batch, to tables under ``folder``.
@@ -24,6 +28,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def table(self, name: str, schema: str, partition_by: str) -> VersionedTable:
+        """One of the job's tables."""
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, [partition_by], REMEMBERED_BATCHES)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs in the streaming query itself."""
         return stream

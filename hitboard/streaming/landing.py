@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitboard.sinks.landing import LineStore, with_outcome
-from hitboard.streaming.job import StreamJob
+from hitboard.streaming.job import REMEMBERED_BATCHES, StreamJob
 
 
 class FileLanding(StreamJob):
@@ -14,7 +14,7 @@ class FileLanding(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.lines = LineStore(spark, f"{folder}/lines", "file_name string")
+        self.lines = LineStore(spark, f"{folder}/lines", "file_name string", REMEMBERED_BATCHES)
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         self.lines.append(batch, batch_id)

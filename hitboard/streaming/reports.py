@@ -12,7 +12,6 @@ from hitboard.functions.clock import day_key, midnight
 from hitboard.operators.parsing import parse_entries
 from hitboard.operators.ranking import add_counts, top_ranked
 from hitboard.report_job import split_tallies, tally_lines
-from hitboard.sinks.versioned import VersionedTable
 from hitboard.streaming.job import StreamJob
 from hitboard.workspace import materialize, use_all_cores
 
@@ -26,13 +25,9 @@ class LiveReport(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, n: int = DEFAULT_N):
         super().__init__(spark, folder)
         self.n = n
-        self.rejects = VersionedTable(
-            spark, f"{folder}/rejects", "line_id bigint, value string, reason string, copies bigint", ["reason"]
-        )
-        self.counts = VersionedTable(
-            spark, f"{folder}/counts", "day string, side string, item string, count bigint", ["day"]
-        )
-        self.report = VersionedTable(spark, f"{folder}/report", REPORT_SCHEMA, ["day"])
+        self.rejects = self.table("rejects", "line_id bigint, value string, reason string, copies bigint", "reason")
+        self.counts = self.table("counts", "day string, side string, item string, count bigint", "day")
+        self.report = self.table("report", REPORT_SCHEMA, "day")
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         counts, rejects = split_tallies(tally_lines(use_all_cores(batch.select("line_id", "value"))))
@@ -58,15 +53,12 @@ class DayClose(StreamJob):
         super().__init__(spark, folder)
         self.n = n
         self.grace = grace
-        self.counts = VersionedTable(spark, f"{folder}/counts", "day string, url string, count bigint", ["day"])
-        self.late = VersionedTable(
-            spark,
-            f"{folder}/late",
-            "line_id bigint, received_at timestamp_ntz, value string, day string, url string, copies bigint, batch string",
-            ["batch"],
-        )
-        self.published = VersionedTable(
-            spark, f"{folder}/published", "day string, url string, count bigint, daily_rank int", ["day"]
+        self.counts = self.table("counts", "day string, url string, count bigint", "day")
+        self.published = self.table("published", "day string, url string, count bigint, daily_rank int", "day")
+        self.late = self.table(
+            "late",
+            "line_id bigint, received_at timestamp_ntz, value string, day string, url string, copies bigint",
+            partition_by="day",
         )
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
@@ -79,10 +71,10 @@ class DayClose(StreamJob):
             .count()
         )
         late = tallies.where("late IS NOT NULL").select("late.*", "day", "url", F.col("count").alias("copies"))
-        self.late.append(late.withColumn("batch", F.lit(batch_id)), batch_id)
+        self.late.append(late, batch_id)
         self.counts.append(tallies.where("late IS NULL"), batch_id)
 
-        first_open_day = lines.agg(day_key((F.max("received_at") - self.grace).cast("date"))).first()[0]
+        first_open_day = lines.agg(day_key(F.max("received_at") - self.grace)).first()[0]
         if first_open_day is not None:
             self._publish({day for day in self._open_days() if day < first_open_day})
 

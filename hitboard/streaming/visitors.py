@@ -7,15 +7,17 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitboard.functions.clock import day_key
+from hitboard.functions.clock import day_key, each_date
 from hitboard.functions.traffic import known
 from hitboard.operators.parsing import parse_entries
 from hitboard.operators.ranking import add_counts, count_within
 from hitboard.operators.sessions import MAX_PAUSE, join_spans, number_sessions, slot_spans
-from hitboard.sinks.versioned import VersionedTable
 from hitboard.streaming.job import StreamJob
 from hitboard.workspace import materialize, use_all_cores
 
+_LONG_SESSION = dt.timedelta(hours=12)
+_LONG_FOLDER = "long"
+
 
 class UniqueLineCounts(StreamJob):
     """Counts hits per day and visitor on a feed of ``line_id``, ``received_at`` and ``value`` that resends lines.
@@ -26,13 +28,12 @@ class UniqueLineCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = VersionedTable(spark, f"{folder}/seen", "line_id bigint, received_on string", ["received_on"])
-        self.counts = VersionedTable(spark, f"{folder}/counts", "day string, visitor string, count bigint", ["day"])
+        self.seen = self.table("seen", "line_id bigint, received_on string", "received_on")
+        self.counts = self.table("counts", "day string, visitor string, count bigint", "day")
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        received_on = day_key(F.col("received_at").cast("date")).alias("received_on")
-        lines = batch.select("line_id", received_on, "value")
-        dates = set(lines.agg(F.collect_set("received_on")).first()[0])
+        lines = batch.select("line_id", day_key(F.col("received_at")).alias("received_on"), "value")
+        dates = _folders(lines, F.col("received_on"))
         new = materialize(
             parse_entries(use_all_cores(lines))
             .select("line_id", "received_on", "day", "visitor")
@@ -50,47 +51,47 @@ class UniqueLineCounts(StreamJob):
 class LiveSessions(StreamJob):
     """Keeps sessions current on a stream of ``visitor`` and ``logged_at`` in any time order.
 
-    Sessions are stored by the date on which they end. A batch reopens only those of its visitors
-    that it can reach, and only the dates that lose or gain a session are rewritten.
+    Sessions are stored in a ``folder`` per date on which they end, and the few very long ones in a
+    folder of their own. So a batch reads only the dates around its rows, however late those are,
+    and rewrites only the folders that lose or gain a session.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_pause: dt.timedelta = MAX_PAUSE):
         super().__init__(spark, folder)
         self.max_pause = max_pause
-        self.sessions = VersionedTable(
-            spark,
-            f"{folder}/sessions",
-            "visitor string, session_start timestamp_ntz, session_end timestamp_ntz, hits bigint, ended_on string",
-            ["ended_on"],
+        self.sessions = self.table(
+            "sessions",
+            "visitor string, session_start timestamp_ntz, session_end timestamp_ntz, hits bigint, folder string",
+            partition_by="folder",
         )
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         spans = materialize(slot_spans(batch.where(known("visitor", "logged_at")), max_pause=self.max_pause))
-        earliest, latest = F.min("session_start") - self.max_pause, F.max("session_end") + self.max_pause
-        first_date = spans.agg(_date_key(earliest)).first()[0]
-        if first_date is None:
-            return
-        dates = {date for date in self.sessions.partition_values("ended_on") if date >= first_date}
-        reopened = (
-            self.sessions.read(ended_on=dates)
-            .join(spans.groupBy("visitor").agg(earliest.alias("earliest"), latest.alias("latest")), "visitor")
-            .where("session_end >= earliest AND session_start <= latest")
-        )
-        pieces = number_sessions(spans.unionByName(reopened, allowMissingColumns=True), self.max_pause)
-        stored_piece = F.when(known("ended_on"), F.struct("ended_on", "session_start"))
-        renewed = materialize(
-            join_spans(pieces, F.collect_list(stored_piece).alias("replaces")).withColumn(
-                "ended_on", _date_key(F.col("session_end"))
-            )
-        )
+        pieces = spans.unionByName(self._within_reach(spans), allowMissingColumns=True)
+        replaces = F.collect_list(F.when(known("folder"), F.struct("folder", "session_start"))).alias("replaces")
+        is_long = F.col("session_end") - F.col("session_start") > F.lit(_LONG_SESSION)
+        folder = F.when(is_long, _LONG_FOLDER).otherwise(day_key(F.col("session_end")))
+        joined = join_spans(number_sessions(pieces, self.max_pause), replaces)
+        renewed = materialize(joined.withColumn("folder", folder))
+
         superseded = renewed.select("visitor", F.inline("replaces"))
-        touched = renewed.select("ended_on").union(superseded.select("ended_on"))
-        dates = set(touched.agg(F.collect_set("ended_on")).first()[0])
-        kept = self.sessions.read(ended_on=dates).join(superseded, ["visitor", "session_start"], "left_anti")
-        self.sessions.overwrite(kept.unionByName(renewed.select(*kept.columns)), batch_id, ended_on=dates)
+        touched = _folders(renewed.select("folder").union(superseded.select("folder")), F.col("folder"))
+        kept = self.sessions.read(folder=touched).join(superseded, ["visitor", "session_start"], "left_anti")
+        self.sessions.overwrite(kept.unionByName(renewed.select(*kept.columns)), batch_id, folder=touched)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("ended_on")
+        return self.sessions.read().drop("folder")
+
+    def _within_reach(self, spans: DataFrame) -> DataFrame:
+        """The stored sessions that the new spans might extend or join."""
+        earliest, latest = F.col("session_start") - self.max_pause, F.col("session_end") + self.max_pause
+        end_dates = spans.select(each_date(earliest, latest + _LONG_SESSION).alias("date"))
+        reach = spans.groupBy("visitor").agg(F.min(earliest).alias("earliest"), F.max(latest).alias("latest"))
+        return (
+            self.sessions.read(folder={_LONG_FOLDER, *_folders(end_dates, day_key(F.col("date")))})
+            .join(reach, "visitor")
+            .where("session_end >= earliest AND session_start <= latest")
+        )
 
 
 class VisitorTotals(StreamJob):
@@ -103,12 +104,11 @@ class VisitorTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
         super().__init__(spark, folder)
         self.buckets = buckets
-        self.profiles = VersionedTable(
-            spark,
-            f"{folder}/profiles",
+        self.profiles = self.table(
+            "profiles",
             "visitor string, hits bigint, days array<string>,"
             " latest struct<logged_at: timestamp_ntz, line_id: bigint, url: string>, bucket string",
-            ["bucket"],
+            partition_by="bucket",
         )
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
@@ -143,5 +143,6 @@ class VisitorTotals(StreamJob):
         )
 
 
-def _date_key(moment: Column) -> Column:
-    return day_key(moment.cast("date"))
+def _folders(rows: DataFrame, folder: Column) -> set[str]:
+    """The distinct names of the partition folders, about one per date, that the rows point to."""
+    return set(rows.agg(F.collect_set(folder)).first()[0])

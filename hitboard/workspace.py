@@ -68,12 +68,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     writer = rows.observe(measured, *_size_measures(rows.schema)).write
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
-    _sizes[table] = Size(**measured.get)
+    # The figures arrive as a listener event, which a busy application may drop, so they aren't waited for.
+    if measured._jo.future().isCompleted():
+        _sizes[table] = Size(**measured.get)
     return table
 
 
 def size_of(table: DataFrame) -> Size:
-    """The measured size: known for a result of ``materialize``, and a scan for anything else."""
+    """The size as ``materialize`` measured it, or else from a scan."""
     return _sizes.get(table) or Size(*table.agg(*_size_measures(table.schema)).first())
 
 

@@ -52,8 +52,8 @@ def parse(text):
     moment += dt.timedelta(days=day - 1, hours=hours, minutes=minutes, seconds=seconds)
     key = f"{moment.year:04}{moment.month:02}{moment.day:02}"
     offset = int(zone[0] + "1") * (int(zone[1:3]) * 60 + int(zone[3:]))
-    trailer = text[found.end() :]
-    return Parsed(None, visitor, identity, user, stamp, key, method, url, int(status), int(size), moment, offset, trailer)
+    fields = (visitor, identity, user, stamp, key, method, url, int(status), int(size))
+    return Parsed(None, *fields, moment, offset, text[found.end() :])
 
 
 def file_lines(uploads):

@@ -162,7 +162,7 @@ def odd_tables():
         ],
         "report_settings": [
             (1, "url", 3, None, None), (2, "url", 3, [], [None]), (3, "url", None, None, [404, None]),
-            (4, "visitor", 2, [200, 304, 304], [304]), (5, "status_code", 99, None, None), (6, "request", 1, [None], []),
+            (4, "visitor", 2, [200, 304, 304], [304]), (5, "status_code", 99, None, []), (6, "request", 1, [None], []),
             (7, "auth_user", 2, [500], None), (8, "client_identity", 5, None, None), (9, "url", 0, None, None),
             (10, "visitor", -1, None, None), (11, "URL", 5, None, None), (12, None, 5, None, None),
         ],
@@ -228,7 +228,7 @@ def _odd_files(pick):
         "%41.log": text(1),
     }
     start = dt.datetime(2023, 12, 28)
-    return [(day, name, start + dt.timedelta(days=day), content) for day, (name, content) in enumerate(contents.items())]
+    return [(day, name, start + dt.timedelta(days=day), contents[name]) for day, name in enumerate(contents)]
 
 
 def _odd_entries(pick):

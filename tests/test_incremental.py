@@ -35,7 +35,8 @@ def test_a_stopped_load_resumes_without_losing_or_repeating_lines(spark, tmp_pat
     loader = FileLoader(spark, f"{tmp_path}/store", files_per_batch=2)
     loader.load(str(inbox), run=1)
 
-    assert_rows(loader.account().drop("first_day", "last_day"), [("a.log", 1, 1, 1), ("b.log", 1, 0, 0), ("c.log", 1, 1, 1)])
+    account = loader.account().drop("first_day", "last_day")
+    assert_rows(account, [("a.log", 1, 1, 1), ("b.log", 1, 0, 0), ("c.log", 1, 1, 1)])
     assert_rows(loader.lines.quarantine(), [("a.log", "bad", "no_match"), ("c.log", "bad", "no_match")])
 
 

@@ -22,9 +22,9 @@ CONTENTS = {
     b"\n": [""],
     b"a\nb\r\nc\rd": ["a", "b", "c", "d"],
     b"a\n\n a \na\n": ["a", "", " a ", "a"],
-    b"\xef\xbb\xbfa\n\xef\xbb\xbfb": ["a", "﻿b"],
-    b"a\xffb\xe2\x82\n": ["a�b�"],
-    "a b\x0bc\x85d".encode(): ["a b\x0bc\x85d"],
+    b"\xef\xbb\xbfa\n\xef\xbb\xbfb": ["a", "\ufeffb"],
+    b"a\xffb\xe2\x82\n": ["a\ufffdb\ufffd"],
+    "a\u2028b\x0bc\x85d".encode(): ["a\u2028b\x0bc\x85d"],
 }
 
 

@@ -63,7 +63,8 @@ def crawlers_and_readers():
 
 
 def test_held_out_labels_teach_nothing_and_one_class_gives_equal_scores(spark, tmp_path, crawlers_and_readers):
-    labels = [("person1", False, EARLY), ("bot1", True, LABELS_HELD_OUT_FROM), ("bot2", None, EARLY), ("gone", True, EARLY)]
+    labels = [("person1", False, EARLY), ("bot2", None, EARLY), ("never seen", True, EARLY)]
+    labels += [("bot1", True, LABELS_HELD_OUT_FROM)]
     folder = write_tables(tmp_path, log_entries=crawlers_and_readers, visitor_labels=labels)
 
     assert {row.robot_score for row in models.robot_visitor_scores(spark, folder).collect()} == {0.5}
@@ -95,7 +96,8 @@ def test_segments_are_tight_and_settled(spark, tables, entries, is_large):
         is_error = 400 <= (row["status_code"] or 0) <= 599
         signs[row["visitor"]].append((brute_force.is_page(row["url"]), is_error, row["request"] == "HEAD"))
     active = {visitor: rows for visitor, rows in signs.items() if visitor is not None and len(rows) >= 5}
-    assert sorted(row[:5] for row in found) == sorted((key, len(rows), *np.mean(rows, 0)) for key, rows in active.items())
+    profiles = [(visitor, len(rows), *np.mean(rows, 0)) for visitor, rows in active.items()]
+    assert sorted(row[:5] for row in found) == sorted(profiles)
     assert {row.segment for row in found} == set(range(5))
     if is_large:
         points = np.array([(np.log(row.hits), *row[2:5]) for row in found])
@@ -184,7 +186,8 @@ def test_recommendations_beat_the_most_read_pages(spark, tables, entries, is_lar
 
 def test_a_visitor_who_read_nearly_everything_gets_what_is_left(spark, tmp_path):
     top, rest = [f"/top/{number}.html" for number in range(50)], [f"/{part}/{part}.html" for part in "abcdefg"] + ["x/"]
-    reads = {f"fan{number}": top for number in range(4)} | {"all": rest, "most": rest[2:], "two": rest[:2], "": rest[:1]}
+    reads = {f"fan{number}": top for number in range(4)}
+    reads |= {"all": rest, "most": rest[2:], "two": rest[:2], "": rest[:1]}
     rows = [entry(visitor, url) for visitor, urls in reads.items() for url in urls]
 
     found = models.page_recommendations(spark, write_tables(tmp_path, log_entries=rows)).collect()

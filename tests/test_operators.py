@@ -45,8 +45,8 @@ def test_lookup_gives_the_same_rows_either_way(spark, set_limit, many_partitions
 
     joined = lookup(frame(spark, rows, "key bigint, number int"), table, ["key"], how)
 
-    plan = plan_of(joined)
-    assert ("BroadcastHashJoin" in plan, "_salt" in plan) == (is_broadcast, not is_broadcast)
+    (with_table,) = (step for step in plan_of(joined).splitlines() if "Join" in step and "_other_key" in step)
+    assert ("Broadcast" in with_table, "_salt" in with_table) == (is_broadcast, not is_broadcast)
     expected = {
         "inner": [(*row, names[row[0]]) for row in rows if row[0] in names],
         "left": [(*row, names.get(row[0])) for row in rows],
@@ -81,7 +81,8 @@ def test_tiled_join_equals_a_plain_join_and_spreads_a_large_key(spark, set_limit
 @pytest.fixture
 def long_groups():
     pick = random.Random(2)
-    return [(pick.choice(("hot", "hot", "hot", None, "a", "b", f"rare{at}")), at) for at in pick.sample(range(900), 500)]
+    moments = pick.sample(range(900), 500)
+    return [(pick.choice(("hot", "hot", "hot", None, "a", "b", f"rare{at}")), at) for at in moments]
 
 
 def test_previous_row_across_block_seams(spark, many_partitions, long_groups):

@@ -119,7 +119,8 @@ def test_a_command_that_cannot_run_says_why(spark, logs, capsys, arguments, comp
 def test_load_lists_only_the_new_files(spark, logs, tmp_path, capsys):
     command = ["load", str(logs), "--store", f"{tmp_path}/store", "--compact"]
     main(command)
-    assert [row[:4] for row in printed_rows(capsys)] == [["first.log", "1", "30", "0"], ["second.log.gz", "1", "49", "1"]]
+    counts = [row[:4] for row in printed_rows(capsys)]
+    assert counts == [["first.log", "1", "30", "0"], ["second.log.gz", "1", "49", "1"]]
 
     (logs / "third.log").write_text(line())
     main(command)

@@ -18,7 +18,9 @@ from tests.made_up import line
 from tests.support import assert_rows, frame
 
 # Made-up urls with everything that a file format might mangle.
-AWKWARD = ("a,b", 'a"b', '"', '""', "a\\", '\\"', " a ", "\ta", "é\U0001f600", "a\nb", "a\rb", "a\r\nb", "", "#", "null")
+AWKWARD = (
+    "a,b", 'a"b', '"', '""', "a\\", '\\"', " a ", "\ta", "é\U0001f600", "a\nb", "a\rb", "a\r\nb", "", "#", "null",
+)
 REPORT = [
     *(("00240219", rank, text, 2**40, text, 1) for rank, text in enumerate(AWKWARD, start=1)),
     ("20240219", 1, None, None, "host", 3),
@@ -119,13 +121,25 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
 def test_compaction_and_retention_keep_every_row(spark, table):
     rows = [("01", "/a", 1), (None, "/b", 2)]
     table.append(frame(spark, [*rows, ("02", "/c", 3)], COUNTS), "first")
+    reader = VersionedTable(spark, table.path, COUNTS, ["day"])
+    assert reader.change_ids() == ["first"]
     table.append(frame(spark, rows, COUNTS), "second")
     table.stage(frame(spark, rows, COUNTS), "abandoned")
 
     table.compact()
-    for folder in table.unused_folders():
-        shutil.rmtree(folder)
+    for path in map(Path, table.unused_paths()):
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
 
-    assert_rows(table.read(), [*rows, *rows, ("02", "/c", 3)])
+    assert_rows(reader.read(), [*rows, *rows, ("02", "/c", 3)])
     assert len(list(Path(table.path).rglob("*.parquet"))) == 3
     assert table.has("second")
+
+
+def test_the_manifest_of_a_table_that_is_rewritten_does_not_grow(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), COUNTS, ["day"], remembered=2)
+
+    for number in range(4):
+        table.overwrite(frame(spark, [("01", "/a", number)], COUNTS), f"batch-{number}", day=["01"])
+
+    assert table.change_ids() == ["batch-2", "batch-3"]
+    assert len({path.stat().st_size for path in sorted(tmp_path.glob("_manifests/*.json"))[1:]}) == 1

@@ -135,6 +135,25 @@ def test_a_late_entry_joins_two_sessions_across_midnight(spark, tmp_path):
     assert_rows(job.result(), [("ann", NOON, NOON, 1), ("ann", evening, morning, 3), ("bob", evening, evening, 1)])
 
 
+def test_a_late_entry_finds_a_session_that_ends_days_later_without_reading_other_dates(spark, tmp_path):
+    job = LiveSessions(spark, str(tmp_path))
+    feed = Feed(job, REQUESTS)
+    proxy = [("proxy", after(minutes=30 * step)) for step in range(5 * 48 + 1)]
+    overnight = [("owl", after(hours=11, minutes=30 * step)) for step in range(24 + 1)]
+    feed.send([*proxy, *overnight, ("ann", after(days=3))])
+    # Damaged for the test, so that reading this date would fail.
+    for path in tmp_path.glob("sessions/*/folder=20240215/*.parquet"):
+        path.write_text("damaged")
+
+    feed.send([("proxy", after(minutes=-30)), ("owl", after(hours=10.5))])
+
+    assert job.sessions.partition_values("folder") == {"20240215", "long"}
+    assert_rows(
+        job.sessions.read(folder=["long"]).drop("folder"),
+        [("proxy", after(minutes=-30), after(days=5), len(proxy) + 1), ("owl", after(hours=10.5), after(hours=23), 26)],
+    )
+
+
 def test_an_older_line_never_replaces_the_last_url(spark, tmp_path):
     job = VisitorTotals(spark, str(tmp_path))
     feed = Feed(job, LINES)
