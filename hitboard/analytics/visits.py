@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitboard.functions.clock import MICROSECOND, each_date, midnight, slot_number
+from hitboard.functions.clock import HOUR, MICROSECOND, MINUTE, each_date, midnight, minute_of_day, slot_number
 from hitboard.functions.traffic import is_page_view, known
 from hitboard.operators.joins import lookup
 from hitboard.operators.ranking import top_ranked, with_rank
@@ -49,7 +49,7 @@ def landings_and_exits(entries: DataFrame, max_pause: dt.timedelta = MAX_PAUSE)
     return with_rank(pages, [], "landings", "landing_rank")
 
 
-def request_bursts(entries: DataFrame, n: int = 100, span: dt.timedelta = dt.timedelta(minutes=1)) -> DataFrame:
+def request_bursts(entries: DataFrame, n: int = 100, span: dt.timedelta = MINUTE) -> DataFrame:
     """The visitors with the most requests within any freely sliding ``span``.
 
     Requests are counted per instant and ordered only within slots of a few spans. An instant whose
@@ -86,23 +86,25 @@ def peak_concurrency(entries: DataFrame, max_pause: dt.timedelta = MAX_PAUSE) ->
     over at most 1,441 rows.
     """
     spans = slot_spans(entries.where(known("visitor", "logged_at")), max_pause=max_pause)
-    first = "if(date(session_start) = log_date, hour(session_start) * 60 + minute(session_start), 0)"
-    last = "if(date(session_end) = log_date, hour(session_end) * 60 + minute(session_end), 24 * 60 - 1)"
+    day_start = midnight(F.col("log_date"))
+    first = minute_of_day(F.greatest("session_start", day_start))
+    last = minute_of_day(F.least("session_end", day_start + (24 * HOUR - MINUTE)))
     changes = (
         join_spans(number_sessions(spans, max_pause))
         .withColumn("log_date", each_date(F.col("session_start"), F.col("session_end")))
-        .selectExpr("log_date", f"stack(2, {first}, 1, {last} + 1, -1) AS (minute, change)")
+        .select("log_date", first.alias("first"), last.alias("last"))
+        .selectExpr("log_date", "stack(2, first, 1, last + 1, -1) AS (minute, change)")
         .groupBy("log_date", "minute")
         .agg(F.sum("change").alias("change"), F.expr("count_if(change > 0) AS begun"))
     )
-    peak_minute = F.expr("max_by(minute, struct(under_way, -minute)) * INTERVAL '1' MINUTE")
+    peak_minute = F.expr("max_by(minute, struct(under_way, -minute))")
     return (
         changes.withColumn("under_way", F.sum("change").over(Window.partitionBy("log_date").orderBy("minute")))
         .groupBy("log_date")
         .agg(
             F.sum("begun").alias("visits"),
             F.max("under_way").alias("peak_visits"),
-            (midnight(F.col("log_date")) + peak_minute).alias("peak_at"),
+            (day_start + peak_minute * F.lit(MINUTE)).alias("peak_at"),
         )
     )
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 MICROSECOND = dt.timedelta(microseconds=1)
 SECOND = dt.timedelta(seconds=1)
+MINUTE = dt.timedelta(minutes=1)
+HOUR = dt.timedelta(hours=1)
 
 
 def wall_clock(moment: dt.datetime) -> Column:
@@ -37,7 +39,12 @@ def midnight(date: Column) -> Column:
 
 def hour_start(moment: Column) -> Column:
     """The first instant of the hour that holds ``moment``."""
-    return midnight(moment.cast("date")) + F.hour(moment) * F.lit(dt.timedelta(hours=1))
+    return midnight(moment.cast("date")) + F.hour(moment) * F.lit(HOUR)
+
+
+def minute_of_day(moment: Column) -> Column:
+    """The whole minutes since midnight."""
+    return F.hour(moment) * 60 + F.minute(moment)
 
 
 def week_start(date: Column) -> Column:

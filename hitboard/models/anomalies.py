@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitboard.functions.clock import slot_number
+from hitboard.functions.clock import MINUTE, slot_number
 from hitboard.functions.traffic import bytes_total, is_error, known, log_date
 from hitboard.functions.urls import is_page
 from hitboard.workspace import materialize
@@ -31,7 +29,7 @@ def visitor_days(entries: DataFrame) -> DataFrame:
     One aggregation counts by url and by minute side by side; a second reduces both to the day.
     """
     day = ["visitor", "log_date"]
-    minute = slot_number(F.col("logged_at"), dt.timedelta(minutes=1)).alias("minute")
+    minute = slot_number(F.col("logged_at"), MINUTE).alias("minute")
     by_url = F.col("minute").isNull()
     totals = ("hits", "error_hits", "head_hits", "bytes_total")
     return (

@@ -7,9 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitboard.functions.clock import hour_start, wall_clock
-
-_HOUR = dt.timedelta(hours=1)
+from hitboard.functions.clock import HOUR, hour_start, wall_clock
 
 
 def forecast_hours(entries: DataFrame, start: dt.date, days: int = 7, history_days: int = 35) -> DataFrame:
@@ -23,14 +21,14 @@ def forecast_hours(entries: DataFrame, start: dt.date, days: int = 7, history_da
     first, end = -24 * history_days, 24 * days
     moment = F.col("logged_at")
     counts = (
-        entries.where((moment >= origin + first * _HOUR) & (moment < origin + end * _HOUR))
+        entries.where((moment >= origin + first * HOUR) & (moment < origin + end * HOUR))
         .groupBy(hour_start(moment).alias("hour_start"))
         .count()
     )
     # From here on there is one row per hour of a fixed stretch of time, whatever the size of the log.
     hours = (
         entries.sparkSession.range(first, end, numPartitions=1)
-        .select((origin + F.col("id") * F.lit(_HOUR)).alias("hour_start"), (F.col("id") < 0).alias("is_past"))
+        .select((origin + F.col("id") * F.lit(HOUR)).alias("hour_start"), (F.col("id") < 0).alias("is_past"))
         .join(counts, "hour_start", "left")
         .selectExpr("hour_start", "is_past", "date(hour_start) AS date", "coalesce(count, 0) AS actual_hits")
         .coalesce(1)

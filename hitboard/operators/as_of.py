@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitboard.functions.clock import midnight
+from hitboard.functions.clock import MINUTE, midnight, minute_of_day
 from hitboard.operators.joins import lookup
 from hitboard.workspace import materialize
 
@@ -16,19 +16,24 @@ def count_as_of(events: DataFrame, revisions: DataFrame, key: str) -> DataFrame:
     Returns ``key``, ``date``, ``revision`` (null before the first) and ``count``; the same three
     may occur in several rows. There must be one revision per key and moment.
 
-    On a date without a new revision all of a key's events fare alike, so they are collapsed to one
-    row before the shuffle. What is left is merged with the revisions in time order, and so an event
-    is never compared with more than one revision.
+    All of a key's events fare alike on a date, or else in a minute, that brings it no new revision,
+    so they are collapsed to one row before the shuffle. What is left is merged with the revisions
+    in time order, and so an event is never compared with more than one revision.
     """
-    date = F.col("moment").cast("date").alias("date")
-    changes = materialize(revisions.select(key, date, F.lit(True).alias("_changes")).distinct())
-    coarse = F.when(F.col("_changes"), F.col("moment")).otherwise(midnight(F.col("date")))
+    moment = F.col("moment")
+    date, minute = moment.cast("date").alias("date"), minute_of_day(moment)
+    changes = materialize(revisions.groupBy(key, date).agg(F.collect_set(minute).alias("_changing_minutes")))
+    coarse = (
+        F.when(F.col("_changing_minutes").isNull(), midnight(F.col("date")))
+        .when(~F.array_contains("_changing_minutes", minute), midnight(F.col("date")) + minute * F.lit(MINUTE))
+        .otherwise(moment)
+    )
     counts = (
-        lookup(events.select(key, "moment", date), changes, [key, "date"], "left")
+        lookup(events.select(key, moment, date), changes, [key, "date"], "left")
         .groupBy(key, coarse.alias("moment"))
         .count()
     )
-    so_far = Window.partitionBy(key).orderBy("moment")
+    so_far = Window.partitionBy(key).orderBy(moment)
     return (
         counts.unionByName(revisions, allowMissingColumns=True)
         .select(key, date, F.last("revision", ignorenulls=True).over(so_far).alias("revision"), "count")

@@ -3,10 +3,11 @@
 Listing all pairs of a basket is quadratic, and a proxy's or crawler's basket holds much of the
 site. The work is therefore done in three steps:
 
-1. Pairs are counted in small baskets only, which costs a bounded amount per row.
-2. Pairs that can still reach an item's top list are looked up in the large baskets.
-3. A partner met only in large baskets shares at most as many as the item has. Large baskets are
-   searched just for the items whose list such a partner could still enter.
+1. Pairs are counted in small baskets only, which costs a bounded amount per row. That gives each
+   item a ``bar``: the count that a partner must reach to get on its list.
+2. The pairs that can still reach the bar are looked up in the large baskets.
+3. A partner met only in large baskets shares at most as many as the item has. Such partners are
+   sought just for the items that have enough large baskets to reach their bar.
 """
 
 from __future__ import annotations
@@ -29,29 +30,40 @@ def top_partners(rows: DataFrame, basket: Sequence[str], item: str, n: int, min_
 
     Returns ``item``, ``partner``, ``shared``, ``rank`` and the item's own number of ``baskets``.
     """
+    if min_shared < 2:
+        raise ValueError("min_shared must be at least 2, or all pairs of the largest basket would tie")
+
     members = materialize(rows.select(*basket, F.col(item).alias("item")).distinct())
-    sizes = members.groupBy(*basket).agg(F.count("*").alias("_size"))
-    large = materialize(sizes.where(F.col("_size") > tuning.SMALL_BASKET_ITEMS.get(rows.sparkSession)))
-    sized = lookup(members, large, basket, "left")
-    is_large = F.col("_size").isNotNull()
-    in_large = sized.where(is_large).drop("_size")
-    support = materialize(sized.groupBy("item").agg(F.count("*").alias("baskets"), F.count_if(is_large).alias("large")))
+    members = lookup(members, _large_baskets(members, basket), basket, "left")
+    in_large = members.where("large_id IS NOT NULL").select("large_id", "item")
+    items = materialize(
+        members.groupBy("item").agg(
+            F.count("*").alias("baskets"),
+            F.count("large_id").alias("large"),
+            F.max_by("large_id", "size").alias("largest_id"),
+        )
+    )
 
     def leaders(pairs: DataFrame) -> DataFrame:
         return top_ranked(pairs.where(F.col("shared") >= min_shared), ["item"], n, "shared", "rank")
 
-    def with_bar(ranked: DataFrame) -> DataFrame:
-        """Each item's number of ``large`` baskets, and the count that a partner has to reach."""
+    def with_bars(ranked: DataFrame) -> DataFrame:
         full_lists = ranked.groupBy("item").agg(F.when(F.count("*") >= n, F.min("shared")).alias("bar"))
-        bar = F.coalesce("bar", F.lit(min_shared)).alias("bar")
-        return support.join(full_lists, "item", "left").select("item", "large", bar)
+        return items.join(full_lists, "item", "left").fillna(min_shared, ["bar"]).drop("baskets")
 
-    near = materialize(_pairs_in_small_baskets(sized.where(~is_large), basket))
-    known = materialize(leaders(_add_large_baskets(near, with_bar(leaders(near)), in_large, basket)))
-    far = _pairs_in_large_baskets(with_bar(known), in_large, basket, min_shared)
+    near = materialize(_pairs_in_small_baskets(members.where("large_id IS NULL"), basket))
+    completed = materialize(leaders(_add_large_baskets(near, with_bars(leaders(near)), in_large)))
+    far = _pairs_in_large_baskets(with_bars(completed).where(F.col("large") >= min_shared), in_large)
     # A count from step 3 alone may fall short only for a pair that step 2 has ruled out.
-    best = known.drop("rank").unionByName(far).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
-    return leaders(best).join(support.select("item", "baskets"), "item")
+    best = completed.drop("rank").unionByName(far).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+    return lookup(leaders(best), items, ["item"]).drop("large", "largest_id")
+
+
+def _large_baskets(members: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """The baskets beyond the limit, each with its ``size`` and a ``large_id``."""
+    sizes = members.groupBy(*basket).agg(F.count("*").alias("size"))
+    large = sizes.where(F.col("size") > tuning.SMALL_BASKET_ITEMS.get(members.sparkSession))
+    return materialize(large.withColumn("large_id", F.monotonically_increasing_id()))
 
 
 def _pairs_in_small_baskets(members: DataFrame, basket: Sequence[str]) -> DataFrame:
@@ -67,36 +79,41 @@ def _pairs_in_small_baskets(members: DataFrame, basket: Sequence[str]) -> DataFr
     )
 
 
-def _add_large_baskets(near: DataFrame, bars: DataFrame, in_large: DataFrame, basket: Sequence[str]) -> DataFrame:
+def _add_large_baskets(near: DataFrame, bars: DataFrame, in_large: DataFrame) -> DataFrame:
     """Complete the counts of those pairs from small baskets that can reach their item's bar."""
     bars = materialize(bars)
     partner_bars = bars.selectExpr("item AS partner", "large AS partner_large")
-    hopeful = lookup(lookup(near, bars, ["item"]), partner_bars, ["partner"]).where(
-        "shared + least(large, partner_large) >= bar"
-    )
-    hopeful = materialize(hopeful)
-    # Walk through the large baskets of the item that has fewer, and ask for the other one in each.
+    measured = lookup(lookup(near, bars, ["item"]), partner_bars, ["partner"])
+    hopeful = materialize(measured.where("shared + least(large, partner_large) >= bar"))
+    # Walk through the large baskets of the one that has fewer, and ask for the other in each.
     questions = hopeful.where("least(large, partner_large) > 0").selectExpr(
-        *_PAIR, "if(large <= partner_large, item, partner) AS _member"
-    )
-    members = in_large.withColumnRenamed("item", "_member")
-    asked = tiled_join(questions, members, ["_member"]).withColumn(
-        "_member", F.expr("if(_member = item, partner, item)")
+        *_PAIR, "if(large <= partner_large, item, partner) AS member"
     )
-    found = lookup(asked, members, [*basket, "_member"], "left_semi").select(*_PAIR, F.lit(1).alias("shared"))
+    members = in_large.withColumnRenamed("item", "member")
+    asked = tiled_join(questions, members, ["member"]).withColumn("member", F.expr("if(member = item, partner, item)"))
+    found = lookup(asked, members, ["large_id", "member"], "left_semi").select(*_PAIR, F.lit(1).alias("shared"))
     return hopeful.select(*_PAIR, "shared").unionByName(found).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
 
 
-def _pairs_in_large_baskets(bars: DataFrame, in_large: DataFrame, basket: Sequence[str], min_shared: int) -> DataFrame:
-    """Count shared large baskets for the items that have enough of them to reach their own bar."""
-    members = materialize(lookup(in_large, materialize(bars.where(F.col("large") >= min_shared)), ["item"]))
-    unsettled = members.where("large >= bar").drop("large")
-    partners = members.select(*basket, F.col("item").alias("partner"), "large")
-    return (
-        tiled_join(unsettled, partners, basket)
-        .where("item <> partner AND large >= bar")
-        .groupBy(*_PAIR, "bar")
+def _pairs_in_large_baskets(bars: DataFrame, in_large: DataFrame) -> DataFrame:
+    """The pairs that reach their item's bar in large baskets alone.
+
+    They share two baskets or more, so an item's largest basket needn't be searched for partners.
+    It is only asked for those that the others turned up.
+    """
+    members = materialize(lookup(in_large, materialize(bars), ["item"]))
+    searched = members.where("large >= bar AND large_id <> largest_id").drop("large")
+    partners = members.selectExpr("large_id", "item AS partner", "large AS partner_large")
+    candidates = materialize(
+        tiled_join(searched, partners, ["large_id"])
+        .where("item <> partner AND partner_large >= bar")
+        .groupBy(*_PAIR, "bar", F.col("largest_id").alias("large_id"))
         .agg(F.count("*").alias("shared"))
+        .where("shared + 1 >= bar")
+    )
+    return (
+        lookup(candidates, partners, ["large_id", "partner"], "left")
+        .withColumn("shared", F.expr("shared + int(partner_large IS NOT NULL)"))
         .where("shared >= bar")
-        .drop("bar")
+        .select(*_PAIR, "shared")
     )

@@ -1,8 +1,9 @@
 """``lag`` and ``row_number`` for groups that may be too long for one task.
 
 The rows are cut into blocks of even size along the sort order, so a dominant group spans many
-blocks. Windows run within blocks, and one summary row per block bridges the seams. ``order`` must
-tell the rows of a group apart.
+blocks. Each task works on one block, and one summary row per block bridges the seams. ``order``
+must tell the rows of a group apart. The blocks' bounds are sampled, so the blocks are stored before
+anything relies on their numbers.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitboard import tuning
 from hitboard.operators.joins import lookup
 from hitboard.workspace import materialize
 
 
 def with_previous(rows: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``previous``, a struct of the group's preceding row; null on its first row."""
-    blocks = _ordered_blocks(rows, [*within, *order])
+    blocks = materialize(_in_blocks(rows, [*within, *order]))
     carried = [*order, *(column for column in rows.columns if column not in (*within, *order))]
     # Every range bound is an actual row, which leaves no empty block between two filled ones.
     borrowed = (
@@ -28,6 +30,7 @@ def with_previous(rows: DataFrame, within: Sequence[str], order: Sequence[str])
     )
     return (
         blocks.unionByName(borrowed, allowMissingColumns=True)
+        .repartitionById(tuning.shuffle_partitions(rows.sparkSession), "_block")
         .withColumn("previous", F.lag(F.struct(*carried)).over(Window.partitionBy("_block", *within).orderBy(*order)))
         .where(F.col("_borrowed").isNull())
         .drop("_block", "_borrowed")
@@ -36,17 +39,21 @@ def with_previous(rows: DataFrame, within: Sequence[str], order: Sequence[str])
 
 def with_position(rows: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``position``, the row's number in its group, from 1."""
-    blocks = _ordered_blocks(rows, [*within, *order])
-    before = F.sum("count").over(Window.partitionBy(*within).orderBy("_block")) - F.col("count")
-    offsets = blocks.groupBy("_block", *within).count().select("_block", *within, before.alias("_offset"))
-    in_block = F.row_number().over(Window.partitionBy("_block", *within).orderBy(*order))
+    in_order = _in_blocks(rows, [*within, *order]).sortWithinPartitions(*within, *order)
+    # These ids are consecutive within a block, so each group needs only a shift per block.
+    blocks = materialize(in_order.withColumn("position", F.monotonically_increasing_id()))
+    rows_so_far = F.sum("size").over(Window.partitionBy(*within).orderBy("_block"))
+    shifts = (
+        blocks.groupBy("_block", *within)
+        .agg(F.count("*").alias("size"), F.max("position").alias("last_id"))
+        .select("_block", *within, (rows_so_far - F.col("last_id")).alias("_shift"))
+    )
     return (
-        lookup(blocks.withColumn("position", in_block), materialize(offsets), ["_block", *within])
-        .withColumn("position", F.col("position") + F.col("_offset"))
-        .drop("_block", "_offset")
+        lookup(blocks, materialize(shifts), ["_block", *within])
+        .withColumn("position", F.col("position") + F.col("_shift"))
+        .drop("_block", "_shift")
     )
 
 
-def _ordered_blocks(rows: DataFrame, sort_key: Sequence[str]) -> DataFrame:
-    """Range bounds are sampled, so the blocks are stored before anything relies on their numbers."""
-    return materialize(rows.repartitionByRange(*sort_key).withColumn("_block", F.spark_partition_id()))
+def _in_blocks(rows: DataFrame, sort_key: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(*sort_key).withColumn("_block", F.spark_partition_id())

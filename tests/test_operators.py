@@ -93,6 +93,7 @@ def test_previous_row_across_block_seams(spark, many_partitions, long_groups):
         for who, at in long_groups
     ]
     assert_rows(rows.select("who", "at", "previous.at"), expected)
+    assert largest_partition(rows) < len(long_groups) / 6
 
 
 def test_position_across_block_seams(spark, many_partitions, long_groups):
@@ -135,6 +136,28 @@ def test_events_count_under_the_revision_in_force(spark):
     assert_rows(counts.groupBy("key", "date", "revision").sum("count"), [(*key, n) for key, n in expected.items()])
 
 
+def test_a_busy_key_is_collapsed_even_on_the_date_of_a_revision(spark):
+    events = [("hot", NOON + dt.timedelta(seconds=step / 2)) for step in range(-3600, 3600)]
+    revision = frame(spark, [("hot", NOON, "new")], "key string, moment timestamp_ntz, revision string")
+
+    counts = count_as_of(frame(spark, events, "key string, moment timestamp_ntz"), revision, "key")
+
+    quiet_minutes, events_in_the_changing_minute = 59, 120
+    assert counts.count() == quiet_minutes + events_in_the_changing_minute
+
+
+def test_a_giant_basket_is_never_paired(spark):
+    items = spark.range(200_000).withColumnRenamed("id", "product")
+    giant = items.selectExpr("-1L AS basket", "product")
+    # Each of these is large as well, and all its items but two are only in it.
+    others = items.selectExpr("product div 50 AS basket", "if(product % 50 < 2, product, -product) AS product")
+
+    found = top_partners(giant.union(others), ["basket"], "product", n=3)
+
+    firsts = range(0, 200_000, 50)
+    assert_rows(found, [(*pair, 2, 1, 2) for first in firsts for pair in permutations((first, first + 1))])
+
+
 @pytest.mark.parametrize("small_basket", [100, 5, 0])
 def test_top_partners_are_exact_wherever_large_baskets_begin(spark, set_limit, small_basket):
     set_limit(tuning.SMALL_BASKET_ITEMS, small_basket)
