@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hitboard.functions import hosts
 from hitboard.functions.clock import week_start
-from hitboard.functions.log_line import referrer_host
+from hitboard.functions.log_line import agent_product, referrer_host
 from hitboard.functions.text import computed_once
 from hitboard.functions.traffic import is_signed_in, known, log_date
 from hitboard.operators.graphs import connected_components
@@ -33,6 +33,19 @@ def top_referrers(lines: DataFrame, own_hosts: Collection[str], n: int = 10) ->
     return top_ranked(counts, ["day"], n)
 
 
+def top_agents(lines: DataFrame, n: int = 10) -> DataFrame:
+    """Each day's browsers and robots that make the most requests, on the lines that name one."""
+    with_agent = lines.where(F.col("value").contains('" "'))
+    counts = (
+        parse_entries(with_agent, "trailer")
+        .select("day", "visitor", computed_once(agent_product(F.col("trailer"))).alias("agent"))
+        .where(~F.col("agent").isin("", "-"))
+        .groupBy("day", "agent")
+        .agg(F.count("*").alias("count"), F.count_distinct("visitor").alias("visitors"))
+    )
+    return top_ranked(counts, ["day"], n)
+
+
 def top_domains(entries: DataFrame, n: int = 10) -> DataFrame:
     """Each day's most active organizations, by the domain of the visitors that have a host name."""
     host = F.col("host")

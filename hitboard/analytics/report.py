@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hitboard.functions.text import quoted
 from hitboard.operators.pairing import pair_by_rank
-from hitboard.operators.ranking import COUNT, DAILY_RANK, DAY, ITEM, SIDE, check_cut_off, rank_within, top_n_within
+from hitboard.operators.ranking import COUNT, DAILY_RANK, DAY, check_cut_off, rank_within, top_n_within
 
 DEFAULT_N = 10
 REPORT_COLUMNS = ("url", "visitor")
@@ -26,7 +25,7 @@ def top_report(
 ) -> DataFrame:
     """The report on any table that has ``key`` and the two columns, sorted by key and rank."""
     check_cut_off(n)
-    return _in_report_order(paired_rankings(rows, columns, key, n), columns, key)
+    return in_report_order(paired_rankings(rows, columns, key, n), columns, key)
 
 
 def paired_rankings(
@@ -43,12 +42,6 @@ def paired_rankings(
     return pair_by_rank(left, right, *columns, key)
 
 
-def pair_sides(leaders: DataFrame, columns: tuple[str, str] = REPORT_COLUMNS) -> DataFrame:
-    """The report from stored rows of ``count_sides`` that have their ``daily_rank``."""
-    left, right = (leaders.where(F.col(SIDE) == column).withColumnRenamed(ITEM, column) for column in columns)
-    return _in_report_order(pair_by_rank(left, right, *columns), columns, DAY)
-
-
 def register_paired_view(
     rows: DataFrame, view: str, columns: tuple[str, str] = REPORT_COLUMNS, max_rank: int | None = None
 ) -> None:
@@ -72,5 +65,6 @@ def report_from_view(
     return spark.sql(_REPORT_OVER_VIEW, args={"n": n} | {marker: quoted(name) for marker, name in names.items()})
 
 
-def _in_report_order(paired: DataFrame, columns: tuple[str, str], key: str) -> DataFrame:
+def in_report_order(paired: DataFrame, columns: tuple[str, str] = REPORT_COLUMNS, key: str = DAY) -> DataFrame:
+    """Sort by key and rank, and within ties by the values, so that every run gives the same order."""
     return paired.orderBy(key, DAILY_RANK, *columns)

@@ -1,4 +1,4 @@
-"""Traffic by the structure of the site: paths, folders, sections, moved urls and broken links."""
+"""Traffic by the structure of the site: paths, searches, folders, sections, moved urls and broken links."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitboard.functions.clock import week_start
 from hitboard.functions.log_line import referrer_host, referring_page
 from hitboard.functions.text import computed_once
 from hitboard.functions.traffic import NOT_FOUND, bytes_total, known
-from hitboard.functions.urls import folder_of, normalized_path
+from hitboard.functions.urls import folder_of, normalized_path, search_term
 from hitboard.operators.as_of import count_as_of
 from hitboard.operators.graphs import chain_ends
 from hitboard.operators.parsing import parse_entries
@@ -30,6 +31,19 @@ def top_paths(entries: DataFrame, n: int = 20) -> DataFrame:
     return top_ranked(paths, ["day"], n)
 
 
+def top_searches(entries: DataFrame, parameter: str = "q", n: int = 20) -> DataFrame:
+    """Each week's search terms with the most distinct visitors. A term that only one visitor used is private."""
+    url = F.col("url")
+    terms = (
+        entries.where(known("logged_at", "visitor") & url.contains(f"{parameter}="))
+        .withColumn("term", computed_once(search_term(url, parameter)))
+        .where("term <> ''")
+        .groupBy(week_start(F.col("logged_at").cast("date")).alias("week"), "term")
+        .agg(F.count_distinct("visitor").alias("visitors"), F.count("*").alias("searches"))
+    )
+    return top_ranked(terms.where("visitors > 1"), ["week"], n, "visitors", "week_rank")
+
+
 def roll_up_directories(entries: DataFrame) -> DataFrame:
     """Hits, distinct visitors and bytes of every directory, including all that lies below it."""
     in_folders = (

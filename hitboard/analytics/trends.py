@@ -1,4 +1,4 @@
-"""Rankings over time: longer periods, moving windows, movement and streaks."""
+"""Rankings over time: longer periods, moving windows, movement, streaks and sudden rises."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from hitboard.functions.clock import hour_start, midnight, week_start
 from hitboard.functions.traffic import known, log_date
 from hitboard.operators.joins import lookup
-from hitboard.operators.ranking import count_within, top_ranked, with_rank
+from hitboard.operators.ranking import add_counts, count_within, top_ranked, with_rank
 from hitboard.workspace import materialize
 
+_LEAST_SURPRISE = 3
+
 
 def top_by_period(entries: DataFrame, column: str = "url", n: int = 5) -> DataFrame:
     """The top values of every hour, week and month and of the whole log, from one hourly count."""
@@ -93,6 +95,31 @@ def top_streaks(entries: DataFrame, column: str = "visitor", n: int = 10) -> Dat
     )
 
 
+def rising(entries: DataFrame, column: str = "url", n: int = 10, prior_days: int = 7) -> DataFrame:
+    """Each date's values that most exceed the count ``expected`` from their share of the days before.
+
+    ``surprise`` is the excess in standard deviations of a Poisson count, so neither a busy date nor
+    the everyday swings of a large value make a trend. Dates without prior traffic have no rows.
+    """
+    daily = materialize(_daily_counts(entries, column))
+
+    def with_history(counts: DataFrame, *keys: str) -> DataFrame:
+        return (
+            counts.select("*", _ages(prior_days + 1))
+            .groupBy(F.date_add("log_date", "age").alias("log_date"), *keys)
+            .agg(F.expr("sum(if(age = 0, count, 0)) AS count"), F.expr("sum(if(age > 0, count, 0)) AS prior_count"))
+        )
+
+    totals = with_history(add_counts(daily.drop(column))).toDF("log_date", "hits", "prior_hits")
+    risers = (
+        lookup(with_history(daily, column), materialize(totals.where("prior_hits > 0")), ["log_date"])
+        .selectExpr("log_date", column, "count", "prior_count / prior_hits * hits AS expected")
+        .withColumn("surprise", F.expr("(count - expected) / sqrt(expected + 1)"))
+        .where(F.col("surprise") >= _LEAST_SURPRISE)
+    )
+    return top_ranked(risers, ["log_date"], n, "surprise", "trend_rank")
+
+
 def _daily_counts(entries: DataFrame, column: str) -> DataFrame:
     return count_within(entries.where(known("logged_at", column)).select(log_date(), column), column, "log_date")
 

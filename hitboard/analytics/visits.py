@@ -1,8 +1,9 @@
-"""Visits rather than hits: sessions, their first and last pages, their overlap, and bursts of requests."""
+"""Visits rather than hits: sessions, their first and last pages, their overlap, funnels and bursts of requests."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -109,6 +110,43 @@ def peak_concurrency(entries: DataFrame, max_pause: dt.timedelta = MAX_PAUSE) ->
     )
 
 
+def funnel(entries: DataFrame, steps: Sequence[str], max_pause: dt.timedelta = MAX_PAUSE) -> DataFrame:
+    """Per date of the first step, the ``visits`` that take each of the ``steps`` in order, and their share.
+
+    A step is a ``LIKE`` pattern for the url; other requests may come in between. Each step is one
+    aggregation for the earliest match after the step before, so no visit is ever sorted or collected.
+    """
+    if not steps:
+        raise ValueError("a funnel needs at least one step")
+    visit = ["visitor", "session_number"]
+    requests = entries.where(known("visitor", "logged_at"))
+    slots = number_sessions(slot_spans(requests, max_pause=max_pause), max_pause).select(*visit, "slot")
+    matches = [F.col("url").like(step) for step in steps]
+    relevant = requests.where(F.array_contains(F.array(*matches), True)).select(
+        "visitor", session_slot(max_pause), "url", F.struct("logged_at", "entry_id").alias("at")
+    )
+    relevant = materialize(lookup(relevant, materialize(slots), ["visitor", "slot"]))
+
+    earliest = F.min("at").alias("reached_at")
+    reached = materialize(relevant.where(matches[0]).groupBy(*visit).agg(earliest, F.min("at").alias("entered_at")))
+    taken = reached.withColumn("taken", F.lit(1))
+    for number, match in enumerate(matches[1:], start=2):
+        onward = lookup(relevant.where(match), reached, visit).where("at > reached_at")
+        reached = materialize(onward.groupBy(*visit, "entered_at").agg(earliest))
+        taken = taken.unionByName(reached.withColumn("taken", F.lit(number)))
+
+    tallies = (
+        F.struct(F.lit(number), F.lit(step), F.count_if(F.col("taken") == number))
+        for number, step in enumerate(steps, start=1)
+    )
+    return (
+        taken.groupBy(F.col("entered_at.logged_at").cast("date").alias("log_date"))
+        .agg(F.expr("count_if(taken = 1) AS entered"), F.array(*tallies).alias("tallies"))
+        .select("log_date", "entered", F.inline("tallies").alias("step_number", "step", "visits"))
+        .selectExpr("log_date", "step_number", "step", "visits", "visits / entered AS conversion")
+    )
+
+
 def _numbered_spans(requests: DataFrame, max_pause: dt.timedelta) -> DataFrame:
     request = F.struct("logged_at", "entry_id", "url")
     spans = slot_spans(requests, F.min(request).alias("first"), F.max(request).alias("last"), max_pause=max_pause)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
+import os
 import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from hitboard.incremental.file_loader import FileLoader
-from hitboard.plans.catalog import all_plans, purpose_of
+from hitboard.plans.catalog import all_plans, parameters_of, purpose_of, read_parameters
 from hitboard.report_job import deliver_report, run_report
 from hitboard.settings import ReportSettings, SettingsError
 from hitboard.sinks.console import print_rows
@@ -37,6 +37,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         options.command(options)
         return 0
+    except BrokenPipeError:
+        # The reader has seen enough. Python would complain again as it flushes the output on exit.
+        os.dup2(os.open(os.devnull, os.O_WRONLY), sys.stdout.fileno())
+        return 0
     except (SettingsError, FileExistsError) as error:
         complaint = str(error)
     except AnalysisException as error:
@@ -78,9 +82,10 @@ def _watch(options: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    """List the ready-made jobs and what each is for."""
+    """List the ready-made jobs with their parameters and what each is for."""
     for name, plan in all_plans().items():
-        print(f"{name}\n    {purpose_of(plan)}")
+        print(name, *(f"[{parameter}]" for parameter in parameters_of(plan)))
+        print("   ", purpose_of(plan))
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -88,15 +93,13 @@ def _run(options: argparse.Namespace) -> None:
     plan = all_plans().get(options.job)
     if plan is None:
         raise SettingsError(f"there is no job {options.job!r}; 'hitboard list' names them")
-    storage = {"folder": options.folder} if options.folder else {}
-    if storage and "folder" not in inspect.signature(plan).parameters:
-        raise SettingsError(f"{options.job} keeps no tables, so it takes no --folder")
+    parameters = read_parameters(plan, options.parameters)
     with _session(options) as spark:
         if options.output:
             with replacing(spark, options.output) as draft:
-                plan(spark, options.data_dir, **storage).write.parquet(draft)
+                plan(spark, options.data_dir, **parameters).write.parquet(draft)
         else:
-            print_rows(plan(spark, options.data_dir, **storage))
+            print_rows(plan(spark, options.data_dir, **parameters))
 
 
 @contextmanager
@@ -147,6 +150,6 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run)
     run.add_argument("job", help="a name from 'hitboard list'")
     run.add_argument("data_dir", help="the folder of the input tables")
+    run.add_argument("parameters", nargs="*", metavar="NAME=VALUE", help="such as n=7, drop=404,410 or max_pause=45m")
     run.add_argument("--output", metavar="PATH", help="write the result here as Parquet instead of printing it")
-    run.add_argument("--folder", metavar="PATH", help="where a job that keeps tables has them; by default a new one")
     return parser

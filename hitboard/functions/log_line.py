@@ -49,3 +49,8 @@ def referring_page(trailer: Column) -> Column:
     Servers don't escape quotes in it, so it ends at the quote before the agent or the line's end.
     """
     return F.regexp_extract(trailer, r'(?s)^ "(https?://.+?)(?:[?#]|" "|"?\z)', 1)
+
+
+def agent_product(trailer: Column) -> Column:
+    """The first word of the agent after the referrer, without its version; empty if there is none."""
+    return F.regexp_extract(trailer, r'(?s)^ ".*?" "([^/ "]*)', 1)

@@ -1,7 +1,9 @@
-"""Paths, folders and pages of request targets."""
+"""Paths, folders, pages and search terms of request targets."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +36,12 @@ def folder_of(url: Column) -> Column:
 def is_page(url: Column) -> Column:
     """Whether a url names a page, as opposed to an image, a style sheet or a download."""
     return url.endswith("/") | url.endswith(".html")
+
+
+def search_term(url: Column, parameter: str) -> Column:
+    """The decoded value of a query parameter, in ASCII lower case with single blanks; empty if there is none.
+
+    A value with a broken escape stays as it was sent.
+    """
+    sent = F.regexp_extract(F.substring_index(url, " HTTP/", 1), rf"^[^#]*?[?&]{re.escape(parameter)}=([^&#]*)", 1)
+    return F.trim(F.regexp_replace(ascii_lower(F.coalesce(F.try_url_decode(sent), sent)), r"\s+", " "))

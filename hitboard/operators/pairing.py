@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from hitboard import tuning
 from hitboard.operators.joins import tiled_join
-from hitboard.operators.ranking import COUNT, DAILY_RANK, DAY, check_columns
+from hitboard.operators.ranking import COUNT, DAILY_RANK, DAY, ITEM, SIDE, check_columns
 from hitboard.operators.sequences import with_position
 from hitboard.workspace import materialize, size_of
 
-TIE_PLACE = "tie_place"
-
 _STRIPES_IN_A_SHORT_LIST = 4
 
 
@@ -20,25 +18,22 @@ def pair_by_rank(left: DataFrame, right: DataFrame, left_column: str, right_colu
     """Join two rankings on ``key`` and ``daily_rank``; each ``count`` becomes ``<column>_count``.
 
     Tied values appear in every combination, a rank held on one side only leaves the other side
-    null, and rows with a null key never pair. The tail of a complete ranking is one huge tie, so
-    anything but a short list is joined in tiles.
+    null, and rows with a null key never pair.
     """
     check_columns([left_column, right_column], key)
-    on = [key, DAILY_RANK]
-    left_values, right_values = ([column, f"{column}_{COUNT}"] for column in (left_column, right_column))
+    left, right = _labelled(left, left_column, key), _labelled(right, right_column, key)
+    both = materialize(left.withColumn("_is_left", F.lit(True)).unionByName(right, allowMissingColumns=True))
+    is_left = F.col("_is_left").isNotNull()
+    return _join_ranks(both.where(is_left).select(left.columns), both.where(~is_left).select(right.columns), key, both)
 
-    def labelled(ranking: DataFrame, column: str) -> DataFrame:
-        count = F.col(COUNT).alias(f"{column}_{COUNT}")
-        return ranking.select(*on, column, count, F.lit(column).alias("_from"))
 
-    both = materialize(
-        labelled(left, left_column).unionByName(labelled(right, right_column), allowMissingColumns=True)
+def pair_sides(ranked: DataFrame, left_column: str, right_column: str) -> DataFrame:
+    """``pair_by_rank`` for the two sides of a stored result of ``count_sides`` with its ``daily_rank``."""
+    left, right = (
+        _labelled(ranked.where(F.col(SIDE) == column).withColumnRenamed(ITEM, column), column, DAY)
+        for column in (left_column, right_column)
     )
-    left = both.where(F.col("_from") == left_column).select(*on, *left_values)
-    right = both.where(F.col("_from") == right_column).select(*on, *right_values)
-    if size_of(both).rows <= _STRIPES_IN_A_SHORT_LIST * tuning.STRIPE_ROWS.get(both.sparkSession):
-        return left.join(right, on, "full")
-    return tiled_join(left, right, on, outer=True)
+    return _join_ranks(left, right, DAY, ranked)
 
 
 def align_by_rank(left: DataFrame, right: DataFrame, left_column: str, right_column: str, key: str = DAY) -> DataFrame:
@@ -47,9 +42,19 @@ def align_by_rank(left: DataFrame, right: DataFrame, left_column: str, right_col
     Tied values are numbered in ascending order as ``tie_place``, and equal places share a row.
     """
     check_columns([left_column, right_column], key)
+    left, right = (
+        with_position(_labelled(ranking, column, key), [key, DAILY_RANK], [column])
+        for ranking, column in ((left, left_column), (right, right_column))
+    )
+    return left.join(right, [key, DAILY_RANK, "position"], "full").withColumnRenamed("position", "tie_place")
+
+
+def _labelled(ranking: DataFrame, column: str, key: str) -> DataFrame:
+    return ranking.select(key, DAILY_RANK, column, F.col(COUNT).alias(f"{column}_{COUNT}"))
 
-    def placed(ranking: DataFrame, column: str) -> DataFrame:
-        numbered = with_position(ranking.select(key, DAILY_RANK, column, COUNT), [key, DAILY_RANK], [column])
-        return numbered.withColumnsRenamed({"position": TIE_PLACE, COUNT: f"{column}_{COUNT}"})
 
-    return placed(left, left_column).join(placed(right, right_column), [key, DAILY_RANK, TIE_PLACE], "full")
+def _join_ranks(left: DataFrame, right: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+    """The tail of a ranking is one huge tie, so anything but a short ``stored`` list is joined in tiles."""
+    if size_of(stored).rows <= _STRIPES_IN_A_SHORT_LIST * tuning.STRIPE_ROWS.get(stored.sparkSession):
+        return left.join(right, [key, DAILY_RANK], "full")
+    return tiled_join(left, right, [key, DAILY_RANK], outer=True)

@@ -1,7 +1,9 @@
 """Ready-made jobs on a folder of tables. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-A plan binds tables and parameters to the library. One that stores something also takes a
-``folder`` for it, by default a new one under ``spark.checkpoint.dir``, and can be run on the same
-folder again. Where SQL can state a plan's result, a constant beside it does so in DuckDB's dialect,
-in the plainest way and without regard to scale, and the tests compare the two.
+A plan binds tables to the library. Its keyword parameters have the defaults that its docstring
+describes. One that stores something also takes a ``folder`` for it, by default a new one under
+``spark.checkpoint.dir``, and can be run on the same folder again.
+
+Where SQL can state a plan's result, a constant beside it does so in DuckDB's dialect, in the
+plainest way and without regard to scale, and the tests compare the two.
 """

@@ -12,9 +12,11 @@ from hitboard.sources.tables import read_table
 from hitboard.workspace import new_folder
 
 
-def top_referrers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_referrers_per_day(
+    spark: SparkSession, data_dir: str, *, own_hosts: tuple[str, ...] = (SITE_HOST,), n: int = 10
+) -> DataFrame:
     """Each day's ten outside sites that send the most requests."""
-    return audience.top_referrers(raw_lines(spark, data_dir), [SITE_HOST], n=10)
+    return audience.top_referrers(raw_lines(spark, data_dir), own_hosts, n)
 
 
 TOP_REFERRERS_SQL = f"""
@@ -24,9 +26,23 @@ TOP_REFERRERS_SQL = f"""
     SELECT * FROM ({sql.daily_ranking('referred', 'referrer_host')}) WHERE daily_rank <= 10"""
 
 
-def top_visitor_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_user_agents(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
+    """Each day's ten browsers and robots that make the most requests, whatever their version."""
+    return audience.top_agents(raw_lines(spark, data_dir), n)
+
+
+TOP_AGENTS_SQL = f"""
+    WITH {sql.PARSED_LINES}
+    SELECT day, agent, count(*) AS count, count(DISTINCT visitor) AS visitors,
+           rank() OVER (PARTITION BY day ORDER BY count(*) DESC)::int AS daily_rank
+    FROM (SELECT *, regexp_extract(split_part(trailer[3:], '" "', 2), '^[^/ "]*') AS agent
+          FROM entries WHERE starts_with(trailer, ' "'))
+    WHERE agent NOT IN ('', '-') GROUP BY day, agent QUALIFY daily_rank <= 10"""
+
+
+def top_visitor_domains(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
     """Each day's ten most active organizations, by the domain of their host names."""
-    return audience.top_domains(stored_entries(spark, data_dir), n=10)
+    return audience.top_domains(stored_entries(spark, data_dir), n)
 
 
 TOP_DOMAINS_SQL = rf"""
@@ -37,9 +53,9 @@ TOP_DOMAINS_SQL = rf"""
     GROUP BY day, domain QUALIFY daily_rank <= 10"""
 
 
-def top_networks_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_networks_per_day(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
     """Each day's ten most active networks, placing numeric visitors in address ranges."""
-    return audience.top_networks(stored_entries(spark, data_dir), read_table(spark, data_dir, "network_blocks"), n=10)
+    return audience.top_networks(stored_entries(spark, data_dir), read_table(spark, data_dir, "network_blocks"), n)
 
 
 TOP_NETWORKS_SQL = r"""

@@ -10,9 +10,9 @@ from hitboard.plans import sql
 from hitboard.plans.inputs import raw_lines, stored_entries
 
 
-def top_visitors_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_visitors_by_bytes(spark: SparkSession, data_dir: str, *, column: str = "visitor", n: int = 10) -> DataFrame:
     """Each day's ten visitors that use the most bandwidth, beside their rank by hits."""
-    return breakdowns.top_by_bytes(stored_entries(spark, data_dir), "visitor", n=10)
+    return breakdowns.top_by_bytes(stored_entries(spark, data_dir), column, n)
 
 
 TOP_VISITORS_BY_BYTES_SQL = f"""
@@ -23,9 +23,9 @@ TOP_VISITORS_BY_BYTES_SQL = f"""
     QUALIFY bytes_rank <= 10"""
 
 
-def top_urls_by_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_urls_by_unique_visitors(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
     """Each day's ten urls with the widest audience."""
-    return breakdowns.top_by_audience(stored_entries(spark, data_dir), n=10)
+    return breakdowns.top_by_audience(stored_entries(spark, data_dir), n)
 
 
 TOP_URLS_BY_AUDIENCE_SQL = """
@@ -35,9 +35,9 @@ TOP_URLS_BY_AUDIENCE_SQL = """
     GROUP BY day, url QUALIFY daily_rank <= 10"""
 
 
-def top_visitors_of_top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_visitors_of_top_urls(spark: SparkSession, data_dir: str, *, urls: int = 5, visitors: int = 3) -> DataFrame:
     """The three visitors that make the most hits on each of the day's top five urls."""
-    return breakdowns.visitors_of_top_urls(stored_entries(spark, data_dir), urls=5, visitors=3)
+    return breakdowns.visitors_of_top_urls(stored_entries(spark, data_dir), urls, visitors)
 
 
 VISITORS_OF_TOP_URLS_SQL = f"""
@@ -51,9 +51,9 @@ VISITORS_OF_TOP_URLS_SQL = f"""
     WHERE daily_rank <= 5 AND visitor_rank <= 3"""
 
 
-def traffic_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_concentration(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
     """How much of each day's traffic the top ten urls and visitors cover, and how long the tail is."""
-    return breakdowns.concentration(stored_entries(spark, data_dir), ("url", "visitor"), n=10)
+    return breakdowns.concentration(stored_entries(spark, data_dir), ("url", "visitor"), n)
 
 
 CONCENTRATION_SQL = f"""
@@ -72,9 +72,9 @@ CONCENTRATION_SQL = f"""
     FROM running GROUP BY day, side"""
 
 
-def top_urls_by_utc_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_urls_by_utc_day(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
     """The top ten urls of each UTC day, for logs from servers in several time zones."""
-    return breakdowns.top_by_utc_day(raw_lines(spark, data_dir), n=10)
+    return breakdowns.top_by_utc_day(raw_lines(spark, data_dir), n)
 
 
 TOP_URLS_BY_UTC_DAY_SQL = f"""
@@ -85,9 +85,9 @@ TOP_URLS_BY_UTC_DAY_SQL = f"""
     GROUP BY utc_day, url QUALIFY daily_rank <= 10"""
 
 
-def top_urls_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_urls_by_server(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFrame:
     """Each server's daily top five urls beside their site-wide rank."""
-    return breakdowns.top_by_server(parse_entries(raw_lines(spark, data_dir)), n=5)
+    return breakdowns.top_by_server(parse_entries(raw_lines(spark, data_dir)), n)
 
 
 TOP_URLS_BY_SERVER_SQL = f"""

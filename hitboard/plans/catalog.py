@@ -1,11 +1,12 @@
-"""Finding the ready-made jobs by name."""
+"""Finding the ready-made jobs by name, and setting their parameters from text."""
 
 from __future__ import annotations
 
+import datetime as dt
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from hitboard.plans import (
     audience,
@@ -20,11 +21,14 @@ from hitboard.plans import (
     trends,
     visits,
 )
+from hitboard.settings import SettingsError
 
-Plan = Callable[[SparkSession, str], DataFrame]
+Plan = Callable[..., DataFrame]
 
 MODULES = (reports, ingest, streams, trends, breakdowns, health, site, audience, visits, estimates, models)
 
+_TIME_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+
 
 def all_plans() -> dict[str, Plan]:
     """Every public function of the plan modules."""
@@ -39,3 +43,36 @@ def all_plans() -> dict[str, Plan]:
 def purpose_of(plan: Plan) -> str:
     """The first line of a plan's docstring."""
     return inspect.getdoc(plan).partition("\n")[0]
+
+
+def parameters_of(plan: Plan) -> dict[str, object]:
+    """A plan's keyword parameters with their defaults."""
+    return dict(plan.__kwdefaults__ or {})
+
+
+def read_parameters(plan: Plan, assignments: Iterable[str]) -> dict[str, object]:
+    """Keyword arguments from texts such as ``n=7``, ``drop=404,410`` or ``max_pause=45m``."""
+    defaults, given = parameters_of(plan), {}
+    for assignment in assignments:
+        name, equals, text = assignment.partition("=")
+        if not equals or name not in defaults:
+            raise SettingsError(f"cannot set {assignment!r}; the parameters of {plan.__name__} are {list(defaults)}")
+        try:
+            given[name] = _read_like(defaults[name], text)
+        except (KeyError, ValueError) as error:
+            raise SettingsError(f"cannot read {text!r} as a value of {name!r}") from error
+    return given
+
+
+def _read_like(default: object, text: str) -> object:
+    match default:
+        case int() | float():
+            return type(default)(text)
+        case dt.date():
+            return type(default).fromisoformat(text)
+        case dt.timedelta():
+            return dt.timedelta(**{_TIME_UNITS[text[-1:]]: float(text[:-1])})
+        case tuple():
+            return tuple(int(item) if item.isdigit() else item for item in text.split(",") if item)
+        case _:
+            return text

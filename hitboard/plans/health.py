@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hitboard.analytics import health
+from hitboard.functions.clock import HOUR, MINUTE
 from hitboard.functions.traffic import NOT_FOUND
 from hitboard.plans import sql
 from hitboard.plans.inputs import raw_lines, stored_entries, uploaded_files
@@ -47,9 +48,11 @@ LINE_QUALITY_SQL = f"""
     FROM checked GROUP BY server_name, received_date"""
 
 
-def not_found_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def not_found_spikes(
+    spark: SparkSession, data_dir: str, *, min_count: int = 5, factor: int = 3, prior_days: int = 7
+) -> DataFrame:
     """Urls that are not found at least five times, and three times as often as in the week before."""
-    return health.status_spikes(stored_entries(spark, data_dir), NOT_FOUND, min_count=5, factor=3, prior_days=7)
+    return health.status_spikes(stored_entries(spark, data_dir), NOT_FOUND, min_count, factor, prior_days)
 
 
 NOT_FOUND_SPIKES_SQL = f"""
@@ -64,9 +67,9 @@ NOT_FOUND_SPIKES_SQL = f"""
     WHERE count >= 5 AND 7 * count > 3 * prior_count"""
 
 
-def logging_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def logging_gaps(spark: SparkSession, data_dir: str, *, longer_than: dt.timedelta = 10 * MINUTE) -> DataFrame:
     """Outages: more than ten minutes without any request, which make a day's ranking incomplete."""
-    return health.silent_stretches(stored_entries(spark, data_dir), dt.timedelta(minutes=10))
+    return health.silent_stretches(stored_entries(spark, data_dir), longer_than)
 
 
 LOGGING_GAPS_SQL = """
@@ -76,10 +79,10 @@ LOGGING_GAPS_SQL = """
     WHERE gap_end > gap_start + INTERVAL 600 SECOND"""
 
 
-def feed_gaps_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_gaps_by_server(spark: SparkSession, data_dir: str, *, longer_than: dt.timedelta = 6 * HOUR) -> DataFrame:
     """More than six hours without a line from one server, which the traffic of the others would hide."""
     lines = read_table(spark, data_dir, "access_lines")
-    return health.silent_stretches(lines, dt.timedelta(hours=6), "received_at", within=["server_name"])
+    return health.silent_stretches(lines, longer_than, "received_at", within=["server_name"])
 
 
 FEED_GAPS_SQL = """

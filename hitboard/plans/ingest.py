@@ -18,7 +18,7 @@ from hitboard.sinks.landing import account_by_day, land_lines, read_landed
 from hitboard.sources.log_files import read_lines
 from hitboard.sources.tables import read_table
 from hitboard.sources.uploads import write_uploads
-from hitboard.workspace import new_folder
+from hitboard.workspace import new_folder, use_all_cores
 
 SECOND_LOAD_FROM = dt.datetime(2024, 1, 1)
 LATER_LINES_FROM = dt.datetime(2024, 3, 10)
@@ -45,7 +45,7 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 REJECTED_LINES_SQL = f"WITH {sql.PARSED_LINES} SELECT line_id, value, reason FROM checked WHERE reason IS NOT NULL"
 
 
-def land_entries_by_day(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def land_entries_by_day(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Store entries by day and quarantine the rest, then account for every stored line."""
     path = folder or new_folder(spark, "landed")
     land_lines(raw_lines(spark, data_dir).select("line_id", "value"), path)
@@ -61,12 +61,14 @@ LINE_ACCOUNT_SQL = f"""
     SELECT reason, NULL, count(*), NULL, NULL, NULL FROM checked WHERE reason IS NOT NULL GROUP BY reason"""
 
 
-def load_new_files_with_restart(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def load_new_files_with_restart(
+    spark: SparkSession, data_dir: str, *, second_run_from: dt.datetime = SECOND_LOAD_FROM, folder: str | None = None
+) -> DataFrame:
     """Load the uploads in three runs, the second of which breaks off and resumes, and account for each file."""
     folder = folder or new_folder(spark, "loaded")
     inbox = f"{folder}/inbox"
     uploads = read_table(spark, data_dir, "log_files")
-    is_early = F.col("received_at") < wall_clock(SECOND_LOAD_FROM)
+    is_early = F.col("received_at") < wall_clock(second_run_from)
 
     write_uploads(uploads.where(is_early), inbox)
     FileLoader(spark, folder).load(inbox, run=1)
@@ -81,7 +83,7 @@ def load_new_files_with_restart(spark: SparkSession, data_dir: str, folder: str
     return loader.account()
 
 
-def merge_daily_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def merge_daily_counts(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Store the entries' daily url counts and merge the raw lines into them; offered twice, they count once."""
     counts = DailyCounts(spark, folder or new_folder(spark, "daily-counts"))
     counts.merge(stored_entries(spark, data_dir), "log_entries")
@@ -98,13 +100,20 @@ MERGED_COUNTS_SQL = f"""
     WHERE day IS NOT NULL AND url IS NOT NULL GROUP BY day, url"""
 
 
-def refresh_late_report_days(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def refresh_late_report_days(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n: int = 5,
+    later_from: dt.datetime = LATER_LINES_FROM,
+    folder: str | None = None,
+) -> DataFrame:
     """Store the top-five report of the earlier lines, then renew just the days that later lines touch."""
-    lines = raw_lines(spark, data_dir)
-    is_later = F.col("received_at") >= wall_clock(LATER_LINES_FROM)
-    report = StoredReport(spark, folder or new_folder(spark, "stored-report"), n=5)
-    report.add_delivery(lines.where(~is_later).select("line_id", "value"), "earlier")
-    report.add_delivery(lines.where(is_later).select("line_id", "value"), "later")
+    lines = read_table(spark, data_dir, "access_lines")
+    is_later = F.col("received_at") >= wall_clock(later_from)
+    report = StoredReport(spark, folder or new_folder(spark, "stored-report"), n)
+    report.add_delivery(use_all_cores(lines.where(~is_later).select("line_id", "value")), "earlier")
+    report.add_delivery(use_all_cores(lines.where(is_later).select("line_id", "value")), "later")
     return report.read().withColumn("refreshed", F.col("delivery_id") == "later").drop("delivery_id")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitboard.analytics.navigation import transitions
@@ -21,47 +21,62 @@ ENTRIES_HELD_OUT_FROM = dt.datetime(2024, 2, 19)
 LABELS_HELD_OUT_FROM = dt.date(2024, 3, 11)
 
 
-def robot_visitor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def robot_visitor_scores(
+    spark: SparkSession, data_dir: str, *, held_out_from: dt.date = LABELS_HELD_OUT_FROM
+) -> DataFrame:
     """How likely each visitor is a robot, learned from the labelled ones."""
     labels = read_table(spark, data_dir, "visitor_labels")
-    is_held_out = F.col("reviewed_on") >= LABELS_HELD_OUT_FROM
+    is_held_out = F.col("reviewed_on") >= held_out_from
     features = materialize(robots.visitor_features(stored_entries(spark, data_dir)))
     scores = robots.score_robots(features, labels.where(~is_held_out))
     print_notice("Robot scores on the held-out labels", robots.score_quality(scores, labels.where(is_held_out)))
     return scores
 
 
-def daily_top_report_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_top_report_without_robots(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFrame:
     """The top-five report of what people read: labelled and likely robots are left out on both sides."""
     people = robots.without_robots(stored_entries(spark, data_dir), read_table(spark, data_dir, "visitor_labels"))
-    return top_report(people, n=5)
+    return top_report(people, n)
 
 
-def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_segments(spark: SparkSession, data_dir: str, *, kinds: int = 5, min_hits: int = 5) -> DataFrame:
     """Visitors with at least five hits, sorted into five kinds by how they use the site."""
-    return segments.segment_visitors(stored_entries(spark, data_dir), segments=5, min_hits=5)
+    return segments.segment_visitors(stored_entries(spark, data_dir), kinds, min_hits)
 
 
-def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_traffic_forecast(
+    spark: SparkSession, data_dir: str, *, held_out_from: dt.datetime = ENTRIES_HELD_OUT_FROM, days: int = 7
+) -> DataFrame:
     """A week's hits forecast hour by hour, beside what really came."""
-    return forecast.forecast_hours(stored_entries(spark, data_dir), ENTRIES_HELD_OUT_FROM.date(), days=7)
+    return forecast.forecast_hours(stored_entries(spark, data_dir), held_out_from.date(), days)
 
 
-def next_page_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_page_prediction(
+    spark: SparkSession, data_dir: str, *, guesses: int = 3, held_out_from: dt.datetime = ENTRIES_HELD_OUT_FROM
+) -> DataFrame:
     """For each page, the three that visitors most likely ask for next."""
     moves = transitions(stored_entries(spark, data_dir))
-    counts = materialize(moves.groupBy("from_url", "to_url", _is_held_out().alias("is_held_out")).count())
-    predictions = materialize(next_page.predict_next_pages(counts.where("NOT is_held_out"), guesses=3))
+    is_held_out = F.col("logged_at") >= wall_clock(held_out_from)
+    counts = materialize(moves.groupBy("from_url", "to_url", is_held_out.alias("is_held_out")).count())
+    predictions = materialize(next_page.predict_next_pages(counts.where("NOT is_held_out"), guesses))
     quality = next_page.prediction_quality(predictions, counts.where("is_held_out"))
     print_notice("Next pages on the held-out moves", quality)
     return predictions
 
 
-def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n: int = 5,
+    skip_top: int = 50,
+    held_out_from: dt.datetime = ENTRIES_HELD_OUT_FROM,
+) -> DataFrame:
     """For each visitor, five unread pages beyond the top fifty that similar visitors read."""
     views = stored_entries(spark, data_dir).where(is_page_view())
-    suggested = materialize(recommendations.recommend_pages(views.where(~_is_held_out()), n=5, skip_top=50))
-    quality = recommendations.recommendation_quality(suggested, views.where(_is_held_out()))
+    is_held_out = F.col("logged_at") >= wall_clock(held_out_from)
+    suggested = materialize(recommendations.recommend_pages(views.where(~is_held_out), n, skip_top))
+    quality = recommendations.recommendation_quality(suggested, views.where(is_held_out))
     print_notice("Recommendations on the held-out views", quality)
     return suggested
 
@@ -69,7 +84,3 @@ def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_visitor_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors whose day departs from the norm, such as scanners, scrapers and runaway clients."""
     return anomalies.unusual_days(stored_entries(spark, data_dir))
-
-
-def _is_held_out() -> Column:
-    return F.col("logged_at") >= wall_clock(ENTRIES_HELD_OUT_FROM)

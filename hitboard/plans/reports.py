@@ -21,10 +21,10 @@ from hitboard.sources.tables import read_table
 from hitboard.workspace import new_folder
 
 
-def daily_top_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_top_report(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFrame:
     """Each day's five most requested urls and most active visitors, side by side, from raw lines."""
     preview_entries(read_table(spark, data_dir, "access_lines"))
-    return report_from_lines(raw_lines(spark, data_dir).select("line_id", "value"), n=5)
+    return report_from_lines(raw_lines(spark, data_dir).select("line_id", "value"), n)
 
 
 DAILY_TOP_FIVE_SQL = f"WITH {sql.PARSED_LINES} {sql.paired_report('entries', 5)}"
@@ -35,9 +35,15 @@ def daily_top_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame
     return run_report(spark, ReportSettings.from_mapping({"location": uploaded_files(spark, data_dir)}))
 
 
-def daily_top_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_top_report_sql(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    view: str = "paired_rankings",
+    columns: tuple[str, str] = ("url", "visitor"),
+    n: int = 10,
+) -> DataFrame:
     """The top-ten report of the stored entries, answered with SQL over a named view."""
-    view, columns, n = "paired_rankings", ("url", "visitor"), 10
     report.register_paired_view(stored_entries(spark, data_dir), view, columns, max_rank=n)
     return report.report_from_view(spark, view, n, columns)
 
@@ -45,9 +51,12 @@ def daily_top_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 ENTRY_TOP_TEN_SQL = sql.paired_report("log_entries", 10)
 
 
-def daily_top_report_status_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_top_report_status_filter(
+    spark: SparkSession, data_dir: str, *, n: int = 5, keep: tuple[int, ...] = (), drop: tuple[int, ...] = (NOT_FOUND,)
+) -> DataFrame:
     """The top-five report without the requests for pages that were not found."""
-    return report_from_lines(raw_lines(spark, data_dir).select("line_id", "value"), n=5, drop_statuses=[NOT_FOUND])
+    lines = raw_lines(spark, data_dir).select("line_id", "value")
+    return report_from_lines(lines, n, keep_statuses=keep, drop_statuses=drop)
 
 
 DAILY_TOP_FIVE_FOUND_SQL = f"""
@@ -55,22 +64,22 @@ DAILY_TOP_FIVE_FOUND_SQL = f"""
     {sql.paired_report('found', 5)}"""
 
 
-def publish_report_parquet(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def publish_report_parquet(spark: SparkSession, data_dir: str, *, n: int = 5, folder: str | None = None) -> DataFrame:
     """Store the top-five report as Parquet, one folder per day, and read it back."""
-    return _publish(spark, data_dir, folder, n=5, file_format="parquet")
+    return _publish(spark, data_dir, folder, n, "parquet")
 
 
-def publish_report_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def publish_report_csv(spark: SparkSession, data_dir: str, *, n: int = 10, folder: str | None = None) -> DataFrame:
     """Export the top-ten report as sorted CSV and read it back."""
-    return _publish(spark, data_dir, folder, n=10, file_format="csv")
+    return _publish(spark, data_dir, folder, n, "csv")
 
 
 DAILY_TOP_TEN_SQL = f"WITH {sql.PARSED_LINES} {sql.paired_report('entries', 10)}"
 
 
-def rank_urls_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_urls_by_day(spark: SparkSession, data_dir: str, *, column: str = "url") -> DataFrame:
     """The complete daily ranking of the stored entries' urls."""
-    return rank_within(stored_entries(spark, data_dir), "url")
+    return rank_within(stored_entries(spark, data_dir), column)
 
 
 URL_RANKING_SQL = sql.daily_ranking("log_entries", "url")
@@ -92,9 +101,11 @@ def top_url_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_URL_SQL = f"SELECT day, url, count FROM ({URL_RANKING_SQL}) WHERE daily_rank = 1"
 
 
-def pair_daily_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_daily_rankings(
+    spark: SparkSession, data_dir: str, *, columns: tuple[str, str] = ("url", "visitor")
+) -> DataFrame:
     """The complete daily rankings of urls and visitors, side by side."""
-    return report.paired_rankings(stored_entries(spark, data_dir))
+    return report.paired_rankings(stored_entries(spark, data_dir), columns)
 
 
 PAIRED_RANKINGS_SQL = sql.paired_report("log_entries", None)
@@ -135,10 +146,10 @@ ORDERED_TOP_LISTS_SQL = """
     QUALIFY daily_rank <= coalesce(top_n, 10)"""
 
 
-def top_report_on_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_report_on_events(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFrame:
     """The same report on a table that is no web log: each day's top five event types and users."""
     events = read_table(spark, data_dir, "events").withColumn("day", day_key(F.col("ts")))
-    return report.top_report(events, 5, ("event_type", "user_id"))
+    return report.top_report(events, n, ("event_type", "user_id"))
 
 
 EVENT_TOP_FIVE_SQL = f"""

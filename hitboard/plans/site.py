@@ -10,9 +10,9 @@ from hitboard.plans.inputs import SITE_HOST, raw_lines, stored_entries
 from hitboard.sources.tables import read_table
 
 
-def top_paths_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_paths_normalized(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFrame:
     """The daily top twenty after merging the spellings of each url."""
-    return site.top_paths(stored_entries(spark, data_dir), n=20)
+    return site.top_paths(stored_entries(spark, data_dir), n)
 
 
 TOP_PATHS_SQL = rf"""
@@ -26,6 +26,11 @@ TOP_PATHS_SQL = rf"""
     GROUP BY day, path QUALIFY daily_rank <= 20"""
 
 
+def top_search_terms(spark: SparkSession, data_dir: str, *, parameter: str = "q", n: int = 20) -> DataFrame:
+    """Each week's twenty terms that the most visitors typed into the site's search."""
+    return site.top_searches(stored_entries(spark, data_dir), parameter, n)
+
+
 def directory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits, audience and bytes at every depth of the site's folder tree."""
     return site.roll_up_directories(stored_entries(spark, data_dir))
@@ -87,9 +92,9 @@ RANKING_AFTER_REDIRECTS_SQL = """
     WHERE url IS NOT NULL GROUP BY final_url"""
 
 
-def broken_link_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def broken_link_sources(spark: SparkSession, data_dir: str, *, own_hosts: tuple[str, ...] = (SITE_HOST,)) -> DataFrame:
     """The pages, on this site or elsewhere, whose links lead to urls that are not found."""
-    return site.broken_links(raw_lines(spark, data_dir), [SITE_HOST])
+    return site.broken_links(raw_lines(spark, data_dir), own_hosts)
 
 
 BROKEN_LINKS_SQL = f"""

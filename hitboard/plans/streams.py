@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitboard.functions.clock import HOUR
+from hitboard.operators.sessions import MAX_PAUSE
 from hitboard.plans import sql
 from hitboard.plans.inputs import stored_entries
 from hitboard.sources.tables import read_table
@@ -19,21 +21,21 @@ from hitboard.streaming.visitors import LiveSessions, UniqueLineCounts, VisitorT
 from hitboard.workspace import new_folder
 
 
-def stream_land_log_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_land_log_files(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Land log files as they appear in a watched folder, and account for the stored lines."""
     job = FileLanding(spark, folder or new_folder(spark, "file-landing"))
     replay_uploads(job, read_table(spark, data_dir, "log_files"))
     return job.result()
 
 
-def stream_daily_top_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_daily_top_report(spark: SparkSession, data_dir: str, *, n: int = 5, folder: str | None = None) -> DataFrame:
     """Keep the paired top-five report current while raw lines stream in."""
-    job = LiveReport(spark, folder or new_folder(spark, "live-report"), n=5)
+    job = LiveReport(spark, folder or new_folder(spark, "live-report"), n)
     _stream_raw_lines(job, data_dir)
     return job.result()
 
 
-def stream_counts_without_resends(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_counts_without_resends(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Daily hits per visitor on a feed that delivers some lines more than once."""
     job = UniqueLineCounts(spark, folder or new_folder(spark, "unique-line-counts"))
     _stream_raw_lines(job, data_dir)
@@ -44,9 +46,11 @@ COUNTS_WITHOUT_RESENDS_SQL = f"""
     WITH {sql.PARSED_LINES} SELECT day, visitor, count(DISTINCT line_id) AS count FROM entries GROUP BY day, visitor"""
 
 
-def stream_day_close(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_day_close(
+    spark: SparkSession, data_dir: str, *, n: int = 5, grace: dt.timedelta = 12 * HOUR, folder: str | None = None
+) -> DataFrame:
     """Publish each day's final top five urls at noon of the next, and set later lines aside."""
-    job = DayClose(spark, folder or new_folder(spark, "day-close"), n=5, grace=dt.timedelta(hours=12))
+    job = DayClose(spark, folder or new_folder(spark, "day-close"), n, grace)
     _stream_raw_lines(job, data_dir)
     job.close_all()
     return job.result()
@@ -61,9 +65,16 @@ CLOSED_DAYS_SQL = f"""
     WHERE count > 0 QUALIFY daily_rank <= 5"""
 
 
-def stream_sliding_error_rates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_sliding_error_rates(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    length: str = "60 minutes",
+    slide: str = "15 minutes",
+    folder: str | None = None,
+) -> DataFrame:
     """Not-found and server-error rates over the last hour, every quarter of an hour."""
-    job = ErrorRates(spark, folder or new_folder(spark, "error-rates"), length="60 minutes", slide="15 minutes")
+    job = ErrorRates(spark, folder or new_folder(spark, "error-rates"), length, slide)
     _stream_entries(job, data_dir, "logged_at", "status_code")
     return job.result()
 
@@ -79,9 +90,11 @@ SLIDING_ERROR_RATES_SQL = """
     GROUP BY window_start"""
 
 
-def stream_visitor_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_visitor_sessions(
+    spark: SparkSession, data_dir: str, *, max_pause: dt.timedelta = MAX_PAUSE, folder: str | None = None
+) -> DataFrame:
     """Keep sessions current on a stream of entries, joining those that a late entry connects."""
-    job = LiveSessions(spark, folder or new_folder(spark, "live-sessions"))
+    job = LiveSessions(spark, folder or new_folder(spark, "live-sessions"), max_pause)
     _stream_entries(job, data_dir, "visitor", "logged_at")
     return job.result()
 
@@ -91,7 +104,7 @@ SESSION_SPANS_SQL = f"""
     FROM {sql.in_sessions('log_entries')} GROUP BY visitor, session_number"""
 
 
-def stream_visitor_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_visitor_totals(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """A running profile of every visitor, upserted from the stream of raw lines."""
     job = VisitorTotals(spark, folder or new_folder(spark, "visitor-totals"))
     _stream_raw_lines(job, data_dir)

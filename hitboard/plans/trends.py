@@ -9,9 +9,9 @@ from hitboard.plans import sql
 from hitboard.plans.inputs import stored_entries
 
 
-def top_urls_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_urls_by_period(spark: SparkSession, data_dir: str, *, column: str = "url", n: int = 5) -> DataFrame:
     """The top five urls of every hour, week and month, and of the whole log."""
-    return trends.top_by_period(stored_entries(spark, data_dir), "url", n=5)
+    return trends.top_by_period(stored_entries(spark, data_dir), column, n)
 
 
 TOP_URLS_BY_PERIOD_SQL = f"""
@@ -24,9 +24,9 @@ TOP_URLS_BY_PERIOD_SQL = f"""
     GROUP BY period, period_start, url QUALIFY period_rank <= 5"""
 
 
-def rolling_week_top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_week_top_urls(spark: SparkSession, data_dir: str, *, column: str = "url", n: int = 10) -> DataFrame:
     """For each date, the ten most requested urls of the last seven days."""
-    return trends.rolling_week_top(stored_entries(spark, data_dir), "url", n=10)
+    return trends.rolling_week_top(stored_entries(spark, data_dir), column, n)
 
 
 ROLLING_WEEK_TOP_URLS_SQL = f"""
@@ -38,9 +38,9 @@ ROLLING_WEEK_TOP_URLS_SQL = f"""
     GROUP BY d.log_date, url QUALIFY week_rank <= 10"""
 
 
-def daily_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_rank_changes(spark: SparkSession, data_dir: str, *, column: str = "url", n: int = 20) -> DataFrame:
     """Which urls entered, left, rose or fell in the daily top twenty since the day before."""
-    return trends.rank_changes(stored_entries(spark, data_dir), "url", n=20)
+    return trends.rank_changes(stored_entries(spark, data_dir), column, n)
 
 
 RANK_CHANGES_SQL = f"""
@@ -55,9 +55,9 @@ RANK_CHANGES_SQL = f"""
     WHERE (daily_rank <= 20 OR previous_rank <= 20) AND log_date IN (SELECT log_date FROM ranked)"""
 
 
-def top_visitor_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_visitor_streaks(spark: SparkSession, data_dir: str, *, column: str = "visitor", n: int = 10) -> DataFrame:
     """How long each heavy visitor stays in the daily top ten without a break."""
-    return trends.top_streaks(stored_entries(spark, data_dir), "visitor", n=10)
+    return trends.top_streaks(stored_entries(spark, data_dir), column, n)
 
 
 VISITOR_STREAKS_SQL = f"""
@@ -66,3 +66,20 @@ VISITOR_STREAKS_SQL = f"""
     FROM (SELECT *, log_date - row_number() OVER (PARTITION BY visitor ORDER BY log_date)::int AS run
           FROM ({sql.daily_ranking(sql.dated_entries('visitor'), 'visitor', 'log_date')}) WHERE daily_rank <= 10)
     GROUP BY visitor, run"""
+
+
+def trending_urls(spark: SparkSession, data_dir: str, *, column: str = "url", n: int = 10) -> DataFrame:
+    """Each date's ten urls that rose most against their own week before, which a top list by hits misses."""
+    return trends.rising(stored_entries(spark, data_dir), column, n)
+
+
+TRENDING_URLS_SQL = f"""
+    WITH daily AS (SELECT log_date, url, count(*) AS count FROM {sql.dated_entries('url')} GROUP BY ALL),
+    measured AS (
+        SELECT *, (SELECT sum(if(p.url = d.url, p.count, 0))::double / sum(p.count) FROM daily p
+                   WHERE p.log_date BETWEEN d.log_date - 7 AND d.log_date - 1)
+                  * (SELECT sum(s.count)::double FROM daily s WHERE s.log_date = d.log_date) AS expected
+        FROM daily d WHERE count >= 3)
+    SELECT *, rank() OVER (PARTITION BY log_date ORDER BY surprise DESC)::int AS trend_rank
+    FROM (SELECT *, (count - expected) / sqrt(expected + 1) AS surprise FROM measured)
+    WHERE surprise >= 3 QUALIFY trend_rank <= 10"""

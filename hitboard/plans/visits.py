@@ -7,13 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hitboard.analytics import navigation, visits
+from hitboard.functions.clock import MINUTE
+from hitboard.operators.sessions import MAX_PAUSE
 from hitboard.plans import sql
 from hitboard.plans.inputs import stored_entries
 
 
-def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_sessions(spark: SparkSession, data_dir: str, *, max_pause: dt.timedelta = MAX_PAUSE) -> DataFrame:
     """Each visitor's requests, cut into sessions at pauses of more than half an hour."""
-    return visits.sessions(stored_entries(spark, data_dir))
+    return visits.sessions(stored_entries(spark, data_dir), max_pause)
 
 
 SESSIONS_SQL = f"""
@@ -23,9 +25,9 @@ SESSIONS_SQL = f"""
     FROM {sql.in_sessions('log_entries')} GROUP BY visitor, session_number"""
 
 
-def landing_and_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_and_exit_pages(spark: SparkSession, data_dir: str, *, max_pause: dt.timedelta = MAX_PAUSE) -> DataFrame:
     """Pages ranked by how often visits begin there, with exits and bounces."""
-    return visits.landings_and_exits(stored_entries(spark, data_dir))
+    return visits.landings_and_exits(stored_entries(spark, data_dir), max_pause)
 
 
 LANDINGS_AND_EXITS_SQL = f"""
@@ -39,9 +41,9 @@ LANDINGS_AND_EXITS_SQL = f"""
           GROUP BY url)"""
 
 
-def peak_concurrent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_concurrent_visits(spark: SparkSession, data_dir: str, *, max_pause: dt.timedelta = MAX_PAUSE) -> DataFrame:
     """The most visits under way in any one minute of each date, which is what capacity has to cover."""
-    return visits.peak_concurrency(stored_entries(spark, data_dir))
+    return visits.peak_concurrency(stored_entries(spark, data_dir), max_pause)
 
 
 PEAK_CONCURRENCY_SQL = f"""
@@ -56,9 +58,32 @@ PEAK_CONCURRENCY_SQL = f"""
     FROM minutes GROUP BY log_date"""
 
 
-def visitor_request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_funnel(
+    spark: SparkSession, data_dir: str, *, steps: tuple[str, ...] = ("/", "/_%/", "%.html", "%.zip")
+) -> DataFrame:
+    """How many visits get from the home page by a section and an article to a download, and where they stop."""
+    return visits.funnel(stored_entries(spark, data_dir), steps)
+
+
+FUNNEL_SQL = f"""
+    WITH visits AS (
+        SELECT (min(logged_at) FILTER (url = '/'))::date AS log_date,
+               string_agg(CASE WHEN url = '/' THEN 'h' WHEN url LIKE '/_%/' THEN 's' WHEN url LIKE '%.html' THEN 'a'
+                               WHEN url LIKE '%.zip' THEN 'd' END, '' ORDER BY logged_at, entry_id) AS trail
+        FROM {sql.in_sessions('log_entries')} GROUP BY visitor, session_number)
+    SELECT log_date, step_number, step, count(*) FILTER (regexp_matches(trail, wanted)) AS visits,
+           avg(regexp_matches(trail, wanted)::int) AS conversion
+    FROM (SELECT *, unnest([1, 2, 3, 4]) AS step_number, unnest(['/', '/_%/', '%.html', '%.zip']) AS step,
+                 unnest(['h', 'h.*s', 'h.*s.*a', 'h.*s.*a.*d']) AS wanted
+          FROM visits WHERE log_date IS NOT NULL)
+    GROUP BY log_date, step_number, step"""
+
+
+def visitor_request_bursts(
+    spark: SparkSession, data_dir: str, *, n: int = 100, span: dt.timedelta = MINUTE
+) -> DataFrame:
     """The hundred visitors with the most requests within any one minute."""
-    return visits.request_bursts(stored_entries(spark, data_dir), n=100, span=dt.timedelta(minutes=1))
+    return visits.request_bursts(stored_entries(spark, data_dir), n, span)
 
 
 REQUEST_BURSTS_SQL = f"""
@@ -70,9 +95,9 @@ REQUEST_BURSTS_SQL = f"""
     GROUP BY visitor QUALIFY burst_rank <= 100"""
 
 
-def top_page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_page_transitions(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
     """Each day's ten most common moves from one page to the next."""
-    return navigation.top_transitions(stored_entries(spark, data_dir), n=10)
+    return navigation.top_transitions(stored_entries(spark, data_dir), n)
 
 
 TOP_TRANSITIONS_SQL = f"""
@@ -80,9 +105,9 @@ TOP_TRANSITIONS_SQL = f"""
     SELECT * FROM ({sql.daily_ranking('dated', 'from_url, to_url', 'log_date')}) WHERE daily_rank <= 10"""
 
 
-def co_visited_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_visited_pages(spark: SparkSession, data_dir: str, *, n: int = 5, min_shared: int = 2) -> DataFrame:
     """For each page, the five pages most often read by the same visitor on the same date."""
-    return navigation.read_together(stored_entries(spark, data_dir), n=5, min_shared=2)
+    return navigation.read_together(stored_entries(spark, data_dir), n, min_shared)
 
 
 CO_VISITED_PAGES_SQL = f"""
@@ -96,11 +121,11 @@ CO_VISITED_PAGES_SQL = f"""
     GROUP BY a.url, b.url, a.holding HAVING count(*) >= 2 QUALIFY pair_rank <= 5"""
 
 
-def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_importance(spark: SparkSession, data_dir: str, *, damping: float = 0.85) -> DataFrame:
     """Pages scored by where visitors' own navigation leads in the long run."""
-    return navigation.importance(stored_entries(spark, data_dir), damping=0.85)
+    return navigation.importance(stored_entries(spark, data_dir), damping)
 
 
-def click_depth_from_home(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_depth_from_home(spark: SparkSession, data_dir: str, *, home: str = "/") -> DataFrame:
     """How many clicks each page lies from the home page, along the paths that visitors take."""
-    return navigation.click_depth(stored_entries(spark, data_dir), home="/")
+    return navigation.click_depth(stored_entries(spark, data_dir), home)

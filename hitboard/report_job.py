@@ -10,7 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitboard.analytics.report import DEFAULT_N, REPORT_COLUMNS, pair_sides
+from hitboard.analytics.report import DEFAULT_N, REPORT_COLUMNS, in_report_order
+from hitboard.operators.pairing import pair_sides
 from hitboard.operators.parsing import ENTRY_FIELDS, classify_lines, is_valid, parse_entries, status_filter
 from hitboard.operators.ranking import COUNT, DAILY_RANK, DAY, SIDE, check_cut_off, count_sides, top_ranked
 from hitboard.settings import ReportSettings, SettingsError
@@ -70,8 +71,10 @@ def report_from_lines(
     leaders, rejects = split_tallies(top_ranked(tallies, [DAY, SIDE, _REJECT], max(n, 1)))
     rejects_path = rejects_path or new_folder(lines.sparkSession, "rejects")
     rejects.write.mode("append").parquet(rejects_path)
-    log.info("Rejected lines are recorded in %s", rejects_path)
-    return pair_sides(leaders.where(F.col(DAILY_RANK) <= n))
+    if log.isEnabledFor(logging.INFO):
+        by_reason = dict(rejects.groupBy("reason").sum("copies").collect())
+        log.info("Recorded %d rejected lines in %s: %s", sum(by_reason.values()), rejects_path, by_reason)
+    return in_report_order(pair_sides(leaders.where(F.col(DAILY_RANK) <= n), *REPORT_COLUMNS))
 
 
 def tally_lines(

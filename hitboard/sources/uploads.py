@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import unquote, urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hitboard import filesystem
@@ -28,7 +28,7 @@ _DOWNLOAD_TIMEOUT_SECONDS = 120
 
 def write_uploads(uploads: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to the file ``file_name``, byte for byte."""
-    _write_files(uploads.select("file_name", "content"), folder)
+    _write_files(uploads.select("file_name", "content"), folder, lambda row, target: target.write(row.content))
 
 
 def download(spark: SparkSession, addresses: Sequence[str], folder: str) -> None:
@@ -36,30 +36,28 @@ def download(spark: SparkSession, addresses: Sequence[str], folder: str) -> None
     names = [unquote(urlsplit(address).path.rpartition("/")[2]) for address in addresses]
     if len(set(names)) < len(names):
         raise ValueError("two download addresses end in the same file name")
+
+    def fetch(row: Row, target: pa.NativeFile) -> None:
+        with urlopen(row.address, timeout=_DOWNLOAD_TIMEOUT_SECONDS) as source:
+            shutil.copyfileobj(source, target)
+            if target.tell() < int(source.headers.get("Content-Length", 0)):
+                raise OSError(f"the download of {row.file_name} broke off")
+
     wanted = spark.createDataFrame(pa.table({"file_name": names, "address": list(addresses)}))
-    _write_files(wanted.repartition(len(names)), folder)
+    _write_files(wanted.repartition(len(names)), folder, fetch)
 
 
-def _write_files(files: DataFrame, folder: str) -> None:
+def _write_files(files: DataFrame, folder: str, fill: Callable[[Row, pa.NativeFile], object]) -> None:
     uri = filesystem.make_folder(files.sparkSession, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(rows: Iterator[Row]) -> None:
         system, root = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for row in batch.to_pylist():
-                draft = f"{root}/.draft-{uuid.uuid4().hex}"
-                with system.open_output_stream(draft, compression=None) as target:
-                    if "content" in row:
-                        target.write(row["content"])
-                    else:
-                        with urlopen(row["address"], timeout=_DOWNLOAD_TIMEOUT_SECONDS) as source:
-                            shutil.copyfileobj(source, target)
-                            if target.tell() < int(source.headers.get("Content-Length", 0)):
-                                raise OSError(f"the download of {row['file_name']} broke off")
-                system.move(draft, f"{root}/{row['file_name']}")
-            yield batch.select(["file_name"])
+        for row in rows:
+            draft = f"{root}/.draft-{uuid.uuid4().hex}"
+            with system.open_output_stream(draft, compression=None) as target:
+                fill(row, target)
+            system.move(draft, f"{root}/{row.file_name}")
 
     name = F.col("file_name")
     escaped = F.concat(F.lit(ESCAPED_NAME_PREFIX), F.url_encode(name))
-    renamed = files.withColumn("file_name", F.when(name.rlike(_READABLE_NAME), name).otherwise(escaped))
-    renamed.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+    files.withColumn("file_name", F.when(name.rlike(_READABLE_NAME), name).otherwise(escaped)).foreachPartition(write)

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitboard.analytics.report import DEFAULT_N, REPORT_SCHEMA, pair_sides
+from hitboard.analytics.report import DEFAULT_N, REPORT_COLUMNS, REPORT_SCHEMA
 from hitboard.functions.clock import day_key, midnight
+from hitboard.operators.pairing import pair_sides
 from hitboard.operators.parsing import parse_entries
 from hitboard.operators.ranking import add_counts, top_ranked
 from hitboard.report_job import split_tallies, tally_lines
@@ -35,7 +36,7 @@ class LiveReport(StreamJob):
         self.counts.merge(counts, batch_id, add_counts)
         days = self.counts.partition_values("day", batch_id)
         leaders = materialize(top_ranked(self.counts.read(day=days), ["day", "side"], self.n))
-        self.report.overwrite(pair_sides(leaders), batch_id, day=days)
+        self.report.overwrite(pair_sides(leaders, *REPORT_COLUMNS), batch_id, day=days)
 
     def result(self) -> DataFrame:
         return self.report.read()

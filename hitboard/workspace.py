@@ -25,6 +25,7 @@ from hitboard.functions.text import quoted
 
 _ROW_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 8
+_NEIGHBORING_ROWS = 4096
 
 
 class Size(NamedTuple):
@@ -91,9 +92,14 @@ def scratch_block(spark: SparkSession) -> Iterator[None]:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that would leave most cores idle; a large input is returned as it is."""
+    """Spread a file scan that would leave most cores idle; a large input is returned as it is.
+
+    Neighboring rows stay together, which needs no sort and keeps the map-side aggregation effective.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    if rows.rdd.getNumPartitions() * 2 > cores:
+        return rows
+    return rows.repartitionById(cores, F.expr(f"int(monotonically_increasing_id() div {_NEIGHBORING_ROWS} % {cores})"))
 
 
 def _scratch_folder(spark: SparkSession) -> str:

@@ -57,7 +57,7 @@ URLS = (
     "/index.html", "/a/", "/A/", "/a//index.html", "/a/b.html", "/a/b.html?q=/x/", "/a/b/c.html", "/a/b/d.html",
     "/b/", "/b/e.html", "/b/f.html#top", "/c/g.html", "/old", "/older", "/loop", "/into-loop", "//x", "relative/",
     "/caf\u00e9.html", "/cafe\u0301.html", '/say, "hi".png', "/back\\slash", " /padded/ ", "/x HTTP/2.0",
-    "/\U0001f600.html", "/\ufb01.html", "/long/" + "x" * 3000 + ".html", "/deep" * 40 + "/",
+    "/\U0001f600.html", "/\ufb01.html", "/long/" + "x" * 3000 + ".html", "/deep" * 40 + "/", "/kit.zip",
 )
 STATUSES = (200, 200, 200, 200, 200, 304, 404, 404, 301, 500, 599, 600, 999, 100)
 TRAILERS = (

@@ -36,6 +36,7 @@ STATEMENTS = {
     trends.rolling_week_top_urls: trends.ROLLING_WEEK_TOP_URLS_SQL,
     trends.daily_rank_changes: trends.RANK_CHANGES_SQL,
     trends.top_visitor_streaks: trends.VISITOR_STREAKS_SQL,
+    trends.trending_urls: trends.TRENDING_URLS_SQL,
     breakdowns.top_visitors_by_bytes: breakdowns.TOP_VISITORS_BY_BYTES_SQL,
     breakdowns.top_urls_by_unique_visitors: breakdowns.TOP_URLS_BY_AUDIENCE_SQL,
     breakdowns.top_visitors_of_top_urls: breakdowns.VISITORS_OF_TOP_URLS_SQL,
@@ -55,6 +56,7 @@ STATEMENTS = {
     site.rank_urls_after_redirects: site.RANKING_AFTER_REDIRECTS_SQL,
     site.broken_link_sources: site.BROKEN_LINKS_SQL,
     audience.top_referrers_per_day: audience.TOP_REFERRERS_SQL,
+    audience.top_user_agents: audience.TOP_AGENTS_SQL,
     audience.top_visitor_domains: audience.TOP_DOMAINS_SQL,
     audience.top_networks_per_day: audience.TOP_NETWORKS_SQL,
     audience.new_and_returning_visitors: audience.NEW_AND_RETURNING_SQL,
@@ -64,6 +66,7 @@ STATEMENTS = {
     visits.visitor_sessions: visits.SESSIONS_SQL,
     visits.landing_and_exit_pages: visits.LANDINGS_AND_EXITS_SQL,
     visits.peak_concurrent_visits: visits.PEAK_CONCURRENCY_SQL,
+    visits.visit_funnel: visits.FUNNEL_SQL,
     visits.visitor_request_bursts: visits.REQUEST_BURSTS_SQL,
     visits.top_page_transitions: visits.TOP_TRANSITIONS_SQL,
     visits.co_visited_pages: visits.CO_VISITED_PAGES_SQL,

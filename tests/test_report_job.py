@@ -1,5 +1,6 @@
 """The batch job, its settings and the command line. All log lines are made up."""
 
+import datetime as dt
 import gzip
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 
 from hitboard.analytics.report import REPORT_SCHEMA
 from hitboard.cli import EXIT_BAD_SETTINGS, main
-from hitboard.plans.catalog import all_plans
+from hitboard.plans.catalog import all_plans, read_parameters
 from hitboard.report_job import preview_entries, report_from_lines
 from hitboard.settings import ReportSettings, SettingsError
 from hitboard.sinks.report_files import read_report
@@ -59,9 +60,10 @@ def test_the_preview_shows_five_entries(spark, capsys):
     assert LONG_URL in shown.err
 
 
-def test_the_command_prints_ten_ranks_by_default_sorted_and_whole(spark, logs, capsys):
+def test_the_command_prints_ten_ranks_by_default_sorted_and_whole(spark, logs, capsys, caplog):
     assert main(["report", str(logs)]) == 0
 
+    assert "Recorded 1 rejected lines" in caplog.text
     assert printed_rows(capsys) == [list(map(str, row)) for row in brute_force.report(LINES, 10)]
 
 
@@ -105,7 +107,9 @@ def test_unusable_settings_say_what_is_wrong(values, complaint):
         ("report {logs} --output {logs}", "not an earlier output"),
         ("load {logs}/none --store {logs}/../store", "names nothing to read"),
         ("run no_such_job {logs}", "there is no job"),
-        ("run top_url_per_day {logs} --folder x", "takes no --folder"),
+        ("run top_url_per_day {logs} n=3", "the parameters of top_url_per_day are []"),
+        ("run daily_top_report {logs} n=few", "cannot read 'few'"),
+        ("run visitor_sessions {logs} max_pause=30", "cannot read '30'"),
         ("run top_url_per_day {logs}", "names nothing to read"),
     ],
 )
@@ -138,13 +142,31 @@ def test_list_names_every_job_with_its_purpose(capsys):
     assert main(["list"]) == 0
 
     listed = capsys.readouterr().out.splitlines()
-    assert listed[::2] == list(all_plans())
+    assert [heading.split()[0] for heading in listed[::2]] == list(all_plans())
+    assert "sample_visitors [share] [seed] [folder]" in listed
     assert all(purpose.endswith(".") for purpose in listed[1::2])
 
 
 def test_run_writes_the_result_of_a_job(spark, odd_tables, tmp_path):
     output, folder = f"{tmp_path}/result", f"{tmp_path}/sample"
 
-    assert main(["run", "sample_visitors", odd_tables, "--output", output, "--folder", folder]) == 0
+    assert main(["run", "sample_visitors", odd_tables, "share=1", f"folder={folder}", "--output", output]) == 0
 
-    assert sum(row.hits for row in spark.read.parquet(output).collect()) == spark.read.parquet(folder).count() > 0
+    assert sum(row.hits for row in spark.read.parquet(output).collect()) == spark.read.parquet(folder).count() > 1000
+
+
+@pytest.mark.parametrize(
+    ("job", "assignment", "value"),
+    [
+        ("daily_top_report", "n=7", 7),
+        ("daily_top_report_status_filter", "drop=404,410", (404, 410)),
+        ("daily_top_report_status_filter", "drop=", ()),
+        ("pair_daily_rankings", "columns=url,request", ("url", "request")),
+        ("visitor_sessions", "max_pause=1.5h", dt.timedelta(minutes=90)),
+        ("robot_visitor_scores", "held_out_from=2024-05-01", dt.date(2024, 5, 1)),
+        ("refresh_late_report_days", "later_from=2024-05-01T06:00", dt.datetime(2024, 5, 1, 6)),
+        ("click_depth_from_home", "home=/?a=b", "/?a=b"),
+    ],
+)
+def test_a_parameter_is_read_like_its_default(job, assignment, value):
+    assert read_parameters(all_plans()[job], [assignment]) == {assignment.partition("=")[0]: value}

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from hitboard.workspace import Size, materialize, scratch_block, shared_folder, size_of, use_all_cores
 from tests.support import assert_rows, frame
@@ -51,3 +52,10 @@ def test_an_input_with_enough_partitions_is_not_shuffled(spark):
     rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
 
     assert use_all_cores(rows) is rows
+
+
+def test_a_small_input_is_spread_evenly(spark):
+    cores = spark.sparkContext.defaultParallelism
+    spread = use_all_cores(spark.range(cores * 2**14, numPartitions=1))
+
+    assert_rows(spread.groupBy(F.spark_partition_id()).count(), [(core, 2**14) for core in range(cores)])
