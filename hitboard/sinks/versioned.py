@@ -26,6 +26,8 @@ from pyspark.sql.types import StructType
 
 from hitboard import filesystem
 
+_COMPACTION = "compaction-"
+
 
 @dataclass(frozen=True)
 class Change:
@@ -74,7 +76,7 @@ class VersionedTable:
 
     def read(self, **wanted: Collection[str]) -> DataFrame:
         """The current rows. ``read(day=days)`` neither lists nor scans the folders of other days."""
-        return self._scan(self._partitions(wanted))
+        return self._scan(self._folders(wanted))
 
     def append(self, rows: DataFrame, change_id: str) -> None:
         """Add rows."""
@@ -84,7 +86,7 @@ class VersionedTable:
     def overwrite(self, rows: DataFrame, change_id: str, **replaced: Collection[str]) -> None:
         """Put ``rows`` in the place of ``read(**replaced)``."""
         if not self.has(change_id):
-            self.commit(self.stage(rows, change_id), self._partitions(replaced))
+            self.commit(self.stage(rows, change_id), self._folders(replaced))
 
     def merge(self, rows: DataFrame, change_id: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert: the partitions that ``rows`` touch become ``combine`` of their old and new rows.
@@ -97,12 +99,16 @@ class VersionedTable:
         touched = {column: set(found) for column, found in zip(self.partition_by, values)}
         self.overwrite(combine(self.read(**touched).unionByName(rows)), change_id, **touched)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that several changes have added to, so that each lies in few files."""
+    def compact(self, only_new: bool = False) -> None:
+        """Rewrite the partitions that several changes have added to, so that each lies in few files.
+
+        With ``only_new``, what an earlier compaction wrote is left alone, so no row is rewritten twice.
+        """
         manifest = self._manifest()
-        pieces = Counter(name for write in manifest.writes for name in write.partitions)
-        if scattered := {name for name, count in pieces.items() if count > 1}:
-            self.commit(self.stage(self._scan(scattered), f"compaction-{manifest.version}"), scattered)
+        writes = [write for write in manifest.writes if not (only_new and write.change_id.startswith(_COMPACTION))]
+        pieces = Counter(name for write in writes for name in write.partitions)
+        if scattered := {f"{write.folder}/{name}" for write in writes for name in write.partitions if pieces[name] > 1}:
+            self.commit(self.stage(self._scan(scattered), f"{_COMPACTION}{manifest.version}"), scattered)
 
     def stage(self, rows: DataFrame, change_id: str) -> Change:
         """Write the files of a change. Readers don't see them before ``commit``."""
@@ -119,7 +125,7 @@ class VersionedTable:
             return
         change_ids = [*earlier.change_ids, change.change_id]
         kept = (
-            replace(write, partitions=[name for name in write.partitions if name not in replaced])
+            replace(write, partitions=[name for name in write.partitions if f"{write.folder}/{name}" not in replaced])
             for write in earlier.writes
         )
         manifest = _Manifest(
@@ -142,9 +148,14 @@ class VersionedTable:
                 unused.append(folder)
         return [f"{self.path}/{name}" for name in unused]
 
-    def _partitions(self, wanted: dict[str, Collection[str]]) -> set[str]:
-        names = {name for write in self._manifest().writes for name in write.partitions}
-        return {name for name in names if all(_values(name)[column] in allowed for column, allowed in wanted.items())}
+    def _folders(self, wanted: dict[str, Collection[str]]) -> set[str]:
+        """The current partition folders with the wanted values, relative to the table."""
+        return {
+            f"{write.folder}/{name}"
+            for write in self._manifest().writes
+            for name in write.partitions
+            if all(_values(name)[column] in allowed for column, allowed in wanted.items())
+        }
 
     def _partitions_on_disk(self, folder: str) -> list[str]:
         root = f"{self.path}/{folder}"
@@ -153,18 +164,12 @@ class VersionedTable:
             names = [f"{name}/{sub}" for name in names for sub in filesystem.list_names(self.spark, f"{root}/{name}")]
         return names
 
-    def _scan(self, partitions: Collection[str]) -> DataFrame:
-        folders = [
-            f"{self.path}/{write.folder}/{name}"
-            for write in self._manifest().writes
-            for name in write.partitions
-            if name in partitions
-        ]
+    def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             nothing = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(0).select(*nothing).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(folders))).select(*self.schema.names)
 
     def _manifest(self) -> _Manifest:
         """The latest manifest. The one last read still is the latest while it exists and has no successor."""

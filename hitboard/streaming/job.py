@@ -20,17 +20,23 @@ class StreamJob(ABC):
     After a stop, Spark's checkpoint hands over the unfinished batch again with the same rows and
     number. Every table records the batches it has taken, so each batch counts exactly once. The
     checkpoint and the tables belong together and must only be removed together.
+
+    The small files that batches add to the ``tables`` are merged every ``batches_per_compaction``.
     """
 
     output_mode = "append"
+    batches_per_compaction = 50
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.tables: list[VersionedTable] = []
 
     def table(self, name: str, schema: str, partition_by: str) -> VersionedTable:
-        """One of the job's tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, [partition_by], REMEMBERED_BATCHES)
+        """Declare one of the job's tables."""
+        table = VersionedTable(self.spark, f"{self.folder}/{name}", schema, [partition_by], REMEMBERED_BATCHES)
+        self.tables.append(table)
+        return table
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs in the streaming query itself."""
@@ -63,3 +69,6 @@ class StreamJob(ABC):
     def _run_batch(self, batch: DataFrame, number: int) -> None:
         with scratch_block(self.spark):
             self.apply(batch, f"batch-{number}")
+        if (number + 1) % self.batches_per_compaction == 0:
+            for table in self.tables:
+                table.compact(only_new=True)

@@ -15,6 +15,7 @@ class FileLanding(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.lines = LineStore(spark, f"{folder}/lines", "file_name string", REMEMBERED_BATCHES)
+        self.tables.append(self.lines.table)
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         self.lines.append(batch, batch_id)

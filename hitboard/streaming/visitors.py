@@ -13,7 +13,7 @@ from hitboard.operators.parsing import parse_entries
 from hitboard.operators.ranking import add_counts, count_within
 from hitboard.operators.sessions import MAX_PAUSE, join_spans, number_sessions, slot_spans
 from hitboard.streaming.job import StreamJob
-from hitboard.workspace import materialize, use_all_cores
+from hitboard.workspace import materialize, size_of, use_all_cores
 
 _LONG_SESSION = dt.timedelta(hours=12)
 _LONG_FOLDER = "long"
@@ -97,22 +97,24 @@ class LiveSessions(StreamJob):
 class VisitorTotals(StreamJob):
     """Upserts one profile per visitor from a stream of ``line_id`` and ``value``.
 
-    A profile holds the visitor's days and its latest request, so lines can be merged in any order.
-    Profiles are stored in ``buckets`` by a hash of the visitor; that number must not change later.
+    A profile holds the visitor's days and its latest request, so two can be combined in any order.
+    A batch's visitors lie all over the table, and rewriting it for each small batch would cost far
+    more than the batch. Small batches are therefore upserted into a ``recent`` tier, which is merged
+    into the ``settled`` one when it has grown to ``merge_at`` times its size.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, merge_at: float = 0.1):
         super().__init__(spark, folder)
-        self.buckets = buckets
+        self.merge_at = merge_at
         self.profiles = self.table(
             "profiles",
             "visitor string, hits bigint, days array<string>,"
-            " latest struct<logged_at: timestamp_ntz, line_id: bigint, url: string>, bucket string",
-            partition_by="bucket",
+            " latest struct<logged_at: timestamp_ntz, line_id: bigint, url: string>, tier string",
+            partition_by="tier",
         )
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        profiles = (
+        new = (
             parse_entries(use_all_cores(batch.select("line_id", "value")), "logged_at")
             .groupBy("visitor")
             .agg(
@@ -120,12 +122,17 @@ class VisitorTotals(StreamJob):
                 F.collect_set("day").alias("days"),
                 F.max(F.struct("logged_at", "line_id", "url")).alias("latest"),
             )
-            .withColumn("bucket", F.pmod(F.xxhash64("visitor"), F.lit(self.buckets)).cast("string"))
         )
-        self.profiles.merge(materialize(profiles), batch_id, self._combine)
+        recent, settled = (self.profiles.read(tier=[tier]).drop("tier") for tier in ("recent", "settled"))
+        recent = materialize(self._combine(recent.unionByName(new)))
+        if size_of(recent).rows < self.merge_at * settled.count():
+            self.profiles.overwrite(recent.withColumn("tier", F.lit("recent")), batch_id, tier=["recent"])
+        else:
+            everyone = self._combine(settled.unionByName(recent))
+            self.profiles.overwrite(everyone.withColumn("tier", F.lit("settled")), batch_id)
 
     def result(self) -> DataFrame:
-        return self.profiles.read().selectExpr(
+        return self._combine(self.profiles.read()).selectExpr(
             "visitor",
             "hits",
             "array_min(days) AS first_day",
@@ -136,7 +143,8 @@ class VisitorTotals(StreamJob):
 
     @staticmethod
     def _combine(profiles: DataFrame) -> DataFrame:
-        return profiles.groupBy("bucket", "visitor").agg(
+        """One profile per visitor, from at most two."""
+        return profiles.groupBy("visitor").agg(
             F.sum("hits").alias("hits"),
             F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
             F.max("latest").alias("latest"),

@@ -20,6 +20,7 @@ from tests.support import assert_rows, frame
 # Made-up urls with everything that a file format might mangle.
 AWKWARD = (
     "a,b", 'a"b', '"', '""', "a\\", '\\"', " a ", "\ta", "é\U0001f600", "a\nb", "a\rb", "a\r\nb", "", "#", "null",
+    " ", "\x00", "a\x00b", "\ufeffa", "\\N", "a\x0b", '" "', '",',
 )
 REPORT = [
     *(("00240219", rank, text, 2**40, text, 1) for rank, text in enumerate(AWKWARD, start=1)),

@@ -165,6 +165,39 @@ def test_an_older_line_never_replaces_the_last_url(spark, tmp_path):
     assert_rows(job.result(), [("ann", 4, DAY, NEXT_DAY, 2, "/latest"), ("bob", 1, DAY, DAY, 1, "/only")])
 
 
+def test_small_batches_leave_the_settled_profiles_alone_until_they_add_up(spark, tmp_path):
+    job = VisitorTotals(spark, str(tmp_path), merge_at=0.25)
+    feed = Feed(job, LINES)
+    feed.send([(number, NOON, line(f"host{number}")) for number in range(10)])
+    settled = job.profiles.read().inputFiles()
+
+    feed.send([(10, NOON, line("host0", "/again")), (11, NOON, line("new"))])
+    feed.send([(12, NOON, line("host0", "/and/again"))])
+
+    assert job.profiles.read(tier=["settled"]).inputFiles() == settled
+    assert_rows(job.result().where("hits > 1"), [("host0", 3, DAY, DAY, 1, "/and/again")])
+
+    feed.send([(13, NOON, line("host1"))])
+
+    assert_rows(job.profiles.read().groupBy("tier").agg(F.count("*"), F.sum("hits")), [("settled", 11, 14)])
+
+
+def test_the_files_of_many_batches_are_merged_once(spark, tmp_path):
+    job = FileLanding(spark, str(tmp_path))
+    job.batches_per_compaction = 2
+    feed = Feed(job, "file_name string, value string")
+
+    feed.send([("0.log", line())])
+    feed.send([("1.log", line())], stops=2)
+    merged = job.lines.entries().inputFiles()
+    feed.send([("2.log", line())])
+    feed.send([("3.log", line())])
+
+    files = job.lines.entries().inputFiles()
+    assert (len(merged), len(files)) == (1, 2) and merged[0] in files
+    assert_rows(job.result(), [(f"{number}.log", "valid", DAY, 1) for number in range(4)])
+
+
 def test_a_landed_file_is_stored_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
