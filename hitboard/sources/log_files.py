@@ -18,6 +18,8 @@ Location = str | Sequence[str]
 # Marks a file that is stored under the URL-encoded form of a name that Spark couldn't read.
 ESCAPED_NAME_PREFIX = "escaped~"
 
+_TASKS_PER_CORE = 4
+
 
 def scan_files(spark: SparkSession, location: Location) -> DataFrame:
     """Spark's text scan of a file, folder, pattern or URI, or of a list of them."""
@@ -44,10 +46,14 @@ def read_lines(spark: SparkSession, location: Location) -> DataFrame:
 
 def lines_of(scan: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """``read_lines`` for files that are already listed; ``only`` names those to open."""
+    total_bytes = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    partitions = scan.rdd.getNumPartitions()
     if only is not None:
         scan = scan.where(_file_name().isin(*only))
-    log.info("Loading log files in %d partitions", scan.rdd.getNumPartitions())
-    return _balanced_lines(scan)
+        listed, partitions = partitions, scan.rdd.getNumPartitions()
+        total_bytes = total_bytes * partitions // max(listed, 1)
+    log.info("Loading log files in %d partitions", partitions)
+    return _balanced_lines(scan, total_bytes)
 
 
 def stream_lines(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
@@ -58,18 +64,19 @@ def stream_lines(spark: SparkSession, folder: str, bytes_per_batch: int | None =
     reader = reader.option("recursiveFileLookup", "true")
     if bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return _balanced_lines(reader.text(folder))
+    return _balanced_lines(reader.text(folder), bytes_per_batch or 0)
 
 
-def _balanced_lines(scan: DataFrame) -> DataFrame:
-    """Deal out the lines of large gzip files, which one task has to unpack but needn't parse.
+def _balanced_lines(scan: DataFrame, total_bytes: int) -> DataFrame:
+    """Deal out the lines of those gzip files that would hold up the job.
 
-    The filters prune whole files, so each is still read once and the others are not shuffled.
+    One task has to unpack such a file but needn't parse it. Among many files of similar size none
+    stands out, and nothing is shuffled. The filters prune whole files, so each is read once.
     """
     spark = scan.sparkSession
-    is_bulky = F.col("_metadata.file_name").endswith(".gz") & (
-        F.col("_metadata.file_size") > tuning.PACKED_FILE_BYTES.get(spark)
-    )
+    even_task_bytes = total_bytes // (spark.sparkContext.defaultParallelism * _TASKS_PER_CORE)
+    is_packed = F.col("_metadata.file_name").endswith(".gz")
+    is_bulky = is_packed & (F.col("_metadata.file_size") > max(even_task_bytes, tuning.PACKED_FILE_BYTES.get(spark)))
     columns = (_file_name().alias("file_name"), F.make_valid_utf8("value").alias("value"))
     # Dealing in turn would first sort the whole file. A file is always read in the same order, so a
     # retried task draws the same numbers.

@@ -66,6 +66,17 @@ def test_a_large_packed_file_is_dealt_out_even_if_its_lines_are_equal(spark, tmp
     assert max(Counter(partition for _, partition in lines).values()) < 1000
 
 
+def test_many_packed_files_of_one_size_are_not_shuffled(spark, tmp_path, set_limit):
+    set_limit(tuning.PACKED_FILE_BYTES, 10)
+    files = 5 * spark.sparkContext.defaultParallelism
+    for number in range(files):
+        (tmp_path / f"{number}.log.gz").write_bytes(gzip.compress(b"same\n" * 50))
+
+    places = read_lines(spark, str(tmp_path)).select("file_name", F.spark_partition_id()).collect()
+
+    assert list(Counter(places).values()) == [50] * files
+
+
 def test_an_upload_cannot_leave_its_folder_and_keeps_its_name(spark, tmp_path):
     names = ["../up.log", "_hidden.log", "a:b +c.log", "escaped~x.log", "100%.log"]
     uploads = frame(spark, [(name, name.encode()) for name in names], "file_name string, content binary")

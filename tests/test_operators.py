@@ -19,17 +19,6 @@ from tests.made_up import NOON
 from tests.support import assert_rows, frame, plan_of
 
 
-@pytest.fixture
-def many_partitions(spark):
-    """Keep Spark from merging the small partitions of a test, or from broadcasting on its own."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
-
-
 def largest_partition(rows):
     return max(Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect()).values())
 
