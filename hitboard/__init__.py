@@ -1,7 +1,7 @@
 """Daily rankings and related analyses of web-server access logs, on Spark."""
 
 from hitboard.analytics.report import paired_rankings, register_paired_view, report_from_view, top_report
-from hitboard.operators.pairing import pair_by_rank
+from hitboard.operators.pairing import align_by_rank, pair_by_rank
 from hitboard.operators.parsing import classify_lines, find_rejects, parse_entries, status_filter
 from hitboard.operators.ranking import count_within, rank_within, top_n_within
 from hitboard.report_job import preview_entries, report_from_lines, run_report
@@ -13,6 +13,7 @@ from hitboard.sources.log_files import read_lines, stream_lines
 __all__ = [
     "ReportSettings",
     "SettingsError",
+    "align_by_rank",
     "classify_lines",
     "count_within",
     "find_rejects",

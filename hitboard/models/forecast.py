@@ -13,39 +13,46 @@ from hitboard.functions.clock import HOUR, hour_start, wall_clock
 def forecast_hours(entries: DataFrame, start: dt.date, days: int = 7, history_days: int = 35) -> DataFrame:
     """``forecast_hits`` and ``actual_hits`` for every hour of the ``days`` from ``start``.
 
-    The forecast is the usual total of the weekday times the usual share of the hour, taken apart
-    for weekends, both learned from the ``history_days`` before ``start``. "Usual" is the median
-    over the days that have traffic, so neither an outage nor a spike carries over.
+    The forecast is the median total of the weekday times the usual share of the hour, taken apart
+    for weekends. Both are learned from those of the ``history_days`` before ``start`` that have
+    traffic. Shares are clipped to their middle half before they are averaged, so neither an outage
+    nor a spike carries over, and unlike a median this also works where most hours are empty.
     """
+    same_date = Window.partitionBy("date")
+    same_weekday = Window.partitionBy(F.weekday("date"))
+    same_hour = Window.partitionBy(F.hour("hour_start"))
+    same_kind_of_hour = Window.partitionBy(F.hour("hour_start"), F.weekday("date") >= 5)
+
+    past_total = F.when(F.col("is_past"), F.nullif(F.sum("actual_hits").over(same_date), F.lit(0)))
+    share = F.col("actual_hits") / F.col("total")
+    low, high = (F.percentile(share, quartile).over(same_kind_of_hour) for quartile in (0.25, 0.75))
+    # A weekday or a kind of day that the history lacks falls back on all days.
+    level = F.coalesce(F.median("total").over(same_weekday), F.median("total").over(same_hour), F.lit(0.0))
+    shape = F.coalesce(F.avg("share").over(same_kind_of_hour), F.avg("share").over(same_hour))
+    usual_share = F.coalesce(F.try_divide("shape", F.sum("shape").over(same_date)), F.lit(1 / 24))
+    return (
+        _hourly_hits(entries, start, history_days, days)
+        .withColumn("total", past_total)
+        .withColumn("share", F.when(share < low, low).when(share > high, high).otherwise(share))
+        .withColumns({"level": level, "shape": shape})
+        .where("NOT is_past")
+        .select("hour_start", "actual_hits", (F.col("level") * usual_share).alias("forecast_hits"))
+    )
+
+
+def _hourly_hits(entries: DataFrame, start: dt.date, days_before: int, days_after: int) -> DataFrame:
+    """One row for each hour of a fixed stretch of time, whatever the size of the log."""
     origin = wall_clock(dt.datetime.combine(start, dt.time()))
-    first, end = -24 * history_days, 24 * days
+    first, end = -24 * days_before, 24 * days_after
     moment = F.col("logged_at")
     counts = (
         entries.where((moment >= origin + first * HOUR) & (moment < origin + end * HOUR))
         .groupBy(hour_start(moment).alias("hour_start"))
         .count()
     )
-    # From here on there is one row per hour of a fixed stretch of time, whatever the size of the log.
-    hours = (
+    return (
         entries.sparkSession.range(first, end, numPartitions=1)
         .select((origin + F.col("id") * F.lit(HOUR)).alias("hour_start"), (F.col("id") < 0).alias("is_past"))
         .join(counts, "hour_start", "left")
         .selectExpr("hour_start", "is_past", "date(hour_start) AS date", "coalesce(count, 0) AS actual_hits")
-        .coalesce(1)
-    )
-    same_date = Window.partitionBy("date")
-    same_weekday = Window.partitionBy(F.weekday("date"))
-    same_hour = Window.partitionBy(F.hour("hour_start"))
-    same_kind_of_hour = Window.partitionBy(F.hour("hour_start"), F.weekday("date") >= 5)
-    past_total = F.when(F.col("is_past"), F.nullif(F.sum("actual_hits").over(same_date), F.lit(0)))
-    usual = (
-        hours.withColumn("total", past_total)
-        .withColumn("share", F.col("actual_hits") / F.col("total"))
-        .withColumns({
-            "level": F.coalesce(F.median("total").over(same_weekday), F.median("total").over(same_hour), F.lit(0.0)),
-            "shape": F.coalesce(F.median("share").over(same_kind_of_hour), F.median("share").over(same_hour)),
-        })
     )
-    share = F.coalesce(F.try_divide("shape", F.sum("shape").over(same_date)), F.lit(1 / 24))
-    forecast = (F.col("level") * share).alias("forecast_hits")
-    return usual.where("NOT is_past").select("hour_start", "actual_hits", forecast)

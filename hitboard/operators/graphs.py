@@ -38,26 +38,23 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         .agg(F.sum("weight").alias("leaving"))
     )
     moves = lookup(edges, nodes, ["src"]).select("src", "dst", (F.expr("weight / leaving") * damping).alias("share"))
-    stays = nodes.selectExpr("src", "src AS dst", "leaving > 0 AS has_moves")
-    links = SaltedRows(materialize(moves.unionByName(stays, allowMissingColumns=True)), ["src"])
+    stays = nodes.selectExpr("src", "src AS dst", "NULL AS share")
+    links = SaltedRows(materialize(moves.unionByName(stays)), ["src"])
 
     state, jump = nodes.select("src", F.lit(1.0).alias("score")), 1 - damping
     while True:
-        arriving = (
-            F.expr(f"coalesce(sum(score * share), 0) + {jump!r}D AS score"),
-            F.expr("max(if(share IS NULL, score, NULL)) AS before"),
-            F.expr("max(has_moves) AS leads_on"),
-        )
+        score = F.expr(f"coalesce(sum(score * share), 0) + {jump!r}D AS score")
+        before = F.expr("max(if(share IS NULL, score, NULL)) AS before")
         for _ in range(_STEPS_PER_JOB):
-            state = links.join(_in_place(state)).groupBy(F.expr("dst AS src")).agg(*arriving)
+            state = links.join(_in_place(state)).groupBy(F.expr("dst AS src")).agg(score, before)
         state = materialize(state)
-        count, total, passed_on, change = state.selectExpr(
-            "count(*)", "sum(score)", "sum(if(leads_on, score, 0))", "sum(abs(score - before))"
+        count, total, growth, change = state.selectExpr(
+            "count(*)", "sum(score)", "sum(score - before)", "sum(abs(score - before))"
         ).first()
         # A step shrinks the error by the damping factor; scaling to sum 1 can at most double it.
         if count == 0 or 2 * change * damping / (1 - damping) <= tolerance * total:
             return state.select(F.col("src").alias("node"), (F.col("score") / (total or 1.0)).alias("score"))
-        jump = (total - damping * passed_on) / count
+        jump -= growth / count
 
 
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -65,7 +62,7 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     ``via`` is the smallest node that leads to it from one level up, and null for a start.
     """
-    edges = materialize(edges.select("src", "dst"))
+    edges, starts = materialize(edges.select("src", "dst")), materialize(starts)
     stays = edges.select(F.col("dst").alias("node")).unionByName(starts).distinct()
     links = edges.withColumn("cost", F.lit(1)).union(stays.selectExpr("node", "node", "0"))
     links = SaltedRows(materialize(links), ["src"])

@@ -21,10 +21,13 @@ from hitboard.sources.tables import read_table
 from hitboard.workspace import new_folder
 
 
-def daily_top_report(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFrame:
-    """Each day's five most requested urls and most active visitors, side by side, from raw lines."""
+def daily_top_report(spark: SparkSession, data_dir: str, *, n: int = 5, rejects: str | None = None) -> DataFrame:
+    """Each day's five most requested urls and most active visitors, side by side, from raw lines.
+
+    Five entries are shown as a preview, and rejected lines are added to the table at ``rejects``.
+    """
     preview_entries(read_table(spark, data_dir, "access_lines"))
-    return report_from_lines(raw_lines(spark, data_dir).select("line_id", "value"), n)
+    return report_from_lines(raw_lines(spark, data_dir).select("line_id", "value"), n, rejects)
 
 
 DAILY_TOP_FIVE_SQL = f"WITH {sql.PARSED_LINES} {sql.paired_report('entries', 5)}"
