@@ -67,11 +67,10 @@ def _load(options: argparse.Namespace) -> None:
     """Add the log files that are not loaded yet to an entry table, and list them."""
     with _session(options) as spark:
         loader = FileLoader(spark, options.store)
-        run = loader.next_run()
-        loader.load(options.location, run)
+        batches = loader.load(options.location, loader.next_run())
+        print_rows(loader.account(batches).orderBy("file_name"))
         if options.compact:
             loader.lines.table.compact()
-        print_rows(loader.account().where(f"load_run = {run}").orderBy("file_name"))
 
 
 def _watch(options: argparse.Namespace) -> None:

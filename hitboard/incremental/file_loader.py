@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +29,13 @@ class FileLoader:
         self.lines = LineStore(spark, f"{folder}/lines", "file_name string")
         self.ledger = VersionedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, ["batch"])
 
-    def load(self, location: Location, run: int) -> None:
-        """Load all files at ``location`` that are not loaded yet, batch by batch."""
+    def load(self, location: Location, run: int) -> list[str]:
+        """Load all files at ``location`` that are not loaded yet, and return the ids of their batches."""
+        batches = []
         for change in self.staged_batches(location, run):
             self.lines.table.commit(change)
+            batches.append(change.change_id)
+        return batches
 
     def staged_batches(self, location: Location, run: int) -> Iterator[Change]:
         """Parse and write one batch after another. Each must be committed before the next is asked for."""
@@ -48,20 +51,21 @@ class FileLoader:
         """The number after that of the last run that found new files."""
         return (self.ledger.read().agg(F.max("load_run")).first()[0] or 0) + 1
 
-    def account(self) -> DataFrame:
-        """Per loaded file: its run, its stored entries and rejects, and its first and last day."""
-        loaded = self.ledger.read(batch=set(self.lines.table.change_ids())).drop("batch")
-        stored = (
-            self.lines.table.read()
-            .groupBy("file_name")
-            .agg(
-                F.count("day").alias("valid_count"),
-                F.count("reason").alias("rejected_count"),
-                F.min("day").alias("first_day"),
-                F.max("day").alias("last_day"),
-            )
+    def account(self, batches: Collection[str] | None = None) -> DataFrame:
+        """Per loaded file: its run, its stored entries and rejects, and its first and last day.
+
+        Given the ``batches`` that were just loaded, it reads only those.
+        """
+        table = self.lines.table
+        files = self.ledger.read(batch=set(table.change_ids() if batches is None else batches)).drop("batch")
+        lines = table.read() if batches is None else table.added_by(batches)
+        stored = lines.groupBy("file_name").agg(
+            F.count("day").alias("valid_count"),
+            F.count("reason").alias("rejected_count"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
         )
-        return loaded.join(stored, "file_name", "left").fillna(0, ["valid_count", "rejected_count"])
+        return files.join(stored, "file_name", "left").fillna(0, ["valid_count", "rejected_count"])
 
     def _interrupted_batch(self) -> str | None:
         return min(set(self.ledger.change_ids()) - set(self.lines.table.change_ids()), default=None)

@@ -52,7 +52,7 @@ class SaltedRows:
         self._hot_keys = spark.createDataFrame(hottest) if hottest.num_rows else None
 
     def join(self, table: DataFrame, how: str = "inner", nulls_match: bool = False) -> DataFrame:
-        """The rows' columns, followed by the table's other columns."""
+        """Join the rows to a table with few rows per key."""
         if self._hot_keys is None:
             return _join(self._rows, table, self._on, how, nulls_match)
         salts = F.coalesce("_salts", F.lit(1))
@@ -108,9 +108,10 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], outer: bool
 
 
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    if not nulls_match:
+        return rows.join(table, list(on), how)
     aliases = {key: f"_other_{key}" for key in on}
-    sides = [(F.col(key), F.col(alias)) for key, alias in aliases.items()]
-    matches = [own.eqNullSafe(other) if nulls_match else own == other for own, other in sides]
+    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 

@@ -22,6 +22,8 @@ SIDE = "side"
 ITEM = "item"
 
 _HEATS = 16
+# Spark's default limit on the rank at which it cuts a window's rows before the shuffle.
+_DEEPEST_EARLY_CUT = 1000
 
 
 def count_within(rows: DataFrame, column: str, key: str = DAY) -> DataFrame:
@@ -54,7 +56,7 @@ def top_n_within(rows: DataFrame, column: str, n: int, key: str = DAY) -> DataFr
 
 
 def with_rank(rows: DataFrame, within: Sequence[str], by: str = COUNT, name: str = DAILY_RANK) -> DataFrame:
-    """Add every row's rank by descending ``by``, without moving the rows."""
+    """Add every row's rank by descending ``by``, without sorting the rows."""
     stored = materialize(rows)
     return rank_among(stored, stored, within, by, name)
 
@@ -76,9 +78,7 @@ def rank_among(
     return lookup(rows, materialize(tiers), [*within, by])
 
 
-def top_ranked(
-    rows: DataFrame, within: Sequence[str], n: int, by: str = COUNT, name: str = DAILY_RANK
-) -> DataFrame:
+def top_ranked(rows: DataFrame, within: Sequence[str], n: int, by: str = COUNT, name: str = DAILY_RANK) -> DataFrame:
     """The rows that rank up to ``n`` by descending ``by``, with that rank; ties are kept.
 
     Spark drops rows beyond rank ``n`` before each shuffle, but a partition without a busy value
@@ -86,6 +86,8 @@ def top_ranked(
     in parallel, and only the heats' leaders meet in one task.
     """
     check_cut_off(n)
+    if n > _DEEPEST_EARLY_CUT:
+        return with_rank(rows, within, by, name).where(F.col(name) <= n)
     heat = Window.partitionBy(*within, F.pmod(F.xxhash64(*rows.columns), F.lit(_HEATS))).orderBy(F.desc(by))
     final = Window.partitionBy(*within).orderBy(F.desc(by))
     for window in (heat, final):

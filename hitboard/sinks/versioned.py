@@ -78,6 +78,11 @@ class VersionedTable:
         """The current rows. ``read(day=days)`` neither lists nor scans the folders of other days."""
         return self._scan(self._folders(wanted))
 
+    def added_by(self, change_ids: Collection[str]) -> DataFrame:
+        """The rows of some changes, as far as they haven't been replaced or compacted since."""
+        writes = (write for write in self._manifest().writes if write.change_id in change_ids)
+        return self._scan([f"{write.folder}/{name}" for write in writes for name in write.partitions])
+
     def append(self, rows: DataFrame, change_id: str) -> None:
         """Add rows."""
         if not self.has(change_id):
@@ -86,7 +91,7 @@ class VersionedTable:
     def overwrite(self, rows: DataFrame, change_id: str, **replaced: Collection[str]) -> None:
         """Put ``rows`` in the place of ``read(**replaced)``."""
         if not self.has(change_id):
-            self.commit(self.stage(rows, change_id), self._folders(replaced))
+            self._replace(self._folders(replaced), rows, change_id)
 
     def merge(self, rows: DataFrame, change_id: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert: the partitions that ``rows`` touch become ``combine`` of their old and new rows.
@@ -108,7 +113,7 @@ class VersionedTable:
         writes = [write for write in manifest.writes if not (only_new and write.change_id.startswith(_COMPACTION))]
         pieces = Counter(name for write in writes for name in write.partitions)
         if scattered := {f"{write.folder}/{name}" for write in writes for name in write.partitions if pieces[name] > 1}:
-            self.commit(self.stage(self._scan(scattered), f"{_COMPACTION}{manifest.version}"), scattered)
+            self._replace(scattered, self._scan(scattered), f"{_COMPACTION}{manifest.version}")
 
     def stage(self, rows: DataFrame, change_id: str) -> Change:
         """Write the files of a change. Readers don't see them before ``commit``."""
@@ -148,6 +153,13 @@ class VersionedTable:
                 unused.append(folder)
         return [f"{self.path}/{name}" for name in unused]
 
+    def _replace(self, folders: Collection[str], rows: DataFrame, change_id: str) -> None:
+        version = self._manifest().version
+        change = self.stage(rows, change_id)
+        if self._manifest().version != version:
+            raise RuntimeError(f"another run changed {self.path} while {change_id} was written; offer it again")
+        self.commit(change, folders)
+
     def _folders(self, wanted: dict[str, Collection[str]]) -> set[str]:
         """The current partition folders with the wanted values, relative to the table."""
         return {

@@ -47,6 +47,20 @@ def test_a_gap_is_longer_than_the_limit_and_may_span_years(spark):
     assert_rows(found, [(*moments[:2], 86_400_000), (*moments[2:], 600)])
 
 
+def test_a_spike_exceeds_three_times_the_mean_of_exactly_seven_dates(spark):
+    history = {"/above": {-7: 13, 0: 6}, "/equal": {-7: 14, 0: 6}, "/forgotten": {-8: 99, 0: 5}, "/few": {0: 4}}
+    rows = [
+        entry(None, url, NOON + days * DAY, status_code=404)
+        for url, counts in history.items()
+        for days, count in counts.items()
+        for _ in range(count)
+    ]
+
+    found = health.status_spikes(entries_frame(spark, rows)).where(f"log_date = '{MONDAY}'")
+
+    assert_rows(found, [(MONDAY, "/above", 6, 13, 0, 1), (MONDAY, "/forgotten", 5, 0, 0, 2)])
+
+
 def test_a_busy_date_is_no_trend_but_a_new_favorite_is(spark):
     before = [entry(url="/steady")] * 20
     busy = [entry(url=url, logged_at=NOON + DAY) for url in ["/steady"] * 90 + ["/new"] * 9 + ["/rare"]]

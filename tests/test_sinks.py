@@ -119,6 +119,22 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
     assert table.partition_values("day", "more") == {"02", "a/b=c"}
 
 
+def test_a_merge_that_another_run_overtakes_fails_rather_than_undo_it(spark, table, monkeypatch):
+    one_hit = frame(spark, [("01", "/a", 1)], COUNTS)
+    stage = table.stage
+
+    def stage_and_be_overtaken(rows, change_id):
+        VersionedTable(spark, table.path, COUNTS, ["day"]).merge(one_hit, "fast", add_counts)
+        return stage(rows, change_id)
+
+    monkeypatch.setattr(table, "stage", stage_and_be_overtaken)
+    with pytest.raises(RuntimeError, match="another run"):
+        table.merge(one_hit, "slow", add_counts)
+    table.merge(one_hit, "slow", add_counts)
+
+    assert_rows(table.read(), [("01", "/a", 2)])
+
+
 def test_compaction_and_retention_keep_every_row(spark, table):
     rows = [("01", "/a", 1), (None, "/b", 2)]
     table.append(frame(spark, [*rows, ("02", "/c", 3)], COUNTS), "first")
