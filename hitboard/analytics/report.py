@@ -45,8 +45,13 @@ def paired_rankings(
 def register_paired_view(
     rows: DataFrame, view: str, columns: tuple[str, str] = REPORT_COLUMNS, max_rank: int | None = None
 ) -> None:
-    """Offer ``paired_rankings`` to SQL under a name, replacing an earlier view of that name."""
-    paired_rankings(rows, columns, DAY, max_rank).createOrReplaceTempView(quoted(view))
+    """Offer ``paired_rankings`` to SQL under a name, replacing an earlier view of that name.
+
+    A view with a ``max_rank`` is much cheaper to build, and serves any report up to that depth.
+    """
+    paired = paired_rankings(rows, columns, DAY, max_rank)
+    depth = {} if max_rank is None else {"max_rank": max_rank}
+    paired.withMetadata(DAILY_RANK, depth).createOrReplaceTempView(quoted(view))
 
 
 def report_from_view(
@@ -54,6 +59,8 @@ def report_from_view(
 ) -> DataFrame:
     """Answer the report with SQL over such a view. Names and ``n`` are bound, not pasted in."""
     check_cut_off(n)
+    if n > (depth := spark.table(quoted(view)).schema[DAILY_RANK].metadata.get("max_rank", n)):
+        raise ValueError(f"the view {view!r} ends at rank {depth}, so it can't give the top {n}")
     left, right = columns
     names = {
         "view": view,

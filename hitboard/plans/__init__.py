@@ -2,7 +2,8 @@
 
 A plan binds tables to the library. Its keyword parameters have the defaults that its docstring
 describes. One that stores something also takes a ``folder`` for it, by default a new one under
-``spark.checkpoint.dir``, and can be run on the same folder again.
+``spark.checkpoint.dir``. Another run on the same folder replaces a report or an export. For a loader
+or a stream it finishes the run before, on the same input; to feed one new input, use its class.
 
 Where SQL can state a plan's result, a constant beside it does so in DuckDB's dialect, in the
 plainest way and without regard to scale, and the tests compare the two.

@@ -83,13 +83,15 @@ def load_new_files_with_restart(
     return loader.account()
 
 
-def merge_daily_counts(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+def merge_daily_counts(
+    spark: SparkSession, data_dir: str, *, delivery_id: str = "access_lines", folder: str | None = None
+) -> DataFrame:
     """Store the entries' daily url counts and merge the raw lines into them; offered twice, they count once."""
     counts = DailyCounts(spark, folder or new_folder(spark, "daily-counts"))
     counts.merge(stored_entries(spark, data_dir), "log_entries")
     delivery = parse_entries(raw_lines(spark, data_dir))
-    counts.merge(delivery, "access_lines")
-    counts.merge(delivery, "access_lines")
+    counts.merge(delivery, delivery_id)
+    counts.merge(delivery, delivery_id)
     return counts.read()
 
 

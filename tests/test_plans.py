@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from hitboard.plans import audience, breakdowns, health, ingest, reports, site, streams, trends, visits
-from hitboard.plans.catalog import MODULES, all_plans, purpose_of
+from hitboard.plans.catalog import MODULES, all_plans, parameters_of, purpose_of
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -74,8 +74,11 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
-def test_plan_matches_its_sql(spark, tables, plan):
-    assert_matches_sql(plan(spark, tables), tables, STATEMENTS[plan])
+def test_plan_matches_its_sql_also_when_rerun_on_its_folder(spark, tables, tmp_path, plan):
+    storage = {"folder": f"{tmp_path}/stored"} if "folder" in parameters_of(plan) else {}
+
+    for _ in range(2 if storage else 1):
+        assert_matches_sql(plan(spark, tables, **storage), tables, STATEMENTS[plan])
 
 
 @pytest.mark.parametrize("name", all_plans())

@@ -146,6 +146,14 @@ def test_sql_over_the_view_gives_the_report_whatever_the_names(spark, hits):
     assert rows_of(report_from_view(spark, view, columns=columns)) == REPORT
 
 
+def test_a_shallow_view_refuses_a_deeper_report(spark, hits):
+    register_paired_view(hits, "shallow", max_rank=2)
+
+    assert rows_of(report_from_view(spark, "shallow", 1)) == [row for row in REPORT if row[1] == 1]
+    with pytest.raises(ValueError, match="ends at rank 2"):
+        report_from_view(spark, "shallow", 3)
+
+
 def test_best_values_as_a_list_break_ties_by_value(spark):
     scores = frame(spark, [(1, "c", 2), (1, "b", 2), (1, "a", 1), (1, "d", 3), (2, "a", 0)], "k int, v string, s int")
 
