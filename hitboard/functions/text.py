@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave every other character alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_letter)
 
 
 def piece(text: Column, delimiter: str, position: int) -> Column:

@@ -23,11 +23,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     hot keys salted. Pass a stored table. Null keys match each other. ``how`` is ``inner``,
     ``left``, ``left_semi`` or ``left_anti``.
     """
-    if size_of(table).bytes <= tuning.BROADCAST_BYTES.get(table.sparkSession):
+    if is_small(table):
         return _join(rows, F.broadcast(table), on, how, nulls_match=True)
     return SaltedRows(rows, on).join(table, how, nulls_match=True)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the measured size of a stored table allows it to be broadcast."""
+    return size_of(table).bytes <= tuning.BROADCAST_BYTES.get(table.sparkSession)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, ready for a join whose keys aren't skewed."""
+    return F.broadcast(table) if is_small(table) else table
+
+
 class SaltedRows:
     """Rows prepared for any number of shuffle joins on ``on``, with their hot keys split up.
 
@@ -40,16 +50,15 @@ class SaltedRows:
         self._on = list(on)
         spark = rows.sparkSession
         tasks = F.ceil(F.count("*") / (tuning.TASK_ROWS.get(spark) * _PROBE_FRACTION))
-        hottest = (
+        hottest = materialize(
             rows.sample(_PROBE_FRACTION, seed=0)
             .groupBy(F.xxhash64(*on).alias("_hash"))
             .agg(F.least(tasks, F.lit(4 * tuning.shuffle_partitions(spark))).alias("_salts"))
             .where("_salts > 1")
             .orderBy(F.desc("_salts"))
             .limit(_MOST_HOT_KEYS)
-            .toArrow()
         )
-        self._hot_keys = spark.createDataFrame(hottest) if hottest.num_rows else None
+        self._hot_keys = hottest if size_of(hottest).rows else None
 
     def join(self, table: DataFrame, how: str = "inner", nulls_match: bool = False) -> DataFrame:
         """Join the rows to a table with few rows per key."""

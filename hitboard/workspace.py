@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
@@ -26,6 +26,7 @@ from hitboard.functions.text import quoted
 _ROW_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 8
 _NEIGHBORING_ROWS = 4096
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Size(NamedTuple):
@@ -63,16 +64,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and lets later steps prune columns. The table is removed when the
     application ends, or earlier with the ``scratch_block`` around the call.
     """
-    spark = rows.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-    measured = Observation()
-    writer = rows.observe(measured, *_size_measures(rows.schema)).write
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    # The figures arrive as a listener event, which a busy application may drop, so they aren't waited for.
-    if measured._jo.future().isCompleted():
-        _sizes[table] = Size(**measured.get)
-    return table
+    return _store(rows, _scratch_folder(rows.sparkSession))
 
 
 def size_of(table: DataFrame) -> Size:
@@ -81,12 +73,16 @@ def size_of(table: DataFrame) -> Size:
 
 
 @contextmanager
-def scratch_block(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made within the block at its end, so that a long-lived job piles none up."""
-    with filesystem.temporary_folder(spark, _scratch_folder(spark)) as folder:
+def scratch_block(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables made within the block at its end, so that a long-lived job piles none up.
+
+    The block is given a variant of ``materialize`` for a result that must outlast it.
+    """
+    parent = _scratch_folder(spark)
+    with filesystem.temporary_folder(spark, parent) as folder:
         outer = _block_scratch.set(folder)
         try:
-            yield
+            yield lambda result: _store(result, parent)
         finally:
             _block_scratch.reset(outer)
 
@@ -102,6 +98,31 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartitionById(cores, F.expr(f"int(monotonically_increasing_id() div {_NEIGHBORING_ROWS} % {cores})"))
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    path = f"{folder}/{uuid.uuid4().hex}"
+    measured = Observation()
+    writer = rows.observe(measured, *_size_measures(rows.schema)).write
+    with _releasing_shuffle_files(spark):
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    # The figures arrive as a listener event, which a busy application may drop, so they aren't waited for.
+    if measured._jo.future().isCompleted():
+        _sizes[table] = Size(**measured.get)
+    return table
+
+
+@contextmanager
+def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffles behind a stored table again, so they needn't fill disks until a garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _scratch_folder(spark: SparkSession) -> str:
     parent = f"{shared_folder(spark)}/hitboard/scratch"
     if parent not in _application_scratch:
