@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitboard import tuning
 from hitboard.operators.joins import SaltedRows, lookup
-from hitboard.workspace import materialize
+from hitboard.workspace import materialize, size_of
 
 _STEPS_PER_JOB = 6
 
@@ -87,11 +88,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each node joins the node with the smallest hash within a few edges, and the graph is contracted
     to these clusters. A fresh hash each time shrinks it by a constant factor, so even a long chain
-    takes a logarithmic number of jobs.
+    takes a logarithmic number of jobs. Once the graph is small, its steps need no shuffles.
     """
     levels = []
     edges = materialize(edges.select("src", "dst"))
-    while not levels or not edges.isEmpty():
+    while not levels or size_of(edges).rows:
         clusters = _nearby_minimum(edges, seed=len(levels))
         levels.append(clusters)
         for end in ("src", "dst"):
@@ -111,13 +112,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _nearby_minimum(edges: DataFrame, seed: int) -> DataFrame:
     ends = itertools.product(("src", "dst"), repeat=2)
     every_way = F.array(*(F.struct(F.col(start).alias("src"), F.col(end).alias("dst")) for start, end in ends))
+    own_label = F.expr(f"struct(xxhash64({seed}, src) AS hash, src AS node)")
+    if size_of(edges).rows <= tuning.SMALL_GRAPH_EDGES.get(edges.sparkSession):
+        labelled = edges.coalesce(1).select(F.inline(every_way)).distinct().withColumn("label", own_label)
+        for end in ("dst", "src") * _STEPS_PER_JOB:
+            labelled = labelled.withColumn("label", F.min("label").over(Window.partitionBy(end)))
+        return materialize(labelled.where("src = dst").selectExpr("src AS node", "label.node AS component"))
+
     both_ways = materialize(edges.select(F.inline(every_way)).distinct())
     links = SaltedRows(both_ways, ["src"])
 
     def smallest(offers: DataFrame) -> DataFrame:
         return offers.groupBy(F.col("dst").alias("src")).agg(F.min("label").alias("label"))
 
-    state = smallest(both_ways.withColumn("label", F.expr(f"struct(xxhash64({seed}, src) AS hash, src AS node)")))
+    state = smallest(both_ways.withColumn("label", own_label))
     for _ in range(_STEPS_PER_JOB - 1):
         state = smallest(links.join(_in_place(state)))
     return materialize(state.selectExpr("src AS node", "label.node AS component"))

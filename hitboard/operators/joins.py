@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hitboard import tuning
 from hitboard.functions.traffic import known
-from hitboard.workspace import materialize, size_of
+from hitboard.workspace import known_size, materialize, rereadable, size_of
 
 _PROBE_FRACTION = 0.01
 # Bounds the list that is broadcast. A key beyond it holds about a ten-thousandth of the rows at most.
@@ -43,12 +43,16 @@ class SaltedRows:
 
     A sample finds the hot keys and how many tasks each needs. Only their rows are salted and only
     their partners are copied, so the sample decides how work is spread but never what is returned.
+    Rows that are costly to compute are stored before the sample is drawn.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self._rows = rows
+        self._rows = rows = rereadable(rows)
         self._on = list(on)
+        self._hot_keys = None
         spark = rows.sparkSession
+        if (size := known_size(rows)) and size.rows <= tuning.TASK_ROWS.get(spark):
+            return
         tasks = F.ceil(F.count("*") / (tuning.TASK_ROWS.get(spark) * _PROBE_FRACTION))
         hottest = materialize(
             rows.sample(_PROBE_FRACTION, seed=0)

@@ -26,6 +26,8 @@ TASK_ROWS = Limit("spark.hitboard.taskRows", 500_000)
 STRIPE_ROWS = Limit("spark.hitboard.stripeRows", 1_000)
 # The most items in a basket whose pairs are counted directly.
 SMALL_BASKET_ITEMS = Limit("spark.hitboard.smallBasketItems", 48)
+# The most edges of a graph whose components one task looks for, without a shuffle for every step.
+SMALL_GRAPH_EDGES = Limit("spark.hitboard.smallGraphEdges", 30_000)
 # Up to this size, a gzip file is always parsed by the task that unpacks it.
 PACKED_FILE_BYTES = Limit("spark.hitboard.packedFileBytes", 2**20)
 

@@ -36,6 +36,23 @@ class Size(NamedTuple):
     bytes: int
 
 
+class Measured:
+    """Aggregates that are taken as ``rows`` pass through their first action, which saves a scan."""
+
+    def __init__(self, rows: DataFrame, *measures: Column):
+        self._observation = Observation()
+        self._source, self._measures = rows, measures
+        self.rows = rows.observe(self._observation, *measures)
+
+    def if_arrived(self) -> dict | None:
+        """The figures come as a listener event, which a busy application may drop, so they aren't waited for."""
+        return self._observation.get if self._observation._jo.future().isCompleted() else None
+
+    def get(self) -> dict:
+        """The figures, from a scan of their own if they haven't arrived."""
+        return self.if_arrived() or self._source.agg(*self._measures).first().asDict()
+
+
 _sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
 _application_scratch: dict[str, str] = {}
 _block_scratch: ContextVar[str | None] = ContextVar("block_scratch", default=None)
@@ -67,9 +84,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, _scratch_folder(rows.sparkSession))
 
 
+def known_size(table: DataFrame) -> Size | None:
+    """The size if ``materialize`` measured it."""
+    return _sizes.get(table)
+
+
 def size_of(table: DataFrame) -> Size:
     """The size as ``materialize`` measured it, or else from a scan."""
-    return _sizes.get(table) or Size(*table.agg(*_size_measures(table.schema)).first())
+    return known_size(table) or Size(*table.agg(*_size_measures(table.schema)).first())
 
 
 @contextmanager
@@ -87,6 +109,25 @@ def scratch_block(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             _block_scratch.reset(outer)
 
 
+@contextmanager
+def releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove each query's shuffle files as it ends, instead of at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def rereadable(rows: DataFrame) -> DataFrame:
+    """The rows, stored first if reading them twice would repeat a join, an aggregation or a window."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    is_costly = any(plan.containsPattern(patterns.withName(name)) for name in ("JOIN", "AGGREGATE", "WINDOW"))
+    return materialize(rows) if is_costly else rows
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a file scan that would leave most cores idle; a large input is returned as it is.
 
@@ -101,28 +142,15 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
     path = f"{folder}/{uuid.uuid4().hex}"
-    measured = Observation()
-    writer = rows.observe(measured, *_size_measures(rows.schema)).write
-    with _releasing_shuffle_files(spark):
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    measured = Measured(rows, *_size_measures(rows.schema))
+    with releasing_shuffle_files(spark):
+        measured.rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
-    # The figures arrive as a listener event, which a busy application may drop, so they aren't waited for.
-    if measured._jo.future().isCompleted():
-        _sizes[table] = Size(**measured.get)
+    if figures := measured.if_arrived():
+        _sizes[table] = Size(**figures)
     return table
 
 
-@contextmanager
-def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Nothing reads the shuffles behind a stored table again, so they needn't fill disks until a garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def _scratch_folder(spark: SparkSession) -> str:
     parent = f"{shared_folder(spark)}/hitboard/scratch"
     if parent not in _application_scratch:
