@@ -1,11 +1,10 @@
 """One Spark session for all tests, and the folders of tables that they read."""
 
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
+from tests.support import sample_tables
 
 
 @pytest.fixture(scope="session")
@@ -56,12 +55,12 @@ def many_partitions(spark):
 
 @pytest.fixture(scope="session")
 def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,9 @@
 """Building small DataFrames, reading tables without Spark and comparing results."""
 
+import os
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -20,6 +22,13 @@ class Stopped(Exception):
     """Stands for the loss of the application."""
 
 
+def sample_tables(scale):
+    """The folder of the sample tables at one scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def frame(spark, rows, schema):
     """A DataFrame of tuples."""
     struct = StructType.fromDDL(schema)
@@ -53,8 +62,8 @@ def assert_rows(result, expected):
 def run_sql(folder, statement):
     """The column types and the rows of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as database:
-        for name in ARROW_SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+        for table in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
         cursor = database.execute(statement)
         kinds = [(name, str(kind).lower()) for name, kind, *_ in cursor.description]
         return [(name, _DUCKDB_TYPES.get(kind, kind)) for name, kind in kinds], cursor.fetchall()
