@@ -9,7 +9,6 @@ root of its share of the text, so that long and short texts are comparable.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitboard.functions.text import computed_once
+from hitboard.functions.text import computed_once, quoted
 from hitboard.llm.documents import whole_text
 from hitboard.llm.forest import Forest, train_forest
 from hitboard.workspace import materialize, scratch_block, size_of
@@ -33,7 +33,8 @@ _CANDIDATE = "|".join(
         r"(?<=:)(?=[^\s/@:]{4,128}+@)(?<=://[^\s/@:]{1,64}:)[^\s/@:]++",
         r"(?<=[\s\"'=:])(?<=[=:][ \t]{0,2}[\"']?)"
         r"(?<=(?i:passw(?:or)?d|pwd|secret|token|key)[\"']?[ \t]{0,2}[=:][ \t]{0,2}[\"']?)[^\s\"'=,;][^\s\"',;]{5,}+",
-        rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]|AKIA)){_TOKEN}++={{0,2}}",
+        rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})"
+        rf"(?={_TOKEN}*?(?:[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]|AKIA)){_TOKEN}++={{0,2}}",
     )
 )
 # Words that identifiers and placeholders are made of, whatever the language of the corpus.

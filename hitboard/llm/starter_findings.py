@@ -90,7 +90,7 @@ _AS_IDENTIFIER = (
     "data:image/png;base64,~",
     "https://cdn.~.js",
 )
-_IN_PROSE = ("~", "~.", "(~)", '<word 1 1> = "~"')
+_IN_PROSE = ("and ~", "see ~.", "it (~)", 'name = "~"')
 
 # Whether they are secrets, the values, and their surroundings. Kinds listed twice are twice as frequent.
 _KINDS = (
