@@ -31,8 +31,11 @@ def top_paths(entries: DataFrame, n: int = 20) -> DataFrame:
     return top_ranked(paths, ["day"], n)
 
 
-def top_searches(entries: DataFrame, parameter: str = "q", n: int = 20) -> DataFrame:
-    """Each week's search terms with the most distinct visitors. A term that only one visitor used is private."""
+def top_searches(entries: DataFrame, parameter: str = "q", n: int = 20, min_visitors: int = 1) -> DataFrame:
+    """Each week's search terms with the most distinct visitors.
+
+    Raise ``min_visitors`` for a list that is published, since a term that one visitor used may be private.
+    """
     url = F.col("url")
     terms = (
         entries.where(known("logged_at", "visitor") & url.contains(f"{parameter}="))
@@ -41,7 +44,7 @@ def top_searches(entries: DataFrame, parameter: str = "q", n: int = 20) -> DataF
         .groupBy(week_start(F.col("logged_at").cast("date")).alias("week"), "term")
         .agg(F.count_distinct("visitor").alias("visitors"), F.count("*").alias("searches"))
     )
-    return top_ranked(terms.where("visitors > 1"), ["week"], n, "visitors", "week_rank")
+    return top_ranked(terms.where(F.col("visitors") >= min_visitors), ["week"], n, "visitors", "week_rank")
 
 
 def roll_up_directories(entries: DataFrame) -> DataFrame:

@@ -11,8 +11,6 @@ from hitboard.operators.joins import lookup
 from hitboard.operators.ranking import add_counts, count_within, top_ranked, with_rank
 from hitboard.workspace import materialize
 
-_LEAST_SURPRISE = 3
-
 
 def top_by_period(entries: DataFrame, column: str = "url", n: int = 5) -> DataFrame:
     """The top values of every hour, week and month and of the whole log, from one hourly count."""
@@ -95,11 +93,14 @@ def top_streaks(entries: DataFrame, column: str = "visitor", n: int = 10) -> Dat
     )
 
 
-def rising(entries: DataFrame, column: str = "url", n: int = 10, prior_days: int = 7) -> DataFrame:
+def rising(
+    entries: DataFrame, column: str = "url", n: int = 10, prior_days: int = 7, min_surprise: float = 0.0
+) -> DataFrame:
     """Each date's values that most exceed the count ``expected`` from their share of the days before.
 
     ``surprise`` is the excess in standard deviations of a Poisson count, so neither a busy date nor
-    the everyday swings of a large value make a trend. Dates without prior traffic have no rows.
+    the everyday swings of a large value come first. Every value above its expectation is ranked,
+    unless it falls short of ``min_surprise``. Dates without prior traffic have no rows.
     """
     daily = materialize(_daily_counts(entries, column))
 
@@ -113,9 +114,10 @@ def rising(entries: DataFrame, column: str = "url", n: int = 10, prior_days: int
     totals = with_history(add_counts(daily.drop(column))).toDF("log_date", "hits", "prior_hits")
     risers = (
         lookup(with_history(daily, column), materialize(totals.where("prior_hits > 0")), ["log_date"])
+        .where("cast(count AS decimal(19)) * prior_hits > cast(prior_count AS decimal(19)) * hits")
         .selectExpr("log_date", column, "count", "prior_count / prior_hits * hits AS expected")
         .withColumn("surprise", F.expr("(count - expected) / sqrt(expected + 1)"))
-        .where(F.col("surprise") >= _LEAST_SURPRISE)
+        .where(F.col("surprise") >= min_surprise)
     )
     return top_ranked(risers, ["log_date"], n, "surprise", "trend_rank")
 

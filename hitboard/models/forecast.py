@@ -4,35 +4,41 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hitboard.functions.clock import HOUR, hour_start, wall_clock
+from hitboard.functions.clock import HOUR, midnight
 
 
-def forecast_hours(entries: DataFrame, start: dt.date, days: int = 7, history_days: int = 35) -> DataFrame:
+def forecast_hours(entries: DataFrame, start: dt.date, days: int = 7) -> DataFrame:
     """``forecast_hits`` and ``actual_hits`` for every hour of the ``days`` from ``start``.
 
     The forecast is the median total of the weekday times the usual share of the hour, taken apart
-    for weekends. Both are learned from those of the ``history_days`` before ``start`` that have
-    traffic. Shares are clipped to their middle half before they are averaged, so neither an outage
-    nor a spike carries over, and unlike a median this also works where most hours are empty.
+    for weekends. Both are learned from every date before ``start`` that has traffic. Shares are
+    clipped to their middle half before they are averaged, so neither an outage nor a spike carries
+    over, and unlike a median this also works where most hours are empty. A date weighs the square
+    root of its hits, so the thin dates that a wrong clock leaves behind count for little.
     """
     same_date = Window.partitionBy("date")
     same_weekday = Window.partitionBy(F.weekday("date"))
     same_hour = Window.partitionBy(F.hour("hour_start"))
     same_kind_of_hour = Window.partitionBy(F.hour("hour_start"), F.weekday("date") >= 5)
 
-    past_total = F.when(F.col("is_past"), F.nullif(F.sum("actual_hits").over(same_date), F.lit(0)))
-    share = F.col("actual_hits") / F.col("total")
-    low, high = (F.percentile(share, quartile).over(same_kind_of_hour) for quartile in (0.25, 0.75))
+    def mean_share(among: WindowSpec) -> Column:
+        return F.sum(F.col("share") * F.col("weight")).over(among) / F.sum("weight").over(among)
+
+    share, weight = F.col("share"), F.col("weight")
+    past_total = F.when(F.col("is_past"), F.sum("actual_hits").over(same_date))
+    low, high = (F.percentile(share, quartile, weight).over(same_kind_of_hour) for quartile in (0.25, 0.75))
     # A weekday or a kind of day that the history lacks falls back on all days.
-    level = F.coalesce(F.median("total").over(same_weekday), F.median("total").over(same_hour), F.lit(0.0))
-    shape = F.coalesce(F.avg("share").over(same_kind_of_hour), F.avg("share").over(same_hour))
+    median_total = F.percentile("total", 0.5, weight)
+    level = F.coalesce(median_total.over(same_weekday), median_total.over(same_hour), F.lit(0.0))
+    shape = F.coalesce(mean_share(same_kind_of_hour), mean_share(same_hour))
     usual_share = F.coalesce(F.try_divide("shape", F.sum("shape").over(same_date)), F.lit(1 / 24))
     return (
-        _hourly_hits(entries, start, history_days, days)
+        _hourly_hits(entries, start, days)
         .withColumn("total", past_total)
+        .withColumns({"share": F.expr("actual_hits / total"), "weight": F.ceil(F.sqrt("total"))})
         .withColumn("share", F.when(share < low, low).when(share > high, high).otherwise(share))
         .withColumns({"level": level, "shape": shape})
         .where("NOT is_past")
@@ -40,19 +46,17 @@ def forecast_hours(entries: DataFrame, start: dt.date, days: int = 7, history_da
     )
 
 
-def _hourly_hits(entries: DataFrame, start: dt.date, days_before: int, days_after: int) -> DataFrame:
-    """One row for each hour of a fixed stretch of time, whatever the size of the log."""
-    origin = wall_clock(dt.datetime.combine(start, dt.time()))
-    first, end = -24 * days_before, 24 * days_after
-    moment = F.col("logged_at")
-    counts = (
-        entries.where((moment >= origin + first * HOUR) & (moment < origin + end * HOUR))
-        .groupBy(hour_start(moment).alias("hour_start"))
-        .count()
-    )
+def _hourly_hits(entries: DataFrame, start: dt.date, days: int) -> DataFrame:
+    """Twenty-four rows for each earlier date that has traffic, and for each date of the forecast."""
+    date = F.col("logged_at").cast("date").alias("date")
+    hits = entries.where(date < start + dt.timedelta(days)).select(date, F.hour("logged_at").alias("hour"))
+    coming = entries.sparkSession.range(days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))
+    by_hour = F.array(*(F.count_if(F.col("hour") == hour) for hour in range(24)))
     return (
-        entries.sparkSession.range(first, end, numPartitions=1)
-        .select((origin + F.col("id") * F.lit(HOUR)).alias("hour_start"), (F.col("id") < 0).alias("is_past"))
-        .join(counts, "hour_start", "left")
-        .selectExpr("hour_start", "is_past", "date(hour_start) AS date", "coalesce(count, 0) AS actual_hits")
+        hits.unionByName(coming, allowMissingColumns=True)
+        .groupBy("date")
+        .agg(by_hour.alias("by_hour"))
+        .select("date", F.posexplode("by_hour").alias("hour", "actual_hits"))
+        .withColumn("hour_start", midnight(F.col("date")) + F.col("hour") * F.lit(HOUR))
+        .withColumn("is_past", F.col("date") < start)
     )

@@ -68,9 +68,11 @@ VISITOR_STREAKS_SQL = f"""
     GROUP BY visitor, run"""
 
 
-def trending_urls(spark: SparkSession, data_dir: str, *, column: str = "url", n: int = 10) -> DataFrame:
+def trending_urls(
+    spark: SparkSession, data_dir: str, *, column: str = "url", n: int = 10, min_surprise: float = 0.0
+) -> DataFrame:
     """Each date's ten urls that rose most against their own week before, which a top list by hits misses."""
-    return trends.rising(stored_entries(spark, data_dir), column, n)
+    return trends.rising(stored_entries(spark, data_dir), column, n, min_surprise=min_surprise)
 
 
 TRENDING_URLS_SQL = f"""
@@ -79,7 +81,7 @@ TRENDING_URLS_SQL = f"""
         SELECT *, (SELECT sum(if(p.url = d.url, p.count, 0))::double / sum(p.count) FROM daily p
                    WHERE p.log_date BETWEEN d.log_date - 7 AND d.log_date - 1)
                   * (SELECT sum(s.count)::double FROM daily s WHERE s.log_date = d.log_date) AS expected
-        FROM daily d WHERE count >= 3)
+        FROM daily d)
     SELECT *, rank() OVER (PARTITION BY log_date ORDER BY surprise DESC)::int AS trend_rank
     FROM (SELECT *, (count - expected) / sqrt(expected + 1) AS surprise FROM measured)
-    WHERE surprise >= 3 QUALIFY trend_rank <= 10"""
+    WHERE surprise > 1e-9 QUALIFY trend_rank <= 10"""

@@ -142,6 +142,16 @@ def test_the_forecast_ignores_outages_spikes_and_the_future(spark):
     assert [row.forecast_hits for row in found] == pytest.approx([usual(row.hour_start) for row in found])
 
 
+def test_the_forecast_learns_from_old_history_but_hardly_from_a_reset_clock(spark):
+    old = [ENTRIES_HELD_OUT_FROM + (9 - 24 * days) * HOUR for days in range(36, 50)] * 25
+    reset = [ENTRIES_HELD_OUT_FROM + (3 - 24 * days) * HOUR for days in range(1000, 1021)]
+    rows = entries_frame(spark, [entry(logged_at=moment) for moment in old + reset])
+
+    found = forecast_hours(rows, ENTRIES_HELD_OUT_FROM.date()).collect()
+
+    assert [row.forecast_hits for row in found] == pytest.approx([25 * (row.hour_start.hour == 9) for row in found])
+
+
 def test_next_pages_beat_the_commonest_targets(spark, tables, entries, is_large, capsys):
     found = models.next_page_prediction(spark, tables).collect()
 
