@@ -1,15 +1,17 @@
 """The few folder operations the jobs need, on any file system that Spark can reach.
 
-Nothing here removes a path that it is given. The only folders ever removed are the scratch folders
-that this module has just made.
+Nothing here removes a path that it is given. The only files ever removed lie in folders that this
+module has named itself, at random, in the running application.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +20,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def can_open_scheme(spark: SparkSession, path: str) -> bool:
+    """Whether a file system is installed for the path's scheme; true for a path without one."""
+    try:
+        _locate(spark, path)
+    except Py4JJavaError as error:
+        if not re.search("UnsupportedFileSystemException|ClassNotFoundException", error.java_exception.toString()):
+            raise
+        return False
+    return True
+
+
 def holds_anything(spark: SparkSession, path: str) -> bool:
     """Whether the path is a file, or a folder that isn't empty."""
     system, location = _locate(spark, path)
@@ -99,6 +112,25 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+class OwnFolder:
+    """A new folder under ``parent``. Only the object that named it can remove files from it."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark = spark
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+
+    def remove_all_but(self, kept: Collection[str]) -> None:
+        """Remove whatever was written here, except for the subfolders with these names."""
+        system, location = _locate(self._spark, self.path)
+        if not kept:
+            system.delete(location, True)
+            return
+        for status in system.listStatus(location):
+            if status.getPath().getName() not in kept:
+                system.delete(status.getPath(), True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

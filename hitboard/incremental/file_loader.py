@@ -8,9 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitboard.operators.sequences import with_position
 from hitboard.sinks.landing import LineStore
 from hitboard.sinks.versioned import Change, VersionedTable
-from hitboard.sources.log_files import Location, file_names, lines_of, scan_files
+from hitboard.sources.log_files import Location, listed_files, read_lines, scan_files
+from hitboard.workspace import materialize, size_of
 
 _LEDGER_SCHEMA = "file_name string, load_run int, batch string"
 
@@ -18,9 +20,9 @@ _LEDGER_SCHEMA = "file_name string, load_run int, batch string"
 class FileLoader:
     """Keeps a ledger of files, which are known by name, beside the lines loaded from them.
 
-    Up to ``files_per_batch`` new files are first entered in the ledger as a batch, and their lines
-    are then committed under the batch's id. A batch that was entered but not committed was
-    interrupted, and the next run loads it first.
+    A run compares its listing with the ledger once and enters the new files there, in batches of
+    ``files_per_batch``. Each batch's lines are then committed under its id. A batch that was entered
+    but not committed was interrupted, and the next run loads it first.
     """
 
     def __init__(self, spark: SparkSession, folder: str, files_per_batch: int = 10_000):
@@ -39,13 +41,20 @@ class FileLoader:
 
     def staged_batches(self, location: Location, run: int) -> Iterator[Change]:
         """Parse and write one batch after another. Each must be committed before the next is asked for."""
-        files = scan_files(self.spark, location)
-        present = file_names(files)
-        while batch := self._interrupted_batch() or self._new_batch(present, run):
-            names = {row.file_name for row in self.ledger.read(batch=[batch]).collect()}
-            if missing := names - present:
-                raise FileNotFoundError(f"{len(missing)} files of {batch} are gone, among them {min(missing)}")
-            yield self.lines.stage(lines_of(files, only=names), batch)
+        interrupted = self._waiting_batches()
+        outstanding = materialize(
+            self._listing(location)
+            .join(self.ledger.read(), "file_name", "full")
+            .where(F.isnull("batch") | F.col("batch").isin(interrupted))
+        )
+        if interrupted and (gone := outstanding.where("location IS NULL").orderBy("file_name").first()):
+            raise FileNotFoundError(f"files of {gone.batch} are gone, among them {gone.file_name}")
+        if not size_of(outstanding).rows:
+            return
+        files = outstanding.where("batch IS NOT NULL").unionByName(self._enter(outstanding.where("batch IS NULL"), run))
+        for batch in self._waiting_batches():
+            locations = [row.location for row in files.where(F.col("batch") == batch).select("location").collect()]
+            yield self.lines.stage(read_lines(self.spark, locations), batch)
 
     def next_run(self) -> int:
         """The number after that of the last run that found new files."""
@@ -67,15 +76,24 @@ class FileLoader:
         )
         return files.join(stored, "file_name", "left").fillna(0, ["valid_count", "rejected_count"])
 
-    def _interrupted_batch(self) -> str | None:
-        return min(set(self.ledger.change_ids()) - set(self.lines.table.change_ids()), default=None)
+    def _waiting_batches(self) -> list[str]:
+        return sorted(self.ledger.partition_values("batch") - set(self.lines.table.change_ids()))
+
+    def _listing(self, location: Location) -> DataFrame:
+        locations: dict[str, str] = {}
+        for name, place in listed_files(scan_files(self.spark, location)):
+            if locations.setdefault(name, place) != place:
+                raise FileExistsError(f"files are known by name, but {locations[name]} and {place} share theirs")
+        columns = {"file_name": list(locations), "location": list(locations.values())}
+        return self.spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string()))))
 
-    def _new_batch(self, present: set[str], run: int) -> str | None:
-        listing = self.spark.createDataFrame(pa.table({"file_name": pa.array(sorted(present), pa.string())}))
-        new = listing.join(self.ledger.read(), "file_name", "left_anti")
+    def _enter(self, new: DataFrame, run: int) -> DataFrame:
+        """Give new files their batches, and enter them all in one change."""
         if new.isEmpty():
-            return None
-        batch = f"batch-{len(self.ledger.change_ids()):08d}"
-        next_files = new.orderBy("file_name").limit(self.files_per_batch)
-        self.ledger.append(next_files.withColumns({"load_run": F.lit(run), "batch": F.lit(batch)}), batch)
-        return batch
+            return new
+        entry = f"batch-{len(self.ledger.change_ids()):08d}"
+        batch = F.format_string(f"{entry}-%06d", F.expr(f"(position - 1) div {self.files_per_batch:d}"))
+        numbered = with_position(new, [], ["file_name"]).withColumns({"load_run": F.lit(run), "batch": batch})
+        entered = materialize(numbered.drop("position"))
+        self.ledger.append(entered, entry)
+        return entered

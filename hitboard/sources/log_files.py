@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+import re
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,20 +20,23 @@ Location = str | Sequence[str]
 ESCAPED_NAME_PREFIX = "escaped~"
 
 _TASKS_PER_CORE = 4
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
 
 
 def scan_files(spark: SparkSession, location: Location) -> DataFrame:
-    """Spark's text scan of a file, folder, pattern or URI, or of a list of them."""
-    return spark.read.text([location] if isinstance(location, str) else list(location))
+    """Spark's text scan of a file, folder, pattern or URI, or of a list of them, with all subfolders."""
+    locations = [location] if isinstance(location, str) else list(location)
+    return spark.read.text(locations, recursiveFileLookup=True)
 
 
-def file_names(scan: DataFrame) -> set[str]:
-    """The names of a scan's files, from Spark's listing, which unlike the rows includes empty files."""
-    stored = (unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles())
-    return {
-        unquote_plus(name.removeprefix(ESCAPED_NAME_PREFIX)) if name.startswith(ESCAPED_NAME_PREFIX) else name
-        for name in stored
-    }
+def listed_files(scan: DataFrame) -> Iterator[tuple[str, str]]:
+    """The name of each of a scan's files, and a location for just that file. Empty files are included."""
+    for uri in scan.inputFiles():
+        path = unquote(uri)
+        name = path.rpartition("/")[2]
+        if name.startswith(ESCAPED_NAME_PREFIX):
+            name = unquote_plus(name.removeprefix(ESCAPED_NAME_PREFIX))
+        yield name, _WILDCARD.sub(r"\\\g<0>", path)
 
 
 def read_lines(spark: SparkSession, location: Location) -> DataFrame:
@@ -44,16 +48,10 @@ def read_lines(spark: SparkSession, location: Location) -> DataFrame:
     return lines_of(scan_files(spark, location))
 
 
-def lines_of(scan: DataFrame, only: Collection[str] | None = None) -> DataFrame:
-    """``read_lines`` for files that are already listed; ``only`` names those to open."""
-    total_bytes = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    partitions = scan.rdd.getNumPartitions()
-    if only is not None:
-        scan = scan.where(_file_name().isin(*only))
-        listed, partitions = partitions, scan.rdd.getNumPartitions()
-        total_bytes = total_bytes * partitions // max(listed, 1)
-    log.info("Loading log files in %d partitions", partitions)
-    return _balanced_lines(scan, total_bytes)
+def lines_of(scan: DataFrame) -> DataFrame:
+    """``read_lines`` for files that are already listed."""
+    log.info("Loading log files in %d partitions", scan.rdd.getNumPartitions())
+    return _balanced_lines(scan, int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def stream_lines(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:

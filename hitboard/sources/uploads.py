@@ -2,7 +2,7 @@
 
 The executors write the files, through ``pyarrow.fs``. Each is written under a hidden name and then
 renamed, so that neither a reader nor a retried task meets half a file. A name that Spark would
-skip, or that would lead out of the folder, is escaped, and ``read_lines`` restores it.
+skip or wrongly unpack, or that would lead out of the folder, is escaped; ``read_lines`` restores it.
 """
 
 from __future__ import annotations
@@ -21,8 +21,13 @@ from pyspark.sql import functions as F
 from hitboard import filesystem
 from hitboard.sources.log_files import ESCAPED_NAME_PREFIX
 
-# Spark skips names that start with a dot or an underscore, and Hadoop can't open one with a colon.
-_READABLE_NAME = rf"^(?!{ESCAPED_NAME_PREFIX})[^._/:][^/:]*\z"
+# Spark skips names that start with a dot or an underscore, Hadoop can't open one with a colon, and
+# it unpacks files by many suffixes, of which only ``.gz`` means a packed log.
+_OTHER_CODECS = "bz2|deflate|gz|gzip|lz4|snappy|zst|zstd|_COPYING_"
+_READABLE_NAME = rf"^(?!{ESCAPED_NAME_PREFIX})(?![^/]*\.(?!gz\z)(?i:{_OTHER_CODECS})\z)[^._/:][^/:]*\z"
+# Hadoop's names for file systems that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_SHARED_SCHEMES = ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")
 _DOWNLOAD_TIMEOUT_SECONDS = 120
 
 
@@ -47,8 +52,16 @@ def download(spark: SparkSession, addresses: Sequence[str], folder: str) -> None
     _write_files(wanted.repartition(len(names)), folder, fetch)
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same place as ``pyarrow.fs`` names it."""
+    scheme, colon, rest = hadoop_uri.partition(":")
+    if scheme not in (*_SHARED_SCHEMES, *_ARROW_SCHEMES):
+        raise ValueError(f"log files can't be written to {hadoop_uri}: Arrow has no file system for {scheme!r}")
+    return _ARROW_SCHEMES.get(scheme, scheme) + colon + rest
+
+
 def _write_files(files: DataFrame, folder: str, fill: Callable[[Row, pa.NativeFile], object]) -> None:
-    uri = filesystem.make_folder(files.sparkSession, folder)
+    uri = arrow_uri(filesystem.make_folder(files.sparkSession, folder))
 
     def write(rows: Iterator[Row]) -> None:
         system, root = fs.FileSystem.from_uri(uri)
@@ -59,5 +72,6 @@ def _write_files(files: DataFrame, folder: str, fill: Callable[[Row, pa.NativeFi
             system.move(draft, f"{root}/{row.file_name}")
 
     name = F.col("file_name")
-    escaped = F.concat(F.lit(ESCAPED_NAME_PREFIX), F.url_encode(name))
+    escaped = F.concat(F.lit(ESCAPED_NAME_PREFIX), F.replace(F.url_encode(name), F.lit("."), F.lit("%2E")))
+    escaped = F.regexp_replace(escaped, r"%2Egz\z", ".gz")
     files.withColumn("file_name", F.when(name.rlike(_READABLE_NAME), name).otherwise(escaped)).foreachPartition(write)

@@ -27,7 +27,7 @@ def inbox(tmp_path):
     return folder
 
 
-@pytest.mark.parametrize("commit", [1, 2, 3, 4])
+@pytest.mark.parametrize("commit", [1, 2, 3], ids=["ledger", "first batch", "second batch"])
 def test_a_stopped_load_resumes_without_losing_or_repeating_lines(spark, tmp_path, inbox, commit):
     with stopping_at_commit(commit):
         FileLoader(spark, f"{tmp_path}/store", files_per_batch=2).load(str(inbox), run=1)
@@ -48,6 +48,19 @@ def test_a_file_that_vanished_from_a_stopped_batch_is_not_passed_over(spark, tmp
         loader.load(f"{inbox}/a.log", run=1)
 
 
+def test_all_new_files_enter_the_ledger_at_once_and_load_in_batches(spark, tmp_path, inbox):
+    (inbox / "web2").mkdir()
+    (inbox / "web2" / "d.log").write_text(line())
+    loader = FileLoader(spark, f"{tmp_path}/store", files_per_batch=2)
+
+    assert (len(loader.load(str(inbox), run=1)), len(loader.ledger.change_ids())) == (2, 1)
+    assert loader.lines.entries().count() == 3
+
+    (inbox / "web2" / "a.log").write_text(line())
+    with pytest.raises(FileExistsError, match="known by name"):
+        loader.load(str(inbox), run=2)
+
+
 def test_a_stopped_merge_loses_nothing_and_a_repeated_one_adds_nothing(spark, tmp_path):
     counts = DailyCounts(spark, str(tmp_path))
     counts.merge(frame(spark, [("20240301", "/a"), ("20240302", "/a"), ("20240302", "/b"), (None, "/a")], HITS), "one")

@@ -13,7 +13,7 @@ from hitboard.plans.ingest import SECOND_LOAD_FROM, load_new_files_with_restart,
 from hitboard.plans.reports import daily_top_report_from_files
 from hitboard.plans.streams import stream_land_log_files
 from hitboard.sources.log_files import read_lines
-from hitboard.sources.uploads import download, write_uploads
+from hitboard.sources.uploads import arrow_uri, download, write_uploads
 from tests import brute_force
 from tests.support import assert_rows, frame, rows_of, table_rows
 
@@ -79,6 +79,7 @@ def test_many_packed_files_of_one_size_are_not_shuffled(spark, tmp_path, set_lim
 
 def test_an_upload_cannot_leave_its_folder_and_keeps_its_name(spark, tmp_path):
     names = ["../up.log", "_hidden.log", "a:b +c.log", "escaped~x.log", "100%.log"]
+    names += [f"plain.{suffix}" for suffix in ("bz2", "deflate", "gzip", "zst", "GZ", "lz4", "snappy", "_COPYING_")]
     uploads = frame(spark, [(name, name.encode()) for name in names], "file_name string, content binary")
 
     write_uploads(uploads, f"{tmp_path}/in box")
@@ -87,6 +88,12 @@ def test_an_upload_cannot_leave_its_folder_and_keeps_its_name(spark, tmp_path):
     assert_rows(read_lines(spark, f"{tmp_path}/in box"), zip(names, names))
 
 
+def test_a_hadoop_scheme_is_translated_or_refused():
+    assert (arrow_uri("s3a://bucket/in"), arrow_uri("file:/in")) == ("s3://bucket/in", "file:/in")
+    with pytest.raises(ValueError, match="no file system for 'wasb'"):
+        arrow_uri("wasb://store/in")
+
+
 def test_downloads_arrive_under_their_own_names(spark, tmp_path):
     source = tmp_path / "july log.gz"
     source.write_bytes(gzip.compress(b"fetched\n"))
