@@ -8,7 +8,8 @@ small manifest that lists the current partition folders has been renamed into pl
     <table>/_manifests/00000007.json
 
 Changes carry an id, and one that the manifest already lists is skipped. A table has one writer at
-a time. Nothing is ever deleted; ``unused_paths`` tells a retention job what may go.
+a time. Nothing that an earlier run wrote is ever deleted; ``unused_paths`` tells a retention job
+what may go.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql.types import StructType
 from hitboard import filesystem
 
 _COMPACTION = "compaction-"
+_WRITE = "write=w"
 
 
 @dataclass(frozen=True)
@@ -48,17 +50,25 @@ class _Manifest:
 class VersionedTable:
     """``partition_by`` names text columns of ``schema`` with few values, such as a day or a bucket.
 
-    The ids of all changes are remembered, or only of the ``remembered`` latest ones.
+    The ids of all changes are remembered, or only of the ``remembered`` latest ones. A table of
+    partial results can give a way to ``condense`` them, which compaction then applies.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str], remembered: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str],
+        remembered: int | None = None,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
         self.remembered = remembered
+        self.condense = condense
         self._last_read = _Manifest(0, [], [])
 
     def change_ids(self) -> list[str]:
@@ -113,11 +123,12 @@ class VersionedTable:
         writes = [write for write in manifest.writes if not (only_new and write.change_id.startswith(_COMPACTION))]
         pieces = Counter(name for write in writes for name in write.partitions)
         if scattered := {f"{write.folder}/{name}" for write in writes for name in write.partitions if pieces[name] > 1}:
-            self._replace(scattered, self._scan(scattered), f"{_COMPACTION}{manifest.version}")
+            rows = self._scan(scattered)
+            self._replace(scattered, self.condense(rows) if self.condense else rows, f"{_COMPACTION}{manifest.version}")
 
     def stage(self, rows: DataFrame, change_id: str) -> Change:
         """Write the files of a change. Readers don't see them before ``commit``."""
-        folder = f"write=w{uuid.uuid4().hex}"
+        folder = self._new_folder()
         # Rebalancing splits a dominant partition over many tasks and gives a small one a single file.
         balanced = rows.to(self.schema).hint("rebalance", *self.partition_by)
         balanced.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
@@ -149,10 +160,13 @@ class VersionedTable:
             if folder in current:
                 replaced = set(self._partitions_on_disk(folder)).difference(current[folder])
                 unused += (f"{folder}/{name}" for name in sorted(replaced))
-            elif folder.startswith("write="):
+            elif folder.startswith(_WRITE):
                 unused.append(folder)
         return [f"{self.path}/{name}" for name in unused]
 
+    def _new_folder(self) -> str:
+        return f"{_WRITE}{uuid.uuid4().hex}"
+
     def _replace(self, folders: Collection[str], rows: DataFrame, change_id: str) -> None:
         version = self._manifest().version
         change = self.stage(rows, change_id)
@@ -198,6 +212,25 @@ class VersionedTable:
         return f"{self.path}/_manifests/{version:08d}.json"
 
 
+class PurgeableTable(VersionedTable):
+    """A table with one partition column that can remove the files which this very object wrote and replaced."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str):
+        super().__init__(spark, path, schema, [partition_by])
+        self._own_folders: list[filesystem.OwnFolder] = []
+
+    def purge(self) -> list[str]:
+        """Remove its own unused files, and return the unused folders that other runs have left."""
+        current = {write.folder: write.partitions for write in self._manifest().writes}
+        for folder in self._own_folders:
+            folder.remove_all_but(current.get(folder.name, ()))
+        return [path for path in self.unused_paths() if path.startswith(f"{self.path}/{_WRITE}")]
+
+    def _new_folder(self) -> str:
+        self._own_folders.append(filesystem.OwnFolder(self.spark, self.path, _WRITE))
+        return self._own_folders[-1].name
+
+
 def _values(partition: str) -> dict[str, str | None]:
     """The column values that Spark spelled as ``kind=entries/day=20240301``."""
     pairs = (level.split("=", 1) for level in partition.split("/"))

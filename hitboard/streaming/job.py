@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -32,9 +33,12 @@ class StreamJob(ABC):
         self.folder = folder
         self.tables: list[VersionedTable] = []
 
-    def table(self, name: str, schema: str, partition_by: str) -> VersionedTable:
+    def table(
+        self, name: str, schema: str, partition_by: str, condense: Callable[[DataFrame], DataFrame] | None = None
+    ) -> VersionedTable:
         """Declare one of the job's tables."""
-        table = VersionedTable(self.spark, f"{self.folder}/{name}", schema, [partition_by], REMEMBERED_BATCHES)
+        path = f"{self.folder}/{name}"
+        table = VersionedTable(self.spark, path, schema, [partition_by], REMEMBERED_BATCHES, condense)
         self.tables.append(table)
         return table
 

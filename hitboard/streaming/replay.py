@@ -1,11 +1,15 @@
 """Feeding stored history to a streaming job, to fill its tables before it goes live.
 
-The history is delivered in order, in a few parts of about equal size, to a watched folder. The job
-is started anew from its checkpoint for each part, and a replay that broke off goes on where it was.
+The history is delivered in order to a watched folder, in parts of bounded size and at least three.
+The job is started anew from its checkpoint for each part, and a replay that broke off goes on where
+it was. The parts bound the batches, rather than a limit on the source, because Spark would take a
+part's files in any order, and a job that closes days needs them in the order of time.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +21,8 @@ from hitboard.sources.uploads import write_uploads
 from hitboard.streaming.job import StreamJob
 
 DELIVERIES = 3
+ROWS_PER_DELIVERY = 200_000_000
+FILE_BYTES_PER_BATCH = 32 * 2**30
 
 
 def arrival_order() -> Column:
@@ -24,10 +30,11 @@ def arrival_order() -> Column:
     return slot_number(F.col("received_at"), MICROSECOND)
 
 
-def replay_rows(job: StreamJob, rows: DataFrame, order: Column, deliveries: int = DELIVERIES) -> None:
+def replay_rows(job: StreamJob, rows: DataFrame, order: Column, rows_per_delivery: int = ROWS_PER_DELIVERY) -> None:
     """Stream a table's rows to a job in ascending ``order``, a number that is never null."""
     spark, outbox, inbox = job.spark, f"{job.folder}/outbox", f"{job.folder}/inbox"
     if not filesystem.exists(spark, outbox):
+        deliveries = max(DELIVERIES, math.ceil(rows.count() / rows_per_delivery))
         with replacing(spark, outbox) as draft:
             rows.withColumn("delivery", _delivery(rows, order, deliveries)).write.partitionBy("delivery").parquet(draft)
     filesystem.make_folder(spark, inbox)
@@ -45,10 +52,18 @@ def replay_uploads(job: StreamJob, uploads: DataFrame, deliveries: int = DELIVER
     delivery = _delivery(uploads, arrival_order(), deliveries)
     for number in range(deliveries):
         write_uploads(uploads.where(delivery == number), inbox)
-        job.catch_up(stream_lines(job.spark, inbox))
+        job.catch_up(stream_lines(job.spark, inbox, FILE_BYTES_PER_BATCH))
 
 
 def _delivery(rows: DataFrame, order: Column, deliveries: int) -> Column:
     """The number, from 0, of the part that a row belongs to."""
-    starts = rows.agg(F.percentile_approx(order, [part / deliveries for part in range(deliveries)], 100)).first()[0]
-    return sum(((order > cut).cast("int") for cut in (starts or [])[1:]), F.lit(0))
+    shares = [part / deliveries for part in range(deliveries)]
+    cuts = rows.agg(F.percentile_approx(order, shares, 30 * deliveries)).first()[0] or [None]
+
+    def among(first: int, end: int) -> Column:
+        if end - first == 1:
+            return F.lit(first)
+        middle = (first + end) // 2
+        return F.when(order > cuts[middle], among(middle, end)).otherwise(among(first, middle))
+
+    return among(0, len(cuts))

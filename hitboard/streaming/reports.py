@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from hitboard.analytics.report import DEFAULT_N, REPORT_COLUMNS, REPORT_SCHEMA
 from hitboard.functions.clock import day_key, midnight
+from hitboard.operators.joins import broadcast_if_small
 from hitboard.operators.pairing import pair_sides
 from hitboard.operators.parsing import parse_entries
-from hitboard.operators.ranking import add_counts, top_ranked
+from hitboard.operators.ranking import COUNT, DAY, ITEM, SIDE, add_counts, top_ranked
 from hitboard.report_job import split_tallies, tally_lines
 from hitboard.streaming.job import StreamJob
 from hitboard.workspace import materialize, use_all_cores
@@ -20,22 +21,27 @@ from hitboard.workspace import materialize, use_all_cores
 class LiveReport(StreamJob):
     """Keeps the paired daily report current on a stream of ``line_id`` and ``value``.
 
-    Each batch is merged into the stored counts, and the days it touches are ranked anew.
+    A batch appends its own counts, which are summed when the table is compacted. Counts only grow, so
+    a day's new leaders are among its earlier ones and the batch's items, and only those are ranked.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n: int = DEFAULT_N):
         super().__init__(spark, folder)
         self.n = n
         self.rejects = self.table("rejects", "line_id bigint, value string, reason string, copies bigint", "reason")
-        self.counts = self.table("counts", "day string, side string, item string, count bigint", "day")
+        self.counts = self.table("counts", "day string, side string, item string, count bigint", "day", add_counts)
         self.report = self.table("report", REPORT_SCHEMA, "day")
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         counts, rejects = split_tallies(tally_lines(use_all_cores(batch.select("line_id", "value"))))
         self.rejects.append(rejects, batch_id)
-        self.counts.merge(counts, batch_id, add_counts)
+        self.counts.append(counts, batch_id)
         days = self.counts.partition_values("day", batch_id)
-        leaders = materialize(top_ranked(self.counts.read(day=days), ["day", "side"], self.n))
+        if days & self.report.partition_values("day"):
+            earlier = self.report.read(day=days).unpivot(DAY, list(REPORT_COLUMNS), SIDE, ITEM)
+            contenders = broadcast_if_small(materialize(earlier.unionByName(counts.drop(COUNT))))
+            counts = add_counts(self.counts.read(day=days).join(contenders, [DAY, SIDE, ITEM], "left_semi"))
+        leaders = materialize(top_ranked(counts, [DAY, SIDE], self.n))
         self.report.overwrite(pair_sides(leaders, *REPORT_COLUMNS), batch_id, day=days)
 
     def result(self) -> DataFrame:

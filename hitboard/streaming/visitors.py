@@ -24,12 +24,13 @@ class UniqueLineCounts(StreamJob):
 
     A resent row repeats its original in all columns. The ids seen are therefore stored by date of
     first arrival, and a batch is checked only against the dates it holds, however old they are.
+    It appends its own counts, which are summed when they are read or compacted.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.seen = self.table("seen", "line_id bigint, received_on string", "received_on")
-        self.counts = self.table("counts", "day string, visitor string, count bigint", "day")
+        self.counts = self.table("counts", "day string, visitor string, count bigint", "day", add_counts)
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         lines = batch.select("line_id", day_key(F.col("received_at")).alias("received_on"), "value")
@@ -41,11 +42,11 @@ class UniqueLineCounts(StreamJob):
             .join(self.seen.read(received_on=dates), "line_id", "left_anti")
         )
         # The ids go last: until they are committed, a repeated batch finds the same lines new.
-        self.counts.merge(count_within(new, "visitor"), batch_id, add_counts)
+        self.counts.append(count_within(new, "visitor"), batch_id)
         self.seen.append(new, batch_id)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return add_counts(self.counts.read())
 
 
 class LiveSessions(StreamJob):

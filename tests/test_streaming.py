@@ -89,6 +89,24 @@ def test_a_resent_line_counts_once_and_equal_text_each_time(spark, tmp_path):
     assert_rows(job.result(), [(DAY, "ann", 2)])
 
 
+@pytest.mark.parametrize(("kind", "own_counts"), [(LiveReport, 2), (UniqueLineCounts, 1)])
+def test_a_small_batch_writes_only_its_own_counts_until_they_are_compacted(spark, tmp_path, kind, own_counts):
+    job = kind(spark, str(tmp_path))
+    feed = Feed(job, LINES)
+    # The last visitor and url rank eleventh, and one more line ties them with the first ten.
+    texts = [line(f"host{number}", f"/{number}") for number in [*range(10), *range(200)]]
+    feed.send([(number, NOON, text) for number, text in enumerate(texts)])
+    stored = job.counts.read().count()
+
+    feed.send([(999, NOON, texts[-1])])
+
+    assert job.counts.added_by(["batch-1"]).count() == own_counts
+    job.counts.compact()
+    assert job.counts.read().count() == stored
+    if kind is LiveReport:
+        assert_rows(job.result(), brute_force.report([*texts, texts[-1]], 10))
+
+
 def test_a_day_is_published_once_at_its_close(spark, tmp_path):
     job = DayClose(spark, str(tmp_path), n=1)
     feed = Feed(job, LINES)
@@ -219,3 +237,12 @@ def test_a_replay_that_broke_off_goes_on_where_it_was(spark, tmp_path):
 
     assert job.sessions.change_ids() == ["batch-0", "batch-1", "batch-2"]
     assert_rows(job.result(), [("ann", NOON, after(minutes=29), 30)])
+
+
+def test_a_long_history_is_replayed_in_bounded_parts(spark, tmp_path):
+    job = FileLanding(spark, str(tmp_path))
+
+    replay_rows(job, spark.range(50).selectExpr("string(id) AS file_name", "'' AS value"), F.expr("int(file_name)"), 10)
+
+    table = job.lines.table
+    assert [table.added_by([batch]).count() for batch in table.change_ids()] == [10] * 5
