@@ -44,12 +44,13 @@ def ordered_top_lists(entries: DataFrame, orders: DataFrame) -> DataFrame:
     counts = (
         lookup(tallies, lists, ["ranked_column"])
         .where(((F.size("keep_statuses") == 0) | _status_in("keep_statuses")) & ~_status_in("drop_statuses"))
-        .groupBy("list_id", "day", "item")
+        .groupBy("list_id", "depth", "day", "item")
         .agg(F.sum("count").alias("count"))
     )
     subscribers = usable.join(lists, list(_DEFINITION)).select("list_id", "report_id", "top_n")
     return (
         top_ranked(counts, ["list_id", "day"], deepest or 0)
+        .where("daily_rank <= depth")
         .join(subscribers, "list_id")
         .where("daily_rank <= top_n")
         .select("report_id", "day", "item", "count", "daily_rank")

@@ -4,15 +4,24 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitboard.functions.clock import HOUR, MICROSECOND, MINUTE, each_date, midnight, minute_of_day, slot_number
 from hitboard.functions.traffic import is_page_view, known
 from hitboard.operators.joins import lookup
 from hitboard.operators.ranking import top_ranked, with_rank
-from hitboard.operators.sessions import MAX_PAUSE, join_spans, number_sessions, session_slot, slot_spans
+from hitboard.operators.sessions import (
+    MAX_PAUSE,
+    join_spans,
+    joined_measures,
+    number_sessions,
+    session_slot,
+    slot_spans,
+    span_measures,
+)
 from hitboard.workspace import materialize
 
 _SPANS_PER_BURST_SLOT = 10
@@ -20,29 +29,17 @@ _SPANS_PER_BURST_SLOT = 10
 
 def sessions(entries: DataFrame, max_pause: dt.timedelta = MAX_PAUSE) -> DataFrame:
     """One row per session, with its ends, hits, distinct urls and first and last url."""
-    requests = entries.where(known("visitor", "logged_at"))
-    spans = materialize(_numbered_spans(requests, max_pause))
-    slots = spans.select("visitor", "slot", "session_number")
-    urls = (
-        lookup(requests.select("visitor", session_slot(max_pause), "url", "entry_id"), slots, ["visitor", "slot"])
-        .groupBy("visitor", "session_number")
-        .agg(F.count_distinct("url").alias("urls"))
-    )
-    return (
-        join_spans(spans, *_end_urls())
-        .join(urls, ["visitor", "session_number"])
-        .select("visitor", "session_number", "session_start", "session_end", "hits", "urls", "first_url", "last_url")
-    )
+    return _sessions_of(_touches(entries.where(known("visitor", "logged_at")), max_pause), max_pause)
 
 
 def landings_and_exits(entries: DataFrame, max_pause: dt.timedelta = MAX_PAUSE) -> DataFrame:
     """Per page: its views and the visits it begins, ends or makes up alone, ranked by landings."""
-    views = entries.where(is_page_view())
-    ends = join_spans(_numbered_spans(views, max_pause), *_end_urls()).selectExpr(
+    touches = _touches(entries.where(is_page_view()), max_pause)
+    ends = _sessions_of(touches, max_pause).selectExpr(
         "stack(2, first_url, 1, 0, int(hits = 1), last_url, 0, 1, 0) AS (url, landings, exits, bounces)"
     )
     pages = (
-        ends.unionByName(views.select("url", F.lit(1).alias("views")), allowMissingColumns=True)
+        ends.unionByName(touches.selectExpr("url", "hits AS views"), allowMissingColumns=True)
         .groupBy("url")
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("views", "landings", "exits", "bounces")))
         .withColumn("bounce_rate", F.try_divide("bounces", "landings"))
@@ -147,11 +144,30 @@ def funnel(entries: DataFrame, steps: Sequence[str], max_pause: dt.timedelta = M
     )
 
 
-def _numbered_spans(requests: DataFrame, max_pause: dt.timedelta) -> DataFrame:
-    request = F.struct("logged_at", "entry_id", "url")
-    spans = slot_spans(requests, F.min(request).alias("first"), F.max(request).alias("last"), max_pause=max_pause)
-    return number_sessions(spans, max_pause)
+def _touches(requests: DataFrame, max_pause: dt.timedelta) -> DataFrame:
+    """The one pass over the log: a stored row per ``visitor``, ``slot`` and ``url``.
+
+    A request's time and id are joined into one number. Unlike a struct, that fits a hash
+    aggregate's buffer, so the requests are never sorted.
+    """
+    tick = slot_number(F.col("logged_at"), MICROSECOND).cast("decimal(18)")
+    return materialize(
+        requests.withColumn("turn", tick * Decimal(2**64) + F.col("entry_id"))
+        .groupBy("visitor", session_slot(max_pause), "url")
+        .agg(*span_measures(), F.min("turn").alias("first_turn"), F.max("turn").alias("last_turn"))
+    )
 
 
-def _end_urls() -> tuple[Column, Column]:
-    return F.min("first")["url"].alias("first_url"), F.max("last")["url"].alias("last_url")
+def _sessions_of(touches: DataFrame, max_pause: dt.timedelta) -> DataFrame:
+    spans = number_sessions(touches.groupBy("visitor", "slot").agg(*joined_measures()), max_pause)
+    by_url = (
+        lookup(touches, materialize(spans.select("visitor", "slot", "session_number")), ["visitor", "slot"])
+        .groupBy("visitor", "session_number", "url")
+        .agg(*joined_measures(), F.min("first_turn").alias("first_turn"), F.max("last_turn").alias("last_turn"))
+    )
+    return join_spans(
+        by_url,
+        F.count("url").alias("urls"),
+        F.min_by("url", "first_turn").alias("first_url"),
+        F.max_by("url", "last_turn").alias("last_url"),
+    )

@@ -5,7 +5,7 @@ site. The work is therefore done in three steps:
 
 1. Pairs are counted in small baskets only, which costs a bounded amount per row. That gives each
    item a ``bar``: the count that a partner must reach to get on its list.
-2. The pairs that can still reach the bar are looked up in the large baskets.
+2. For the pairs that can still reach the bar, the bitmaps of their large baskets are intersected.
 3. A partner met only in large baskets shares at most as many as the item has. Such partners are
    sought just for the items that have enough large baskets to reach their bar.
 """
@@ -23,6 +23,8 @@ from hitboard.operators.ranking import top_ranked
 from hitboard.workspace import materialize
 
 _PAIR = ("item", "partner")
+# The 64-bit words in one block of a bitmap of large baskets.
+_BLOCK_WORDS = 8
 
 
 def top_partners(rows: DataFrame, basket: Sequence[str], item: str, n: int, min_shared: int = 2) -> DataFrame:
@@ -34,7 +36,7 @@ def top_partners(rows: DataFrame, basket: Sequence[str], item: str, n: int, min_
         raise ValueError("min_shared must be at least 2, or all pairs of the largest basket would tie")
 
     members = materialize(rows.select(*basket, F.col(item).alias("item")).distinct())
-    members = lookup(members, _large_baskets(members, basket), basket, "left")
+    members = materialize(lookup(members, _large_baskets(members, basket), basket, "left"))
     in_large = members.where("large_id IS NOT NULL").select("large_id", "item")
     items = materialize(
         members.groupBy("item").agg(
@@ -85,16 +87,28 @@ def _add_large_baskets(near: DataFrame, bars: DataFrame, in_large: DataFrame) ->
     partner_bars = bars.selectExpr("item AS partner", "large AS partner_large")
     measured = lookup(lookup(near, bars, ["item"]), partner_bars, ["partner"])
     hopeful = materialize(measured.where("shared + least(large, partner_large) >= bar"))
-    # Walk through the large baskets of the one that has fewer, and ask for the other in each.
+    # Walk through the blocks of the one that has fewer large baskets, and ask for the other's in each.
     questions = hopeful.where("least(large, partner_large) > 0").selectExpr(
         *_PAIR, "if(large <= partner_large, item, partner) AS member"
     )
-    members = in_large.withColumnRenamed("item", "member")
-    asked = tiled_join(questions, members, ["member"]).withColumn("member", F.expr("if(member = item, partner, item)"))
-    found = lookup(asked, members, ["large_id", "member"], "left_semi").select(*_PAIR, F.lit(1).alias("shared"))
+    blocks = materialize(_bitmap_blocks(in_large))
+    other = F.expr("if(member = item, partner, item)")
+    asked = tiled_join(questions, blocks.withColumnRenamed("bits", "own"), ["member"]).withColumn("member", other)
+    in_both = " + ".join(f"bit_count(own[{word}] & bits[{word}])" for word in range(_BLOCK_WORDS))
+    found = lookup(asked, blocks, ["member", "block"]).selectExpr(*_PAIR, f"{in_both} AS shared")
     return hopeful.select(*_PAIR, "shared").unionByName(found).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
 
 
+def _bitmap_blocks(in_large: DataFrame) -> DataFrame:
+    """The ``bits`` of each ``member``'s large baskets, for every ``block`` of ids in which it has any."""
+    words = (
+        F.expr(f"bit_or(if(large_id div 64 % {_BLOCK_WORDS} = {word}, shiftleft(1L, int(large_id % 64)), 0))")
+        for word in range(_BLOCK_WORDS)
+    )
+    block = F.expr(f"large_id div {64 * _BLOCK_WORDS} AS block")
+    return in_large.groupBy(F.col("item").alias("member"), block).agg(F.array(*words).alias("bits"))
+
+
 def _pairs_in_large_baskets(bars: DataFrame, in_large: DataFrame) -> DataFrame:
     """The pairs that reach their item's bar in large baskets alone.
 

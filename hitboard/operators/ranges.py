@@ -16,8 +16,8 @@ def best_range(points: DataFrame, position: str, ranges: DataFrame, bits: int) -
     lie in 0 to 2**bits - 1. A point outside all ranges gets null.
 
     Every range is cut into aligned cells whose sizes are powers of two, as an address range is cut
-    into CIDR prefixes, and each cell keeps its best range. A point then probes one cell per size,
-    however deeply the ranges nest.
+    into CIDR prefixes, and each cell keeps its best range. A point then probes one cell per size
+    that occurs, however deeply the ranges nest.
     """
     levels = F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("_level")
     inside = (
@@ -33,14 +33,17 @@ def best_range(points: DataFrame, position: str, ranges: DataFrame, bits: int) -
     )
     # All other cells of a level have their sibling inside the range too, so the level above covers them.
     unpaired = F.expr("array_compact(array(if(first % 2 = 1, first, NULL), if(last % 2 = 0, last, NULL)))")
-    cells = (
+    cells = materialize(
         inside.select("_level", F.explode(unpaired).alias("_cell"), "choice")
         .groupBy("_level", "_cell")
         .agg(F.min("choice").alias("choice"))
     )
-    probes = points.select("*", levels).withColumn("_cell", F.call_function("shiftright", position, "_level"))
+    # Level 0 is always probed, which keeps a point that lies in no range.
+    used = sorted({0, *cells.agg(F.collect_set("_level")).first()[0]})
+    probes = points.select("*", F.explode(F.lit(used)).alias("_level"))
+    probes = probes.withColumn("_cell", F.call_function("shiftright", position, "_level"))
     return (
-        lookup(probes, materialize(cells), ["_level", "_cell"], "left")
+        lookup(probes, cells, ["_level", "_cell"], "left")
         .where(F.col("choice").isNotNull() | (F.col("_level") == 0))
         .groupBy(*points.columns)
         .agg(F.min("choice").alias("choice"))

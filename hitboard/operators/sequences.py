@@ -20,7 +20,7 @@ from hitboard.workspace import materialize
 
 def with_previous(rows: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``previous``, a struct of the group's preceding row; null on its first row."""
-    blocks = materialize(_in_blocks(rows, [*within, *order]))
+    blocks = materialize(in_blocks(rows, [*within, *order]))
     carried = [*order, *(column for column in rows.columns if column not in (*within, *order))]
     # Every range bound is an actual row, which leaves no empty block between two filled ones.
     borrowed = (
@@ -39,7 +39,7 @@ def with_previous(rows: DataFrame, within: Sequence[str], order: Sequence[str])
 
 def with_position(rows: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``position``, the row's number in its group, from 1."""
-    in_order = _in_blocks(rows, [*within, *order]).sortWithinPartitions(*within, *order)
+    in_order = in_blocks(rows, [*within, *order]).sortWithinPartitions(*within, *order)
     # These ids are consecutive within a block, so each group needs only a shift per block.
     blocks = materialize(in_order.withColumn("position", F.monotonically_increasing_id()))
     rows_so_far = F.sum("size").over(Window.partitionBy(*within).orderBy("_block"))
@@ -55,5 +55,6 @@ def with_position(rows: DataFrame, within: Sequence[str], order: Sequence[str])
     )
 
 
-def _in_blocks(rows: DataFrame, sort_key: Sequence[str]) -> DataFrame:
+def in_blocks(rows: DataFrame, sort_key: Sequence[str]) -> DataFrame:
+    """Add ``_block``, which counts from 0 along the order without a gap. Store the result before using it twice."""
     return rows.repartitionByRange(*sort_key).withColumn("_block", F.spark_partition_id())

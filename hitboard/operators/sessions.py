@@ -22,14 +22,20 @@ def session_slot(max_pause: dt.timedelta = MAX_PAUSE) -> Column:
     return slot_number(F.col("logged_at"), max_pause).alias("slot")
 
 
-def slot_spans(entries: DataFrame, *measures: Column, max_pause: dt.timedelta = MAX_PAUSE) -> DataFrame:
-    """Per ``visitor`` and ``slot``: ``session_start``, ``session_end``, ``hits`` and the measures."""
-    return entries.groupBy("visitor", session_slot(max_pause)).agg(
-        F.min("logged_at").alias("session_start"),
-        F.max("logged_at").alias("session_end"),
-        F.count("*").alias("hits"),
-        *measures,
-    )
+def span_measures() -> list[Column]:
+    """``session_start``, ``session_end`` and ``hits`` of a group of entries."""
+    return [F.expr("min(logged_at) AS session_start"), F.expr("max(logged_at) AS session_end"), F.expr("count(*) hits")]
+
+
+def joined_measures() -> list[Column]:
+    """The same three for a group of spans."""
+    measures = {"session_start": F.min, "session_end": F.max, "hits": F.sum}
+    return [measure(name).alias(name) for name, measure in measures.items()]
+
+
+def slot_spans(entries: DataFrame, max_pause: dt.timedelta = MAX_PAUSE) -> DataFrame:
+    """One span per ``visitor`` and ``slot``."""
+    return entries.groupBy("visitor", session_slot(max_pause)).agg(*span_measures())
 
 
 def number_sessions(spans: DataFrame, max_pause: dt.timedelta = MAX_PAUSE) -> DataFrame:
@@ -46,9 +52,4 @@ def number_sessions(spans: DataFrame, max_pause: dt.timedelta = MAX_PAUSE) -> Da
 
 def join_spans(numbered: DataFrame, *measures: Column) -> DataFrame:
     """One row per ``visitor`` and ``session_number``, with the measures taken over its spans."""
-    return numbered.groupBy("visitor", "session_number").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("hits").alias("hits"),
-        *measures,
-    )
+    return numbered.groupBy("visitor", "session_number").agg(*joined_measures(), *measures)

@@ -45,6 +45,18 @@ def entries_frame(spark, entries):
     return frame(spark, rows, ddl)
 
 
+def counting_rows(rows):
+    """The same rows, and an accumulator that counts every time that one of them is computed."""
+    computed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), computed
+
+
 def table_rows(folder, name):
     """A table as a list of dictionaries."""
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()

@@ -71,7 +71,9 @@ def test_shortest_paths_have_no_depth_limit(spark):
     assert_rows(paths, [(node, *path) for node, path in breadth_first(edges, 0).items()])
 
 
-def test_components_of_a_long_chain_a_star_and_loners(spark, set_limit):
+@pytest.mark.parametrize("small_graph", [0, 5000])
+def test_components_of_a_long_chain_a_star_and_loners(spark, set_limit, small_graph):
+    set_limit(tuning.SMALL_GRAPH_EDGES, small_graph)
     set_limit(tuning.TASK_ROWS, 100)
     chain = random.Random(8).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1800)), (2000, 2000), (3000, 3001)]

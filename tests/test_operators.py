@@ -16,7 +16,7 @@ from hitboard.operators.ranges import best_range
 from hitboard.operators.sequences import with_position, with_previous
 from tests import brute_force
 from tests.made_up import NOON
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, counting_rows, frame, plan_of
 
 
 def largest_partition(rows):
@@ -55,6 +55,16 @@ def test_lookup_spreads_even_identical_rows(spark, set_limit, many_partitions):
     assert largest_partition(joined) < 8_000
 
 
+def test_lookup_computes_costly_rows_once(spark, set_limit):
+    set_limit(tuning.BROADCAST_BYTES, 0)
+    numbers, computed = counting_rows(spark.range(100))
+
+    joined = lookup(numbers.groupBy(F.expr("id % 2 AS key")).count(), frame(spark, [(0,)], "key bigint"), ["key"])
+
+    assert_rows(joined, [(0, 50)])
+    assert computed.value == 100
+
+
 @pytest.mark.parametrize("outer", [False, True])
 def test_tiled_join_equals_a_plain_join_and_spreads_a_large_key(spark, set_limit, outer):
     set_limit(tuning.STRIPE_ROWS, 10)
