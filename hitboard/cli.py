@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from hitboard.incremental.file_loader import FileLoader
 from hitboard.plans.catalog import all_plans, parameters_of, purpose_of, read_parameters
 from hitboard.report_job import deliver_report, run_report
-from hitboard.settings import ReportSettings, SettingsError
+from hitboard.settings import ReportSettings, SettingsError, find_settings
 from hitboard.sinks.console import print_rows
 from hitboard.sinks.replacing import replacing
 from hitboard.sinks.report_files import FORMATS
@@ -58,7 +58,7 @@ def _report(options: argparse.Namespace) -> None:
     if options.settings:
         settings = ReportSettings.from_file(options.settings, **given)
     else:
-        settings = ReportSettings.from_mapping(given)
+        settings, _ = find_settings(**given)
     with _session(options) as spark:
         deliver_report(run_report(spark, settings), settings)
 
@@ -125,8 +125,8 @@ def _parser() -> argparse.ArgumentParser:
 
     report = add("report", _report)
     report.add_argument("location", nargs="*", help=_LOCATION_HELP)
-    report.add_argument("--settings", metavar="FILE", help="a TOML file with any of the job's settings")
-    report.add_argument("-n", type=int, help="the last rank to report (default: 10)")
+    report.add_argument("--settings", metavar="FILE", help="a TOML file (default: conf/report.toml, if it exists)")
+    report.add_argument("-n", type=int, help="the last rank (default: 5, or 10 under a settings file without n)")
     report.add_argument("--keep-statuses", type=int, nargs="+", metavar="CODE", help="count only these statuses")
     report.add_argument("--drop-statuses", type=int, nargs="+", metavar="CODE", help="leave these statuses out")
     report.add_argument("--output", metavar="PATH", help="write the report here instead of printing it")

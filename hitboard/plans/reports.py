@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import tempfile
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitboard.analytics import report, top_lists
 from hitboard.functions.clock import day_key
 from hitboard.functions.traffic import NOT_FOUND
+from hitboard.incremental.report_runs import ReportRuns
 from hitboard.operators.pairing import align_by_rank
 from hitboard.operators.parsing import parse_entries
 from hitboard.operators.ranking import rank_within, top_n_within
 from hitboard.plans import sql
 from hitboard.plans.inputs import raw_lines, stored_entries, uploaded_files
-from hitboard.report_job import preview_entries, report_from_lines, run_report
-from hitboard.settings import ReportSettings
+from hitboard.report_job import preview_entries, record_rejects, report_and_rejects, report_from_lines, run_report
+from hitboard.settings import OWN_SETTINGS, ReportSettings
 from hitboard.sinks.console import print_notice
 from hitboard.sinks.report_files import read_report, write_report
 from hitboard.sources.tables import read_table
@@ -38,6 +42,20 @@ def daily_top_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame
     return run_report(spark, ReportSettings.from_mapping({"location": uploaded_files(spark, data_dir)}))
 
 
+def unattended_report_runs(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Run the report unattended under no settings file, one with a depth and one without, and give the record."""
+    runs = ReportRuns(spark, folder or new_folder(spark, "report-runs"), uploaded_files(spark, data_dir))
+    for content in (None, "n = 3\n", "# No depth is given here.\n"):
+        # A working folder is read only by the process that starts the job.
+        with tempfile.TemporaryDirectory() as working_folder:
+            settings_file = Path(working_folder, OWN_SETTINGS)
+            settings_file.parent.mkdir()
+            if content:
+                settings_file.write_text(content)
+            runs.run(working_folder)
+    return runs.record()
+
+
 def daily_top_report_sql(
     spark: SparkSession,
     data_dir: str,
@@ -46,8 +64,8 @@ def daily_top_report_sql(
     columns: tuple[str, str] = ("url", "visitor"),
     n: int = 10,
 ) -> DataFrame:
-    """The top-ten report of the stored entries, answered with SQL over a named view."""
-    report.register_paired_view(stored_entries(spark, data_dir), view, columns, max_rank=n)
+    """The top-ten report of the stored entries, answered with SQL over a view of the complete rankings."""
+    report.register_paired_view(stored_entries(spark, data_dir), view, columns)
     return report.report_from_view(spark, view, n, columns)
 
 
@@ -162,6 +180,7 @@ EVENT_TOP_FIVE_SQL = f"""
 
 def _publish(spark: SparkSession, data_dir: str, folder: str | None, n: int, file_format: str) -> DataFrame:
     folder = folder or new_folder(spark, "report")
-    rows = report_from_lines(raw_lines(spark, data_dir).select("line_id", "value"), n, f"{folder}/rejects")
+    rows, rejects = report_and_rejects(raw_lines(spark, data_dir).select("line_id", "value"), n)
+    record_rejects(rejects, f"{folder}/rejects", replace=True)
     write_report(rows, f"{folder}/report", file_format)
     return read_report(spark, f"{folder}/report", rows.schema, file_format)

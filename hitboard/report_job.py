@@ -10,17 +10,25 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitboard import filesystem
 from hitboard.analytics.report import DEFAULT_N, REPORT_COLUMNS, in_report_order
 from hitboard.operators.pairing import pair_sides
-from hitboard.operators.parsing import ENTRY_FIELDS, classify_lines, is_valid, parse_entries, status_filter
-from hitboard.operators.ranking import COUNT, DAILY_RANK, DAY, SIDE, check_cut_off, count_sides, top_ranked
+from hitboard.operators.parsing import (
+    ENTRY_FIELDS,
+    REJECT_REASONS,
+    classify_lines,
+    is_valid,
+    parse_entries,
+    status_filter,
+)
+from hitboard.operators.ranking import COUNT, DAY, SIDE, check_cut_off, count_sides, top_ranked
 from hitboard.settings import ReportSettings, SettingsError
-from hitboard.sinks.console import PREVIEW_ROWS, print_notice, print_rows
-from hitboard.sinks.replacing import check_replaceable
+from hitboard.sinks.console import print_preview, print_rows
+from hitboard.sinks.replacing import check_replaceable, replace_table
 from hitboard.sinks.report_files import write_report
 from hitboard.sources.log_files import lines_of, scan_files
 from hitboard.sources.uploads import download
-from hitboard.workspace import materialize, new_folder
+from hitboard.workspace import Measured, materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -31,18 +39,26 @@ _REJECT = "reject"
 
 def run_report(spark: SparkSession, settings: ReportSettings) -> DataFrame:
     """Read the configured log files, show a preview, record the rejects and return the report."""
+    lines = configured_lines(spark, settings)
+    return report_from_lines(lines, settings.n, settings.rejects, settings.keep_statuses, settings.drop_statuses)
+
+
+def configured_lines(spark: SparkSession, settings: ReportSettings) -> DataFrame:
+    """Check the places that the settings name, show a preview, and return the lines of the log files."""
+    locations = _readable_locations(spark, settings.locations)
+    for place in filter(None, (*locations, settings.output, settings.rejects)):
+        if not filesystem.can_open_scheme(spark, place):
+            raise SettingsError(f"no file system is installed for the scheme of {place}")
     try:
         if settings.output:
             check_replaceable(spark, settings.output)
-        files = scan_files(spark, _readable_locations(spark, settings.locations))
+        files = scan_files(spark, locations)
     except FileExistsError as error:
         raise SettingsError(f"setting 'output' can't be used: {error}") from error
     except AnalysisException as error:
         raise SettingsError(f"setting 'location' names nothing to read: {error.getMessage()}") from error
     preview_entries(files)
-    return report_from_lines(
-        lines_of(files), settings.n, settings.rejects, settings.keep_statuses, settings.drop_statuses
-    )
+    return lines_of(files)
 
 
 def deliver_report(report: DataFrame, settings: ReportSettings) -> None:
@@ -62,19 +78,37 @@ def report_from_lines(
 ) -> DataFrame:
     """Each day's top ``n`` urls and visitors, sorted by day and rank.
 
-    The lines are read and parsed once, and only the leaders and the rejects are ever stored.
-    Rejected lines are added to the Parquet table at ``rejects_path``, by default a new one.
+    Rejected lines are added to the Parquet table at ``rejects_path``, by default a new one, and a
+    warning says how many there are.
     """
+    report, rejects = report_and_rejects(lines, n, keep_statuses, drop_statuses)
+    record_rejects(rejects, rejects_path or new_folder(lines.sparkSession, "rejects"))
+    return report
+
+
+def report_and_rejects(
+    lines: DataFrame, n: int, keep_statuses: Collection[int] = (), drop_statuses: Collection[int] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The report and the rejected rows. The lines are read and parsed once, and only these two are ever stored."""
     check_cut_off(n)
     tallies = tally_lines(lines, keep_statuses, drop_statuses)
     # A reject is alone in its group, so it comes first there and survives the cut.
     leaders, rejects = split_tallies(top_ranked(tallies, [DAY, SIDE, _REJECT], max(n, 1)))
-    rejects_path = rejects_path or new_folder(lines.sparkSession, "rejects")
-    rejects.write.mode("append").parquet(rejects_path)
-    if log.isEnabledFor(logging.INFO):
-        by_reason = dict(rejects.groupBy("reason").sum("copies").collect())
-        log.info("Recorded %d rejected lines in %s: %s", sum(by_reason.values()), rejects_path, by_reason)
-    return in_report_order(pair_sides(leaders.where(F.col(DAILY_RANK) <= n), *REPORT_COLUMNS))
+    return in_report_order(pair_sides(leaders if n > 0 else leaders.limit(0), *REPORT_COLUMNS)), rejects
+
+
+def record_rejects(rejects: DataFrame, path: str, replace: bool = False) -> dict[str, int]:
+    """Add rejected rows to a table, or put them in its place. Warn of them, and return the lines per reason."""
+    per_reason = (F.expr(f"coalesce(sum(if(reason = '{name}', copies, 0)), 0) AS {name}") for name in REJECT_REASONS)
+    measured = Measured(rejects, *per_reason)
+    if replace:
+        replace_table(measured.rows, path)
+    else:
+        measured.rows.write.mode("append").parquet(path)
+    counts = measured.get()
+    if any(counts.values()):
+        log.warning("Recorded %d rejected lines in %s: %s", sum(counts.values()), path, counts)
+    return counts
 
 
 def tally_lines(
@@ -108,7 +142,7 @@ def split_tallies(tallies: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def preview_entries(lines: DataFrame) -> None:
     """Show the first five entries, to check by eye that the lines are read as intended."""
-    print_notice("First parsed entries", parse_entries(lines).select(*ENTRY_FIELDS), PREVIEW_ROWS)
+    print_preview("First parsed entries", parse_entries(lines).select(*ENTRY_FIELDS))
 
 
 def _readable_locations(spark: SparkSession, locations: list[str]) -> list[str]:

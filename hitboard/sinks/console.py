@@ -9,7 +9,6 @@ from typing import TextIO
 from pyspark.sql import DataFrame
 
 PREVIEW_ROWS = 5
-NOTICE_ROWS = 100
 
 
 def print_rows(rows: DataFrame, out: TextIO | None = None) -> None:
@@ -17,13 +16,17 @@ def print_rows(rows: DataFrame, out: TextIO | None = None) -> None:
     _table(rows, out or sys.stdout).writerows(rows.toLocalIterator())
 
 
-def print_notice(title: str, rows: DataFrame, limit: int = NOTICE_ROWS) -> None:
-    """Show the first rows of a side result on standard error; standard output is for results."""
-    first = rows.take(limit + 1)
+def print_notice(title: str, rows: DataFrame) -> None:
+    """Show all rows of a side result on standard error; standard output is for results."""
     print(f"{title}:", file=sys.stderr)
-    _table(rows, sys.stderr).writerows(first[:limit])
-    if len(first) > limit:
-        print("...", file=sys.stderr)
+    print_rows(rows, sys.stderr)
+
+
+def print_preview(title: str, rows: DataFrame) -> None:
+    """Show the first few rows on standard error, reading no more than it takes to find them."""
+    first = rows.take(PREVIEW_ROWS)
+    print(f"{title}:", file=sys.stderr)
+    _table(rows, sys.stderr).writerows(first)
 
 
 def _table(rows: DataFrame, out: TextIO):

@@ -9,7 +9,7 @@ import pytest
 from hitboard.analytics.report import REPORT_SCHEMA
 from hitboard.cli import EXIT_BAD_SETTINGS, main
 from hitboard.plans.catalog import all_plans, read_parameters
-from hitboard.report_job import preview_entries, report_from_lines
+from hitboard.report_job import preview_entries, report_from_lines, run_report
 from hitboard.settings import ReportSettings, SettingsError
 from hitboard.sinks.report_files import read_report
 from hitboard.streaming.landing import FileLanding
@@ -60,11 +60,31 @@ def test_the_preview_shows_five_entries(spark, capsys):
     assert LONG_URL in shown.err
 
 
-def test_the_command_prints_ten_ranks_by_default_sorted_and_whole(spark, logs, capsys, caplog):
+@pytest.fixture(autouse=True)
+def working_folder(tmp_path, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    return tmp_path
+
+
+@pytest.mark.parametrize(("own_settings", "n"), [(None, 5), ("", 10), ("n = 3", 3)])
+def test_the_command_finds_its_settings_and_prints_all_in_order(spark, logs, capsys, caplog, own_settings, n):
+    if own_settings is not None:
+        Path("conf").mkdir()
+        Path("conf/report.toml").write_text(own_settings)
+
     assert main(["report", str(logs)]) == 0
 
     assert "Recorded 1 rejected lines" in caplog.text
-    assert printed_rows(capsys) == [list(map(str, row)) for row in brute_force.report(LINES, 10)]
+    assert printed_rows(capsys) == [list(map(str, row)) for row in brute_force.report(LINES, n)]
+
+
+@pytest.mark.parametrize("names", [("a.log", "web2/a.log"), ("day=20240212/a.log", "day=20240213/deep/b.log")])
+def test_a_folder_is_read_with_all_its_subfolders(spark, tmp_path, names):
+    for name, part in zip(names, (LINES[:9], LINES[9:]), strict=True):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("\n".join(part))
+
+    assert rows_of(run_report(spark, ReportSettings(str(tmp_path)))) == brute_force.report(LINES, 10)
 
 
 def test_options_take_precedence_over_the_settings_file(spark, logs, tmp_path):
@@ -104,6 +124,7 @@ def test_unusable_settings_say_what_is_wrong(values, complaint):
         ("report --settings {logs}/none.toml", "cannot read settings"),
         ("report --settings {logs}/first.log", "cannot read settings"),
         ("report {logs}/none*", "names nothing to read"),
+        ("report nowhere://host/logs", "no file system is installed"),
         ("report {logs} --output {logs}", "not an earlier output"),
         ("load {logs}/none --store {logs}/../store", "names nothing to read"),
         ("run no_such_job {logs}", "there is no job"),
