@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from hitboard.functions.clock import wall_clock
 from hitboard.incremental.daily_counts import DailyCounts
+from hitboard.incremental.erasure import ErasableStore
 from hitboard.incremental.file_loader import FileLoader
 from hitboard.incremental.stored_report import StoredReport
 from hitboard.operators.parsing import ENTRY_FIELDS, find_rejects, parse_entries
 from hitboard.plans import sql
 from hitboard.plans.inputs import raw_lines, stored_entries, uploaded_files
+from hitboard.sinks import audit
 from hitboard.sinks.landing import account_by_day, land_lines, read_landed
 from hitboard.sources.log_files import read_lines
 from hitboard.sources.tables import read_table
@@ -123,3 +125,54 @@ REFRESHED_REPORT_SQL = f"""
     WITH {sql.PARSED_LINES}
     SELECT *, day IN (SELECT day FROM entries WHERE received_at >= '{LATER_LINES_FROM}') AS refreshed
     FROM ({sql.paired_report('entries', 5)})"""
+
+
+def audit_and_publish_entries(
+    spark: SparkSession, data_dir: str, *, max_faulty_share: float = 0.05, folder: str | None = None
+) -> DataFrame:
+    """Set repeated and faulty entries aside, publish the days with at most 5% faulty ones, and account for all."""
+    path = folder or new_folder(spark, "audited")
+    entries = stored_entries(spark, data_dir)
+    audit.publish_audited(entries, path, max_faulty_share)
+    return audit.account(audit.read_audited(spark, path, entries.schema))
+
+
+AUDIT_ACCOUNT_SQL = f"""
+    SELECT day, count(*) FILTER (outcome = 'repeated') AS repeated_rows,
+           count(*) FILTER (outcome = 'incomplete') AS incomplete_rows,
+           count(*) FILTER (outcome = 'implausible') AS implausible_rows,
+           count(*) FILTER (outcome = 'sound') AS sound_rows,
+           20 * (incomplete_rows + implausible_rows) <= count(*) - repeated_rows AS passed,
+           if(passed, sound_rows, 0) AS published_rows
+    FROM (SELECT day, CASE
+              WHEN entry_id > min(entry_id) OVER (PARTITION BY {", ".join(ENTRY_FIELDS)}, logged_at) THEN 'repeated'
+              WHEN coalesce(visitor, '') = '' OR coalesce(url, '') = '' OR day IS NULL OR logged_at IS NULL
+                   OR status_code IS NULL OR bytes_sent IS NULL THEN 'incomplete'
+              WHEN day <> strftime(logged_at, '%Y%m%d') OR status_code NOT BETWEEN 100 AND 599 OR bytes_sent < 0
+                   THEN 'implausible'
+              ELSE 'sound' END AS outcome
+          FROM log_entries)
+    GROUP BY day"""
+
+
+def erase_listed_visitors(spark: SparkSession, data_dir: str, *, n: int = 10, folder: str | None = None) -> DataFrame:
+    """Store the entries and their report, erase the visitors labelled as robots from both, and account by day."""
+    store = ErasableStore(spark, folder or new_folder(spark, "erasable"), n)
+    store.add(stored_entries(spark, data_dir), "log_entries")
+    store.erase(read_table(spark, data_dir, "visitor_labels").where("is_robot"))
+    return store.account()
+
+
+ERASURE_ACCOUNT_SQL = f"""
+    WITH marked AS (
+        SELECT *, coalesce(visitor IN (SELECT visitor FROM visitor_labels WHERE is_robot), false) AS is_listed
+        FROM log_entries),
+    remaining AS (SELECT * FROM marked WHERE NOT is_listed),
+    earlier AS ({sql.paired_report('log_entries', 10)}),
+    corrected AS ({sql.paired_report('remaining', 10)}),
+    promoted AS (SELECT day, visitor FROM corrected EXCEPT SELECT day, visitor FROM earlier)
+    SELECT day, count(*) FILTER (is_listed) AS erased_rows, count(*) FILTER (NOT is_listed) AS kept_rows,
+           count(DISTINCT visitor) FILTER (is_listed) AS erased_visitors,
+           (SELECT count(*) FROM corrected c WHERE c.day IS NOT DISTINCT FROM m.day) AS report_rows,
+           (SELECT count(p.visitor) FROM promoted p WHERE p.day IS NOT DISTINCT FROM m.day) AS promoted_visitors
+    FROM marked m GROUP BY day"""
