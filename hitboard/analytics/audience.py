@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hitboard.functions import hosts
 from hitboard.functions.clock import week_start
-from hitboard.functions.log_line import agent_product, referrer_host
+from hitboard.functions.log_line import agent_product, agent_text, referrer_host
 from hitboard.functions.text import computed_once
 from hitboard.functions.traffic import is_signed_in, known, log_date
 from hitboard.operators.graphs import connected_components
@@ -38,10 +38,12 @@ def top_agents(lines: DataFrame, n: int = 10) -> DataFrame:
     with_agent = lines.where(F.col("value").contains('" "'))
     counts = (
         parse_entries(with_agent, "trailer")
-        .select("day", "visitor", computed_once(agent_product(F.col("trailer"))).alias("agent"))
-        .where(~F.col("agent").isin("", "-"))
+        .groupBy("day", "visitor", agent_text(F.col("trailer")).alias("text"))
+        .count()
+        .withColumn("agent", computed_once(agent_product(F.col("text"))))
+        .where("agent <> '-'")
         .groupBy("day", "agent")
-        .agg(F.count("*").alias("count"), F.count_distinct("visitor").alias("visitors"))
+        .agg(F.sum("count").alias("count"), F.count_distinct("visitor").alias("visitors"))
     )
     return top_ranked(counts, ["day"], n)
 

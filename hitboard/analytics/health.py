@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitboard.functions.clock import SECOND, slot_number, whole_units
+from hitboard.functions.clock import SECOND, slot_number, slot_start, whole_units
 from hitboard.functions.traffic import NOT_FOUND, bytes_total, in_status_class, known, log_date, utc_time
 from hitboard.operators.joins import lookup
 from hitboard.operators.parsing import REJECT_REASONS, classify_lines, parse_entries
-from hitboard.operators.ranking import with_rank
-from hitboard.operators.sequences import with_previous
+from hitboard.operators.ranking import add_counts, with_rank
+from hitboard.operators.sequences import with_position, with_previous
 from hitboard.workspace import materialize
 
 # Each band of delays begins where the one before it ends.
@@ -69,25 +70,60 @@ def status_spikes(
     return with_rank(spikes, ["log_date"], name="spike_rank")
 
 
-def silent_stretches(
-    rows: DataFrame, longer_than: dt.timedelta, moment: str = "logged_at", within: Sequence[str] = ()
+def error_incidents(
+    entries: DataFrame, slot_length: dt.timedelta, min_errors: int = 3, min_share: float = 0.1
 ) -> DataFrame:
-    """The stretches between two successive values of ``moment``, in the whole log or ``within`` groups.
+    """The unbroken runs of time slots in which server errors reach both a number and a share of the requests.
 
-    No such gap fits inside a slot of that length, so only each slot's first and last time matter.
+    Each has its hits and errors, the visitors that met an error, and the url that failed most. The
+    log is reduced to slots in one pass, and a second reads only the errors.
     """
-    slots = (
-        rows.where(known(moment))
-        .groupBy(*within, slot_number(F.col(moment), longer_than).alias("slot"))
-        .agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
+    timed = entries.where(known("logged_at")).withColumn("slot", slot_number(F.col("logged_at"), slot_length))
+    is_error, errors = in_status_class(5), F.col("errors")
+    failing = (
+        timed.groupBy("slot")
+        .agg(F.count("*").alias("hits"), F.count_if(is_error).alias("errors"))
+        .where((errors >= min_errors) & (errors >= F.col("hits") * Decimal(str(min_share))))
     )
-    gap = F.col("gap_end") - F.col("gap_start")
-    return (
-        with_previous(slots, within, ["slot"])
-        .selectExpr(*within, "previous.last AS gap_start", "first AS gap_end")
-        .where(gap > F.lit(longer_than))
-        .withColumn("gap_seconds", whole_units(gap, SECOND))
+    # Within a run, the slot and its position advance together.
+    slots = materialize(with_position(failing, [], ["slot"]).withColumn("incident", F.expr("slot - position")))
+    failures = materialize(lookup(timed.where(is_error), slots, ["slot"]).groupBy("incident", "visitor", "url").count())
+    visitors = failures.groupBy("incident").agg(F.count_distinct("visitor").alias("affected_visitors"))
+    urls = (
+        add_counts(failures.where(known("url")).drop("visitor"))
+        .groupBy("incident")
+        .agg(F.expr("min(struct(-count, url)).url AS worst_url"))
+    )
+    spans = slots.groupBy("incident").agg(
+        slot_start(F.min("slot"), slot_length).alias("incident_start"),
+        slot_start(F.max("slot") + 1, slot_length).alias("incident_end"),
+        F.sum("hits").alias("hits"),
+        F.sum("errors").alias("errors"),
     )
+    described = spans.join(visitors, "incident", "left").join(urls, "incident", "left")
+    return described.fillna(0, ["affected_visitors"]).drop("incident")
+
+
+def silent_stretches(entries: DataFrame, longer_than: dt.timedelta) -> DataFrame:
+    """The stretches between two successive requests of the whole log.
+
+    No such gap fits inside a slot of that length, so only each slot's first and last time matter.
+    """
+    return _longer_than(_pauses(_busy_slots(entries, longer_than, "logged_at", []), []), longer_than)
+
+
+def feed_gaps(lines: DataFrame, longer_than: dt.timedelta) -> DataFrame:
+    """The stretches in which a named server sent no line, from its first line on.
+
+    If it never came back, its gap ``is_open`` and ends with the latest line of the whole feed.
+    """
+    slots = materialize(_busy_slots(lines, longer_than, "received_at", ["server_name"]))
+    named = slots.where(known("server_name"))
+    closed = _pauses(named, ["server_name"]).withColumn("is_open", F.lit(False))
+    last_lines = named.groupBy("server_name").agg(F.max("last").alias("gap_start"))
+    still_open = last_lines.withColumns({"gap_end": slots.select(F.max("last")).scalar(), "is_open": F.lit(True)})
+    gaps = _longer_than(closed.unionByName(still_open), longer_than)
+    return gaps.select("server_name", "gap_start", "gap_end", "gap_seconds", "is_open")
 
 
 def arrival_delays(lines: DataFrame) -> DataFrame:
@@ -121,3 +157,20 @@ def copied_files(lines: DataFrame) -> DataFrame:
         .where("file_name <> copy_of")
         .select("file_name", "copy_of", "line_count")
     )
+
+
+def _busy_slots(rows: DataFrame, width: dt.timedelta, moment: str, within: Sequence[str]) -> DataFrame:
+    return (
+        rows.where(known(moment))
+        .groupBy(*within, slot_number(F.col(moment), width).alias("slot"))
+        .agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
+    )
+
+
+def _pauses(slots: DataFrame, within: Sequence[str]) -> DataFrame:
+    return with_previous(slots, within, ["slot"]).selectExpr(*within, "previous.last AS gap_start", "first AS gap_end")
+
+
+def _longer_than(pauses: DataFrame, limit: dt.timedelta) -> DataFrame:
+    gap = F.col("gap_end") - F.col("gap_start")
+    return pauses.where(gap > F.lit(limit)).withColumn("gap_seconds", whole_units(gap, SECOND))

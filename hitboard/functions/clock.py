@@ -32,6 +32,11 @@ def slot_number(moment: Column, width: dt.timedelta) -> Column:
     return whole_units(moment - wall_clock(dt.datetime.min), width)
 
 
+def slot_start(slot: Column, width: dt.timedelta) -> Column:
+    """The first instant of the slot with this ``slot_number``."""
+    return wall_clock(dt.datetime.min) + slot * F.lit(width)
+
+
 def midnight(date: Column) -> Column:
     """The first instant of a date."""
     return date.cast("timestamp_ntz")

@@ -9,6 +9,8 @@ from hitboard.functions.text import ascii_lower, drop_last, piece
 
 ADDRESS_BITS = 32
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_IPV6 = r"^\p{XDigit}{1,4}:\p{XDigit}{1,4}:[\p{XDigit}:.]*:[\p{XDigit}.]+\z"
+_HOST_IN_DOMAIN = r"^[^.\s:/]+(?:\.[^.\s:/]+){2,127}\.?\z"
 
 
 def host_name(visitor: Column) -> Column:
@@ -38,10 +40,11 @@ def ipv4_number(address: Column) -> Column:
 def network_of(visitor: Column) -> Column:
     """A visitor's wider home: three numbers of an IPv4 address, two of an IPv6 one, or a name's domain.
 
-    It is null for a malformed IPv4 address.
+    It is null unless the host's own part can really be taken off: for a name of one or two labels,
+    for anything with a port, and for whatever else is malformed.
     """
     return (
         F.when(is_ipv4(visitor), F.substring_index(visitor, ".", 3))
-        .when(visitor.contains(":"), ascii_lower(F.substring_index(visitor, ":", 2)))
-        .otherwise(domain_of(host_name(visitor)))
+        .when(visitor.rlike(_IPV6), F.lower(F.substring_index(visitor, ":", 2)))
+        .when(visitor.rlike(_HOST_IN_DOMAIN), domain_of(host_name(visitor)))
     )

@@ -37,6 +37,17 @@ USUAL_LINE_PATTERN = (
     r'"(?:GET|HEAD|POST) ([#-\ud7ff]+) HTTP/1\.[01]" \d{3} (?:-|\d{1,18})(?: |\z)'
 )
 
+# Nearly every browser and crawler calls itself Mozilla and then lists the products that it imitates.
+# The first of these rules that matches gives the real one: a declared robot, a browser that names
+# itself last, the product before a closing Safari, plain Safari, and else the first word.
+AGENT_RULES = (
+    r"^Mozilla/.*compatible; ?([^\s/;)]+)",
+    r"^Mozilla/.*(?:Safari|Gecko)/\S+ (?:.* )?([A-Za-z]+)/[\d.]+$",
+    r"^Mozilla/.* (Chrome|CriOS|FxiOS|EdgiOS|HeadlessChrome|Firefox)/",
+    r"^Mozilla/.* (Safari|Trident)/",
+    r"^([^/ ]+)",
+)
+
 
 def referrer_host(trailer: Column) -> Column:
     """The lower-cased host of the web referrer after the bytes field; empty if there is none."""
@@ -51,6 +62,11 @@ def referring_page(trailer: Column) -> Column:
     return F.regexp_extract(trailer, r'(?s)^ "(https?://.+?)(?:[?#]|" "|"?\z)', 1)
 
 
-def agent_product(trailer: Column) -> Column:
-    """The first word of the agent after the referrer, without its version; empty if there is none."""
-    return F.regexp_extract(trailer, r'(?s)^ ".*?" "([^/ "]*)', 1)
+def agent_text(trailer: Column) -> Column:
+    """The agent after the referrer, as it was sent; empty if there is none."""
+    return F.regexp_extract(trailer, r'(?s)^ ".*?" "([^"]*)', 1)
+
+
+def agent_product(agent: Column) -> Column:
+    """The name of the browser or robot in an agent's text, without its version; null if there is none."""
+    return F.coalesce(*(F.nullif(F.regexp_extract(agent, rule, 1), F.lit("")) for rule in AGENT_RULES))

@@ -25,6 +25,13 @@ def log_date() -> Column:
     return F.col("logged_at").cast("date").alias("log_date")
 
 
+def day_folder() -> Column:
+    """A folder name for each ``day``, named ``day_folder``. A null or malformed day wouldn't survive as one."""
+    day = F.col("day")
+    odd = F.concat_ws("-", F.lit("odd"), F.sha2(day, 224))
+    return F.when(day.rlike(r"^\d{8}\z"), day).otherwise(odd).alias("day_folder")
+
+
 def utc_time() -> Column:
     """``logged_at`` less its zone's ``offset_minutes``."""
     return F.expr("logged_at - offset_minutes * INTERVAL '1' MINUTE")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hitboard.analytics import audience, privacy
+from hitboard.analytics import attribution, audience, privacy
+from hitboard.functions.clock import HOUR
+from hitboard.functions.log_line import AGENT_RULES
 from hitboard.plans import sql
 from hitboard.plans.inputs import SITE_HOST, raw_lines, stored_entries
 from hitboard.sinks.replacing import replace_table
@@ -26,18 +30,49 @@ TOP_REFERRERS_SQL = f"""
     SELECT * FROM ({sql.daily_ranking('referred', 'referrer_host')}) WHERE daily_rank <= 10"""
 
 
+def download_attribution(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    downloads_under: str = "/files/",
+    look_back: dt.timedelta = 168 * HOUR,
+    own_hosts: tuple[str, ...] = (SITE_HOST,),
+) -> DataFrame:
+    """The outside sites by the downloads that they lead to, each credited to its visitor's latest arrival."""
+    return attribution.credit_downloads(raw_lines(spark, data_dir), own_hosts, downloads_under, look_back)
+
+
+CREDITED_DOWNLOADS_SQL = f"""
+    WITH {sql.PARSED_LINES},
+    hits AS (SELECT *, logged_at - to_minutes(offset_minutes) AS utc, {sql.REFERRER_HOST} AS host FROM entries),
+    arrived AS (SELECT * FROM hits WHERE host NOT IN ('', '{SITE_HOST}'))
+    SELECT host AS referrer_host, count(comer) AS arrivals, count(DISTINCT comer) AS visitors,
+           count(taker) AS downloads, count(DISTINCT taker) AS downloaders,
+           downloaders / nullif(visitors, 0) AS conversion
+    FROM (SELECT host, visitor AS comer, NULL AS taker FROM arrived
+          UNION ALL
+          SELECT (SELECT last(a.host ORDER BY a.utc, a.line_id) FROM arrived a
+                  WHERE a.visitor = d.visitor AND a.utc BETWEEN d.utc - INTERVAL 168 HOUR AND d.utc), NULL, visitor
+          FROM hits d WHERE request = 'GET' AND status_code = 200 AND starts_with(url, '/files/'))
+    GROUP BY host"""
+
+
 def top_user_agents(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
     """Each day's ten browsers and robots that make the most requests, whatever their version."""
     return audience.top_agents(raw_lines(spark, data_dir), n)
 
 
 TOP_AGENTS_SQL = f"""
-    WITH {sql.PARSED_LINES}
+    WITH {sql.PARSED_LINES},
+    sent AS (
+        SELECT day, visitor, split_part(split_part(trailer[3:], '" "', 2), '"', 1) AS text
+        FROM entries WHERE starts_with(trailer, ' "'))
     SELECT day, agent, count(*) AS count, count(DISTINCT visitor) AS visitors,
            rank() OVER (PARTITION BY day ORDER BY count(*) DESC)::int AS daily_rank
-    FROM (SELECT *, regexp_extract(split_part(trailer[3:], '" "', 2), '^[^/ "]*') AS agent
-          FROM entries WHERE starts_with(trailer, ' "'))
-    WHERE agent NOT IN ('', '-') GROUP BY day, agent QUALIFY daily_rank <= 10"""
+    FROM (SELECT *, coalesce({", ".join(f"nullif(regexp_extract(text, '{rule}', 1), '')" for rule in AGENT_RULES)})
+                    AS agent
+          FROM sent)
+    WHERE agent <> '-' GROUP BY day, agent QUALIFY daily_rank <= 10"""
 
 
 def top_visitor_domains(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
@@ -123,7 +158,7 @@ IDENTITY_GROUPS_SQL = """
     SELECT visitor, totals.* FROM members JOIN totals USING (group_id)"""
 
 
-def export_masked_entries(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def export_masked_entries(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Store the entries without hosts, accounts and query strings, so that they can be shared more widely."""
     return replace_table(privacy.mask_entries(stored_entries(spark, data_dir)), folder or new_folder(spark, "masked"))
 
@@ -133,8 +168,9 @@ MASKED_ENTRIES_SQL = rf"""
            CASE WHEN regexp_full_match(visitor, '[0-9]{{1,3}}(\.[0-9]{{1,3}}){{3}}')
                      AND list_max(try_cast(string_split(visitor, '.') AS int[])) < 256
                 THEN regexp_replace(visitor, '\.[0-9]+$', '')
-                WHEN contains(visitor, ':') THEN regexp_extract(host, '^[^:]*:[^:]*')
-                WHEN NOT regexp_full_match(visitor, '[0-9.]*')
+                WHEN regexp_full_match(host, '([0-9a-f]{{1,4}}:){{2}}[0-9a-f:.]*:[0-9a-f.]+')
+                THEN regexp_extract(host, '^[^:]*:[^:]*')
+                WHEN regexp_full_match(host, '[^.\s:/]+(\.[^.\s:/]+){{2,}}\.?') AND regexp_matches(host, '[^0-9.]')
                 THEN regexp_extract(regexp_replace(host, '\.$', ''), '([^.]*\.)?[^.]*$') END AS network,
            coalesce(auth_user NOT IN ('-', ''), false) AS signed_in, request, {sql.PATH} AS path,
            status_code, bytes_sent

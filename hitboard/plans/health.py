@@ -67,6 +67,33 @@ NOT_FOUND_SPIKES_SQL = f"""
     WHERE count >= 5 AND 7 * count > 3 * prior_count"""
 
 
+def server_error_incidents(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    slot_length: dt.timedelta = 15 * MINUTE,
+    min_errors: int = 3,
+    min_share: float = 0.1,
+) -> DataFrame:
+    """The stretches in which the site kept failing requests, with the visitors hit and the worst url."""
+    return health.error_incidents(stored_entries(spark, data_dir), slot_length, min_errors, min_share)
+
+
+ERROR_INCIDENTS_SQL = """
+    WITH timed AS (
+        SELECT *, time_bucket(INTERVAL 15 MINUTE, logged_at) AS slot, status_code BETWEEN 500 AND 599 AS is_error
+        FROM log_entries WHERE logged_at IS NOT NULL),
+    failing AS (
+        SELECT slot, slot - to_minutes(15 * row_number() OVER (ORDER BY slot)) AS incident FROM timed GROUP BY slot
+        HAVING count(*) FILTER (is_error) >= 3 AND 10 * count(*) FILTER (is_error) >= count(*))
+    SELECT min(slot) AS incident_start, max(slot) + INTERVAL 15 MINUTE AS incident_end, count(*) AS hits,
+           count(*) FILTER (is_error) AS errors, count(DISTINCT visitor) FILTER (is_error) AS affected_visitors,
+           first(url ORDER BY url_errors DESC, url) FILTER (is_error AND url IS NOT NULL) AS worst_url
+    FROM (SELECT *, count(*) FILTER (is_error) OVER (PARTITION BY incident, url) AS url_errors
+          FROM timed JOIN failing USING (slot))
+    GROUP BY incident"""
+
+
 def logging_gaps(spark: SparkSession, data_dir: str, *, longer_than: dt.timedelta = 10 * MINUTE) -> DataFrame:
     """Outages: more than ten minutes without any request, which make a day's ranking incomplete."""
     return health.silent_stretches(stored_entries(spark, data_dir), longer_than)
@@ -81,16 +108,16 @@ LOGGING_GAPS_SQL = """
 
 def feed_gaps_by_server(spark: SparkSession, data_dir: str, *, longer_than: dt.timedelta = 6 * HOUR) -> DataFrame:
     """More than six hours without a line from one server, which the traffic of the others would hide."""
-    lines = read_table(spark, data_dir, "access_lines")
-    return health.silent_stretches(lines, longer_than, "received_at", within=["server_name"])
+    return health.feed_gaps(read_table(spark, data_dir, "access_lines"), longer_than)
 
 
 FEED_GAPS_SQL = """
-    SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS gap_seconds
-    FROM (SELECT server_name, lag(received_at) OVER (PARTITION BY server_name ORDER BY received_at) AS gap_start,
-                 received_at AS gap_end
+    SELECT server_name, gap_start, coalesce(next_line, feed_end) AS gap_end,
+           (epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS gap_seconds, next_line IS NULL AS is_open
+    FROM (SELECT server_name, received_at AS gap_start, max(received_at) OVER () AS feed_end,
+                 lead(received_at) OVER (PARTITION BY server_name ORDER BY received_at) AS next_line
           FROM access_lines)
-    WHERE gap_end > gap_start + INTERVAL 6 HOUR"""
+    WHERE server_name IS NOT NULL AND gap_end > gap_start + INTERVAL 6 HOUR"""
 
 
 def arrival_delays_by_server(spark: SparkSession, data_dir: str) -> DataFrame:

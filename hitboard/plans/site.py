@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitboard.analytics import site
+from hitboard.analytics import caching, site
 from hitboard.plans import sql
 from hitboard.plans.inputs import SITE_HOST, raw_lines, stored_entries
 from hitboard.sources.tables import read_table
@@ -26,9 +26,18 @@ TOP_PATHS_SQL = rf"""
     GROUP BY day, path QUALIFY daily_rank <= 20"""
 
 
-def top_search_terms(spark: SparkSession, data_dir: str, *, parameter: str = "q", n: int = 20) -> DataFrame:
+def top_search_terms(
+    spark: SparkSession, data_dir: str, *, parameter: str = "q", n: int = 20, min_visitors: int = 1
+) -> DataFrame:
     """Each week's twenty terms that the most visitors typed into the site's search."""
-    return site.top_searches(stored_entries(spark, data_dir), parameter, n)
+    return site.top_searches(stored_entries(spark, data_dir), parameter, n, min_visitors)
+
+
+def cache_hit_curve(
+    spark: SparkSession, data_dir: str, *, capacities: tuple[int, ...] = (10, 100, 1_000, 10_000)
+) -> DataFrame:
+    """The requests and bytes that caches of the 10 to 10,000 most recent urls would have served on each date."""
+    return caching.hit_curve(stored_entries(spark, data_dir), capacities)
 
 
 def directory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

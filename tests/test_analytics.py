@@ -1,11 +1,16 @@
 """The analyses at their boundaries, on a few made-up rows whose results can be checked by hand."""
 
+import random
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
-from hitboard.analytics import audience, breakdowns, health, privacy, site, trends, visits
+from hitboard import tuning
+from hitboard.analytics import audience, breakdowns, caching, health, privacy, site, trends, visits
 from hitboard.functions.clock import HOUR, MICROSECOND, MINUTE, SECOND
 from tests.made_up import NOON, SKIPPED_HOUR, entry, line
-from tests.support import assert_rows, entries_frame, frame
+from tests.support import assert_rows, counting_rows, entries_frame, frame
 
 MONDAY = NOON.date()
 DAY = 24 * HOUR
@@ -64,8 +69,11 @@ def test_a_spike_exceeds_three_times_the_mean_of_exactly_seven_dates(spark):
 def test_a_busy_date_is_no_trend_but_a_new_favorite_is(spark):
     before = [entry(url="/steady")] * 20
     busy = [entry(url=url, logged_at=NOON + DAY) for url in ["/steady"] * 90 + ["/new"] * 9 + ["/rare"]]
+    rows = entries_frame(spark, before + busy)
 
-    assert_rows(trends.rising(entries_frame(spark, before + busy)), [(MONDAY + DAY, "/new", 9, 0.0, 9.0, 1)])
+    new, rare = (MONDAY + DAY, "/new", 9, 0.0, 9.0, 1), (MONDAY + DAY, "/rare", 1, 0.0, 1.0, 2)
+    assert_rows(trends.rising(rows), [new, rare])
+    assert_rows(trends.rising(rows, min_surprise=3), [new])
 
 
 def test_a_url_that_left_the_top_shows_how_far_it_fell(spark):
@@ -106,7 +114,7 @@ def test_spellings_of_a_path_are_merged(spark):
     assert_rows(found, [(path, len(urls)) for path, urls in paths.items()])
 
 
-def test_search_terms_are_decoded_and_need_two_visitors(spark):
+def test_search_terms_are_decoded_and_rare_ones_can_be_kept_private(spark):
     searches = {
         "ann": ["/find?q=Red+Shoes", "/find?q=red%20shoes&page=2", "/find?q=100%", "/find?q=caf%C3%A9", "/?q=mine"],
         "bob": ["/find?page=2&q=+red++shoes#top", "/find?q=100% HTTP/2.0", "/find?q=café", "/?faq=mine", "/?q="],
@@ -114,10 +122,11 @@ def test_search_terms_are_decoded_and_need_two_visitors(spark):
         None: ["/?q=mine"],
     }
     rows = [entry(visitor, url, NOON + 6 * DAY) for visitor, urls in searches.items() for url in urls]
+    rows = entries_frame(spark, [*rows, entry("dan", "/?q=mine", NOON + 7 * DAY)])
 
-    found = site.top_searches(entries_frame(spark, [*rows, entry("dan", "/?q=mine", NOON + 7 * DAY)]))
-
-    assert_rows(found, [(MONDAY, "red shoes", 3, 4, 1), (MONDAY, "100%", 2, 2, 2), (MONDAY, "café", 2, 2, 2)])
+    shared = [(MONDAY, "red shoes", 3, 4, 1), (MONDAY, "100%", 2, 2, 2), (MONDAY, "café", 2, 2, 2)]
+    assert_rows(site.top_searches(rows), [*shared, (MONDAY, "mine", 1, 1, 4), (MONDAY + 7 * DAY, "mine", 1, 1, 1)])
+    assert_rows(site.top_searches(rows, min_visitors=2), shared)
 
 
 def test_an_account_and_a_visitor_with_the_same_text_are_not_linked(spark):
@@ -130,9 +139,38 @@ def test_an_account_and_a_visitor_with_the_same_text_are_not_linked(spark):
 
 def test_masked_entries_hold_no_host_account_or_query(spark):
     networks = {"10.1.2.3": "10.1.2", "2001:DB8::7": "2001:db8", "PC7.Shop.Example.": "shop.example", "1.2.3.999": None}
+    networks |= dict.fromkeys(("kiosk8615", "pc7.example", "10.1.2.3:8080", "pc7.shop.example:443", "::1", "a:b", ""))
     rows = [entry(visitor, "/find?q=secret", auth_user="secret", client_identity="secret") for visitor in networks]
 
     masked = privacy.mask_entries(entries_frame(spark, rows))
 
     assert_rows(masked.select("network", "signed_in", "path"), [(name, True, "/find") for name in networks.values()])
     assert "secret" not in str(masked.collect())
+
+
+def test_sessions_read_the_log_once_even_without_broadcasts(spark, set_limit):
+    set_limit(tuning.BROADCAST_BYTES, 0)
+    ids = (-(2**63), 2**63 - 1, 0)
+    rows = [entry("ann", f"/{entry_id}", entry_id=entry_id) for entry_id in ids]
+    log, rows_read = counting_rows(entries_frame(spark, [*rows, entry("ann", "/0", NOON - MICROSECOND, entry_id=5)]))
+
+    assert_rows(visits.sessions(log), [("ann", 1, NOON - MICROSECOND, NOON, 4, 3, "/0", f"/{ids[1]}")])
+    assert rows_read.value == 4
+
+
+def test_caches_carry_their_content_across_many_blocks(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(caching, "_FAN_IN", 2)
+    pick = random.Random(3)
+    # The first url comes back only after every other block has passed.
+    urls = ["/first", *(f"/{int(30 * pick.random() ** 3)}" for _ in range(400)), "/first"]
+    rows = [entry(url=url, logged_at=NOON + number // 3 * HOUR) for number, url in enumerate(urls)]
+    capacities = (1, 4, 20, 50)
+
+    found = caching.hit_curve(entries_frame(spark, rows), capacities).where(F.col("cached_requests") > 0)
+
+    expected, latest_first = Counter(), []
+    for row in rows:
+        served = (capacity for capacity in capacities if row["url"] in latest_first[:capacity])
+        expected.update((capacity, row["logged_at"].date()) for capacity in served)
+        latest_first = list(dict.fromkeys([row["url"], *latest_first]))
+    assert_rows(found.select("capacity", "log_date", "cached_requests"), [(*key, n) for key, n in expected.items()])

@@ -3,10 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from hitboard import tuning
+from hitboard.functions.hosts import network_of
 from hitboard.plans import audience, breakdowns, health, ingest, reports, site, streams, trends, visits
 from hitboard.plans.catalog import MODULES, all_plans, parameters_of, purpose_of
-from tests.support import assert_matches_sql
+from hitboard.sources.tables import read_table
+from tests.support import assert_matches_sql, assert_rows, plan_of
 
 STATEMENTS = {
     reports.daily_top_report: reports.DAILY_TOP_FIVE_SQL,
@@ -26,6 +30,8 @@ STATEMENTS = {
     ingest.land_entries_by_day: ingest.LINE_ACCOUNT_SQL,
     ingest.merge_daily_counts: ingest.MERGED_COUNTS_SQL,
     ingest.refresh_late_report_days: ingest.REFRESHED_REPORT_SQL,
+    ingest.audit_and_publish_entries: ingest.AUDIT_ACCOUNT_SQL,
+    ingest.erase_listed_visitors: ingest.ERASURE_ACCOUNT_SQL,
     streams.stream_daily_top_report: reports.DAILY_TOP_FIVE_SQL,
     streams.stream_counts_without_resends: streams.COUNTS_WITHOUT_RESENDS_SQL,
     streams.stream_day_close: streams.CLOSED_DAYS_SQL,
@@ -46,6 +52,7 @@ STATEMENTS = {
     health.daily_traffic_summary: health.TRAFFIC_SUMMARY_SQL,
     health.line_quality_by_server: health.LINE_QUALITY_SQL,
     health.not_found_spikes: health.NOT_FOUND_SPIKES_SQL,
+    health.server_error_incidents: health.ERROR_INCIDENTS_SQL,
     health.logging_gaps: health.LOGGING_GAPS_SQL,
     health.feed_gaps_by_server: health.FEED_GAPS_SQL,
     health.arrival_delays_by_server: health.ARRIVAL_DELAYS_SQL,
@@ -56,6 +63,7 @@ STATEMENTS = {
     site.rank_urls_after_redirects: site.RANKING_AFTER_REDIRECTS_SQL,
     site.broken_link_sources: site.BROKEN_LINKS_SQL,
     audience.top_referrers_per_day: audience.TOP_REFERRERS_SQL,
+    audience.download_attribution: audience.CREDITED_DOWNLOADS_SQL,
     audience.top_user_agents: audience.TOP_AGENTS_SQL,
     audience.top_visitor_domains: audience.TOP_DOMAINS_SQL,
     audience.top_networks_per_day: audience.TOP_NETWORKS_SQL,
@@ -83,11 +91,9 @@ def test_plan_matches_its_sql_also_when_rerun_on_its_folder(spark, tables, tmp_p
 
 @pytest.mark.parametrize("name", all_plans())
 def test_plan_runs_on_empty_tables(spark, empty_tables, name):
-    hours_of_a_week = 7 * 24
+    fixed_rows = {"hourly_traffic_forecast": 7 * 24, "unattended_report_runs": 3}
 
-    rows = all_plans()[name](spark, empty_tables).collect()
-
-    assert len(rows) == (hours_of_a_week if name == "hourly_traffic_forecast" else 0)
+    assert len(all_plans()[name](spark, empty_tables).collect()) == fixed_rows.get(name, 0)
 
 
 def test_no_statement_goes_untested():
@@ -107,3 +113,32 @@ def test_unusable_orders_are_reported(spark, odd_tables, capsys):
 
     notice = capsys.readouterr().err.partition("Orders with an unusable column:\n")[2]
     assert sorted(row.split("\t")[0] for row in notice.splitlines()[1:]) == ["11", "12"]
+
+
+def test_the_registered_view_is_complete_and_a_rank_filter_reaches_its_scans(spark, small_tables, set_limit):
+    set_limit(tuning.STRIPE_ROWS, 100)
+    reports.daily_top_report_sql(spark, small_tables, view="rankings", n=1)
+
+    deeper = spark.sql("SELECT * FROM rankings WHERE daily_rank <= 20")
+
+    assert deeper.where("daily_rank > 1").count() > 0
+    assert_rows(deeper, reports.pair_daily_rankings(spark, small_tables).where("daily_rank <= 20").collect())
+    filters = [step for step in plan_of(deeper).splitlines() if " Filter " in step and "_is_left" in step]
+    assert filters and all("<= 20" in step for step in filters)
+
+
+def test_publishing_twice_leaves_each_reject_once_and_warns(spark, odd_tables, tmp_path, caplog):
+    rejected = ingest.rejected_lines(spark, odd_tables).count()
+
+    for _ in range(2):
+        reports.publish_report_parquet(spark, odd_tables, folder=str(tmp_path))
+
+    assert sum(row.copies for row in spark.read.parquet(f"{tmp_path}/rejects").collect()) == rejected
+    warnings = [logged.getMessage() for logged in caplog.records if logged.levelname == "WARNING"]
+    assert [f"{rejected} rejected lines in {tmp_path}/rejects" in text for text in warnings] == [True, True]
+
+
+def test_no_masked_entry_names_its_visitor(spark, large_tables):
+    entries = read_table(spark, large_tables, "log_entries")
+
+    assert entries.where(network_of(entries.visitor) == F.btrim(F.lower("visitor"), F.lit("."))).isEmpty()
