@@ -25,6 +25,7 @@ from hitboard.workspace import materialize, scratch_block, size_of
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 _DIGEST = ["digest_high", "digest_low"]
 _LINE_END = "\n"
+_LOOK_AHEAD = 4
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, max_bits: int = 8) -> DataFrame:
@@ -65,7 +66,8 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
     """Every line that has a word: ``key``, ``line_number``, and its normalized form's digest, length and SimHash."""
     lines = (
         texts.select("key", F.posexplode(F.split("text", _LINE_END)).alias("line_number", "line"))
-        .select("key", "line_number", computed_once(_normalized(F.col("line"))).alias("line"))
+        .select("key", "line_number", computed_once(_words(F.col("line"))).alias("words"))
+        .select("*", computed_once(_joined(F.col("words"))).alias("line"))
         .where("line <> ''")
         .selectExpr(
             "monotonically_increasing_id() AS occurrence",
@@ -74,43 +76,59 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
             "xxhash64(1, line) AS digest_high",
             "xxhash64(2, line) AS digest_low",
             "length(line) AS length",
-            "line",
+            "words",
         )
     )
-    about_line = [name for name in lines.columns if name != "line"]
-    words = lines.selectExpr(*about_line, "explode(array_distinct(split(line, ' '))) AS word")
+    about_line = lines.drop("words").columns
+    words = lines.selectExpr(*about_line, "explode(array_distinct(words)) AS word")
     words = words.selectExpr(*about_line, "xxhash64(word) AS hash", "bigint(octet_length(word)) AS weight")
-    # One sum counts the votes for two bits, in its two halves. No line is long enough to overflow a half.
-    votes = [F.expr(f"sum((shiftright(hash, {bit}) & {2**32 + 1}) * weight) AS votes_{bit}") for bit in range(32)]
-    majorities = " | ".join(
-        f"shiftleft(bigint({count} > half), {place})"
-        for bit in range(32)
-        for count, place in ((f"(votes_{bit} & {2**32 - 1})", bit), (f"shiftright(votes_{bit}, 32)", bit + 32))
-    )
+    # Each sum counts the votes for two bits, one in each half. The bias makes a majority carry into
+    # the half's bit 30, which leaves room for any line that Spark can hold.
+    both = 2**32 + 1
+    votes = [F.expr(f"sum((shiftright(hash, {bit}) & {both}) * weight) AS votes_{bit}") for bit in range(32)]
+    bias = F.expr(f"({2**30 - 1} - sum(weight) div 2) * {both} AS bias")
+    descending = ", ".join(f"votes_{bit}" for bit in reversed(range(32)))
+    simhash = f"aggregate(array({descending}), 0L, (bits, v) -> shiftleft(bits, 1) | shiftright(v + bias, 30) & {both})"
     return (
         words.groupBy(*about_line)
-        .agg(F.expr("sum(weight) div 2 AS half"), *votes)
-        .selectExpr("struct(doc_id, text_hash) AS key", "line_number", *_DIGEST, "length", f"{majorities} AS simhash")
+        .agg(bias, *votes)
+        .selectExpr("struct(doc_id, text_hash) AS key", "line_number", *_DIGEST, "length", f"{simhash} AS simhash")
     )
 
 
-def within_edit_distance(left: Column, right: Column, limit: Column) -> Column:
-    """Whether two texts are at most ``limit`` edits apart; cheap bounds settle most cases without changing any."""
+def within_edit_distance(pairs: DataFrame) -> DataFrame:
+    """The pairs whose ``src_line`` and ``dst_line`` are at most ``limit`` edits apart.
 
-    def cost(one: Column, other: Column) -> Column:
-        missing_blank = (one.isNull() | other.isNull()).cast("int")
-        return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + missing_blank)
+    A greedy alignment of their words is some way to edit one into the other, so if it keeps the
+    limit, the exact distance needn't be computed.
+    """
+    here, there = "get(ours, at.i)", "get(theirs, at.j)"
+
+    def move(ours: int, theirs: int, cost: str) -> str:
+        return f"struct(at.i + {ours} AS i, at.j + {theirs} AS j, at.cost + {cost} AS cost)"
+
+    replace = move(1, 1, f"greatest(length({here}), length({there})) + int({here} IS NULL OR {there} IS NULL)")
+    greedy_cost = F.expr(
+        f"""aggregate(sequence(1, size(ours) + size(theirs)), struct(0 AS i, 0 AS j, 0L AS cost), (at, step) -> CASE
+            WHEN {here} <=> {there} THEN {move(1, 1, "0")}
+            WHEN get(ours, at.i + 1) <=> get(theirs, at.j + 1) THEN {replace}
+            WHEN array_contains(slice(ours, at.i + 2, {_LOOK_AHEAD}), {there}) THEN {move(1, 0, f"length({here}) + 1")}
+            WHEN array_contains(slice(theirs, at.j + 2, {_LOOK_AHEAD}), {here})
+                THEN {move(0, 1, f"length({there}) + 1")}
+            ELSE {replace} END).cost"""
+    )
+    limit = F.col("limit")
 
-    def compare(one: Column, other: Column) -> Column:
+    def exactly(one: Column, other: Column) -> Column:
         distance = F.call_function("levenshtein", one, other, limit)
         return (F.greatest(F.length(one), F.length(other)) <= limit) | (distance >= 0)
 
     def from_the_end(one: Column, other: Column) -> Column:
-        return _after_common_start(F.reverse(one), F.reverse(other), compare)
+        return _after_common_start(F.reverse(one), F.reverse(other), exactly)
 
-    costs = F.zip_with(F.split(left, " "), F.split(right, " "), cost)
-    word_by_word = F.aggregate(costs, F.lit(0), lambda total, more: total + more)
-    return F.when(word_by_word <= limit, True).otherwise(_after_common_start(left, right, from_the_end))
+    is_within = _after_common_start(F.col("src_line"), F.col("dst_line"), from_the_end)
+    in_words = pairs.selectExpr("*", "inline(array(struct(split(src_line, ' ') ours, split(dst_line, ' ') theirs)))")
+    return in_words.where(F.when(greedy_cost <= limit, True).otherwise(is_within)).drop("ours", "theirs")
 
 
 def _after_common_start(left: Column, right: Column, then: Callable[[Column, Column], Column]) -> Column:
@@ -125,14 +143,19 @@ def _after_common_start(left: Column, right: Column, then: Callable[[Column, Col
     return F.aggregate(powers, F.array(left, right), cut, lambda pair: then(pair[0], pair[1]))
 
 
-def _normalized(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
+def _words(line: Column) -> Column:
+    """The words in lower case; the first and the last may be empty."""
+    return F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+")
+
+
+def _joined(words: Column) -> Column:
+    return F.trim(F.array_join(words, " "))
 
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: float, max_bits: int) -> DataFrame:
     """Link each line to the first of its buckets, and then the lines that this leaves apart to all others."""
     members = _bucket_members(nodes, max_bits)
-    spellings = _spellings(nodes.join(members, "node", "left_semi"), texts)
+    spellings = _spellings(nodes.join(broadcast_if_small(members), "node", "left_semi"), texts)
 
     def links(pairs: DataFrame) -> DataFrame:
         longer = F.greatest("length", "other.length")
@@ -145,8 +168,7 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: float, max_bits:
         )
         for end in ("dst", "src"):
             close = close.join(spellings.selectExpr(f"node AS {end}", f"line AS {end}_line"), end)
-        is_similar = within_edit_distance(F.col("src_line"), F.col("dst_line"), F.col("limit"))
-        return close.where(is_similar).select("src", "dst")
+        return within_edit_distance(close).select("src", "dst")
 
     as_other = F.struct("node", "simhash", "length")
     pivots = materialize(members.groupBy("bucket").agg(F.min(as_other).alias("other")))
@@ -186,7 +208,7 @@ def _spellings(nodes: DataFrame, texts: DataFrame) -> DataFrame:
         .select("wanted", computed_once(F.split("text", _LINE_END)).alias("lines"))
         .selectExpr("inline(transform(wanted, it -> struct(it.node AS node, lines[it.line_number] AS line)))")
         .dropDuplicates(["node"])
-        .withColumn("line", _normalized(F.col("line")))
+        .withColumn("line", _joined(_words(F.col("line"))))
     )
 
 
