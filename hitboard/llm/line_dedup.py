@@ -1,9 +1,13 @@
 """Removing lines that recur, exactly or nearly, anywhere in a corpus, in DataFrame operations only.
 
-Every normalized line gets a 64-bit SimHash of its distinct words, weighted by their lengths. The
-bits form five blocks, and lines that agree in two whole blocks share a bucket. By the pigeonhole
+Every normalized line gets a 64-bit SimHash: the signs of random projections of its distinct words.
+The bits form five blocks, and lines that agree in two whole blocks share a bucket. By the pigeonhole
 principle, all lines within three bits of each other do; most within five bits do as well. Lines of
 a bucket are linked if their edit similarity is high enough.
+
+The projections have heavy tails (Li, Samorodnitsky and Hopcroft, 2013), so that a few words decide
+each bit. An edit then flips about two thirds as many bits as when all words vote alike, and
+common words don't pull unrelated lines together.
 """
 
 from __future__ import annotations
@@ -23,6 +27,11 @@ from hitboard.workspace import materialize, scratch_block, size_of
 
 # The first bit and the number of bits of each block.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+# For every four bits, a word draws one of these powers of two as the strength of its votes.
+STRENGTH_EXPONENTS = (8, 6, 4, 2, *[0] * 12)
+# One sum counts the votes for four bits, each in a lane of its own.
+_LANE_BITS = 14
+_LANES = sum(1 << _LANE_BITS * lane for lane in range(4))
 _DIGEST = ["digest_high", "digest_low"]
 _LINE_END = "\n"
 _LOOK_AHEAD = 4
@@ -38,8 +47,8 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, max_bits: in
     first occurrence in the document with the smallest id stays; null ids come last. Lines without a
     letter or digit always stay. The repeats of a row are one document, and all get its result.
 
-    Comparing two lines takes time in the square of the stretch in which they differ, unless they
-    differ only by replaced words.
+    Lines that differ in scattered words are compared in linear time. Others take time in the square
+    of the stretch in which they differ.
     """
     if not 0 < similarity <= 1:
         raise ValueError(f"similarity must be above 0 and at most 1, not {similarity}")
@@ -80,22 +89,35 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
         )
     )
     about_line = lines.drop("words").columns
-    words = lines.selectExpr(*about_line, "explode(array_distinct(words)) AS word")
-    words = words.selectExpr(*about_line, "xxhash64(word) AS hash", "bigint(octet_length(word)) AS weight")
-    # Each sum counts the votes for two bits, one in each half. The bias makes a majority carry into
-    # the half's bit 30, which leaves room for any line that Spark can hold.
-    both = 2**32 + 1
-    votes = [F.expr(f"sum((shiftright(hash, {bit}) & {both}) * weight) AS votes_{bit}") for bit in range(32)]
-    bias = F.expr(f"({2**30 - 1} - sum(weight) div 2) * {both} AS bias")
-    descending = ", ".join(f"votes_{bit}" for bit in reversed(range(32)))
-    simhash = f"aggregate(array({descending}), 0L, (bits, v) -> shiftleft(bits, 1) | shiftright(v + bias, 30) & {both})"
+    words = (
+        lines.selectExpr(*about_line, "explode(array_distinct(words)) AS word")
+        .where("word <> ''")
+        .selectExpr(*about_line, "xxhash64(word) AS dice")
+        .selectExpr("*", "xxhash64(dice, 0L) AS signs_0", "xxhash64(dice, 1L) AS signs_1")
+    )
+    simhash = " | ".join(f"shiftleft({_winners(f'sum({_votes(nibble)})')}, {4 * nibble})" for nibble in range(16))
     return (
         words.groupBy(*about_line)
-        .agg(bias, *votes)
-        .selectExpr("struct(doc_id, text_hash) AS key", "line_number", *_DIGEST, "length", f"{simhash} AS simhash")
+        .agg(F.expr(simhash).alias("simhash"))
+        .selectExpr("struct(doc_id, text_hash) AS key", "line_number", *_DIGEST, "length", "simhash")
     )
 
 
+def _votes(nibble: int) -> str:
+    """SQL for a word's strength, with a plus or a minus, in each of the four lanes."""
+    exponents = sum(exponent << 4 * throw for throw, exponent in enumerate(STRENGTH_EXPONENTS))
+    exponent = f"int(shiftright({exponents}L, int(shiftright(dice, {4 * nibble}) & 15) * 4) & 15)"
+    return f"shiftleft(shiftleft(shiftright(signs_{nibble // 8}, {nibble % 8}) & {_LANES}, 1) - {_LANES}, {exponent})"
+
+
+def _winners(votes: str) -> str:
+    """SQL for four bits that say which lanes are positive: a bias lifts these to their top bit."""
+    top = _LANE_BITS - 1
+    flags = f"shiftright({votes} + {_LANES * (2**top - 1)}, {top}) & {_LANES}"
+    # Under this modulus, each lane is worth twice the one before it.
+    return f"({flags}) % {2**_LANE_BITS - 2}"
+
+
 def within_edit_distance(pairs: DataFrame) -> DataFrame:
     """The pairs whose ``src_line`` and ``dst_line`` are at most ``limit`` edits apart.
 
@@ -108,14 +130,15 @@ def within_edit_distance(pairs: DataFrame) -> DataFrame:
         return f"struct(at.i + {ours} AS i, at.j + {theirs} AS j, at.cost + {cost} AS cost)"
 
     replace = move(1, 1, f"greatest(length({here}), length({there})) + int({here} IS NULL OR {there} IS NULL)")
+    steps = "greatest(size(ours), size(theirs)) * 9 div 8 + 2"
     greedy_cost = F.expr(
-        f"""aggregate(sequence(1, size(ours) + size(theirs)), struct(0 AS i, 0 AS j, 0L AS cost), (at, step) -> CASE
+        f"""aggregate(sequence(0, {steps}), struct(0 AS i, 0 AS j, 0L AS cost), (at, step) -> CASE
             WHEN {here} <=> {there} THEN {move(1, 1, "0")}
             WHEN get(ours, at.i + 1) <=> get(theirs, at.j + 1) THEN {replace}
             WHEN array_contains(slice(ours, at.i + 2, {_LOOK_AHEAD}), {there}) THEN {move(1, 0, f"length({here}) + 1")}
             WHEN array_contains(slice(theirs, at.j + 2, {_LOOK_AHEAD}), {here})
                 THEN {move(0, 1, f"length({there}) + 1")}
-            ELSE {replace} END).cost"""
+            ELSE {replace} END, at -> if(at.i >= size(ours) AND at.j >= size(theirs), at.cost, NULL))"""
     )
     limit = F.col("limit")
 

@@ -1,12 +1,13 @@
 """Fuzzy line removal against comparing all pairs of lines."""
 
+import functools
 import random
 
 import numpy as np
 import regex
 import xxhash
 
-from hitboard.llm.line_dedup import BLOCKS, remove_repeated_lines, within_edit_distance
+from hitboard.llm.line_dedup import BLOCKS, STRENGTH_EXPONENTS, remove_repeated_lines, within_edit_distance
 from tests.llm.made_up import components, documents, edited, odd_rows, prose
 from tests.support import assert_rows, frame, plan_of
 
@@ -15,9 +16,19 @@ def normalized(line):
     return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
+def spark_hash(*numbers):
+    return functools.reduce(lambda seed, n: xxhash.xxh64_intdigest(n.to_bytes(8, "little"), seed), numbers, 42)
+
+
 def simhash(line):
-    words = [(xxhash.xxh64_intdigest(word, seed=42), len(word)) for word in set(line.encode().split())]
-    votes = (sum(weight if value >> bit & 1 else -weight for value, weight in words) for bit in range(64))
+    votes = [0] * 64
+    for word in set(line.encode().split()):
+        dice = xxhash.xxh64_intdigest(word, seed=42)
+        signs = [spark_hash(dice, 0), spark_hash(dice, 1)]
+        for bit in range(64):
+            nibble, lane = divmod(bit, 4)
+            strength = 2 ** STRENGTH_EXPONENTS[dice >> 4 * nibble & 15]
+            votes[bit] += strength if signs[nibble // 8] >> (nibble % 8 + 14 * lane) & 1 else -strength
     return sum((vote > 0) << bit for bit, vote in enumerate(votes))
 
 
