@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hitboard import tuning
 from hitboard.operators.joins import broadcast_if_small
-from hitboard.workspace import size_of
+from hitboard.workspace import rereadable, size_of
 
 
 def whole_text() -> Column:
@@ -28,8 +28,8 @@ def plain_texts(docs: DataFrame) -> DataFrame:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """The document's ``key`` and ``text``, and nothing else."""
-    return docs.select(document_key().alias("key"), whole_text().alias("text"))
+    """The document's ``key`` and ``text``, as a scan that is cheap to repeat and always has the same order."""
+    return rereadable(docs.select(document_key().alias("key"), whole_text().alias("text")))
 
 
 def with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -56,6 +56,7 @@ def deal_into_chunks(texts: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int
     A chunk is what a task holds in memory at once. Several passes within one query share the one
     shuffle. The input partition's number parts even rows that are repeats of each other.
     """
+    texts = rereadable(texts)
     chunks = size_of(texts).bytes // chunk_bytes + 1
     chunk = F.pmod(F.xxhash64(*texts.columns, F.spark_partition_id()), F.lit(chunks)).cast("int")
     return texts.withColumn("chunk", chunk).repartition(tuning.shuffle_partitions(texts.sparkSession), "chunk"), chunks

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hitboard.functions.text import computed_once, quoted
 from hitboard.llm.documents import whole_text
 from hitboard.llm.forest import Forest, train_forest
-from hitboard.workspace import materialize, scratch_block, size_of
+from hitboard.workspace import materialize, rereadable, scratch_block, size_of
 
 MASK = "[SECRET]"
 CONTEXT_CHARACTERS = 48
@@ -101,7 +101,7 @@ def find_secrets(docs: DataFrame, model: SecretModel, path: str | None = None, t
     ``before`` and ``after`` it, ``path``, ``score`` and ``is_secret``. ``path`` names the column that
     holds the document's path or origin, if there is one.
     """
-    found = _scanned(docs, model, path, ["doc_id"]).withColumn("document", F.monotonically_increasing_id())
+    found = _scanned(rereadable(docs), model, path, ["doc_id"]).withColumn("document", F.monotonically_increasing_id())
     found = found.selectExpr("document", "doc_id", "path", "posexplode(candidates) AS (number, candidate)")
     found = found.selectExpr("*", "candidate.*").withColumn("length", F.length("value").cast("bigint"))
     end = F.sum(F.length("gap") + F.col("length")).over(Window.partitionBy("document").orderBy("number"))
