@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hitboard.functions.clock import HOUR, MICROSECOND, MINUTE, each_date, midnight, minute_of_day, slot_number
 from hitboard.functions.traffic import is_page_view, known
 from hitboard.operators.joins import lookup
-from hitboard.operators.ranking import top_ranked, with_rank
+from hitboard.operators.ranking import with_rank
 from hitboard.operators.sessions import (
     MAX_PAUSE,
     join_spans,
@@ -74,7 +74,8 @@ def request_bursts(entries: DataFrame, n: int = 100, span: dt.timedelta = MINUTE
             F.sum("count").alias("hits"),
         )
     )
-    return top_ranked(peaks, [], n, "peak_hits", "burst_rank")
+    # The whole log is one group, and its list may end in a huge tie, so the visitors are never sorted.
+    return with_rank(peaks, [], "peak_hits", "burst_rank").where(F.col("burst_rank") <= n)
 
 
 def peak_concurrency(entries: DataFrame, max_pause: dt.timedelta = MAX_PAUSE) -> DataFrame:

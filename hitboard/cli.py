@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from hitboard.incremental.file_loader import FileLoader
 from hitboard.plans.catalog import all_plans, parameters_of, purpose_of, read_parameters
 from hitboard.report_job import deliver_report, run_report
-from hitboard.settings import ReportSettings, SettingsError, find_settings
+from hitboard.settings import OWN_SETTINGS, ReportSettings, SettingsError, settings_in_force
 from hitboard.sinks.console import print_rows
 from hitboard.sinks.replacing import replacing
 from hitboard.sinks.report_files import FORMATS
@@ -55,10 +55,10 @@ def _report(options: argparse.Namespace) -> None:
     """Report each day's most requested urls and most active visitors."""
     given = {field.name: getattr(options, field.name) for field in fields(ReportSettings)}
     given = {name: value for name, value in given.items() if value not in (None, [])}
-    if options.settings:
-        settings = ReportSettings.from_file(options.settings, **given)
+    if options.settings or os.path.isfile(OWN_SETTINGS):
+        settings = ReportSettings.from_file(options.settings or OWN_SETTINGS, **given)
     else:
-        settings, _ = find_settings(**given)
+        settings, _ = settings_in_force(None, **given)
     with _session(options) as spark:
         deliver_report(run_report(spark, settings), settings)
 

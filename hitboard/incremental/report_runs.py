@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitboard import filesystem
 from hitboard.operators.parsing import REJECT_REASONS
 from hitboard.report_job import configured_lines, record_rejects, report_and_rejects
-from hitboard.settings import find_settings
+from hitboard.settings import OWN_SETTINGS, settings_in_force
 from hitboard.sinks.report_files import read_report, write_report
 from hitboard.sinks.versioned import VersionedTable
 from hitboard.workspace import Measured, scratch_block
@@ -30,9 +31,14 @@ class ReportRuns:
         self.default_location = default_location
         self._record = VersionedTable(spark, f"{folder}/record", _RECORD_SCHEMA, ["settings_source"])
 
-    def run(self, working_folder: str | Path = ".") -> int:
-        """Run the report under the settings that ``find_settings`` finds, and return the run's number."""
-        settings, source = find_settings(working_folder, self.default_location)
+    def run(self, working_folder: str | None = None) -> int:
+        """Run the report and return the run's number.
+
+        Settings are looked for under the working folder, which is the current one or any that Spark can read.
+        """
+        own = f"{working_folder or 'file:' + os.getcwd()}/{OWN_SETTINGS}"
+        own_file = filesystem.read_text(self.spark, own) if filesystem.exists(self.spark, own) else None
+        settings, source = settings_in_force(own_file, self.default_location)
         number = len(self._record.change_ids()) + 1
         run_id = f"run-{number}"
         output = settings.output or f"{self.folder}/{run_id}/report"

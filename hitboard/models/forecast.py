@@ -17,7 +17,7 @@ def forecast_hours(entries: DataFrame, start: dt.date, days: int = 7) -> DataFra
     for weekends. Both are learned from every date before ``start`` that has traffic. Shares are
     clipped to their middle half before they are averaged, so neither an outage nor a spike carries
     over, and unlike a median this also works where most hours are empty. A date weighs the square
-    root of its hits, so the thin dates that a wrong clock leaves behind count for little.
+    root of its hits, but no more than a usual one, so the thin dates of a wrong clock count for little.
     """
     same_date = Window.partitionBy("date")
     same_weekday = Window.partitionBy(F.weekday("date"))
@@ -39,6 +39,7 @@ def forecast_hours(entries: DataFrame, start: dt.date, days: int = 7) -> DataFra
         _hourly_hits(entries, start, days)
         .withColumn("total", past_total)
         .withColumns({"share": F.expr("actual_hits / total"), "weight": F.ceil(F.sqrt("total"))})
+        .withColumn("weight", F.when(F.col("is_past"), F.least(weight, F.ceil(F.sqrt(median_total.over(same_hour))))))
         .withColumn("share", F.when(share < low, low).when(share > high, high).otherwise(share))
         .withColumns({"level": level, "shape": shape})
         .where("NOT is_past")

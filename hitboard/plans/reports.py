@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitboard import filesystem
 from hitboard.analytics import report, top_lists
 from hitboard.functions.clock import day_key
 from hitboard.functions.traffic import NOT_FOUND
@@ -44,15 +42,13 @@ def daily_top_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame
 
 def unattended_report_runs(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Run the report unattended under no settings file, one with a depth and one without, and give the record."""
-    runs = ReportRuns(spark, folder or new_folder(spark, "report-runs"), uploaded_files(spark, data_dir))
-    for content in (None, "n = 3\n", "# No depth is given here.\n"):
-        # A working folder is read only by the process that starts the job.
-        with tempfile.TemporaryDirectory() as working_folder:
-            settings_file = Path(working_folder, OWN_SETTINGS)
-            settings_file.parent.mkdir()
-            if content:
-                settings_file.write_text(content)
-            runs.run(working_folder)
+    folder = folder or new_folder(spark, "report-runs")
+    runs = ReportRuns(spark, folder, uploaded_files(spark, data_dir))
+    for own_file in (None, "n = 3\n", "# No depth is given here.\n"):
+        working_folder = new_folder(spark, "working")
+        if own_file:
+            filesystem.create_text(spark, f"{working_folder}/{OWN_SETTINGS}", own_file)
+        runs.run(working_folder)
     return runs.record()
 
 

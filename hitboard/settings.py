@@ -5,12 +5,11 @@ from __future__ import annotations
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
-from pathlib import Path
 
 from hitboard.analytics.report import DEFAULT_N
 from hitboard.sinks.report_files import FORMATS
 
-OWN_SETTINGS = Path("conf", "report.toml")
+OWN_SETTINGS = "conf/report.toml"
 PACKAGED_SETTINGS = {"n": 5}
 
 
@@ -63,30 +62,30 @@ class ReportSettings:
     @classmethod
     def from_file(cls, path: str, **overrides: object) -> ReportSettings:
         """Read a TOML file; ``overrides`` take precedence over it."""
-        return cls.from_mapping(_read_toml(path) | overrides)
+        try:
+            with open(path, "rb") as file:
+                values = tomllib.load(file)
+        except (OSError, ValueError) as error:
+            raise SettingsError(f"cannot read settings from {path}: {error}") from error
+        return cls.from_mapping(values | overrides)
 
 
-def find_settings(
-    working_folder: str | Path = ".", default_location: str | None = None, **overrides: object
+def settings_in_force(
+    own_file: str | None, default_location: str | None = None, **overrides: object
 ) -> tuple[ReportSettings, str]:
     """The settings of a run that is told none, and their source: ``file`` or ``packaged``.
 
-    A file ``conf/report.toml`` under the working folder replaces the packaged settings as a whole.
+    ``own_file`` is the text of ``OWN_SETTINGS`` under the working folder, if there is such a file. It
+    replaces the packaged settings as a whole.
     """
-    own = Path(working_folder, OWN_SETTINGS)
-    values, source = (_read_toml(own), "file") if own.is_file() else (PACKAGED_SETTINGS, "packaged")
+    try:
+        values, source = (PACKAGED_SETTINGS, "packaged") if own_file is None else (tomllib.loads(own_file), "file")
+    except ValueError as error:
+        raise SettingsError(f"cannot read settings from {OWN_SETTINGS}: {error}") from error
     defaults = {"location": default_location} if default_location else {}
     return ReportSettings.from_mapping(defaults | values | overrides), source
 
 
-def _read_toml(path: str | Path) -> dict[str, object]:
-    try:
-        with open(path, "rb") as file:
-            return tomllib.load(file)
-    except (OSError, ValueError) as error:
-        raise SettingsError(f"cannot read settings from {path}: {error}") from error
-
-
 def _is_text(value: object) -> bool:
     return isinstance(value, str) and bool(value.strip())
 

@@ -26,6 +26,7 @@ from hitboard.functions.text import quoted
 _ROW_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 8
 _NEIGHBORING_ROWS = 4096
+_COSTLY_STEPS = ("JOIN", "AGGREGATE", "WINDOW", "REPARTITION_OPERATION")
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -121,10 +122,10 @@ def releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
 
 
 def rereadable(rows: DataFrame) -> DataFrame:
-    """The rows, stored first if reading them twice would repeat a join, an aggregation or a window."""
+    """The rows, stored first if reading them twice would repeat a join or a shuffle."""
     plan = rows._jdf.queryExecution().optimizedPlan()
     patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
-    is_costly = any(plan.containsPattern(patterns.withName(name)) for name in ("JOIN", "AGGREGATE", "WINDOW"))
+    is_costly = any(plan.containsPattern(patterns.withName(name)) for name in _COSTLY_STEPS)
     return materialize(rows) if is_costly else rows
 
 

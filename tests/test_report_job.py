@@ -15,7 +15,7 @@ from hitboard.sinks.report_files import read_report
 from hitboard.streaming.landing import FileLanding
 from tests import brute_force
 from tests.made_up import line
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, counting_rows, frame, rows_of
 
 LONG_URL = "/" + "long" * 100
 LINES = [
@@ -41,11 +41,12 @@ def printed_rows(capsys):
 @pytest.mark.parametrize("n", [0, 1])
 def test_every_rejected_line_is_recorded_whatever_the_filter_and_depth(spark, tmp_path, n):
     rows = [(1, line()), (2, "bad"), (2, "bad"), (3, "bad"), (4, None), (5, line(size="x")), (6, line(status=404))]
-    lines = frame(spark, rows, "line_id int, value string")
+    lines, lines_read = counting_rows(frame(spark, rows, "line_id int, value string"))
 
     report = report_from_lines(lines, n, str(tmp_path), keep_statuses=[200])
 
     assert rows_of(report) == brute_force.report([line()], n)
+    assert lines_read.value == len(rows)
     assert_rows(
         spark.read.parquet(str(tmp_path)),
         [(2, "bad", "no_match", 2), (3, "bad", "no_match", 1), (4, None, "no_match", 1), (*rows[5], "bad_bytes", 1)],
