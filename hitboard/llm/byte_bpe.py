@@ -6,11 +6,11 @@ integers. The vocabulary is sent along with the job, so executors needn't have i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitboard.llm.arrays import bounded_batches, pack_rows, unpack_rows
@@ -18,24 +18,16 @@ from hitboard.llm.documents import plain_texts, whole_text
 from hitboard.llm.prefix_bpe import PrefixEncoder, Vocabulary
 from hitboard.llm.segments import TOKEN_ID, PerWorker, SegmentEncoder
 
+_Batches = Iterator[pa.RecordBatch]
+
 _BATCH_BYTES = 2**22
+_DECODED = "doc_id bigint, ids binary, decoded binary"
 _EDITABLE = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "ids": pa.binary(), "last_tokens": pa.binary()})
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For every row its ``doc_id`` and ``ids``, as tiktoken's ``encode_ordinary`` gives them; none for no text."""
-
-    def build() -> SegmentEncoder:
-        encoder = PrefixEncoder(vocabulary)
-        return SegmentEncoder(lambda segments: [encoder.encode(segment) for segment in segments])
-
-    encoder = PerWorker(docs.sparkSession, build)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "text", _BATCH_BYTES):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pack_rows(*encoder.get().encode(batch["text"]))})
-
-    return plain_texts(docs).mapInArrow(encode, "doc_id bigint, ids binary")
+    return plain_texts(docs).mapInArrow(_encoding(docs.sparkSession, vocabulary), "doc_id bigint, ids binary")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -43,20 +35,14 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null ids are no ids. An id that the vocabulary lacks fails the job, as it means the wrong vocabulary.
     """
-    by_id = {rank: token.encode("latin-1") for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+    rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "coalesce(ids, X'') AS ids")
+    return rows.mapInArrow(_decoding(vocabulary), _DECODED)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "ids", _BATCH_BYTES):
-            ids, first_ids = unpack_rows(batch["ids"], TOKEN_ID)
-            spelled = tokens.take(np.minimum(ids, len(tokens) - 1))
-            if spelled.null_count:
-                raise ValueError("some ids are not in the vocabulary")
-            content, offsets = unpack_rows(spelled, np.uint8)
-            yield batch.append_column("decoded", pack_rows(content, offsets[first_ids]))
 
-    rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "coalesce(ids, X'') AS ids")
-    return rows.mapInArrow(decode, "doc_id bigint, ids binary, decoded binary")
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, in one Python worker per task instead of two."""
+    encode, decode = _encoding(docs.sparkSession, vocabulary), _decoding(vocabulary)
+    return plain_texts(docs).mapInArrow(lambda batches: decode(encode(batches)), _DECODED)
 
 
 def encode_for_editing(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -79,7 +65,7 @@ def reencode_documents(edited: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids, last_tokens = (np.array(x, TOKEN_ID).tobytes() for x in (encoder.ids_from_table(text, table), table))
         return {"doc_id": row["doc_id"], "text": text, "ids": ids, "last_tokens": last_tokens}
 
-    def reencode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reencode(batches: _Batches) -> _Batches:
         for batch in bounded_batches(batches, "new_text", _BATCH_BYTES):
             yield pa.RecordBatch.from_pylist([renew(row) for row in batch.to_pylist()], _EDITABLE)
 
@@ -89,3 +75,34 @@ def reencode_documents(edited: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.expr("coalesce(last_tokens, X'') AS last_tokens"),
         F.expr("coalesce(new_text, '') AS new_text"),
     ).mapInArrow(reencode, "doc_id bigint, text string, ids binary, last_tokens binary")
+
+
+def _encoding(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[_Batches], _Batches]:
+    def build() -> SegmentEncoder:
+        encoder = PrefixEncoder(vocabulary)
+        return SegmentEncoder(lambda segments: [encoder.encode(segment) for segment in segments])
+
+    shared = PerWorker(spark, build)
+
+    def encode(batches: _Batches) -> _Batches:
+        for batch in bounded_batches(batches, "text", _BATCH_BYTES):
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pack_rows(*shared.get().encode(batch["text"]))})
+
+    return encode
+
+
+def _decoding(vocabulary: Vocabulary) -> Callable[[_Batches], _Batches]:
+    by_id = {rank: token.encode("latin-1") for token, rank in vocabulary.ranks.items()}
+    # The last entry is null and stands for every larger id.
+    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+
+    def decode(batches: _Batches) -> _Batches:
+        for batch in bounded_batches(batches, "ids", _BATCH_BYTES):
+            ids, first_ids = unpack_rows(batch["ids"], TOKEN_ID)
+            spelled = tokens.take(np.minimum(ids, len(tokens) - 1))
+            if spelled.null_count:
+                raise ValueError("some ids are not in the vocabulary")
+            content, offsets = unpack_rows(spelled, np.uint8)
+            yield batch.append_column("decoded", pack_rows(content, offsets[first_ids]))
+
+    return decode

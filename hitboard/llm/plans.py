@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitboard.functions.text import ascii_lower
-from hitboard.llm.byte_bpe import decode_documents, encode_documents
+from hitboard.llm.byte_bpe import encode_and_decode
 from hitboard.llm.documents import whole_text
 from hitboard.llm.exact_dedup import mark_exact_duplicates
 from hitboard.llm.language_model import score_documents, train_language_model
@@ -40,8 +40,7 @@ def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_digests(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests by which both results can be audited."""
     vocabulary = read_vocabulary(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
-    return decode_documents(encoded, vocabulary).selectExpr(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), vocabulary).selectExpr(
         "doc_id",
         f"length(ids) div {TOKEN_ID.itemsize} AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",
