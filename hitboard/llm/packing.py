@@ -10,20 +10,19 @@ from __future__ import annotations
 import functools
 import itertools
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hitboard import tuning
-from hitboard.functions.text import quoted
 from hitboard.llm.arrays import bounded_batches, offsets_of, pack_rows, ranges
 from hitboard.llm.documents import plain_texts
-from hitboard.llm.packing_plan import Layout, plan_layouts
+from hitboard.llm.packing_plan import Layout, plan_with_cuts
 from hitboard.llm.segments import TOKEN_ID, PerWorker, SegmentEncoder, encode_whole
 from hitboard.workspace import materialize
 
@@ -69,27 +68,30 @@ def cut_into_pieces(
     return plain_texts(docs).mapInArrow(cut, _PIECE_SCHEMA)
 
 
-def pack_pieces(pieces: DataFrame, window: int = 2048) -> DataFrame:
-    """Give every piece a ``sequence_id`` and an ``offset`` in it; these replace columns of the same names.
+def pack_pieces(
+    pieces: DataFrame, window: int = 2048, max_padding: float = 0.02, columns: Sequence[Column | str] = ("*",)
+) -> DataFrame:
+    """The ``columns`` of every piece, with its ``sequence_id`` and ``offset``, which replace any of those names.
+
+    A piece needs a ``length`` from 1 to ``window``. Sequences are numbered from 0 and filled from
+    offset 0 without gaps. Pieces of equal length are seated in the order of a hash of their columns,
+    so the result doesn't depend on the order of the rows, and each repeat of a row gets a seat of its own.
 
-    A piece needs a ``length`` from 1 to ``window``, and its other columns are carried along.
-    Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces of equal length are
-    seated in the order of a hash of their columns, so the result doesn't depend on the order of the
-    rows, and each repeat of a row gets a seat of its own.
+    Pieces stay whole unless their lengths would leave more than ``max_padding`` of the sequences empty.
+    Only then are some cut further, which needs their ``start`` and ``ids`` and computes them again.
+    The ``columns`` are taken after that, and only they are stored and shuffled.
     """
-    spark = pieces.sparkSession
-    carried = [quoted(name) for name in pieces.drop("sequence_id", "offset").columns]
-    pieces = materialize(
-        pieces.select(
-            F.col("length").cast("bigint"), F.xxhash64(*carried).alias("lot"), F.struct(*carried).alias("piece")
-        )
-    )
-    if not pieces.where(~F.coalesce(F.col("length").between(1, window), F.lit(False))).isEmpty():
+    stored = _stored(pieces, columns)
+    if not stored.where(~F.coalesce(F.col("length").between(1, window), F.lit(False))).isEmpty():
         raise ValueError(f"every length must lie between 1 and {window}")
-    histogram = dict(pieces.groupBy("length").count().collect())
-    seats = spark.createDataFrame(_seats(plan_layouts(histogram, window)))
+    histogram = dict(stored.groupBy("length").count().collect())
+    cuts, layouts = plan_with_cuts(histogram, window, max_padding)
+    if cuts:
+        stored = _stored(_cut_further(pieces, cuts), columns)
+        histogram = dict(stored.groupBy("length").count().collect())
+    seats = pieces.sparkSession.createDataFrame(_seats(layouts))
     return (
-        _with_rank_in_length(pieces, histogram, window)
+        _with_rank_in_length(stored, histogram, window)
         .join(F.broadcast(seats), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(
@@ -128,6 +130,28 @@ def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], tuple[np.nd
     return SegmentEncoder(encode_all).encode if by_word else functools.partial(encode_whole, encode_all=encode_all)
 
 
+def _stored(pieces: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    narrow = pieces.drop("sequence_id", "offset").select(F.col("length").cast("bigint"), F.struct(*columns))
+    return materialize(narrow.toDF("length", "piece").withColumn("lot", F.xxhash64("piece")))
+
+
+def _cut_further(pieces: DataFrame, cuts: Mapping[int, Sequence[int]]) -> DataFrame:
+    parts = [
+        {"length": length, "part": {"skip": sum(sizes[:number]), "size": size}}
+        for length, sizes in cuts.items()
+        for number, size in enumerate(sizes)
+    ]
+    skip, size = F.coalesce("part.skip", F.lit(0)), F.coalesce("part.size", "length")
+    ids = F.substr("piece.ids", skip * TOKEN_ID.itemsize + 1, size * TOKEN_ID.itemsize)
+    part = F.col("piece").withField("start", F.col("piece.start") + skip).withField("length", size)
+    return (
+        pieces.select("length", F.struct("*").alias("piece"))
+        .join(F.broadcast(pieces.sparkSession.createDataFrame(pa.Table.from_pylist(parts))), "length", "left")
+        .select(part.withField("ids", ids).alias("piece"))
+        .select("piece.*")
+    )
+
+
 def _seats(layouts: Sequence[Layout]) -> pa.Table:
     """One row for each run of equal lengths in a layout: which ranks of that length it takes, and where."""
     seats, taken, first_sequence = [], Counter(), 0

@@ -23,6 +23,37 @@ class Layout(NamedTuple):
     repeats: int
 
 
+def plan_with_cuts(
+    histogram: Mapping[int, int], window: int, max_padding: float
+) -> tuple[dict[int, tuple[int, ...]], list[Layout]]:
+    """The parts into which pieces of some lengths must be cut, and the layouts for what results.
+
+    Usually nothing is cut. But many pieces of, say, just over half a window find no partners. While
+    more than ``max_padding`` of the room is wasted, beyond one last sequence, each length in a
+    wasteful layout loses a half, a quarter or an eighth of a window, as those pack without waste.
+    """
+    even_sizes = [window >> halvings for halvings in range(window.bit_length())]
+    parts_of = {length: (length,) for length in histogram}
+
+    def cut(part: int) -> tuple[int, ...]:
+        even = next(size for size in even_sizes if size <= part)
+        return (even, part - even) if part in wasteful and even < part else (part,)
+
+    while True:
+        counts: Counter = Counter()
+        for length, parts in parts_of.items():
+            for part in parts:
+                counts[part] += histogram[length]
+        layouts = plan_layouts(counts, window)
+        sequences = sum(repeats for _, repeats in layouts)
+        padding = sum((1 - sum(lengths) / window) * repeats for lengths, repeats in layouts)
+        wasteful = {part for lengths, _ in layouts if sum(lengths) < (1 - max_padding) * window for part in lengths}
+        finer = {length: (*parts[:-1], *cut(parts[-1])) for length, parts in parts_of.items()}
+        if padding <= max_padding * sequences + 1 or finer == parts_of:
+            return {length: parts for length, parts in parts_of.items() if len(parts) > 1}, layouts
+        parts_of = finer
+
+
 def plan_layouts(histogram: Mapping[int, int], window: int) -> list[Layout]:
     """Layouts that fit the window and together use every piece of the histogram exactly once.
 

@@ -52,7 +52,7 @@ def packing_manifest(spark: SparkSession, data_dir: str, *, tokenizer_dir: str |
     """Where each piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     docs = read_table(spark, data_dir, "documents")
     pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_ID)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pack_pieces(pieces, columns=["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"])
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, *, k: int = 10, query_every: int = 100) -> DataFrame:

@@ -87,6 +87,19 @@ def test_the_sequences_hold_every_token_once(spark, path, by_word):
         assert sequence.ids[4 * sum(sequence.lengths) :] == bytes(4 * (64 - sum(sequence.lengths)))
 
 
+def test_pieces_that_find_no_partners_are_cut_further(spark, path):
+    rows = [*((at, "the " * 34) for at in range(300)), (300, "the " * 98), (301, "short")]
+
+    pieces = pack_pieces(cut_into_pieces(documents(spark, rows), path, plans.END_ID, 64), 64).collect()
+
+    assert np.mean(filled_lengths(pieces, 64)) > 62
+    joined = defaultdict(bytes)
+    for piece in sorted(pieces):
+        assert (4 * piece.start, 4 * piece.length) == (len(joined[piece.doc_id]), len(piece.ids))
+        joined[piece.doc_id] += piece.ids
+    assert joined == {whole[0]: whole[4] for whole in expected_pieces(path, rows, 1000)}
+
+
 def test_an_empty_table(spark, path):
     assert pack_pieces(cut_into_pieces(documents(spark, []), path, plans.END_ID)).collect() == []
 
