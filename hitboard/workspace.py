@@ -47,7 +47,9 @@ class Measured:
 
     def if_arrived(self) -> dict | None:
         """The figures come as a listener event, which a busy application may drop, so they aren't waited for."""
-        return self._observation.get if self._observation._jo.future().isCompleted() else None
+        handle = self._observation._jo
+        # The event is empty if Spark found that the query has no rows and pruned the measured step.
+        return self._observation.get if handle.future().isCompleted() and handle.getRow().size() else None
 
     def get(self) -> dict:
         """The figures, from a scan of their own if they haven't arrived."""
