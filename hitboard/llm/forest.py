@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -50,5 +49,4 @@ def _read_tree(nodes: Iterator[re.Match], features: Sequence[str]) -> Split | fl
     feature, threshold, share = next(nodes).groups()
     if share is not None:
         return float(share)
-    subtree = functools.partial(_read_tree, nodes, features)
-    return Split(features[int(feature)], float(threshold), subtree(), subtree())
+    return Split(features[int(feature)], float(threshold), _read_tree(nodes, features), _read_tree(nodes, features))
