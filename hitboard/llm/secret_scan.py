@@ -25,18 +25,20 @@ CONTEXT_CHARACTERS = 48
 
 _TOKEN = r"[A-Za-z0-9_+/\-]"
 # What proposes a candidate. Each pattern scans forward once, so that long texts take linear time.
-_CANDIDATE = "|".join(
-    (
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----"
-        r"[A-Za-z0-9+/=\\\s:,.\-]{1,16384}?-----END [A-Z ]{11,37}-----",
-        r"(?<![\w\-])eyJ[\w\-]{8,}+\.[\w\-]{8,}+\.[\w\-]{8,}+",
-        r"(?<=:)(?=[^\s/@:]{4,128}+@)(?<=://[^\s/@:]{1,64}:)[^\s/@:]++",
-        r"(?<=[\s\"'=:])(?<=[=:][ \t]{0,2}[\"']?)"
-        r"(?<=(?i:passw(?:or)?d|pwd|secret|token|key)[\"']?[ \t]{0,2}[=:][ \t]{0,2}[\"']?)[^\s\"'=,;][^\s\"',;]{5,}+",
-        rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})"
-        rf"(?={_TOKEN}*?(?:[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]|AKIA)){_TOKEN}++={{0,2}}",
-    )
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----[A-Za-z0-9+/=\\\s:,.\-]{1,16384}?-----END [A-Z ]{11,37}-----"
+)
+_WEB_TOKEN = r"(?<![_\-])eyJ[\w\-]{8,}+\.[\w\-]{8,}+\.[\w\-]{8,}+"
+_URL_PASSWORD = r"(?<=:)(?=[^\s/@:]{4,128}+@)(?<=://[^\s/@:]{1,64}:)[^\s/@:]++"
+_ASSIGNED_VALUE = (
+    r"(?<![a-z.,] )(?<=[=:][ \t]{0,2}[\"']?)"
+    r"(?<=(?i:passw(?:or)?d|pwd|secret|token|key)[\"']?[ \t]{0,2}[=:][ \t]{0,2}[\"']?)[^\s\"'=,;][^\s\"',;]{5,}+"
+)
+_MIXED_TOKEN = (
+    rf"(?={_TOKEN}{{16}})(?<!{_TOKEN})(?={_TOKEN}*?(?:[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]|AKIA)){_TOKEN}++={{0,2}}"
 )
+# None of them begins inside a word, and saying so first spares most positions all five.
+_CANDIDATE = rf"(?<![a-zA-Z0-9])(?:{_PRIVATE_KEY}|{_WEB_TOKEN}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_MIXED_TOKEN})"
 # Words that identifiers and placeholders are made of, whatever the language of the corpus.
 CODE_WORDS = (
     "abstract access account adapter api application array async auth base buffer build cache change check client "
