@@ -18,6 +18,8 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], column: str, most_bytes:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES
         for start, end in itertools.pairwise(run_offsets(offsets_of(sizes)[:-1] // most_bytes)):
             yield batch.slice(start, end - start)
+    # The worker lives on after its task, and would keep this memory from the executor's next stage.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

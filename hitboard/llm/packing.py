@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import os
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
@@ -26,7 +27,7 @@ from hitboard.llm.packing_plan import Layout, plan_with_cuts
 from hitboard.llm.segments import TOKEN_ID, PerWorker, SegmentEncoder, encode_whole
 from hitboard.workspace import materialize
 
-_BATCH_BYTES = 2**23
+_BATCH_BYTES = 2**22
 _PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SEAT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "first_offset", "per_sequence")
 _STRIPES_PER_TASK = 4
@@ -120,6 +121,8 @@ def assemble_sequences(packed: DataFrame, pad_id: int, window: int = 2048) -> Da
 
 
 def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    # A task has one core, but the library would start a thread for every core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()

@@ -25,7 +25,7 @@ from hitboard.workspace import materialize, scratch_block, size_of
 
 _FEATURE_BITS = 18
 _INTERCEPT = 2**_FEATURE_BITS
-_BATCH_BYTES = 2**21
+_BATCH_BYTES = 2**20
 _TRAINING_CHUNK_BYTES = 2**23
 _VISITS_PER_SWEEP = 3
 
@@ -102,12 +102,12 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sweeps: int = 3, ftr
         count = size_of(examples).rows
         chunks = deal_into_chunks(examples, _TRAINING_CHUNK_BYTES)[0].groupBy("chunk")
         for _ in range(sweeps if count else 0):
-            changes = (
+            # Storing the average releases this sweep's shuffle files before the next begins.
+            changes = materialize(
                 chunks.applyInArrow(lambda chunk: _train_on(chunk, state, ftrl), "feature bigint, z double, n double")
                 .groupBy("feature")
                 .agg((F.sum("z") / count).alias("z"), (F.sum("n") / count).alias("n"))
-                .toArrow()
-            )
+            ).toArrow()
             state[:, changes["feature"].to_numpy()] += [changes["z"].to_numpy(), changes["n"].to_numpy()]
     return QualityModel(ftrl.weights(*state).astype(np.float32), count)
 
