@@ -88,12 +88,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each node joins the node with the smallest hash within a few edges, and the graph is contracted
     to these clusters. A fresh hash each time shrinks it by a constant factor, so even a long chain
-    takes a logarithmic number of jobs. Once the graph is small, its steps need no shuffles.
+    takes a logarithmic number of jobs. A large graph first loses its pairs and stars in a single
+    aggregation, and once a graph is small, its steps need no shuffles.
     """
     levels = []
     edges = materialize(edges.select("src", "dst"))
     while not levels or size_of(edges).rows:
-        clusters = _nearby_minimum(edges, seed=len(levels))
+        if size_of(edges).rows <= tuning.SMALL_GRAPH_EDGES.get(edges.sparkSession):
+            clusters = materialize(_nearby_minimum_in_one_task(edges, seed=len(levels)))
+        else:
+            clusters = materialize(_nearby_minimum(edges, seed=len(levels)) if levels else _smallest_neighbor(edges))
         levels.append(clusters)
         for end in ("src", "dst"):
             edges = lookup(edges, clusters.withColumnRenamed("node", end), [end]).drop(end)
@@ -109,26 +113,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _smallest_neighbor(edges: DataFrame) -> DataFrame:
+    return _every_way(edges).groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("component"))
+
+
 def _nearby_minimum(edges: DataFrame, seed: int) -> DataFrame:
-    ends = itertools.product(("src", "dst"), repeat=2)
-    every_way = F.array(*(F.struct(F.col(start).alias("src"), F.col(end).alias("dst")) for start, end in ends))
-    own_label = F.expr(f"struct(xxhash64({seed}, src) AS hash, src AS node)")
-    if size_of(edges).rows <= tuning.SMALL_GRAPH_EDGES.get(edges.sparkSession):
-        labelled = edges.coalesce(1).select(F.inline(every_way)).distinct().withColumn("label", own_label)
-        for end in ("dst", "src") * _STEPS_PER_JOB:
-            labelled = labelled.withColumn("label", F.min("label").over(Window.partitionBy(end)))
-        return materialize(labelled.where("src = dst").selectExpr("src AS node", "label.node AS component"))
-
-    both_ways = materialize(edges.select(F.inline(every_way)).distinct())
+    both_ways = materialize(_every_way(edges).distinct())
     links = SaltedRows(both_ways, ["src"])
 
     def smallest(offers: DataFrame) -> DataFrame:
         return offers.groupBy(F.col("dst").alias("src")).agg(F.min("label").alias("label"))
 
-    state = smallest(both_ways.withColumn("label", own_label))
+    state = smallest(_with_own_label(both_ways, seed))
     for _ in range(_STEPS_PER_JOB - 1):
         state = smallest(links.join(_in_place(state)))
-    return materialize(state.selectExpr("src AS node", "label.node AS component"))
+    return state.selectExpr("src AS node", "label.node AS component")
+
+
+def _nearby_minimum_in_one_task(edges: DataFrame, seed: int) -> DataFrame:
+    labelled = _with_own_label(_every_way(edges.coalesce(1)).distinct(), seed)
+    for end in ("dst", "src") * _STEPS_PER_JOB:
+        labelled = labelled.withColumn("label", F.min("label").over(Window.partitionBy(end)))
+    return labelled.where("src = dst").selectExpr("src AS node", "label.node AS component")
+
+
+def _every_way(edges: DataFrame) -> DataFrame:
+    """Each edge in both directions, and an edge from either end to itself."""
+    ends = itertools.product(("src", "dst"), repeat=2)
+    return edges.select(F.inline(F.array(*(F.expr(f"struct({start} AS src, {end} AS dst)") for start, end in ends))))
+
+
+def _with_own_label(edges: DataFrame, seed: int) -> DataFrame:
+    return edges.withColumn("label", F.expr(f"struct(xxhash64({seed}, src) AS hash, src AS node)"))
 
 
 def chain_ends(edges: DataFrame) -> DataFrame:
