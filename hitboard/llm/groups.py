@@ -45,11 +45,14 @@ def unsettled_members(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def add_links(components: DataFrame, links: DataFrame) -> DataFrame:
-    """The components after further links (``src``, ``dst``)."""
+    """The components after further links (``src``, ``dst``) between components; only those links are searched."""
     links = materialize(links)
     if not size_of(links).rows:
         return components
-    return connected_components(components.selectExpr("node AS src", "component AS dst").unionByName(links))
+    merged = connected_components(links)
+    renamed = materialize(merged.selectExpr("node AS component", "component AS merged"))
+    relabelled = lookup(components, renamed, ["component"], "left").selectExpr("node", "coalesce(merged, component)")
+    return materialize(merged.union(relabelled).distinct())
 
 
 def with_leader(nodes: DataFrame, components: DataFrame) -> DataFrame:

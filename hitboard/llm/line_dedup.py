@@ -6,8 +6,7 @@ principle, all lines within three bits of each other do; most within five bits d
 a bucket are linked if their edit similarity is high enough.
 
 The projections have heavy tails (Li, Samorodnitsky and Hopcroft, 2013), so that a few words decide
-each bit. An edit then flips about two thirds as many bits as when all words vote alike, and
-common words don't pull unrelated lines together.
+each bit. An edit then flips about two thirds as many bits as when all words vote alike.
 """
 
 from __future__ import annotations
@@ -29,6 +28,8 @@ from hitboard.workspace import materialize, scratch_block, size_of
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 # For every four bits, a word draws one of these powers of two as the strength of its votes.
 STRENGTH_EXPONENTS = (8, 6, 4, 2, *[0] * 12)
+# Short words always vote weakly. They are the common ones, and would put unrelated lines in one bucket.
+SHORT_WORD_BYTES = 5
 # One sum counts the votes for four bits, each in a lane of its own.
 _LANE_BITS = 14
 _LANES = sum(1 << _LANE_BITS * lane for lane in range(4))
@@ -92,8 +93,8 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
     words = (
         lines.selectExpr(*about_line, "explode(array_distinct(words)) AS word")
         .where("word <> ''")
-        .selectExpr(*about_line, "xxhash64(word) AS dice")
-        .selectExpr("*", "xxhash64(dice, 0L) AS signs_0", "xxhash64(dice, 1L) AS signs_1")
+        .selectExpr(*about_line, "xxhash64(word) AS hash", f"octet_length(word) <= {SHORT_WORD_BYTES} AS is_short")
+        .selectExpr("*", "if(is_short, -1, hash) dice", "xxhash64(hash, 0L) signs_0", "xxhash64(hash, 1L) signs_1")
     )
     simhash = " | ".join(f"shiftleft({_winners(f'sum({_votes(nibble)})')}, {4 * nibble})" for nibble in range(16))
     return (
@@ -180,30 +181,37 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: float, max_bits:
     members = _bucket_members(nodes, max_bits)
     spellings = _spellings(nodes.join(broadcast_if_small(members), "node", "left_semi"), texts)
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def links(pairs: DataFrame, linked: str) -> DataFrame:
+        """The ``linked`` column of both lines, as ``src`` and ``dst``, for the pairs that are similar."""
+        ends = {"dst": "other.", "src": ""}
         longer = F.greatest("length", "other.length")
         limit = F.floor(longer * (1 - F.lit(similarity).cast("decimal(7, 6)"))).cast("int")
         close = materialize(
             pairs.where(F.expr("bit_count(simhash ^ other.simhash)") <= max_bits)
             .where(F.expr("abs(length - other.length)") <= limit)
-            .select(F.col("node").alias("src"), F.col("other.node").alias("dst"), limit.alias("limit"))
+            .select(
+                *(F.col(f"{side}node").alias(f"{end}_node") for end, side in ends.items()),
+                *(F.col(f"{side}{linked}").alias(end) for end, side in ends.items()),
+                limit.alias("limit"),
+            )
             .distinct()
         )
-        for end in ("dst", "src"):
-            close = close.join(spellings.selectExpr(f"node AS {end}", f"line AS {end}_line"), end)
+        for end in ends:
+            close = close.join(spellings.selectExpr(f"node AS {end}_node", f"line AS {end}_line"), f"{end}_node")
         return within_edit_distance(close).select("src", "dst")
 
     as_other = F.struct("node", "simhash", "length")
     pivots = materialize(members.groupBy("bucket").agg(F.min(as_other).alias("other")))
     followers = materialize(lookup(members, pivots, ["bucket"]).where("node <> other.node"))
-    components = connected_components(links(followers))
+    components = connected_components(links(followers, "node"))
 
     unsettled = unsettled_members(followers.drop("other"), components)
     if not size_of(unsettled).rows:
         return components
     others = unsettled.select("bucket", F.struct("node", "simhash", "length", "component", "outsider").alias("other"))
     remaining = tiled_join(unsettled.where("outsider"), others, ["bucket"])
-    return add_links(components, links(remaining.where("component < other.component OR NOT other.outsider")))
+    apart = remaining.where("component < other.component OR NOT other.outsider")
+    return add_links(components, links(apart, "component"))
 
 
 def _bucket_members(nodes: DataFrame, max_bits: int) -> DataFrame:

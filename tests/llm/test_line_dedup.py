@@ -7,7 +7,13 @@ import numpy as np
 import regex
 import xxhash
 
-from hitboard.llm.line_dedup import BLOCKS, STRENGTH_EXPONENTS, remove_repeated_lines, within_edit_distance
+from hitboard.llm.line_dedup import (
+    BLOCKS,
+    SHORT_WORD_BYTES,
+    STRENGTH_EXPONENTS,
+    remove_repeated_lines,
+    within_edit_distance,
+)
 from tests.llm.made_up import components, documents, edited, odd_rows, prose
 from tests.support import assert_rows, frame, plan_of
 
@@ -23,8 +29,8 @@ def spark_hash(*numbers):
 def simhash(line):
     votes = [0] * 64
     for word in set(line.encode().split()):
-        dice = xxhash.xxh64_intdigest(word, seed=42)
-        signs = [spark_hash(dice, 0), spark_hash(dice, 1)]
+        hashed = xxhash.xxh64_intdigest(word, seed=42)
+        signs, dice = [spark_hash(hashed, 0), spark_hash(hashed, 1)], hashed if len(word) > SHORT_WORD_BYTES else -1
         for bit in range(64):
             nibble, lane = divmod(bit, 4)
             strength = 2 ** STRENGTH_EXPONENTS[dice >> 4 * nibble & 15]
