@@ -1,9 +1,9 @@
 """Graph algorithms on edge tables (``src``, ``dst``), as repeated joins and aggregations.
 
-Each runs until its result is final, not for a set number of steps. Several steps are chained into
-one Spark job, which then shuffles the edges once for all of them, and the state is
-written to the shared folder between jobs. A node keeps its state through an edge to itself, so a
-step reads the state only once. The edges of hub nodes are salted.
+Each runs until its result is final, not for a set number of steps, and writes its state to the shared
+folder between jobs. Where every node takes part in every step, several steps are chained into one
+Spark job, which then shuffles the edges once for all of them. A node keeps its state through an edge
+to itself, so such a step reads the state only once. The edges of hub nodes are salted.
 """
 
 from __future__ import annotations
@@ -61,26 +61,26 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Every ``node`` that can be reached from ``starts`` (``node``), with its ``depth`` in edges.
 
-    ``via`` is the smallest node that leads to it from one level up, and null for a start.
+    ``via`` is the smallest node that leads to it from one level up, and null for a start. Edges with
+    a null end lead nowhere. Each level follows only the edges that leave the level before it, and
+    while that level is small enough to be broadcast, no other edge is shuffled.
     """
-    edges, starts = materialize(edges.select("src", "dst")), materialize(starts)
-    stays = edges.select(F.col("dst").alias("node")).unionByName(starts).distinct()
-    links = edges.withColumn("cost", F.lit(1)).union(stays.selectExpr("node", "node", "0"))
-    links = SaltedRows(materialize(links), ["src"])
-
-    state = starts.selectExpr("node AS src", "0 AS depth", "nullif(node, node) AS via")
-    for frontier in itertools.count():
-        state = (
-            links.join(_in_place(state))
-            .where(f"cost = 0 OR depth = {frontier}")
+    edges = materialize(edges.select("src", "dst").dropna())
+    origins = starts.selectExpr("node AS src", "0 AS depth", "nullif(node, node) AS via")
+    reached = frontier = materialize(origins.distinct())
+    for depth in itertools.count(1):
+        frontier = materialize(
+            lookup(edges, frontier, ["src"], "left_semi")
             .groupBy("dst")
-            .agg(F.expr("min(struct(depth + cost AS depth, if(cost = 0, via, src) AS via)) AS best"))
-            .selectExpr("dst AS src", "best.*")
+            .agg(F.min("src").alias("via"))
+            .selectExpr("dst AS src", f"{depth} AS depth", "via")
+            .join(reached, "src", "left_anti")
         )
-        if (frontier + 1) % _STEPS_PER_JOB == 0:
-            state = materialize(state)
-            if state.where(F.col("depth") > frontier).isEmpty():
-                return state.withColumnRenamed("src", "node")
+        if not size_of(frontier).rows:
+            return reached.withColumnRenamed("src", "node")
+        reached = reached.unionByName(frontier)
+        if depth % _STEPS_PER_JOB == 0:
+            reached = materialize(reached)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

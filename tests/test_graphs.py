@@ -71,6 +71,16 @@ def test_shortest_paths_have_no_depth_limit(spark):
     assert_rows(paths, [(node, *path) for node, path in breadth_first(edges, 0).items()])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [tuning.BROADCAST_BYTES.default, 0])
+def test_shortest_paths_from_repeated_starts_past_null_ends(spark, set_limit, broadcast_bytes):
+    set_limit(tuning.BROADCAST_BYTES, broadcast_bytes)
+    edges = frame(spark, [(2, 3), (1, 3), (1, 3), (1, 2), (3, 4), (3, None), (None, None), (None, 5)], EDGES)
+
+    paths = shortest_paths(edges, frame(spark, [(1,), (2,), (2,), (9,)], "node int"))
+
+    assert_rows(paths, [(1, 0, None), (2, 0, None), (9, 0, None), (3, 1, 1), (4, 2, 3)])
+
+
 @pytest.mark.parametrize("small_graph", [0, 5000])
 def test_components_of_a_long_chain_a_star_and_loners(spark, set_limit, small_graph):
     set_limit(tuning.SMALL_GRAPH_EDGES, small_graph)
