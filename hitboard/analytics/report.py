@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hitboard.functions.text import quoted
-from hitboard.operators.pairing import pair_by_rank
-from hitboard.operators.ranking import COUNT, DAILY_RANK, DAY, check_cut_off, rank_within, top_n_within
+from hitboard.operators.pairing import pair_top_n, rank_and_pair
+from hitboard.operators.ranking import COUNT, DAILY_RANK, DAY, check_cut_off
 
 DEFAULT_N = 10
 REPORT_COLUMNS = ("url", "visitor")
@@ -31,15 +31,11 @@ def top_report(
 def paired_rankings(
     rows: DataFrame, columns: tuple[str, str] = REPORT_COLUMNS, key: str = DAY, max_rank: int | None = None
 ) -> DataFrame:
-    """Both rankings, paired; complete unless ``max_rank`` is given.
+    """Both rankings from one scan of the rows, paired; complete unless ``max_rank`` is given.
 
     Partners share their rank, so each side is cut before the join and the long tails never meet.
     """
-    left, right = (
-        rank_within(rows, column, key) if max_rank is None else top_n_within(rows, column, max_rank, key)
-        for column in columns
-    )
-    return pair_by_rank(left, right, *columns, key)
+    return rank_and_pair(rows, *columns, key) if max_rank is None else pair_top_n(rows, *columns, max_rank, key)
 
 
 def register_paired_view(
@@ -47,7 +43,7 @@ def register_paired_view(
 ) -> None:
     """Offer ``paired_rankings`` to SQL under a name, replacing an earlier view of that name.
 
-    A view with a ``max_rank`` is much cheaper to build, and serves any report up to that depth.
+    A view with a ``max_rank`` is cheaper to build, and serves any report up to that depth.
     """
     paired = paired_rankings(rows, columns, DAY, max_rank)
     depth = {} if max_rank is None else {"max_rank": max_rank}

@@ -11,6 +11,9 @@ from hitboard import tuning
 from hitboard.functions.traffic import known
 from hitboard.workspace import known_size, materialize, rereadable, size_of
 
+LEFT_ROWS = "_left_rows"
+RIGHT_ROWS = "_right_rows"
+
 _PROBE_FRACTION = 0.01
 # Bounds the list that is broadcast. A key beyond it holds about a ten-thousandth of the rows at most.
 _MOST_HOT_KEYS = 10_000
@@ -88,38 +91,38 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], outer: bool
     filter on the keys reaches both inputs. The inputs are read several times: pass stored tables.
     Null keys never match.
     """
-    spark = left.sparkSession
-    stripe_rows = tuning.STRIPE_ROWS.get(spark)
     is_left = F.col("_is_left")
-    grids = materialize(
+    sizes = materialize(
         left.select(*on, F.lit(True).alias("_is_left"))
         .unionByName(right.select(*on, F.lit(False).alias("_is_left")))
         .where(known(*on))
         .groupBy(*on)
-        .agg(
-            F.ceil(F.count_if(is_left) / stripe_rows).alias("_height"),
-            F.ceil(F.count_if(~is_left) / stripe_rows).alias("_width"),
-        )
-        .where("_height > 0 AND _width > 0")
-    )
-    height, width = F.col("_height"), F.col("_width")
-    tile = [*on, "_row", "_column"]
-    left_tiles = lookup(left, grids, on).select(
-        *left.columns, _stripe(left.columns, height).alias("_row"), _every_stripe(width).alias("_column")
+        .agg(F.count_if(is_left).alias(LEFT_ROWS), F.count_if(~is_left).alias(RIGHT_ROWS))
+        .where(f"{LEFT_ROWS} > 0 AND {RIGHT_ROWS} > 0")
     )
-    right_tiles = lookup(right, grids, on).select(
-        *right.columns, _every_stripe(height).alias("_row"), _stripe(right.columns, width).alias("_column")
-    )
-    # A fixed count keeps adaptive execution from merging tiles, which are small until they are joined.
-    tasks = tuning.shuffle_partitions(spark)
-    matched = left_tiles.repartition(tasks, *tile).join(right_tiles.repartition(tasks, *tile), tile)
-    joined = matched.drop("_row", "_column")
+    joined = join_counted_tiles(lookup(left, sizes, on), lookup(right, sizes, on), on)
     if outer:
         either = left.unionByName(right, allowMissingColumns=True)
-        joined = joined.unionByName(lookup(either, grids, on, "left_anti"))
+        joined = joined.unionByName(lookup(either, sizes, on, "left_anti"))
     return joined
 
 
+def join_counted_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The inner ``tiled_join`` for a caller that has counted already, which reads each input once.
+
+    Every row carries its key's positive numbers of rows on both sides, as ``LEFT_ROWS`` and ``RIGHT_ROWS``.
+    """
+    spark = left.sparkSession
+    height, width = (F.ceil(F.col(rows) / tuning.STRIPE_ROWS.get(spark)) for rows in (LEFT_ROWS, RIGHT_ROWS))
+    lefts, rights = (side.drop(LEFT_ROWS, RIGHT_ROWS).columns for side in (left, right))
+    left_tiles = left.select(*lefts, _stripe(lefts, height).alias("_row"), _every_stripe(width).alias("_column"))
+    right_tiles = right.select(*rights, _every_stripe(height).alias("_row"), _stripe(rights, width).alias("_column"))
+    # A fixed count keeps adaptive execution from merging tiles, which are small until they are joined.
+    tasks, tile = tuning.shuffle_partitions(spark), [*on, "_row", "_column"]
+    matched = left_tiles.repartition(tasks, *tile).join(right_tiles.repartition(tasks, *tile), tile)
+    return matched.drop("_row", "_column")
+
+
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     if not nulls_match:
         return rows.join(table, list(on), how)

@@ -2,18 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitboard import tuning
-from hitboard.operators.joins import tiled_join
-from hitboard.operators.ranking import COUNT, DAILY_RANK, DAY, ITEM, SIDE, check_columns
+from hitboard.operators.joins import LEFT_ROWS, RIGHT_ROWS, join_counted_tiles, lookup, tiled_join
+from hitboard.operators.ranking import COUNT, DAILY_RANK, DAY, ITEM, SIDE, TIED, check_columns, rank_tiers, top_ranked
 from hitboard.operators.sequences import with_position
 from hitboard.workspace import materialize, size_of
 
+_IS_LEFT = "_is_left"
 _STRIPES_IN_A_SHORT_LIST = 4
 
 
+def rank_and_pair(rows: DataFrame, left_column: str, right_column: str, key: str = DAY) -> DataFrame:
+    """``pair_by_rank`` of the complete rankings of two columns, from one scan of the rows.
+
+    The tiers that give each count its rank also say how many values hold that rank on either side,
+    which sizes the tiles. A later filter on the rank reaches the scans of the stored rankings.
+    """
+    counts = materialize(_count_both(rows, left_column, right_column, key))
+    is_left, same_rank = F.col(_IS_LEFT), Window.partitionBy(key, DAILY_RANK)
+    tied = {
+        name: F.max(F.when(on_side, F.col(TIED))).over(same_rank)
+        for name, on_side in ((LEFT_ROWS, is_left), (RIGHT_ROWS, ~is_left))
+    }
+    tiers = materialize(rank_tiers(counts, [key, _IS_LEFT]).withColumns(tied).drop(TIED))
+    ranked = materialize(lookup(counts, tiers, [key, _IS_LEFT, COUNT]))
+
+    has_partner = F.isnotnull(key) & F.isnotnull(LEFT_ROWS) & F.isnotnull(RIGHT_ROWS)
+    paired = join_counted_tiles(
+        _labelled(ranked.where(has_partner & is_left), left_column, key, *tied),
+        _labelled(ranked.where(has_partner & ~is_left), right_column, key, *tied),
+        [key, DAILY_RANK],
+    )
+    left_count, right_count = (F.when(on_side, F.col(COUNT)) for on_side in (is_left, ~is_left))
+    alone = ranked.where(~has_partner).select(key, DAILY_RANK, left_column, left_count, right_column, right_count)
+    return paired.union(alone)
+
+
+def pair_top_n(rows: DataFrame, left_column: str, right_column: str, n: int, key: str = DAY) -> DataFrame:
+    """The rows of ``rank_and_pair`` with a rank up to ``n``. Nothing beyond that rank is stored."""
+    leaders = top_ranked(_count_both(rows, left_column, right_column, key), [key, _IS_LEFT], n)
+    both, is_left = materialize(leaders), F.col(_IS_LEFT)
+    left, right = _labelled(both.where(is_left), left_column, key), _labelled(both.where(~is_left), right_column, key)
+    return _join_ranks(left, right, key, both)
+
+
 def pair_by_rank(left: DataFrame, right: DataFrame, left_column: str, right_column: str, key: str = DAY) -> DataFrame:
     """Join two rankings on ``key`` and ``daily_rank``; each ``count`` becomes ``<column>_count``.
 
@@ -22,8 +57,8 @@ def pair_by_rank(left: DataFrame, right: DataFrame, left_column: str, right_colu
     """
     check_columns([left_column, right_column], key)
     left, right = _labelled(left, left_column, key), _labelled(right, right_column, key)
-    both = materialize(left.withColumn("_is_left", F.lit(True)).unionByName(right, allowMissingColumns=True))
-    is_left = F.col("_is_left").isNotNull()
+    both = materialize(left.withColumn(_IS_LEFT, F.lit(True)).unionByName(right, allowMissingColumns=True))
+    is_left = F.col(_IS_LEFT).isNotNull()
     return _join_ranks(both.where(is_left).select(left.columns), both.where(~is_left).select(right.columns), key, both)
 
 
@@ -49,8 +84,16 @@ def align_by_rank(left: DataFrame, right: DataFrame, left_column: str, right_col
     return left.join(right, [key, DAILY_RANK, "position"], "full").withColumnRenamed("position", "tie_place")
 
 
-def _labelled(ranking: DataFrame, column: str, key: str) -> DataFrame:
-    return ranking.select(key, DAILY_RANK, column, F.col(COUNT).alias(f"{column}_{COUNT}"))
+def _count_both(rows: DataFrame, left_column: str, right_column: str, key: str) -> DataFrame:
+    """The counts of two columns of any types in one table, where each row leaves the other column null."""
+    check_columns([left_column, right_column], key)
+    return rows.groupingSets([[key, left_column], [key, right_column]], key, left_column, right_column).agg(
+        (F.grouping(left_column) == 0).alias(_IS_LEFT), F.count("*").alias(COUNT)
+    )
+
+
+def _labelled(ranking: DataFrame, column: str, key: str, *carried: str) -> DataFrame:
+    return ranking.select(key, DAILY_RANK, column, F.col(COUNT).alias(f"{column}_{COUNT}"), *carried)
 
 
 def _join_ranks(left: DataFrame, right: DataFrame, key: str, stored: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ COUNT = "count"
 DAILY_RANK = "daily_rank"
 SIDE = "side"
 ITEM = "item"
+TIED = "_tied"
 
 _HEATS = 16
 # Spark's default limit on the rank at which it cuts a window's rows before the shuffle.
@@ -64,18 +65,19 @@ def with_rank(rows: DataFrame, within: Sequence[str], by: str = COUNT, name: str
 def rank_among(
     rows: DataFrame, field: DataFrame, within: Sequence[str], by: str = COUNT, name: str = DAILY_RANK
 ) -> DataFrame:
-    """Add the rank that each of ``rows`` holds in ``field``, the full set that it was taken from.
+    """Add the rank that each of ``rows`` holds in ``field``, the full set that it was taken from."""
+    return lookup(rows, materialize(rank_tiers(field, within, by, name).drop(TIED)), [*within, by])
+
+
+def rank_tiers(field: DataFrame, within: Sequence[str], by: str = COUNT, name: str = DAILY_RANK) -> DataFrame:
+    """Each group's distinct measures, with their rank and the number of rows that are ``TIED`` there.
 
     Equal measures share a rank, so only the distinct measures are ordered. Counts that sum to R
     take fewer than sqrt(2R) distinct values: about a million for a day of a trillion hits.
     """
     larger = Window.partitionBy(*within).orderBy(F.desc(by)).rowsBetween(Window.unboundedPreceding, -1)
-    tiers = (
-        field.groupBy(*within, by)
-        .agg(F.count("*").alias("_tied"))
-        .select(*within, by, (F.coalesce(F.sum("_tied").over(larger), F.lit(0)) + 1).cast("int").alias(name))
-    )
-    return lookup(rows, materialize(tiers), [*within, by])
+    rank = (F.coalesce(F.sum(TIED).over(larger), F.lit(0)) + 1).cast("int")
+    return field.groupBy(*within, by).agg(F.count("*").alias(TIED)).withColumn(name, rank)
 
 
 def top_ranked(rows: DataFrame, within: Sequence[str], n: int, by: str = COUNT, name: str = DAILY_RANK) -> DataFrame:

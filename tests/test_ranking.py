@@ -94,6 +94,33 @@ def test_tiles_give_the_same_pairs(hits, set_limit):
     assert_rows(paired, REPORT)
 
 
+@pytest.mark.parametrize("max_rank", [None, 3])
+def test_both_rankings_come_from_one_pass(spark, hits, max_rank):
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    paired = paired_rankings(hits.mapInArrow(counted, HITS), max_rank=max_rank)
+
+    assert_rows(paired, [row for row in REPORT if max_rank is None or row[1] <= max_rank])
+    assert passed.value == hits.count()
+
+
+def test_columns_of_different_types_pair_without_a_broadcast(spark, set_limit, skewed_pairs):
+    hits = [(month, product, number % 37 or None) for number, (month, product) in enumerate(skewed_pairs)]
+    rows, columns = frame(spark, hits, "month int, item string, side int"), ("item", "side")
+    expected = rows_of(pair_by_rank(*(rank_within(rows, column, "month") for column in columns), *columns, "month"))
+    set_limit(tuning.BROADCAST_BYTES, 0)
+    set_limit(tuning.TASK_ROWS, 20)
+    set_limit(tuning.STRIPE_ROWS, 2)
+
+    assert_rows(paired_rankings(rows, columns, "month"), expected)
+    assert_rows(paired_rankings(rows, columns, "month", 20), [row for row in expected if row[1] <= 20])
+
+
 @pytest.mark.parametrize("stripe_rows", [tuning.STRIPE_ROWS.default, 1])
 def test_null_values_pair_but_null_days_do_not(spark, set_limit, stripe_rows):
     set_limit(tuning.STRIPE_ROWS, stripe_rows)
