@@ -28,6 +28,15 @@ _FIELD_BYTES = 8
 _NEIGHBORING_ROWS = 4096
 _COSTLY_STEPS = ("JOIN", "AGGREGATE", "WINDOW", "REPARTITION_OPERATION")
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In a mounted folder, Hadoop would put a checksum file beside each file, and without its native library it
+# starts a process for every file that it creates. Scratch tables rely on Parquet's own checksums instead.
+_WRITE_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "parquet.page.write-checksum.enabled": "true",
+}
+_READ_OPTIONS = {"parquet.page.verify-checksum.enabled": "true"}
 
 
 class Size(NamedTuple):
@@ -147,8 +156,8 @@ def _store(rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
     measured = Measured(rows, *_size_measures(rows.schema))
     with releasing_shuffle_files(spark):
-        measured.rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
+        measured.rows.write.options(**_WRITE_OPTIONS).parquet(path)
+    table = spark.read.schema(rows.schema).options(**_READ_OPTIONS).parquet(path)
     if figures := measured.if_arrived():
         _sizes[table] = Size(**figures)
     return table

@@ -27,6 +27,20 @@ def test_a_table_is_stored_in_the_shared_folder_and_measured_unpacked(spark):
     assert size_of(table) == size_of(table.select("*")) == Size(2, pytest.approx(400_000, rel=0.01))
 
 
+def test_a_damaged_table_is_noticed_without_checksum_files(spark):
+    table = materialize(spark.range(10_000, numPartitions=1).selectExpr("xxhash64(id) AS hash"))
+    (path,) = files_of(table)
+    assert list(path.parent.iterdir()) == [path]
+
+    # The damage is made up for the test: one bit in the middle of the values.
+    content = bytearray(path.read_bytes())
+    content[len(content) // 2] ^= 1
+    path.write_bytes(content)
+
+    with pytest.raises(Exception, match="CRC checksum verification failed"):
+        table.collect()
+
+
 def test_an_empty_table_has_no_size(spark):
     assert size_of(materialize(spark.range(5).groupBy("id").count().where("count > 1"))) == Size(0, 0)
 
