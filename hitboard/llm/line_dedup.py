@@ -7,11 +7,16 @@ a bucket are linked if their edit similarity is high enough.
 
 The projections have heavy tails (Li, Samorodnitsky and Hopcroft, 2013), so that a few words decide
 each bit. An edit then flips about two thirds as many bits as when all words vote alike.
+
+One changed letter can still flip many bits of a line with few words. So every line also gets a sketch
+of its character n-grams: their minima under independent hashes. Lines that agree in a band of four
+minima are compared as well, however far apart their SimHashes are.
 """
 
 from __future__ import annotations
 
 import itertools
+import random
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +35,14 @@ BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 STRENGTH_EXPONENTS = (8, 6, 4, 2, *[0] * 12)
 # Short words always vote weakly. They are the common ones, and would put unrelated lines in one bucket.
 SHORT_WORD_BYTES = 5
+# From each length of line on, the characters of an n-gram. Long lines share short n-grams by chance.
+GRAM_SIZES = ((0, 3), (24, 5), (64, 6), (200, 8), (1000, 12), (5000, 16))
+_MINIMA = 32
+# A band begins at each minimum. With these offsets, no two bands have more than one in common.
+_BAND = (0, 1, 3, 7)
+# Bands are searched a few at a time, which bounds the shuffle files that exist at once.
+_BANDS_AT_ONCE = 8
+_HASH_MASK = 2**31 - 1
 # One sum counts the votes for four bits, each in a lane of its own.
 _LANE_BITS = 14
 _LANES = sum(1 << _LANE_BITS * lane for lane in range(4))
@@ -43,10 +56,13 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, max_bits: in
 
     Lines end at line feeds and are numbered from 0; an empty text has none. They are compared in
     lower case, with everything but letters, marks and digits reduced to single blanks. Two lines are
-    linked if they share a bucket, their SimHashes differ in at most ``max_bits``, and one minus their
-    edit distance over the longer length is at least ``similarity``. Of each connected group, the
-    first occurrence in the document with the smallest id stays; null ids come last. Lines without a
-    letter or digit always stay. The repeats of a row are one document, and all get its result.
+    linked if they are candidates and one minus their edit distance over the longer length is at least
+    ``similarity``. Of each connected group, the first occurrence in the document with the smallest id
+    stays; null ids come last. Lines without a letter or digit always stay. The repeats of a row are
+    one document, and all get its result.
+
+    Candidates share a band of their n-gram sketches, or two blocks of SimHashes that differ in at most
+    ``max_bits``, or, if they are very short, one half. Copies with many scattered edits can be missed.
 
     Lines that differ in scattered words are compared in linear time. Others take time in the square
     of the stretch in which they differ.
@@ -178,8 +194,10 @@ def _joined(words: Column) -> Column:
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: float, max_bits: int) -> DataFrame:
     """Link each line to the first of its buckets, and then the lines that this leaves apart to all others."""
-    members = _bucket_members(nodes, max_bits)
-    spellings = _spellings(nodes.join(broadcast_if_small(members), "node", "left_semi"), texts)
+    spellings = _spellings(nodes, texts)
+    # Only the buckets of SimHash blocks have a limit on differing bits.
+    by_characters = _character_members(spellings, similarity).withColumn("simhash", F.lit(0))
+    members = _bucket_members(nodes, max_bits).unionByName(by_characters)
 
     def links(pairs: DataFrame, linked: str) -> DataFrame:
         """The ``linked`` column of both lines, as ``src`` and ``dst``, for the pairs that are similar."""
@@ -196,8 +214,10 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: float, max_bits:
             )
             .distinct()
         )
+        compared = materialize(close.selectExpr("explode(array(src_node, dst_node)) AS node").distinct())
+        lines = spellings.join(broadcast_if_small(compared), "node", "left_semi")
         for end in ends:
-            close = close.join(spellings.selectExpr(f"node AS {end}_node", f"line AS {end}_line"), f"{end}_node")
+            close = close.join(lines.selectExpr(f"node AS {end}_node", f"line AS {end}_line"), f"{end}_node")
         return within_edit_distance(close).select("src", "dst")
 
     as_other = F.struct("node", "simhash", "length")
@@ -231,6 +251,50 @@ def _bucket_members(nodes: DataFrame, max_bits: int) -> DataFrame:
     return materialize(lookup(bucketed, shared, ["bucket"], "left_semi"))
 
 
+def _character_members(spellings: DataFrame, similarity: float) -> DataFrame:
+    """Each line once for every ``bucket`` that it shares by a band of its sketch, or by one of its halves."""
+    lines = spellings.withColumn("length", F.length("line"))
+    # The shortest lines have too few n-grams to rely on, but a single edit always leaves one half as it was.
+    halves = [
+        f"xxhash64('{side}', {side}(line, (length + {more}) div 2))" for side in ("left", "right") for more in (0, 1)
+    ]
+    bands = [
+        f"xxhash64({first}, {', '.join(f'least_{(first + offset) % _MINIMA}' for offset in _BAND)})"
+        for first in range(_MINIMA)
+    ]
+
+    def sharing(rows: DataFrame, keys: list[str]) -> DataFrame:
+        bucketed = rows.selectExpr("node", "length", f"explode(array_distinct(array({', '.join(keys)}))) AS bucket")
+        shared = materialize(bucketed.groupBy("bucket").count().where("count > 1").select("bucket"))
+        return lookup(bucketed, shared, ["bucket"], "left_semi")
+
+    with scratch_block(spellings.sparkSession) as keep:
+        members = sharing(lines.where(F.col("length") <= GRAM_SIZES[1][0]), halves)
+        sketches = materialize(_sketches(lines, similarity))
+        for first in range(0, _MINIMA, _BANDS_AT_ONCE):
+            members = members.unionByName(sharing(sketches, bands[first : first + _BANDS_AT_ONCE]))
+        return keep(members)
+
+
+def _sketches(lines: DataFrame, similarity: float) -> DataFrame:
+    """The least hashes of each line's n-grams, for its own n and for that of any shorter line it can be similar to."""
+    ends = [*(start for start, _ in GRAM_SIZES[1:]), float("inf")]
+    length = F.col("length")
+    sizes = (F.when((length >= start) & (length * similarity < end), n) for (start, n), end in zip(GRAM_SIZES, ends))
+    grams = (
+        lines.select("*", F.explode(F.array(*sizes)).alias("n"))
+        .where("n IS NOT NULL")
+        # In units of a fixed width, an n-gram is cut out without counting the characters before it.
+        .withColumn("units", F.expr("encode(concat(space(n - 1), line, space(n - 1)), 'UTF-16BE')"))
+        .selectExpr("node", "length", "n", "units", "explode(sequence(1, length(units) - 2 * n + 1, 2)) AS first")
+        .selectExpr("node", "length", "n", f"xxhash64(substring(units, first, 2 * n)) & {_HASH_MASK} AS hash")
+    )
+    factors = random.Random(0).sample(range(1, _HASH_MASK, 2), _MINIMA)
+    return grams.groupBy("node", "length", "n").agg(
+        *(F.expr(f"int(min(hash * {factor} & {_HASH_MASK})) AS least_{at}") for at, factor in enumerate(factors))
+    )
+
+
 def _spellings(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The normalized ``line`` of each ``node``, read again from its first document."""
     wanted = nodes.groupBy("place.key").agg(F.collect_list(F.struct("node", "place.line_number")).alias("wanted"))

@@ -2,15 +2,18 @@
 
 import functools
 import random
+from collections import Counter
 
 import numpy as np
 import regex
 import xxhash
 
+from hitboard.llm.documents import keyed_texts
 from hitboard.llm.line_dedup import (
     BLOCKS,
     SHORT_WORD_BYTES,
     STRENGTH_EXPONENTS,
+    fingerprint_lines,
     remove_repeated_lines,
     within_edit_distance,
 )
@@ -57,8 +60,8 @@ def all_pairs(rows):
         difference, one, other = hashes[a] ^ hashes[b], places[a][2], places[b][2]
         shares_bucket = sum(difference >> first & (2**bits - 1) == 0 for first, bits in BLOCKS) >= 2
         assert shares_bucket or difference.bit_count() > 3
-        is_close = shares_bucket and difference.bit_count() <= 8
-        return is_close and 5 * edit_distance(one, other) <= max(len(one), len(other))
+        limit = max(len(one), len(other)) // 5
+        return abs(len(one) - len(other)) <= limit and edit_distance(one, other) <= limit
 
     gone = {places[at][:2] for at, leader in enumerate(components(len(places), is_linked)) if leader != at}
     for row in rows:
@@ -79,6 +82,35 @@ def test_no_link_is_lost(spark, large_plans):
     assert_rows(remove_repeated_lines(documents(spark, rows)), all_pairs(rows))
 
 
+def test_the_simhash_is_that_of_the_weighted_votes(spark):
+    lines = [normalized(prose(seed, 1 + seed)) for seed in range(50)]
+
+    found = fingerprint_lines(keyed_texts(documents(spark, [(1, "\n".join(lines))]))).collect()
+
+    assert {row.line_number: row.simhash % 2**64 for row in found} == dict(enumerate(map(simhash, lines)))
+
+
+def test_near_copies_are_found_at_every_length_with_or_without_blanks(spark):
+    # The lines and their typing errors are made up for the test.
+    pick, pairs = random.Random(0), []
+    for length in (5, 12, 23, 24, 40, 63, 64, 120, 199, 200, 400, 1000):
+        for _ in range(50):
+            spaced = normalized(prose(len(pairs), length))[: length - 1] + "a"
+            unspaced = "".join(chr(0x4E00 + pick.randrange(3000)) for _ in range(length))
+            for kind, line in (("spaced", spaced), ("unspaced", unspaced)):
+                copy = line
+                for _ in range(1 + length // 150):
+                    at = pick.choice([at for at, letter in enumerate(copy) if letter != " "])
+                    copy = copy[:at] + pick.choice(("q", "q" + copy[at], "")) + copy[at + 1 :]
+                if 5 * edit_distance(line, normalized(copy)) <= length:
+                    pairs.append(((kind, length), f"{line}\n{copy}"))
+
+    result = remove_repeated_lines(documents(spark, [(at, text) for at, (_, text) in enumerate(pairs)]))
+
+    missed = Counter(pairs[row.doc_id][0] for row in result.collect() if 1 not in row.removed_lines)
+    assert all(count <= 1 and length >= 24 for (_, length), count in missed.items()), missed
+
+
 def test_the_first_occurrence_stays_however_long_the_lines(spark):
     long = prose(3, 40_000)
     changed = edited(long, 0, 30).replace(" ba ", " ").replace(" zo ", " zo and so ")
