@@ -30,15 +30,19 @@ _PRIVATE_KEY = (
 )
 _WEB_TOKEN = r"(?<![_\-])eyJ[\w\-]{8,}+\.[\w\-]{8,}+\.[\w\-]{8,}+"
 _URL_PASSWORD = r"(?<=:)(?=[^\s/@:]{4,128}+@)(?<=://[^\s/@:]{1,64}:)[^\s/@:]++"
-_ASSIGNED_VALUE = (
-    r"(?<![a-z.,] )(?<=[=:][ \t]{0,2}[\"']?)"
-    r"(?<=(?i:passw(?:or)?d|pwd|secret|token|key)[\"']?[ \t]{0,2}[=:][ \t]{0,2}[\"']?)[^\s\"'=,;][^\s\"',;]{5,}+"
-)
+_QUOTED_VALUE = "|".join(rf"(?<={mark})(?:[^{mark}\\\r\n]|\\.|{mark}{mark}){{6,}}+(?={mark})" for mark in "\"'")
+_BARE_VALUE = r"[^\s\"'=,;][^\s\"',;]{5,}+"
 _MIXED_TOKEN = (
     rf"(?={_TOKEN}{{16}})(?<!{_TOKEN})(?={_TOKEN}*?(?:[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]|AKIA)){_TOKEN}++={{0,2}}"
 )
-# None of them begins inside a word, and saying so first spares most positions all five.
-_CANDIDATE = rf"(?<![a-zA-Z0-9])(?:{_PRIVATE_KEY}|{_WEB_TOKEN}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_MIXED_TOKEN})"
+# None of these begins inside a word, and saying so first spares most positions all four.
+_UNASSIGNED = rf"(?<![a-zA-Z0-9])(?:{_PRIVATE_KEY}|{_WEB_TOKEN}|{_URL_PASSWORD}|{_MIXED_TOKEN})"
+_NAME = r"(?i:passw(?:or)?d|pwd|secret|token|key)"
+_SEPARATOR = r"[\"']?[ \t]*+[=:]"
+# What leads from a name to its value has any length, so no look-behind can hold it; it is matched as group 1.
+# A long name may be a candidate itself, and has then taken the equals sign.
+_LEAD = rf"(?<=[dntyDNTY=])((?:(?={_SEPARATOR})(?<={_NAME}){_SEPARATOR}|(?<==)(?<={_NAME}=))[ \t]*+[\"']?+)"
+_CANDIDATE = rf"{_LEAD}(?:{_PRIVATE_KEY}|{_QUOTED_VALUE}|{_WEB_TOKEN}|{_URL_PASSWORD}|{_BARE_VALUE})|{_UNASSIGNED}"
 # Words that identifiers and placeholders are made of, whatever the language of the corpus.
 CODE_WORDS = (
     "abstract access account adapter api application array async auth base buffer build cache change check client "
@@ -139,22 +143,31 @@ def mask_secrets(docs: DataFrame, model: SecretModel, path: str | None = None, t
 
 def _scanned(docs: DataFrame, model: SecretModel, path: str | None, carried: Sequence[Column | str]) -> DataFrame:
     """Each ``text`` with its scored ``candidates``, which have the ``gap`` before them, and the ``tail`` after all."""
-    text, values, gaps = F.col("text"), F.col("values"), F.col("gaps")
-
-    def in_context(value: Column, number: Column) -> Column:
-        before = F.right(gaps[number], F.lit(CONTEXT_CHARACTERS))
+    text, matches, leads, gaps = F.col("text"), F.col("matches"), F.col("leads"), F.col("gaps")
+    pattern, has_matches = F.lit(_CANDIDATE), F.size(matches) > 0
+
+    def in_context(match: Column, number: Column) -> Column:
+        gap, lead = gaps[number], leads[number]
+        value = F.substr(match, F.length(lead) + 1)
+        # Alignment must not push the name out of the context.
+        before = F.right(F.concat(gap, F.regexp_replace(lead, r"[ \t]+", " ")), F.lit(CONTEXT_CHARACTERS))
         after = F.left(gaps[number + 1], F.lit(CONTEXT_CHARACTERS))
-        features = _features(value, before, after, F.col("path"), model.dictionary)
-        fields = {"gap": gaps[number], "value": value, "before": before, "after": after, "features": features}
+        # A quoted value scores at least as high as a candidate within it, so that harmless words hide no secret.
+        within = F.regexp_extract_all(value, F.lit(f"{_UNASSIGNED}|^{_BARE_VALUE}"), 0)
+        parts = F.array_union(F.array(value), F.when(lead.rlike("[\"']$"), within).otherwise(F.array()))
+        features = F.transform(parts, lambda part: _features(part, before, after, F.col("path"), model.dictionary))
+        fields = {"gap": F.concat(gap, lead), "value": value, "before": before, "after": after, "features": features}
         return F.struct(*(field.alias(name) for name, field in fields.items()))
 
     origin = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
-    scored = f"struct(c.gap, c.value, c.before, c.after, {model.forest.as_sql('c.features')} AS score)"
+    score = f"array_max(transform(c.features, part -> {model.forest.as_sql('part')}))"
+    scored = f"struct(c.gap, c.value, c.before, c.after, {score} AS score)"
     return (
         docs.select(*carried, text.cast("string"), origin.alias("path"))
-        .select("*", computed_once(F.regexp_extract_all(whole_text(), F.lit(_CANDIDATE), 0)).alias("values"))
-        .select("*", computed_once(F.when(F.size(values) > 0, F.split(text, _CANDIDATE))).alias("gaps"))
-        .withColumns({"found": F.transform(values, in_context), "tail": F.try_element_at(gaps, F.lit(-1))})
+        .select("*", computed_once(F.regexp_extract_all(whole_text(), pattern, 0)).alias("matches"))
+        .select("*", computed_once(F.when(has_matches, F.regexp_extract_all(text, pattern, 1))).alias("leads"))
+        .select("*", computed_once(F.when(has_matches, F.split(text, _CANDIDATE))).alias("gaps"))
+        .withColumns({"found": F.transform(matches, in_context), "tail": F.try_element_at(gaps, F.lit(-1))})
         .select("*", computed_once(F.expr(f"transform(found, c -> {scored})")).alias("candidates"))
     )
 
@@ -179,6 +192,7 @@ def _features(value: Column, before: Column, after: Column, path: Column, dictio
         "upper_share": share("[A-Z]"),
         "hex_share": share("[0-9A-Fa-f]"),
         "separator_share": share(r"[_/.\-]"),
+        "blank_share": share(" "),
         "kind_changes": share("[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])"),
         "digit_changes": share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
         "repeats": share(r"(.)(?=\1)"),
@@ -190,6 +204,7 @@ def _features(value: Column, before: Column, after: Column, path: Column, dictio
         "assigned": nearby.rlike(r"[=:]\s*[\"']?$"),
         "quoted": nearby.rlike(r"[\"']$") & after.rlike(r"^[\"']"),
         "credential_name": name.rlike(_CREDENTIAL_WORDS),
+        "password_name": name.rlike("(?i)passw|pwd|secret"),
         "credential_nearby": nearby.rlike(_CREDENTIAL_WORDS),
         "identifier_name": name.rlike(_IDENTIFIER_WORDS),
         "identifier_nearby": nearby.rlike(_IDENTIFIER_WORDS),

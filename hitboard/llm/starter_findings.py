@@ -40,6 +40,8 @@ _UUID = "<hex 8 8>-<hex 4 4>-<hex 4 4>-<hex 4 4>-<hex 12 12>"
 _DIGESTS = ("<hex 32 32>", "<hex 40 40>", "<hex 64 64>", "<HEX 32 64>", _UUID)
 _RANDOM_VALUES = (*_DIGESTS, "<base62 16 64>", "<base64 40 86>", "<base36 20 40>")
 _PASSWORDS = ("<typed 8 20>", "<base62 8 16>", "<Word 1 2><digit 2 4>!", "<word 1 1><digit 1 4>")
+_PASSPHRASES = ("<prose 3 7>", "<prose 3 5>", "<Word 1 1> <prose 2 4> <digit 1 4>!", "<typed 2 6>,<typed 4 12>")
+_MESSAGES = ("Enter your <prose 1 3>", "your <prose 1 2> here", "{{ <word 1 2> }}")
 _NAMES = (
     "<word 1 1><Word 2 4>",
     "<Word 3 5><digit 1 2>",
@@ -77,6 +79,8 @@ _AS_CREDENTIAL = (
     "?apikey=~&",
 )
 _AS_PASSWORD = ('password = "~"', "password: ~\n", "DB_PASSWD=~\n", '"pwd": "~"', "postgres://<word 1 1>:~@db")
+_AS_PASSPHRASE = ('password = "~"', "DB_PASSWD='~'\n", '"pwd": "~"', "secret: '~'\n")
+_AS_LABEL = ('key = "~"', '"sort_key": "~",', "token: '~'\n")
 _AS_IDENTIFIER = (
     "commit ~\n",
     "sha256:~",
@@ -98,6 +102,9 @@ _KINDS = (
     (True, _RANDOM_VALUES, _AS_CREDENTIAL),
     (True, _RANDOM_VALUES, _AS_CREDENTIAL),
     (True, _PASSWORDS, _AS_PASSWORD),
+    (True, _PASSPHRASES, _AS_PASSPHRASE),
+    (False, _MESSAGES, _AS_PASSPHRASE),
+    (False, ("<prose 2 7>",), _AS_LABEL),
     (False, _RANDOM_VALUES, _AS_IDENTIFIER),
     (False, _DIGESTS, _IN_PROSE),
     (False, _NAMES, _AS_CREDENTIAL + 4 * _IN_PROSE),
