@@ -33,9 +33,6 @@ _ENDING_CHARACTERS = 2
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
 _SLICES_PER_EPOCH = 3
-# A small corpus is gone through several times, until the network has seen about this many tokens.
-_ENOUGH_TOKENS = 1_000_000
-_MOST_EPOCHS = 2
 _SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -76,9 +73,9 @@ class LanguageModel(NamedTuple):
 
 
 def train_language_model(
-    docs: DataFrame, own_words: int = 127, endings: int = 127, context: int = 4, dimensions: int = 16
+    docs: DataFrame, own_words: int = 127, endings: int = 127, context: int = 4, dimensions: int = 16, epochs: int = 2
 ) -> LanguageModel:
-    """Count every token of the documents, and train the network on every one of them.
+    """Count every token of the documents, and train the network on every one of them, ``epochs`` times.
 
     The documents are taken in a few slices. Each task goes on from the common parameters with its
     part of a slice, and the results are averaged in the cluster; only that average, of fixed size, is
@@ -104,8 +101,7 @@ def train_language_model(
 
     classes = WordClasses(list(own), list(shared))
     network = LogBilinear(weights / weights.sum(), context, dimensions)
-    epochs = min(-(-_ENOUGH_TOKENS // tokens), _MOST_EPOCHS) if tokens else 0
-    for step in range(epochs * _SLICES_PER_EPOCH):
+    for step in range(epochs * _SLICES_PER_EPOCH if tokens else 0):
         in_slice = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_SLICES_PER_EPOCH)) == step % _SLICES_PER_EPOCH
         network = _trained_further(network, classes, texts.where(in_slice).select("text"), step)
     return LanguageModel(counts, tokens, distinct, classes, weights, network)

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from hitboard.llm import plans
+from hitboard.llm import language_model, plans
 from hitboard.llm.language_model import score_documents, train_language_model
 from hitboard.llm.log_bilinear import LogBilinear
 from tests.llm.made_up import ascii_lower, documents, odd_rows, prose, words_of
@@ -64,6 +64,22 @@ def test_counts_are_exact_and_word_order_is_learned(spark, large_plans):
     assert scores[1].score > scores[1].base_score + 5 and scores[1].score > scores[2].score + 10
 
 
+@pytest.mark.parametrize("repeats", [10, 12_000])
+def test_every_document_is_trained_on_twice_whatever_the_size(spark, monkeypatch, repeats):
+    train, seen = language_model._trained_further, []
+
+    def counting(network, classes, texts, seed):
+        seen.append(texts.count())
+        return train(network, classes, texts, seed)
+
+    monkeypatch.setattr(language_model, "_trained_further", counting)
+
+    model = train_language_model(documents(spark, [(at, "a b c " * repeats) for at in range(30)]))
+
+    assert model.train_tokens == 30 * (3 * repeats + 1)
+    assert (len(seen), sum(seen)) == (6, 60)
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []))
 
