@@ -7,7 +7,10 @@ from collections import Counter
 import numpy as np
 import regex
 import xxhash
+from pyspark.sql import functions as F
 
+from hitboard import tuning
+from hitboard.llm import line_dedup
 from hitboard.llm.documents import keyed_texts
 from hitboard.llm.line_dedup import (
     BLOCKS,
@@ -18,7 +21,7 @@ from hitboard.llm.line_dedup import (
     within_edit_distance,
 )
 from tests.llm.made_up import components, documents, edited, odd_rows, prose
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, counting_rows, frame, plan_of
 
 
 def normalized(line):
@@ -134,5 +137,33 @@ def test_the_shortcuts_agree_with_the_edit_distance(spark):
     assert_rows(found, pairs)
 
 
+def test_a_lost_beginning_or_respelled_words_need_no_exact_distance(spark, monkeypatch):
+    # The lines and their typing errors are made up for the test.
+    line = normalized(prose(4, 2000))
+    beheaded = edited(line, 0, 40).split(" ", 150)[-1]
+    respelled = " ".join(word + "q" * (len(word) > 4) for word in line.split())
+    pairs = [(line, copy, len(line) // 5) for copy in (beheaded, respelled)]
+    monkeypatch.setattr(line_dedup, "_after_common_start", lambda *_: F.lit(False))
+
+    found = within_edit_distance(frame(spark, pairs, "src_line string, dst_line string, limit int"))
+
+    assert_rows(found, pairs)
+
+
+def test_a_crowd_is_linked_after_one_reading_of_the_documents(spark, set_limit):
+    set_limit(tuning.TASK_ROWS, 200)
+    base, rare = prose(5, 40), prose(6, 40)
+    rows = [(seed, edited(base, seed, 1)) for seed in range(2000)] + [(2000, f"{rare}\n{rare} too")]
+    docs, computed = counting_rows(frame(spark, rows, "doc_id bigint, text string"))
+    overflow_checks = spark.conf.get("spark.sql.ansi.enabled")
+
+    result = remove_repeated_lines(docs)
+
+    assert computed.value == len(rows)
+    assert spark.conf.get("spark.sql.ansi.enabled") == overflow_checks
+    copies = [(seed, "", 1, 1, [0]) for seed in range(1, 2000)]
+    assert_rows(result, [(*rows[0], 1, 0, []), *copies, (2000, rare, 2, 1, [1])])
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
