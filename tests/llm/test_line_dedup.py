@@ -1,6 +1,7 @@
 """Fuzzy line removal against comparing all pairs of lines."""
 
 import functools
+import itertools
 import random
 from collections import Counter
 
@@ -20,6 +21,7 @@ from hitboard.llm.line_dedup import (
     remove_repeated_lines,
     within_edit_distance,
 )
+from hitboard.workspace import materialize, size_of
 from tests.llm.made_up import components, documents, edited, odd_rows, prose
 from tests.support import assert_rows, counting_rows, frame, plan_of
 
@@ -137,6 +139,12 @@ def test_the_shortcuts_agree_with_the_edit_distance(spark):
     assert_rows(found, pairs)
 
 
+def test_the_shortcuts_also_agree_when_no_line_counts_as_short(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_SHORT_LINE_BYTES", 0)
+
+    test_the_shortcuts_agree_with_the_edit_distance(spark)
+
+
 def test_a_lost_beginning_or_respelled_words_need_no_exact_distance(spark, monkeypatch):
     # The lines and their typing errors are made up for the test.
     line = normalized(prose(4, 2000))
@@ -165,5 +173,50 @@ def test_a_crowd_is_linked_after_one_reading_of_the_documents(spark, set_limit):
     assert_rows(result, [(*rows[0], 1, 0, []), *copies, (2000, rare, 2, 1, [1])])
 
 
+def test_lines_that_quote_one_passage_are_not_stored_as_pairs(spark, monkeypatch):
+    # The lines are made up for the test. Their own letters keep them apart, but for one near copy.
+    pick, passage, stored = random.Random(0), normalized(prose(7, 20))[:70], []
+    rows = [(at, passage + "".join(chr(0x4E00 + pick.randrange(3000)) for _ in range(25))) for at in range(300)]
+    copy = (300, rows[-1][1] + "q")
+
+    def measuring(table):
+        table = materialize(table)
+        stored.append(size_of(table).rows)
+        return table
+
+    monkeypatch.setattr(line_dedup, "materialize", measuring)
+
+    result = remove_repeated_lines(documents(spark, [*rows, copy]))
+
+    assert_rows(result, [*((*row, 1, 0, []) for row in rows), (300, "", 1, 1, [0])])
+    assert max(stored) < 60 * len(rows)
+
+
+def test_tiles_find_every_link_between_bucket_mates(spark, large_plans):
+    # The lines and their SimHashes are made up for the test. Buckets 0 and 1 stand for SimHash blocks.
+    pick = random.Random(0)
+    texts = ["shared " + "".join(pick.choices("ab", k=pick.randint(6, 14))) for _ in range(120)]
+    component = [0 if node < 50 else node // 2 for node in range(len(texts))]
+    hashes = [pick.choice((0, pick.getrandbits(16))) for _ in texts]
+    buckets = [set(pick.sample(range(5), 3)) for _ in texts]
+    members = [
+        (node, hashes[node] if bucket < 2 else 0, len(text), bucket, component[node], component[node] > 0)
+        for node, text in enumerate(texts)
+        for bucket in buckets[node]
+    ]
+    schema = "node bigint, simhash bigint, length int, bucket bigint, component bigint, outsider boolean"
+    lines = frame(spark, enumerate(texts), "occurrence bigint, line string")
+
+    links = line_dedup._closing_links(frame(spark, members, schema), lines, similarity=0.8, max_bits=8)
+
+    assert {frozenset(link) for link in links.collect()} == {
+        frozenset((component[a], component[b]))
+        for a, b in itertools.combinations(range(len(texts)), 2)
+        if component[a] != component[b]
+        and any(bucket >= 2 or (hashes[a] ^ hashes[b]).bit_count() <= 8 for bucket in buckets[a] & buckets[b])
+        and edit_distance(texts[a], texts[b]) <= max(len(texts[a]), len(texts[b])) // 5
+    }
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
