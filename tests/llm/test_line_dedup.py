@@ -218,5 +218,57 @@ def test_tiles_find_every_link_between_bucket_mates(spark, large_plans):
     }
 
 
+def test_a_tile_compares_no_pair_but_its_candidates(spark, monkeypatch):
+    # The lines are made up for the test. All share two buckets, and every two are one component already.
+    texts = [f"{normalized(prose(8, 40))} {node}" for node in range(6)]
+    members = [(at, 0, len(text), bucket, at // 2, True) for at, text in enumerate(texts) for bucket in (1, 2)]
+    schema = "node bigint, simhash bigint, length int, bucket bigint, component bigint, outsider boolean"
+    lines = frame(spark, enumerate(texts), "occurrence bigint, line string")
+    is_needed = "src_component <> dst_component AND src_node < dst_node AND src_tile[0] = 1"
+    monkeypatch.setattr(line_dedup, "_aligns_greedily", lambda *_: F.expr(f"assert_true({is_needed}) IS NULL"))
+
+    links = line_dedup._closing_links(frame(spark, members, schema), lines, similarity=0.8, max_bits=8)
+
+    assert_rows(links, [(0, 1), (0, 2), (1, 2)])
+
+
+def test_a_passage_amid_other_text_is_turned_away_by_either_end(spark, monkeypatch):
+    # The lines are made up for the test.
+    passage, ours, theirs = (normalized(prose(seed, 100))[:300] for seed in (9, 10, 11))
+    pairs = [(ours + passage, theirs + passage, 120), (passage + ours, passage + theirs, 120)]
+    monkeypatch.setattr(line_dedup, "_after_common_start", lambda *_: F.lit(True))
+
+    found = within_edit_distance(frame(spark, pairs, "src_line string, dst_line string, limit int"))
+
+    assert found.collect() == []
+
+
+def test_lines_with_other_ends_are_linked_up_to_their_exact_distance(spark):
+    # The lines are made up for the test.
+    pick = random.Random(0)
+
+    def own():
+        return "".join(pick.choices("abcdä \u4e00\U00020000", k=pick.choice((0, 0, 1, 5, 30, 90))))
+
+    texts = [own() + normalized(prose(at // 2, 30)) + own() for at in range(600)]
+    pairs = [(one, other, edit_distance(one, other)) for one, other in zip(texts[::2], texts[1::2], strict=True)]
+    too_strict = [(one, other, distance - 1) for one, other, distance in pairs if distance]
+
+    found = within_edit_distance(frame(spark, pairs + too_strict, "src_line string, dst_line string, limit int"))
+
+    assert_rows(found, pairs)
+
+
+def test_lines_are_normalized_whatever_parts_their_words(spark):
+    # The jumbled lines are made up for the test.
+    pick = random.Random(0)
+    lines = ["".join(pick.choices("aZÉ7½\u0301\U00020000\U0001f600   \t\r,_", k=at % 20)) for at in range(2000)]
+    rows = list(enumerate([*lines, "no full stop " * 50_000]))
+
+    found = frame(spark, rows, "number int, line string").select("number", line_dedup._normalized(F.col("line")))
+
+    assert_rows(found, [(number, normalized(line)) for number, line in rows])
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
